@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.distributed.skew import rows_per_task, skew_join
+from assaylake.distributed.skew import skew_join
 from assaylake.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+EDGES_PER_CHUNK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """The ``component`` of each ``node`` that two text columns of undirected ``edges`` tie to another node.
 
     A component is named by one of its nodes. Every task contracts its own edges, a bounded chunk at a time,
@@ -22,7 +24,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the next, much smaller graph. Roots are chosen by a fresh hash each time, so even a long chain needs only
     a logarithmic number of passes; and edges are never grouped by node, so a hub burdens no one task.
     """
-    chunk_size = rows_per_task(edges.sparkSession)
     edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     levels = []
     for seed in count():

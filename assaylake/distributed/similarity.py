@@ -10,16 +10,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from assaylake.distributed.skew import HotKeys, pair_join, skew_join
+from assaylake.distributed.skew import pair_join, skew_join
 from assaylake.runtime import materialize, ship_with_tasks
+from assaylake.schemas import LONG, record
 
 ship_with_tasks(__name__)
 
 # At a similarity of 0.8, a pair agrees in some band with a probability of 99.7%.
 BANDS, HASHES_PER_BAND = 32, 8
 
-_BITMAP_WORDS = 4
+# Each set travels as its size and these 64-bit words, in which each of its tokens sets one bit.
+_BITMAP = ("bits0", "bits1", "bits2", "bits3")
 _SLACK = 1e-9
 
 
@@ -38,9 +41,16 @@ def similar_sets(
     """
     item = [*scope, "id"]
     tokens = materialize(sets).select(*item, F.explode("tokens").alias("token"))
-    counted = HotKeys.find(tokens, ["token"]).join(tokens, materialize(tokens.groupBy("token").count()))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    sets = materialize(_with_bitmap(counted.groupBy(*item).agg(rarest_first.alias("tokens"))))
+    counted = skew_join(tokens, materialize(tokens.groupBy("token").count()), ["token"])
+    spot = F.pmod(F.hash("token"), F.lit(64 * len(_BITMAP)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot)
+    sets = materialize(
+        counted.groupBy(*item).agg(
+            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+            F.count("*").cast("int").alias("size"),
+            *[F.bit_or(F.when(F.shiftright(spot, 6) == n, bit).otherwise(0)).alias(w) for n, w in enumerate(_BITMAP)],
+        )
+    )
 
     least_overlap = F.greatest(F.ceil(F.col("size") * threshold - _SLACK), F.lit(min_shared)).cast("int")
     rarest = F.slice("tokens", 1, F.greatest(F.col("size") - least_overlap + 1, F.lit(0)))
@@ -60,11 +70,11 @@ def probably_similar_sets(sets: DataFrame, is_query: Column, threshold: float) -
 
     Candidates meet on equal bands of their MinHash signatures (Broder 1997), and are verified exactly.
     """
-    bands = F.arrow_udf(_band_keys, "array<bigint>")(F.transform("tokens", lambda token: F.xxhash64(token)))
-    sets = materialize(_with_bitmap(sets).withColumn("bands", bands))
-    bitmap = [f"bits{word}" for word in range(_BITMAP_WORDS)]
+    sketch = F.arrow_udf(_sketch, record(bands=ArrayType(LONG), **dict.fromkeys(_BITMAP, LONG)))
+    sketched = sets.withColumn("sketch", sketch(F.transform("tokens", lambda token: F.xxhash64(token))))
+    sets = materialize(sketched.select(*sets.columns, F.size("tokens").alias("size"), "sketch.*"))
     queries, others = (
-        _side(some.select("id", "size", *bitmap, F.explode("bands").alias("band")), ["band"], side)
+        _side(some.select("id", "size", *_BITMAP, F.explode("bands").alias("band")), ["band"], side)
         for some, side in ((sets.where(is_query), "a"), (sets, "b"))
     )
     candidates = pair_join(others, queries, ["band"]).where(_bitmaps_allow(threshold))
@@ -75,24 +85,9 @@ def _side(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     return rows.toDF(*[column if column in keys else f"{column}_{side}" for column in rows.columns])
 
 
-def _with_bitmap(sets: DataFrame) -> DataFrame:
-    """Add the set's ``size``, and a few words ``bits<n>`` in which each token sets one bit."""
-    spots = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(64 * _BITMAP_WORDS)))
-
-    def word(number: int) -> Column:
-        own = F.filter("_spots", lambda spot: F.shiftright(spot, 6) == number)
-        one = F.lit(1).cast("long")
-        return F.aggregate(own, one - 1, lambda bits, spot: bits.bitwiseOR(F.call_function("shiftleft", one, spot)))
-
-    words = {f"bits{number}": word(number) for number in range(_BITMAP_WORDS)}
-    return sets.withColumns({"size": F.size("tokens"), "_spots": spots}).withColumns(words).drop("_spots")
-
-
 def _bitmaps_allow(threshold: float) -> Column:
     """A cheap test that no similar pair fails: each differing bit stands for a token that only one set has."""
-    differing = sum(
-        F.bit_count(F.col(f"bits{word}_a").bitwiseXOR(F.col(f"bits{word}_b"))) for word in range(_BITMAP_WORDS)
-    )
+    differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _BITMAP)
     return differing * (1 + threshold) <= (F.col("size_a") + F.col("size_b")) * (1 - threshold) + _SLACK
 
 
@@ -110,13 +105,18 @@ def _verify(
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _band_keys(token_hashes: pa.Array) -> pa.Array:
-    """For each non-empty list of token hashes, one key per band of its MinHash signature."""
+def _sketch(token_hashes: pa.Array) -> pa.Array:
+    """For each non-empty list of token hashes: one key per band of its MinHash signature, and its bitmap."""
     hashes = token_hashes.flatten().to_numpy().astype(np.uint64)
     sizes = token_hashes.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
+
     multipliers = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
     keys = np.zeros((len(sizes), BANDS), np.uint64)
     for (band, _), multiplier in np.ndenumerate(multipliers):
         keys[:, band] = keys[:, band] * multiplier + np.minimum.reduceat(hashes * multiplier, starts)
-    return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64()))
+    bands = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64()))
+
+    word, bit = hashes // 64 % len(_BITMAP), np.uint64(1) << hashes % 64
+    words = [np.bitwise_or.reduceat(bit * (word == n), starts).view(np.int64) for n in range(len(_BITMAP))]
+    return pa.StructArray.from_arrays([bands, *words], ["bands", *_BITMAP])

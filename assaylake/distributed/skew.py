@@ -8,35 +8,39 @@ Which keys it finds changes the plan, never the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaylake.runtime import input_bytes, materialize, rereadable
+from assaylake.runtime import input_bytes, is_broadcastable, materialize, rereadable
 
+# A key is hot if it has more rows than a core's fair share, kept within this range, or than the setting says.
 ROWS_PER_TASK_SETTING = "spark.assaylake.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 100_000, 2_000_000
+PAIRED_ROWS_PER_TASK = 3_000
 
-# Bounds every broadcast in this module. A key outside the heaviest 10,000 holds under 0.01% of the rows.
+# Bounds the broadcasts of hot keys. A key outside the heaviest 10,000 holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SPLITS = 10_000
 TIME_SLICES = 200
 MEDIAN_ACCURACY = 50_000
 
-_STORED_BYTES_PER_ROW = 16
+# Cautious guesses at the stored size of a row: in an intermediate table, and in a landed one.
+_NARROW_ROW_BYTES, _WIDE_ROW_BYTES = 16, 128
 _PROBED_ROWS_PER_TASK = 200
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as hot."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+def rows_per_task(rows: DataFrame) -> int:
+    """How many of ``rows`` one task should have to take at most."""
+    spark = rows.sparkSession
+    fair_share = input_bytes(rows) // _WIDE_ROW_BYTES // spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or min(max(fair_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK))
 
 
-def _is_light(rows: DataFrame, limit: int) -> bool:
-    return input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW
+def _fits_one_task(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= rows_per_task(rows) * _WIDE_ROW_BYTES
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
         """Estimate which keys hold more than ``limit`` rows. Small inputs are not even probed."""
-        limit = limit or rows_per_task(rows.sparkSession)
-        if _is_light(rows, limit):
+        limit = limit or rows_per_task(rows)
+        if input_bytes(rows) <= limit * _NARROW_ROW_BYTES:
             return cls(list(keys), None)
         fraction = min(1.0, _PROBED_ROWS_PER_TASK / limit)
         heaviest = (
@@ -193,13 +197,23 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 
 def probe(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys]:
     """Find the hot keys of ``rows``, first storing large ones so that the probe does not repeat work."""
-    if not _is_light(rows, rows_per_task(rows.sparkSession)):
-        rows = rereadable(rows)
+    if _fits_one_task(rows):
+        return rows, HotKeys(list(keys), None)
+    rows = rereadable(rows)
     return rows, HotKeys.find(rows, keys)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, of which ``rows`` may have hot ones. See :meth:`HotKeys.join`."""
+    """Join on ``keys``, of which ``rows`` may have hot ones.
+
+    ``other`` is stored to learn its true size. If that is small it is broadcast, and ``rows`` are not
+    shuffled at all; otherwise see :meth:`HotKeys.join`.
+    """
+    if _fits_one_task(rows):
+        return rows.join(other, list(keys), how)
+    other = rereadable(other)
+    if is_broadcastable(other):
+        return rows.join(F.broadcast(other), list(keys), how)
     rows, hot = probe(rows, keys)
     return hot.join(rows, other, how)
 
@@ -218,5 +232,5 @@ def with_median_input(rows: DataFrame, keys: Sequence[str], value: Column) -> Da
 
 def pair_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many join of stored ``rows``. Its work is quadratic per key, so keys count as hot far sooner."""
-    limit = 2 * math.isqrt(rows_per_task(rows.sparkSession))
+    limit = min(rows_per_task(rows), PAIRED_ROWS_PER_TASK)
     return HotKeys.find(rows, keys, limit).join(rows, other)

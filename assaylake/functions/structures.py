@@ -102,10 +102,31 @@ def _pieces(bonds: dict[int, dict[int, int]]) -> list[list[int]]:
     return pieces
 
 
+def _smallest_ring(start: int, bonds: dict[int, dict[int, int]]) -> int:
+    """The size of the smallest ring through an atom, or 0: where searches along two of its bonds first meet."""
+    reached = {atom: (atom, 1) for atom in bonds[start]}
+    queue, smallest = list(reached), 0
+    for atom in queue:
+        branch, steps = reached[atom]
+        if 0 < smallest <= 2 * steps + 1:
+            break
+        for neighbour in bonds[atom].keys() - {start}:
+            if neighbour not in reached:
+                reached[neighbour] = branch, steps + 1
+                queue.append(neighbour)
+            elif reached[neighbour][0] != branch:
+                size = steps + reached[neighbour][1] + 1
+                smallest = min(smallest or size, size)
+    return smallest
+
+
 def _graph_id(piece: list[int], elements: list[str], bonds: dict[int, dict[int, int]]) -> str:
-    """A hash of the atoms' surroundings, widened until they tell no more atoms apart (Morgan's method)."""
+    """A hash of the atoms' surroundings, widened until they tell no more atoms apart (Morgan's method).
+
+    Surroundings alone cannot tell fused rings from linked ones, so branching atoms start with their ring size.
+    """
     digest, classes = blake2b(digest_size=12), 0
-    views = {atom: elements[atom] for atom in piece}
+    views = {atom: (elements[atom], _smallest_ring(atom, bonds) if len(bonds[atom]) > 2 else 0) for atom in piece}
     while True:
         ordered = sorted(views.values())
         digest.update(repr(ordered).encode())
@@ -114,4 +135,4 @@ def _graph_id(piece: list[int], elements: list[str], bonds: dict[int, dict[int,
             return digest.hexdigest()
         classes = len(codes)
         code = {atom: codes[view] for atom, view in views.items()}
-        views = {a: (code[a], *sorted([code[b] * 5 + order for b, order in bonds[a].items()])) for a in piece}
+        views = {a: (code[a], *sorted([(code[b], order) for b, order in bonds[a].items()])) for a in piece}

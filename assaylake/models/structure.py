@@ -5,7 +5,7 @@ borrows strength from the others. A fitted model is a Spark ML pipeline that sco
 ``diana_objetivo`` and ``smiles``.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
@@ -16,7 +16,7 @@ from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import with_median_input
 from assaylake.functions.potency import ACTIVE, POTENT
 from assaylake.functions.structures import OVERLAPPING_FRAGMENTS
-from assaylake.runtime import collect_bounded
+from assaylake.runtime import collect_bounded, materialize, spread
 
 EXAMPLE = ["diana_objetivo", "id_farmaco"]
 FEATURES = 1 << 16
@@ -25,11 +25,15 @@ MAX_ITERATIONS = 30
 # Ridge penalties in units of examples, so that they fade as the training set grows.
 POTENCY_PENALTY, HIT_PENALTY = 30.0, 10.0
 
-_TERMS_SQL = f"""
-    SELECT * EXCEPT (fragments),
-           concat(array(diana_objetivo), fragments, transform(fragments, f -> diana_objetivo || ' ' || f)) AS terms
-    FROM (SELECT *, array_distinct(regexp_extract_all(nvl(smiles, ''), '{OVERLAPPING_FRAGMENTS}', 1)) AS fragments
-          FROM __THIS__)
+_FRAGMENTS_SQL = f"""
+    SELECT *, array_distinct(transform(regexp_extract_all(nvl(smiles, ''), '{OVERLAPPING_FRAGMENTS}', 1),
+                                       fragment -> hash(fragment))) AS fragments
+    FROM __THIS__
+"""
+_TERMS_SQL = """
+    SELECT *, hash(diana_objetivo) AS label_term,
+           concat(array(label_term), fragments, transform(fragments, fragment -> fragment ^ label_term)) AS terms
+    FROM __THIS__
 """
 
 
@@ -65,10 +69,17 @@ def fit_hits(examples: DataFrame) -> PipelineModel:
 def _fit(examples: DataFrame, learner: Estimator, penalty: float, prior: tuple[float, float]) -> PipelineModel:
     # Two featureless prior examples keep the fit defined when the real ones are missing or all alike.
     priors = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""), F.explode(F.lit(list(prior))))
-    training = examples.select("diana_objetivo", "smiles", F.col("actual").cast("double").alias("label")).union(priors)
-    learner.setParams(regParam=penalty / training.count(), standardization=False, maxIter=MAX_ITERATIONS)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return Pipeline(stages=[SQLTransformer(statement=_TERMS_SQL), hashing, learner]).fit(training)
+    labelled = spread(examples, "smiles").select("diana_objetivo", "smiles", F.col("actual").cast("double"))
+    featurizers = [
+        SQLTransformer(statement=_FRAGMENTS_SQL),
+        SQLTransformer(statement=_TERMS_SQL),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
+    ]
+    training = materialize(PipelineModel(featurizers).transform(labelled.union(priors)).select("features", "actual"))
+    learner.setParams(
+        labelCol="actual", regParam=penalty / training.count(), standardization=False, maxIter=MAX_ITERATIONS
+    )
+    return PipelineModel([*featurizers, learner.fit(training)])
 
 
 def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> DataFrame:
@@ -79,15 +90,16 @@ def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> Dat
     """
     labels = [row[0] for row in collect_bounded(examples.select("diana_objetivo").distinct(), "panel labels")]
     of_potent = examples.join(examples.where(F.col("best") >= POTENT).select("id_farmaco"), "id_farmaco", "semi")
-    molecules = model.transform(of_potent).groupBy("id_farmaco").agg(
+    molecules = model.transform(spread(of_potent, "id_farmaco")).groupBy("id_farmaco").agg(
         F.min("smiles").alias("smiles"),
         F.max("best").alias("best_pchembl"),
         (F.sum(F.col("actual") - F.col("predicted")) / (F.count("*") + 1)).alias("surplus"),
         F.collect_set("diana_objetivo").alias("tested"),
     )
     untested = F.explode(F.array_except(F.lit(labels).cast("array<string>"), "tested"))
-    scored = model.transform(molecules.withColumn("diana_objetivo", untested)).withColumn(
-        "predicted_pchembl", F.col("predicted") + F.col("surplus")
-    )
+    # A structure is cut into fragments once, not once for each label.
+    fragmenter, *scorers = model.stages
+    scored = PipelineModel(scorers).transform(fragmenter.transform(molecules).withColumn("diana_objetivo", untested))
+    scored = scored.withColumn("predicted_pchembl", F.col("predicted") + F.col("surplus"))
     ranked = top_per_group(scored, ["id_farmaco"], [F.desc("predicted_pchembl"), "diana_objetivo"], size)
     return ranked.select("id_farmaco", "rank", "diana_objetivo", "predicted_pchembl", "best_pchembl")

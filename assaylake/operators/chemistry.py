@@ -10,7 +10,7 @@ from assaylake.distributed.skew import pair_join, skew_join, with_group_stats
 from assaylake.functions.potency import POTENT, log_difference
 from assaylake.functions.structures import FRAGMENT_LENGTH, fragments, ring_scaffold
 from assaylake.functions.text import blank_to_null
-from assaylake.runtime import materialize
+from assaylake.runtime import materialize, spread
 
 ASSAY, TARGET = "assay_chembl_id", "target_chembl_id"
 CLIFF_SIMILARITY, CLIFF_GAP = 0.7, 2.0
@@ -32,7 +32,8 @@ def cliffs(measured: DataFrame, min_similarity: float = CLIFF_SIMILARITY, min_ga
 
     # A molecule too close to both of its assay's extremes cannot be on either side of a cliff.
     potency = F.col("pchembl")
-    sets = ranged.where(is_steep(potency, F.col("low")) | is_steep(F.col("high"), potency)).select(
+    outlying = ranged.where(is_steep(potency, F.col("low")) | is_steep(F.col("high"), potency))
+    sets = spread(outlying, ASSAY, "id_farmaco").select(
         ASSAY, F.struct("id_farmaco", "pchembl").alias("id"), fragments(F.col("smiles")).alias("tokens")
     )
     pairs = similar_sets(sets, min_similarity, [ASSAY], ordered=lambda a, b: is_steep(a["pchembl"], b["pchembl"]))
@@ -60,7 +61,7 @@ def analogs(silver: DataFrame, activities: DataFrame, min_similarity: float = AN
         .agg(F.min("id").alias("id"), F.bool_or("is_lead").alias("is_lead"))
         .dropna(subset="id")
     )
-    structures = molecules.groupBy("id").agg(F.bool_or("is_lead").alias("is_lead"))
+    structures = spread(molecules, "id").groupBy("id").agg(F.bool_or("is_lead").alias("is_lead"))
     sets = structures.withColumn("tokens", fragments(F.col("id")))
     similar = probably_similar_sets(sets, F.col("is_lead"), min_similarity)
 
@@ -79,7 +80,7 @@ def series(measured: DataFrame) -> DataFrame:
     molecules = materialize(
         measured.groupBy(TARGET, "id_farmaco").agg(F.max("pchembl").alias("pchembl"), F.min("smiles").alias("smiles"))
     )
-    structures = molecules.select("smiles").dropna().distinct()
+    structures = spread(molecules.select("smiles").dropna(), "smiles").distinct()
     scaffolds = structures.select("smiles", ring_scaffold(F.col("smiles")).alias("scaffold"))
     lead = F.min(F.struct(-F.col("pchembl"), "id_farmaco", "smiles"))
     grouped = (

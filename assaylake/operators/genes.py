@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.distributed.ranking import top_per_group
-from assaylake.distributed.skew import HotKeys, skew_join
+from assaylake.distributed.skew import skew_join
 from assaylake.operators.silver import filter_activities
-from assaylake.runtime import materialize
+from assaylake.runtime import materialize, spread
 
 SAMPLE_SIZE = 10
 
@@ -40,8 +40,7 @@ def sample_activities(activities: DataFrame, targets: DataFrame, size: int = SAM
         records.select("target_chembl_id", "activity_id"), ["target_chembl_id"], ["activity_id"], size
     )
     wanted = first_ids.join(targets.select("target_chembl_id").distinct(), "target_chembl_id", "semi")
-    hot = HotKeys.find(records, ["activity_id"])
-    chosen = hot.join(records, materialize(wanted.select("activity_id")), "semi")
+    chosen = skew_join(records, materialize(wanted.select("activity_id")), ["activity_id"], "semi")
     return top_per_group(chosen, ["target_chembl_id"], ["activity_id"], size)
 
 
@@ -49,4 +48,4 @@ def probe_records(resolved: DataFrame, activities: DataFrame, size: int = SAMPLE
     """The sampled records of each resolved lookup. A target is sampled once however often it is asked for."""
     requests = resolved.select("lookup_id", "target_chembl_id").dropna()
     samples = materialize(sample_activities(activities, requests, size))
-    return skew_join(requests, samples, ["target_chembl_id"]).select("lookup_id", "rank", *activities.columns)
+    return skew_join(spread(requests, "lookup_id"), samples, ["target_chembl_id"]).select("lookup_id", "rank", *activities.columns)

@@ -113,7 +113,7 @@ def efficiency_front(measured: DataFrame) -> DataFrame:
     points = rows.groupBy(TARGET, "pchembl").agg(F.max("lle").alias("lle"))
     survivors = _unbeaten(points, TARGET, F.pmod(F.xxhash64("pchembl"), F.lit(_FRONT_SLICES)))
     front = materialize(_unbeaten(survivors, TARGET))
-    return rows.join(front, front.columns, "semi").select(*rows.columns).distinct()
+    return skew_join(rows, front, front.columns, "semi").select(*rows.columns).distinct()
 
 
 def _unbeaten(points: DataFrame, *keys: Column | str) -> DataFrame:

@@ -19,9 +19,12 @@ from assaylake.functions.scores import first_class, max_score, score_or_zero, sc
 from assaylake.runtime import collect_bounded
 from assaylake.sources.responses import (
     ASSOCIATIONS,
+    OK,
+    RECENCY,
     latest_per_key,
     newest_first,
     ok_responses,
+    parse_responses,
     unnest_entries,
 )
 
@@ -35,6 +38,10 @@ CLINICAL = "🔴 Clinically Exploited (Low Genetics)"
 LITERATURE = "🟡 Literature-Driven Target"
 UNDER_INVESTIGATION = "⚪ Under Investigation"
 
+# What has to be parsed of an entry to score it in each vocabulary.
+DATASOURCE_DETAILS = ("symbol", "name", "classes", "datasource")
+DATATYPE_DETAILS = ("symbol", "name", "datatype")
+
 VOCABULARIES = ("datasource", "datatype")
 DATATYPES = (
     "genetic_association",
@@ -101,6 +108,17 @@ def associations(responses: DataFrame, *details: str) -> DataFrame:
     return disease_entries(latest_lists(responses, columns), columns)
 
 
+def associations_or_status(responses: DataFrame, *details: str) -> DataFrame:
+    """Like :func:`associations`, but a disease without an ok response keeps one row, of its latest ``status``.
+
+    One pass over the bodies thus gives both a result and the list of diseases that are missing from it.
+    """
+    columns, is_ok = ["target_id", "score", *details], F.col("status") == OK
+    parsed = parse_responses(responses, ASSOCIATIONS, columns).select("request_key", *RECENCY, "status", "entries")
+    best = first_per_group(parsed, ["request_key"], [is_ok.desc(), *newest_first()])
+    return disease_entries(best, columns, keep_empty=True).where(~is_ok | F.isnotnull("pos"))
+
+
 def links(responses: DataFrame, *details: str) -> DataFrame:
     """The scored associations, each disease and target once: its highest-scoring, then earliest, entry."""
     scored = associations(responses, *details).where(F.isnotnull("target_id") & F.isnotnull("score"))
@@ -166,10 +184,14 @@ def classify_targets(scored: DataFrame, limits: Thresholds = THRESHOLDS) -> Data
     return scored.withColumn("category", evidence_category("{}_score", limits))
 
 
-def classified_targets(responses: DataFrame, size: int = CLASSIFIED_PER_DISEASE) -> DataFrame:
-    """Each disease's top targets, scored by datasource and classified."""
-    best = top_n(associations(responses, "symbol", "name", "classes", "datasource"), size)
-    return classify_targets(score_by_datasource(best, "disease_id", "rank"))
+def classify_top(entries: DataFrame, size: int = CLASSIFIED_PER_DISEASE, keep: Sequence[str] = ()) -> DataFrame:
+    """Each disease's top entries, scored by datasource and classified."""
+    return classify_targets(score_by_datasource(top_n(entries, size), "disease_id", "rank", *keep))
+
+
+def classified_targets(responses: DataFrame) -> DataFrame:
+    """The classified top targets of each disease's latest ok response."""
+    return classify_top(associations(responses, *DATASOURCE_DETAILS))
 
 
 def sort_targets(scored: DataFrame) -> DataFrame:

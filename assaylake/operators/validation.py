@@ -28,8 +28,7 @@ def response_statuses(association_responses: DataFrame, drug_responses: DataFram
         parse_responses(responses, kind).withColumns({"kind": F.lit(kind.name), "entries": F.size("entries")})
         for responses, kind in ((association_responses, ASSOCIATIONS), (drug_responses, DRUGS))
     )
-    entries = F.when(F.col("status") == OK, F.col("entries")).otherwise(0)
-    return associations.unionByName(drugs).withColumn("entries", entries).drop("root_name")
+    return associations.unionByName(drugs).drop("root_name")
 
 
 def mark_current(statuses: DataFrame) -> DataFrame:
@@ -39,19 +38,6 @@ def mark_current(statuses: DataFrame) -> DataFrame:
     return marked.withColumn("is_current", F.col("response_id").eqNullSafe(F.col("latest.response_id"))).drop("latest")
 
 
-def unanswered_diseases(responses: DataFrame) -> DataFrame:
-    """The diseases without any ok response, and how their latest response ended."""
-    per_disease = (
-        parse_responses(responses, ASSOCIATIONS)
-        .groupBy(F.col("request_key").alias("disease_id"))
-        .agg(
-            F.bool_or(F.col("status") == OK).alias("answered"),
-            F.max_by("status", F.struct(*RECENCY)).alias("status"),
-        )
-    )
-    return per_disease.where(~F.col("answered")).drop("answered")
-
-
 def stop_on_any(unusable: DataFrame) -> None:
     """Strict mode: raise if ``unusable``, which has a ``disease_id`` and a ``status``, holds any row."""
     example = unusable.first()

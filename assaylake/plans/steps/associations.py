@@ -58,12 +58,12 @@ def top_n_targets(spark: SparkSession, data_dir: str, *, size: int = targets.CLA
 
 def score_by_datasource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry, not only the top ones, with its scores by datasource."""
-    return targets.score_by_datasource(_entries(spark, data_dir, "symbol", "name", "classes", "datasource"), *_ENTRY)
+    return targets.score_by_datasource(_entries(spark, data_dir, *targets.DATASOURCE_DETAILS), *_ENTRY)
 
 
 def score_by_datatype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry, not only the top ones, with its scores by datatype."""
-    entries = _entries(spark, data_dir, "symbol", "name", "datatype")
+    entries = _entries(spark, data_dir, *targets.DATATYPE_DETAILS)
     return with_nested_as_text(targets.score_by_datatype(entries, *_ENTRY))
 
 

@@ -18,9 +18,8 @@ def discover_targets(
     strict: bool = False,
 ) -> DataFrame:
     """Export each disease's top targets, scored by datasource and classified by the kind of their evidence."""
-    workspace, responses = Workspace(spark, output_dir), read_table(spark, data_dir, "association_responses")
-    stages.report_unanswered(workspace, responses, strict)
-    return stages.publish_classified(workspace, responses, size)
+    responses = read_table(spark, data_dir, "association_responses")
+    return stages.publish_classified(Workspace(spark, output_dir), responses, size, strict)
 
 
 def discover_drug_landscape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,9 +38,8 @@ def export_top_targets(
     strict: bool = False,
 ) -> DataFrame:
     """Publish each disease's top targets, scored by datatype, as a SQL table and a sorted export."""
-    workspace, responses = Workspace(spark, output_dir), read_table(spark, data_dir, "association_responses")
-    stages.report_unanswered(workspace, responses, strict)
-    return stages.publish_top_targets(workspace, responses, size)
+    responses = read_table(spark, data_dir, "association_responses")
+    return stages.publish_top_targets(Workspace(spark, output_dir), responses, size, strict)
 
 
 def run_target_track(

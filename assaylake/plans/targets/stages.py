@@ -1,27 +1,24 @@
 """The stages of the target track: what each stores and reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.operators import drugs, reports, targets, validation
 from assaylake.plans.track import Stage, Track
+from assaylake.runtime import materialize
 from assaylake.sources.csv_files import with_nested_as_text
+from assaylake.sources.responses import OK
 from assaylake.sources.workspace import Workspace
 
 CLASSIFIED, LANDSCAPE, TOP_TARGETS = "classified_targets", "drug_landscape", "top_targets"
 
 
-def report_unanswered(workspace: Workspace, responses: DataFrame, strict: bool) -> None:
-    """Report the diseases without an ok response, and in ``strict`` mode raise if there is one."""
-    unanswered = workspace.report("unanswered_diseases", validation.unanswered_diseases(responses))
-    if strict:
-        validation.stop_on_any(unanswered)
-
-
 def publish_classified(
-    workspace: Workspace, responses: DataFrame, size: int = targets.CLASSIFIED_PER_DISEASE
+    workspace: Workspace, responses: DataFrame, size: int = targets.CLASSIFIED_PER_DISEASE, strict: bool = False
 ) -> DataFrame:
-    """Store and export each disease's classified top targets, and report how many each category has."""
-    classified = workspace.store(CLASSIFIED, targets.classified_targets(responses, size))
+    """Export each disease's classified top targets, and report how many each category has."""
+    entries = targets.associations_or_status(responses, *targets.DATASOURCE_DETAILS)
+    classified = _answered(workspace, targets.classify_top(entries, size, keep=["status"]), strict)
     workspace.export(CLASSIFIED, classified)
     workspace.report("categories", reports.count_categories(classified))
     return classified
@@ -35,11 +32,12 @@ def publish_landscape(workspace: Workspace, classified: DataFrame, drug_response
 
 
 def publish_top_targets(
-    workspace: Workspace, responses: DataFrame, size: int = targets.EXPORTED_PER_DISEASE
+    workspace: Workspace, responses: DataFrame, size: int = targets.EXPORTED_PER_DISEASE, strict: bool = False
 ) -> DataFrame:
     """Replace the top-targets table, export it sorted, and report its size and first rows."""
-    scored = targets.top_targets(targets.associations(responses, "symbol", "name", "datatype"), size)
-    table = workspace.replace_table(TOP_TARGETS, with_nested_as_text(scored))
+    entries = targets.associations_or_status(responses, *targets.DATATYPE_DETAILS)
+    scored = with_nested_as_text(targets.top_targets(entries, size, keep=["status"]))
+    table = workspace.replace_table(TOP_TARGETS, _answered(workspace, scored, strict))
     order = ["disease_id", "rank"]
     workspace.export(TOP_TARGETS, table.orderBy(*order))
     workspace.report(TOP_TARGETS, reports.headline(table, order))
@@ -52,8 +50,7 @@ def target_track(
     """The stages ``classified_targets``, ``drug_landscape`` and ``top_targets``."""
 
     def classify() -> None:
-        report_unanswered(workspace, association_responses, strict)
-        publish_classified(workspace, association_responses)
+        workspace.store(CLASSIFIED, publish_classified(workspace, association_responses, strict=strict))
 
     def attach_drugs() -> None:
         publish_landscape(workspace, workspace.load(CLASSIFIED), drug_responses)
@@ -61,6 +58,15 @@ def target_track(
     stages = {
         CLASSIFIED: Stage(classify),
         LANDSCAPE: Stage(attach_drugs, needs=CLASSIFIED),
-        TOP_TARGETS: Stage(lambda: publish_top_targets(workspace, association_responses)),
+        TOP_TARGETS: Stage(lambda: publish_top_targets(workspace, association_responses, strict=strict)),
     }
     return Track(workspace, stages)
+
+
+def _answered(workspace: Workspace, scored: DataFrame, strict: bool) -> DataFrame:
+    """Split off and report the diseases without an ok response; in ``strict`` mode, raise if there is one."""
+    stored, is_ok = materialize(scored), F.col("status") == OK
+    unanswered = workspace.report("unanswered_diseases", stored.where(~is_ok).select("disease_id", "status"))
+    if strict:
+        validation.stop_on_any(unanswered)
+    return stored.where(is_ok).drop("status")

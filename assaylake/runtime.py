@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 8 << 20
+BYTES_PER_SPLIT = 4 << 20
 MAX_COLLECTED_ROWS = 10_000
 
 
@@ -55,9 +55,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def is_broadcastable(lookup: DataFrame) -> bool:
+    """Whether the files behind a lookup table are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if its files are small; a larger one is joined by shuffle."""
-    return F.broadcast(lookup) if input_bytes(lookup) <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_broadcastable(lookup) else lookup
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of ``rows`` before costly per-row work, if the input is too small to do so itself."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * BYTES_PER_SPLIT else rows
 
 
 def collect_bounded(rows: DataFrame, what: str) -> list[Row]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import blank_to_null
-from assaylake.runtime import collect_bounded, materialize
+from assaylake.runtime import collect_bounded, materialize, spread
 from assaylake.sources.csv_files import DIALECT
 
 # The records of a file longer than this are shared out between tasks.
@@ -22,9 +22,9 @@ LONG_FILE_BYTES = 4 << 20
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_FIELD_TEXT = rf'("?)((?<="){_QUOTED_TEXT}|[^,]*+)\1,'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD_TEXT = rf'("?)((?<="){_QUOTED_TEXT}|[^,]*+)\1,'
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,8 @@ class RawArchive:
     def from_contents(cls, files: DataFrame) -> RawArchive:
         """An archive held as a table with each whole file in ``content``. Other columns are passed on."""
         others = [column for column in files.columns if column != "content"]
-        content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
-        header = _split_fields(blank_to_null(F.regexp_extract(content, _RECORD, 1))).alias("header")
-        lines = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 1)).alias("line_number", "line")
+        header = _split_fields(blank_to_null(F.regexp_extract("content", _RECORD, 1))).alias("header")
+        lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("line_number", "line")
 
         def records_of(some_files: DataFrame) -> DataFrame:
             headed = some_files.select(*others, "content", header)
@@ -51,7 +50,7 @@ class RawArchive:
 
         is_long = F.octet_length("content") > LONG_FILE_BYTES
         shared_out = records_of(files.where(is_long)).repartition("file_name", "line_number")
-        records = records_of(files.where(~is_long)).unionByName(shared_out)
+        records = records_of(spread(files.where(~is_long), "file_name")).unionByName(shared_out)
         fields = _split_fields(F.col("line")).alias("fields")
         return cls(files.select(*others, header), records.select(*others, "header", fields))
 
@@ -85,9 +84,10 @@ class RawArchive:
     def table(self, columns: Sequence[str]) -> DataFrame:
         """The union of all files by name, as text ``columns``. Absent columns and empty fields are null."""
         others = [column for column in self.records.columns if column not in ("header", "fields")]
+        aligned = F.transform(F.lit(list(columns)), _field)
         # Filters are not pushed through a generator, so each record is split once however it is tested.
-        split = self.records.select(*others, "header", F.explode(F.array("fields")).alias("fields"))
-        return split.select(*others, *[_field(name).alias(name) for name in columns])
+        split = self.records.select(*others, F.explode(F.array(aligned)).alias("fields"))
+        return split.select(*others, *[F.get("fields", place).alias(name) for place, name in enumerate(columns)])
 
     def cells(self) -> DataFrame:
         """One row of ``column_name`` and ``value`` per non-empty field."""
@@ -101,5 +101,5 @@ def _split_fields(line: Column) -> Column:
     return F.when(line.contains('""'), unescaped).otherwise(fields)
 
 
-def _field(name: str) -> Column:
+def _field(name: Column) -> Column:
     return blank_to_null(F.get("fields", F.array_position("header", name).cast("int") - 1))

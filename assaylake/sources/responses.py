@@ -70,7 +70,7 @@ class UnusableResponseError(RuntimeError):
 
 
 def parse_responses(responses: DataFrame, kind: ResponseKind, columns: Sequence[str] = ()) -> DataFrame:
-    """Add ``status``, ``root_name`` and the list of ``entries``, which is never null.
+    """Add ``status``, ``root_name`` and the list of ``entries``, which is empty rather than null.
 
     The status is ``ok`` if the body is well-formed JSON whose root is an object, ``not_found`` if the
     service answered with no root, and ``failed`` otherwise. Entries hold only the members behind
@@ -84,11 +84,12 @@ def parse_responses(responses: DataFrame, kind: ResponseKind, columns: Sequence[
     # Filters are not pushed through a generator, so each body is parsed once however often it is tested.
     parsed = responses.select("*", F.inline(F.array(F.from_json(enclosed, envelope, _STRICT_JSON))))
     found = F.col("_body.data")[kind.root]
-    return parsed.select(
+    listed = F.when(F.col("status") == OK, found[kind.listing]["rows"])
+    return parsed.withColumn("status", _status(kind)).select(
         *responses.columns,
-        _status(kind).alias("status"),
+        "status",
         found["name"].alias("root_name"),
-        F.coalesce(found[kind.listing]["rows"], F.array().cast(entries)).alias("entries"),
+        F.coalesce(listed, F.array().cast(entries)).alias("entries"),
     )
 
 

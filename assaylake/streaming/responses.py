@@ -30,7 +30,7 @@ def top_targets_flow(responses: DataFrame, workspace: Workspace) -> Flow:
 
     A disease is stored as one row, so its list is replaced whole, and an empty one still shuts out older ones.
     """
-    columns = ["target_id", "score", "symbol", "name", "datatype"]
+    columns = ["target_id", "score", *targets.DATATYPE_DETAILS]
     schema = ok_responses(responses, ASSOCIATIONS, columns).schema
     lists = workspace.keyed_table("top_target_lists", schema, ["request_key"])
 

@@ -1,7 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from assaylake.distributed.skew import ROWS_PER_TASK_SETTING
 from assaylake.session import create_session
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,9 +40,40 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """The made-up odd tables, in two files each."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables().items():
+        write_tables(folder, **{name: rows[::2]})
+        write_tables(folder, **{name: rows[1::2]})
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for the length of a test."""
+    original = {}
+
+    def change(key: str, value: str) -> None:
+        original.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
-def tiny_tasks(spark) -> Iterator[None]:
+def tiny_tasks(configure) -> None:
     """Make any key with more than a few rows hot, so that small inputs take the paths meant for huge ones."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "4")
-    yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    configure(ROWS_PER_TASK_SETTING, "12")
