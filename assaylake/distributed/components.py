@@ -27,10 +27,10 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     levels = []
     for seed in count():
-        drawn = edges.distinct().select("a", "b", *[F.xxhash64(end, F.lit(seed)) for end in "ab"])
-        roots = drawn.toDF("a", "b", "lot_a", "lot_b").mapInArrow(
-            lambda batches: _contract_chunks(batches, chunk_size), "node string, root string"
-        )
+        # Sorting makes a task that is run again cut the same chunks, and so find the same roots.
+        ordered = edges.distinct().sortWithinPartitions("b", "a")
+        drawn = ordered.withColumns({f"lot_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+        roots = drawn.mapInArrow(lambda batches: _contract_chunks(batches, chunk_size), "node string, root string")
         roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         settled = F.col("root") == F.col("component")
         levels.append(roots.where(settled).select("node", "component").distinct())

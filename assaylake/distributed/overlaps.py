@@ -53,7 +53,7 @@ def shared_members(
     partners = recurring.select(*member_key, F.col("group").alias("partner"), F.col("value").alias("other"))
     own = F.struct("group", "value")
     other = F.struct(F.col("partner").alias("group"), F.col("other").alias("value"))
-    looked_up = wanted.join(partners, [*member_key, "partner"]).select(
+    looked_up = skew_join(wanted, partners, [*member_key, "partner"]).select(
         *scope, F.least(own, other).alias("a"), F.greatest(own, other).alias("b")
     )
 

@@ -1,13 +1,16 @@
 """Joins on the Jaccard similarity of token sets: an exact one, and a faster one that may miss a few pairs.
 
-Inputs have an ``id`` and an array of distinct, non-null ``tokens``. Outputs have ``id_a``, ``id_b``, the
-number of ``shared`` tokens and their exact ``similarity``.
+Inputs have an ``id`` and a non-empty array of distinct, non-null ``tokens``. Outputs have ``id_a``, ``id_b``, the
+number of ``shared`` tokens and their exact ``similarity``. In both joins a set is reduced to a few keys and a
+short bitmap. Sets meet on equal keys, most are turned away by their bitmaps inside the join, and the rest are
+verified on their whole sets.
 """
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -18,66 +21,72 @@ from assaylake.schemas import LONG, record
 
 ship_with_tasks(__name__)
 
+# Only this many of the commonest tokens are ranked by frequency. All others count as equally rare.
+RANKED_TOKENS = 50_000
+
 # At a similarity of 0.8, a pair agrees in some band with a probability of 99.7%.
 BANDS, HASHES_PER_BAND = 32, 8
 
-# Each set travels as its size and these 64-bit words, in which each of its tokens sets one bit.
+# The 64-bit words in which each token of a set sets one bit.
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
 _SLACK = 1e-9
 
+# From the token hashes of consecutive sets and the sets' sizes, to their keys and the number of keys of each.
+_KeyMaker = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def similar_sets(
     sets: DataFrame,
     threshold: float,
     scope: Sequence[str] = (),
     min_shared: int = 1,
-    ordered: Callable[[Column, Column], Column] = lambda a, b: a < b,
+    wanted: Callable[[Column, Column], Column] = lambda a, b: a < b,
+    slots: tuple[Column, Column] | None = None,
 ) -> DataFrame:
-    """Every pair of sets in one ``scope`` that is similar enough and whose ids satisfy ``ordered``.
+    """Every pair of sets in one ``scope`` that is similar enough and whose two ids are ``wanted``.
 
-    Two sets that must share k tokens have one in common even without the k - 1 commonest of each. So
-    candidates meet only on their rarest tokens, and a token that occurs everywhere pairs nobody up (Bayardo et
-    al. 2007; Xiao et al. 2008). Candidates are then verified on their whole sets.
+    Two sets that must share k tokens have one in common even without the k - 1 commonest of each. So the keys
+    are a set's rarest tokens, and a token that occurs everywhere pairs nobody up (Xiao et al. 2008).
+
+    ``slots`` turns what the caller knows into a further key: two arrays, for a set as ``a`` and as ``b``, that
+    have a value in common for every wanted pair.
     """
-    item = [*scope, "id"]
-    tokens = materialize(sets).select(*item, F.explode("tokens").alias("token"))
-    counted = skew_join(tokens, materialize(tokens.groupBy("token").count()), ["token"])
-    spot = F.pmod(F.hash("token"), F.lit(64 * len(_BITMAP)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot)
-    sets = materialize(
-        counted.groupBy(*item).agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-            F.count("*").cast("int").alias("size"),
-            *[F.bit_or(F.when(F.shiftright(spot, 6) == n, bit).otherwise(0)).alias(w) for n, w in enumerate(_BITMAP)],
+    sets = materialize(sets)
+    sets = _with_keys(sets, _rarest_tokens(_commonest_hashes(sets), threshold, min_shared))
+
+    # The smaller set of a pair needs even fewer keys, so a pair never has to meet on two late ones.
+    is_early = F.col("place") * (1 + threshold) <= F.col("size") * (1 - threshold) + _SLACK
+    lanes = F.when(is_early, 0).otherwise(1), F.explode(F.when(is_early, F.lit([0, 1])).otherwise(F.lit([0])))
+    on = ["key", "slot", "lane", *scope]
+    a, b = (
+        _side(
+            sets.withColumn("slot", F.explode(own_slots))
+            .select(*scope, "slot", "id", "size", *_BITMAP, F.posexplode("keys").alias("place", "key"))
+            .withColumn("lane", lane),
+            on,
+            side,
         )
+        for side, own_slots, lane in zip("ab", slots or (F.lit([0]), F.lit([0])), lanes)
     )
-
-    least_overlap = F.greatest(F.ceil(F.col("size") * threshold - _SLACK), F.lit(min_shared)).cast("int")
-    rarest = F.slice("tokens", 1, F.greatest(F.col("size") - least_overlap + 1, F.lit(0)))
-    keyed = sets.select("*", F.posexplode(rarest).alias("place", "token")).drop("tokens")
-    keys = [*scope, "token"]
-    met = pair_join(_side(keyed, keys, "a"), _side(keyed, keys, "b"), keys)
-
     # At the first token that two sets share, the tokens still to come must be able to supply the overlap.
-    to_come = F.least(*[F.col(f"size_{side}") - F.col(f"place_{side}") for side in "ab"])
+    to_come = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     can_overlap = to_come * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - _SLACK
-    candidates = met.where(can_overlap & _bitmaps_allow(threshold) & ordered(F.col("id_a"), F.col("id_b")))
-    return _verify(candidates, sets, sets, threshold, scope).where(F.col("shared") >= min_shared)
+    is_candidate = can_overlap & _bitmaps_allow(threshold) & wanted(F.col("id_a"), F.col("id_b"))
+    pairs = _verify(pair_join(a, b, on).where(is_candidate), sets, sets, threshold, scope)
+    return pairs.where(F.col("shared") >= min_shared)
 
 
 def probably_similar_sets(sets: DataFrame, is_query: Column, threshold: float) -> DataFrame:
     """Nearly all pairs of a set marked ``is_query`` and any set, itself included, that are similar enough.
 
-    Candidates meet on equal bands of their MinHash signatures (Broder 1997), and are verified exactly.
+    The keys are the bands of a MinHash signature (Broder 1997).
     """
-    sketch = F.arrow_udf(_sketch, record(bands=ArrayType(LONG), **dict.fromkeys(_BITMAP, LONG)))
-    sketched = sets.withColumn("sketch", sketch(F.transform("tokens", lambda token: F.xxhash64(token))))
-    sets = materialize(sketched.select(*sets.columns, F.size("tokens").alias("size"), "sketch.*"))
+    sets = _with_keys(sets, _minhash_bands)
     queries, others = (
-        _side(some.select("id", "size", *_BITMAP, F.explode("bands").alias("band")), ["band"], side)
+        _side(some.select("id", "size", *_BITMAP, F.explode("keys").alias("key")), ["key"], side)
         for some, side in ((sets.where(is_query), "a"), (sets, "b"))
     )
-    candidates = pair_join(others, queries, ["band"]).where(_bitmaps_allow(threshold))
+    candidates = pair_join(others, queries, ["key"]).where(_bitmaps_allow(threshold))
     return _verify(candidates, sets.where(is_query), sets, threshold)
 
 
@@ -105,18 +114,45 @@ def _verify(
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _sketch(token_hashes: pa.Array) -> pa.Array:
-    """For each non-empty list of token hashes: one key per band of its MinHash signature, and its bitmap."""
-    hashes = token_hashes.flatten().to_numpy().astype(np.uint64)
-    sizes = token_hashes.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
+def _with_keys(sets: DataFrame, make_keys: _KeyMaker) -> DataFrame:
+    """The sets, stored with their ``size``, ``keys`` and bitmap."""
+
+    def summarize(token_hashes: pa.Array) -> pa.Array:
+        hashes, sizes = token_hashes.flatten().to_numpy(), token_hashes.value_lengths().to_numpy()
+        keys, counts = make_keys(hashes, sizes)
+        word, bit = (hashes >> 6) % len(_BITMAP), np.int64(1) << (hashes & 63)
+        words = [np.bitwise_or.reduceat(bit * (word == n), np.cumsum(sizes) - sizes) for n in range(len(_BITMAP))]
+        key_lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)], keys)
+        return pa.StructArray.from_arrays([key_lists, *words], ["keys", *_BITMAP])
+
+    summary = F.arrow_udf(summarize, record(keys=ArrayType(LONG), **dict.fromkeys(_BITMAP, LONG)))
+    summarized = sets.withColumn("summary", summary(F.transform("tokens", lambda token: F.xxhash64(token))))
+    return materialize(summarized.select(*sets.columns, F.size("tokens").alias("size"), "summary.*"))
 
+
+def _commonest_hashes(sets: DataFrame) -> pa.Array:
+    """The hashes of the commonest tokens, from the commonest down."""
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy(F.xxhash64("token").alias("hash")).count()
+    return counts.orderBy(F.desc("count")).limit(RANKED_TOKENS).toArrow()["hash"].combine_chunks()
+
+
+def _rarest_tokens(commonest: pa.Array, threshold: float, min_shared: int) -> _KeyMaker:
+    def make_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rarity = pc.index_in(hashes, commonest).fill_null(len(commonest)).to_numpy()
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        rarest_first = hashes[np.lexsort((hashes, -rarity, owner))]
+        least_overlap = np.maximum(np.ceil(sizes * threshold - _SLACK).astype(int), min_shared)
+        counts = np.maximum(sizes - least_overlap + 1, 0)
+        place = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[owner]
+        return rarest_first[place < counts[owner]], counts
+
+    return make_keys
+
+
+def _minhash_bands(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    unsigned, starts = hashes.view(np.uint64), np.cumsum(sizes) - sizes
     multipliers = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
     keys = np.zeros((len(sizes), BANDS), np.uint64)
     for (band, _), multiplier in np.ndenumerate(multipliers):
-        keys[:, band] = keys[:, band] * multiplier + np.minimum.reduceat(hashes * multiplier, starts)
-    bands = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64()))
-
-    word, bit = hashes // 64 % len(_BITMAP), np.uint64(1) << hashes % 64
-    words = [np.bitwise_or.reduceat(bit * (word == n), starts).view(np.int64) for n in range(len(_BITMAP))]
-    return pa.StructArray.from_arrays([bands, *words], ["bands", *_BITMAP])
+        keys[:, band] = keys[:, band] * multiplier + np.minimum.reduceat(unsigned * multiplier, starts)
+    return keys.view(np.int64).ravel(), np.full(len(sizes), BANDS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.runtime import input_bytes, is_broadcastable, materialize, rereadable
@@ -36,7 +36,8 @@ def rows_per_task(rows: DataFrame) -> int:
     """How many of ``rows`` one task should have to take at most."""
     spark = rows.sparkSession
     fair_share = input_bytes(rows) // _WIDE_ROW_BYTES // spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or min(max(fair_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK))
+    default = min(max(fair_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(default)))
 
 
 def _fits_one_task(rows: DataFrame) -> bool:

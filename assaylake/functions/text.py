@@ -26,11 +26,6 @@ def fill_blank(text: Column, default: str) -> Column:
     return fill_null(blank_to_null(text), default)
 
 
-def raw_file_name(label: Column, batch: Column) -> Column:
-    """The name of the raw file that holds one batch of a target: ``raw_<label>_<batch>.csv``."""
-    return F.format_string("raw_%s_%s.csv", F.lower(label), batch)
-
-
 def raw_file_label(file_name: Column) -> Column:
-    """The label as written in a raw file's name, or null for any other file."""
+    """The label in a file name of the form ``raw_<label>_<batch>.csv``, or null for any other file."""
     return F.when(file_name.rlike(RAW_FILE_NAME), F.regexp_extract(file_name, RAW_FILE_NAME, 1))

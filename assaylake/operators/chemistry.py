@@ -16,6 +16,9 @@ ASSAY, TARGET = "assay_chembl_id", "target_chembl_id"
 CLIFF_SIMILARITY, CLIFF_GAP = 0.7, 2.0
 ANALOG_SIMILARITY = 0.8
 
+LARGE_ASSAY = 500
+_SLOT_WIDTH, _MAX_SLOT = 0.25, 12
+
 
 def cliffs(measured: DataFrame, min_similarity: float = CLIFF_SIMILARITY, min_gap: float = CLIFF_GAP) -> DataFrame:
     """Every pair of similar molecules in one assay whose potencies lie at least ``min_gap`` apart."""
@@ -24,19 +27,34 @@ def cliffs(measured: DataFrame, min_similarity: float = CLIFF_SIMILARITY, min_ga
     )
     best = first_per_group(usable, [ASSAY, "id_farmaco"], [F.desc("pchembl"), "activity_id"])
     ranged = with_group_stats(
-        best.select(ASSAY, "id_farmaco", "pchembl", "smiles"), [ASSAY], low=F.min("pchembl"), high=F.max("pchembl")
+        best.select(ASSAY, "id_farmaco", "pchembl", "smiles"),
+        [ASSAY],
+        low=F.min("pchembl"),
+        high=F.max("pchembl"),
+        # Whole tenths add up alike in any order, so a task that is run again finds the very same mean.
+        mean_tenths=F.avg(F.rint(F.least("pchembl", F.lit(100.0)) * 10)),
+        molecules=F.count("*"),
     )
 
     def is_steep(strong: Column, weak: Column) -> Column:
         return log_difference(strong, weak) >= min_gap
 
-    # A molecule too close to both of its assay's extremes cannot be on either side of a cliff.
-    potency = F.col("pchembl")
-    outlying = ranged.where(is_steep(potency, F.col("low")) | is_steep(F.col("high"), potency))
-    sets = spread(outlying, ASSAY, "id_farmaco").select(
-        ASSAY, F.struct("id_farmaco", "pchembl").alias("id"), fragments(F.col("smiles")).alias("tokens")
+    can_be_strong, can_be_weak = is_steep(F.col("pchembl"), F.col("low")), is_steep(F.col("high"), F.col("pchembl"))
+    strong_slots, weak_slots = _potency_slots(min_gap)
+    sets = spread(ranged.where(can_be_strong | can_be_weak), ASSAY, "id_farmaco").select(
+        ASSAY,
+        F.struct("id_farmaco", "pchembl").alias("id"),
+        fragments(F.col("smiles")).alias("tokens"),
+        F.when(can_be_strong, strong_slots).alias("as_strong"),
+        F.when(can_be_weak, weak_slots).alias("as_weak"),
+    )
+    pairs = similar_sets(
+        sets,
+        min_similarity,
+        scope=[ASSAY],
+        wanted=lambda strong, weak: is_steep(strong["pchembl"], weak["pchembl"]),
+        slots=(F.col("as_strong"), F.col("as_weak")),
     )
-    pairs = similar_sets(sets, min_similarity, [ASSAY], ordered=lambda a, b: is_steep(a["pchembl"], b["pchembl"]))
     return pairs.select(
         ASSAY,
         F.col("id_a.id_farmaco").alias("strong_id"),
@@ -46,6 +64,24 @@ def cliffs(measured: DataFrame, min_similarity: float = CLIFF_SIMILARITY, min_ga
     )
 
 
+def _potency_slots(min_gap: float) -> tuple[Column, Column]:
+    """Join keys, for the strong and for the weak side, on which only molecules far enough apart can meet.
+
+    Moved towards each other by half the gap, a cliff's strong molecule is still not below its weak one. Their
+    slot is the step between the two that is nearest to the assay's mean. Most molecules lie near that mean and
+    so need only one slot. A small assay is not worth dividing.
+    """
+    reach = F.when(F.col("molecules") >= LARGE_ASSAY, _MAX_SLOT).otherwise(0)
+
+    def step(shift: float) -> Column:
+        offset = (F.col("pchembl") + shift - F.col("mean_tenths") / 10) / _SLOT_WIDTH
+        return F.floor(F.greatest(F.least(offset, reach), -reach))
+
+    # The small margin covers gaps that only reach the limit once they are rounded.
+    strong, weak = step(1e-5 - min_gap / 2), step(min_gap / 2)
+    return F.sequence(F.least(strong, F.lit(0)), strong), F.sequence(weak, F.greatest(weak, F.lit(0)))
+
+
 def analogs(silver: DataFrame, activities: DataFrame, min_similarity: float = ANALOG_SIMILARITY) -> DataFrame:
     """Nearly all close analogs, among all molecules on record, of the molecules that are potent in ``silver``.
 

@@ -48,4 +48,5 @@ def probe_records(resolved: DataFrame, activities: DataFrame, size: int = SAMPLE
     """The sampled records of each resolved lookup. A target is sampled once however often it is asked for."""
     requests = resolved.select("lookup_id", "target_chembl_id").dropna()
     samples = materialize(sample_activities(activities, requests, size))
-    return skew_join(spread(requests, "lookup_id"), samples, ["target_chembl_id"]).select("lookup_id", "rank", *activities.columns)
+    answered = skew_join(spread(requests, "lookup_id"), samples, ["target_chembl_id"])
+    return answered.select("lookup_id", "rank", *activities.columns)

@@ -12,6 +12,7 @@ from assaylake.functions.potency import ACTIVE, potency_band
 from assaylake.functions.rendering import render_labels
 from assaylake.operators.reports import union_by_name
 from assaylake.runtime import collect_bounded, materialize
+from assaylake.schemas import distinct_names
 
 MIN_RECURRENCE = 2
 BAND_LETTERS, UNTESTED_LETTER = ("A", "M", "B"), "-"
@@ -78,34 +79,27 @@ def panel_labels(panel: DataFrame) -> list[str]:
     return [label for _, label in sorted(entries)]
 
 
-def potency_columns(labels: Sequence[str]) -> list[str]:
-    """The wide matrix's column for each label. The position keeps labels that differ only in case apart."""
-    return [f"p{position:02d}_{label}" for position, label in enumerate(labels)]
-
-
 def wide_potency_matrix(silver: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per molecule and one column per label, holding its highest potency there or null."""
-    return silver.groupBy("id_farmaco").agg(
-        *[
-            F.max(F.when(F.col("diana_objetivo") == label, F.col("pchembl"))).alias(column)
-            for label, column in zip(labels, potency_columns(labels))
-        ],
-        F.max("pchembl").alias("best_pchembl"),
-    )
+    highest = [F.max(F.when(F.col("diana_objetivo") == label, F.col("pchembl"))) for label in labels]
+    rows = silver.groupBy("id_farmaco").agg(F.array(*highest).alias("potencies"))
+    matrix = rows.select("id_farmaco", *[F.get("potencies", place) for place in range(len(labels))])
+    return matrix.toDF(*distinct_names(["id_farmaco", *labels]))
 
 
-def matrix_profiles(matrix: DataFrame, labels: Sequence[str]) -> DataFrame:
+def matrix_profiles(matrix: DataFrame) -> DataFrame:
     """Each matrix row in short: a letter per label for its band, and the range of its potencies."""
-    quoted = ["`" + column.replace("`", "``") + "`" for column in potency_columns(labels)]
-    potencies = F.array(*quoted).cast("array<double>")
-    letters = F.transform(
-        potencies, lambda value: F.when(value.isNull(), UNTESTED_LETTER).otherwise(potency_band(value, BAND_LETTERS))
-    )
-    return matrix.select(
+
+    def letter(potency: Column) -> Column:
+        return F.when(potency.isNull(), UNTESTED_LETTER).otherwise(potency_band(potency, BAND_LETTERS))
+
+    places = [f"label_{place}" for place in range(1, len(matrix.columns))]
+    potencies = F.array(*places).cast("array<double>")
+    return matrix.toDF("id_farmaco", *places).select(
         "id_farmaco",
-        F.array_join(letters, "").alias("profile"),
+        F.array_join(F.transform(potencies, letter), "").alias("profile"),
         F.size(F.array_compact(potencies)).alias("tested"),
-        "best_pchembl",
+        F.array_max(potencies).alias("best_pchembl"),
         F.array_min(potencies).alias("worst_pchembl"),
     )
 

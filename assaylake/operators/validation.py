@@ -68,7 +68,7 @@ def refetch_worklist(
         .when(F.isnull("answered"), "failed")
         .when(age > stale_after_hours * _MICROS_PER_HOUR, "stale")
     )
-    judged = wanted.join(lookups, "target_id", "left").select(
+    assessed = wanted.join(lookups, "target_id", "left").select(
         "target_id", reason.alias("reason"), "diseases", "failures"
     )
-    return judged.dropna(subset="reason").fillna(0)
+    return assessed.dropna(subset="reason").fillna(0)

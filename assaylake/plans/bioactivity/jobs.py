@@ -71,6 +71,16 @@ def run_bioactivity_track(spark: SparkSession, data_dir: str, output_dir: str |
     return stages.reconcile_layers(workspace, panel)
 
 
+def run_bioactivity_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage: str = stages.BRONZE
+) -> DataFrame:
+    """Run, or run again, one of the stages bronze, silver, gold and multitarget, and show the track's progress."""
+    activities, panel = read_tables(spark, data_dir, "activities", "panel")
+    track = stages.bioactivity_track(Workspace(spark, output_dir), activities, panel)
+    track.run_stage(stage)
+    return track.progress()
+
+
 def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the target id of each typed gene name, showing misses and names with several candidates."""
     return genes.resolve_targets(*read_tables(spark, data_dir, "gene_lookups", "target_dictionary"))

@@ -16,10 +16,10 @@ GOLD_SUMMARY_SQL = "SELECT diana_objetivo, count(*) AS total FROM IDENTIFIER(:ta
 
 
 def store_bronze(workspace: Workspace, activities: DataFrame, panel: DataFrame) -> DataFrame:
-    """Replace the bronze folder of every label that has records, and report what each label now holds."""
+    """Replace the bronze folder of every label that has records, and report what each got and now holds."""
     selected = silver.bronze_rows(activities, panel).select(*schemas.BRONZE.names)
     stored = bronze.write_by_target(selected, workspace.path(BRONZE))
-    workspace.report("bronze_rows", reports.count_per_panel_entry(panel, total=stored))
+    workspace.report("bronze_rows", reports.count_per_panel_entry(panel, extracted=selected, stored=stored))
     return stored
 
 

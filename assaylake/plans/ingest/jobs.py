@@ -1,4 +1,4 @@
-"""Jobs that fetch responses, judge them, and turn them into flat tables."""
+"""Jobs that fetch responses, validate them, and turn them into flat tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from assaylake.operators import drugs, targets, validation
 from assaylake.plans.ingest import landing
 from assaylake.plans.inputs import both_responses
 from assaylake.runtime import materialize
-from assaylake.sources import services
+from assaylake.sources import filesystem, services
 from assaylake.sources.fetcher import Fetcher
 from assaylake.sources.responses import ASSOCIATIONS, OK
-from assaylake.sources.tables import DEFAULT_DISEASE, read_table
+from assaylake.sources.tables import DEFAULT_DISEASE, make_panel, read_table, table_path
 from assaylake.sources.transports import STRICT, TOLERANT
 from assaylake.sources.workspace import Workspace
 
@@ -29,8 +29,16 @@ def fetch_responses(
 
 
 def fetch_activities_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Download the IC50 records of the panel's targets over the network; a rerun asks only for missing pages."""
-    return landing.land_activities(Workspace(spark, output_dir), read_table(spark, data_dir, "panel"), Fetcher())
+    """Download the IC50 records of the panel's targets over the network; a rerun asks only for missing pages.
+
+    If ``data_dir`` has no panel, the default one is used and stored beside the records.
+    """
+    workspace = Workspace(spark, output_dir)
+    if filesystem.exists(spark, table_path(data_dir, "panel")):
+        panel = read_table(spark, data_dir, "panel")
+    else:
+        panel = workspace.store("panel.parquet", make_panel(spark))
+    return landing.land_activities(workspace, panel, Fetcher())
 
 
 def fetch_evidence_live(

@@ -1,4 +1,4 @@
-"""Jobs that fit a model. Each predictor is saved under ``models/`` and judged on examples it never saw."""
+"""Jobs that fit a model. Each predictor is saved under ``models/`` and scored on examples it never saw."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +94,6 @@ def _save(workspace: Workspace, name: str, model: PipelineModel) -> PipelineMode
 def _evaluate(workspace: Workspace, name: str, scored: DataFrame) -> DataFrame:
     """Store held-out predictions and report their quality."""
     stored = workspace.store(f"predictions/{name}", scored)
-    judge = evaluation.regression_quality if "predicted" in scored.columns else evaluation.classification_quality
-    workspace.report(f"{name}_quality", judge(stored))
+    measure = evaluation.regression_quality if "predicted" in scored.columns else evaluation.classification_quality
+    workspace.report(f"{name}_quality", measure(stored))
     return stored

@@ -17,7 +17,7 @@ def potency_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the molecule-by-label matrix, and spell each row as letters: A strong, M medium, B weak, - untested."""
     labels = mining.panel_labels(read_table(spark, data_dir, "panel"))
     matrix = mining.wide_potency_matrix(panel_silver(spark, data_dir), labels)
-    return mining.matrix_profiles(Workspace(spark, output_dir).store("potency_matrix", matrix), labels)
+    return mining.matrix_profiles(Workspace(spark, output_dir).store("potency_matrix", matrix))
 
 
 def potency_band_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,30 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.mining import with_rendered_labels
+from assaylake.operators.silver import SILVER_INPUTS
+from assaylake.schemas import DELIVERY
 from assaylake.sources.tables import read_table
 from assaylake.sources.workspace import Workspace
 from assaylake.streaming import activities, responses
-from assaylake.streaming.flow import stream_table
+from assaylake.streaming.flow import stream_raw_folder, stream_table
+
+_RECORD = ["activity_id", "target_chembl_id", "standard_type", "standard_units", *SILVER_INPUTS]
 
 
 def stream_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and grade activity records as they land, storing each once even if it is delivered again."""
     workspace = Workspace(spark, output_dir)
-    arriving = stream_table(workspace, data_dir, "activities")
+    arriving = stream_table(workspace, data_dir, "activities", _RECORD)
     return activities.silver_flow(arriving, read_table(spark, data_dir, "panel"), workspace).drain()
 
 
-def stream_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add each arriving raw file to silver once, and keep running totals of files and rows per label."""
+def stream_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, raw_dir: str | None = None
+) -> DataFrame:
+    """Add each file that arrives in ``raw_exports``, or in ``raw_dir``, to silver once, with totals per label."""
     workspace = Workspace(spark, output_dir)
-    arriving = stream_table(workspace, data_dir, "raw_exports")
+    arriving = stream_raw_folder(spark, raw_dir) if raw_dir else stream_table(workspace, data_dir, "raw_exports")
     return activities.raw_files_flow(arriving, read_table(spark, data_dir, "panel"), workspace).drain()
 
 
 def stream_multitarget(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the list of recurring molecules current, publishing the changed ones after each batch."""
     workspace = Workspace(spark, output_dir)
-    arriving = stream_table(workspace, data_dir, "activities")
+    arriving = stream_table(workspace, data_dir, "activities", _RECORD)
     flow = activities.multitarget_flow(arriving, read_table(spark, data_dir, "panel"), workspace)
     return with_rendered_labels(flow.drain())
 
@@ -34,7 +40,7 @@ def stream_multitarget(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_gold_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the counts per label and band right while records are revised, moved and withdrawn."""
     workspace = Workspace(spark, output_dir)
-    arriving = stream_table(workspace, data_dir, "activity_updates")
+    arriving = stream_table(workspace, data_dir, "activity_updates", [*DELIVERY.names, *_RECORD])
     return activities.gold_counts_flow(arriving, read_table(spark, data_dir, "panel"), workspace).drain()
 
 

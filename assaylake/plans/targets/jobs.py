@@ -55,6 +55,15 @@ def run_target_track(
     return drugs.category_summary(workspace.load(stages.CLASSIFIED), workspace.load(stages.LANDSCAPE))
 
 
+def run_target_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage: str = stages.CLASSIFIED
+) -> DataFrame:
+    """Run, or run again, one of classified_targets, drug_landscape and top_targets, and show the progress."""
+    track = stages.target_track(Workspace(spark, output_dir), *both_responses(spark, data_dir))
+    track.run_stage(stage)
+    return track.progress()
+
+
 def panel_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each panel gene's score for each disease; a gene outside the disease's top 25 scores 0."""
     workspace = Workspace(spark, output_dir)

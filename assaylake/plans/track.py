@@ -3,6 +3,9 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
 from assaylake.sources import filesystem
 from assaylake.sources.workspace import Workspace, log
 
@@ -54,6 +57,11 @@ class Track:
         """Whether the stage's outputs are whole and built from the current outputs before them."""
         return filesystem.read_note(self.workspace.spark, self._note(name)) == _FINISHED
 
+    def progress(self) -> DataFrame:
+        """Each ``stage`` and whether it is ``finished``."""
+        states = {"stage": list(self.stages), "finished": [self.is_finished(name) for name in self.stages]}
+        return self.workspace.spark.createDataFrame(pa.table(states))
+
     def _reopen(self, name: str) -> None:
         for dependent, stage in self.stages.items():
             if stage.needs == name:

@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+LOOKUP_BYTES = 1 << 20
 BYTES_PER_SPLIT = 4 << 20
 MAX_COLLECTED_ROWS = 10_000
 
@@ -19,12 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="assaylake-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="assaylake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -44,9 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: as they are if stored, else materialized."""
-    is_stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
-    return rows if is_stored else materialize(rows)
+    """``rows`` in a form that is cheap to read several times: as they are if a mere scan, else materialized."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return rows if step.children().isEmpty() else materialize(rows)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -55,14 +59,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def is_broadcastable(lookup: DataFrame) -> bool:
-    """Whether the files behind a lookup table are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_broadcastable(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are small; a larger one is joined by shuffle."""
-    return F.broadcast(lookup) if is_broadcastable(lookup) else lookup
+    """Mark a lookup table for broadcast if its files are tiny; for a larger one Spark chooses the join."""
+    return F.broadcast(lookup) if input_bytes(lookup) <= LOOKUP_BYTES else lookup
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Declared schemas of the landed tables and of the JSON documents inside them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -21,6 +23,16 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Column names for names found in data. Spark ignores case, so one that is taken gets underscores added."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        while not name or name.lower() in chosen:
+            name += "_"
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
 LIGAND_EFFICIENCY = record(bei=TEXT, le=TEXT, lle=TEXT, sei=TEXT)
 
 # A bioactivity record as the service delivers it. Measures arrive as text and are read in the silver layer.

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.distributed.skew import skew_join
 from assaylake.functions.text import blank_to_null
 from assaylake.runtime import collect_bounded, materialize, spread
+from assaylake.schemas import distinct_names
 from assaylake.sources.csv_files import DIALECT
 
 # The records of a file longer than this are shared out between tasks.
@@ -60,7 +62,7 @@ class RawArchive:
 
         Headers come from the first split of each file. Files of zero length are not listed.
         """
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+        file_name = source_file_name()
         first_line = F.ltrim(F.min_by("value", "place"), F.lit(_BYTE_ORDER_MARK))
         files = materialize(
             spark.read.text(folder, pathGlobFilter="*.csv")
@@ -74,7 +76,7 @@ class RawArchive:
         reader = spark.read.options(**DIALECT, multiLine=True, pathGlobFilter="*.csv")
         by_position = reader.csv(folder, schema=", ".join(f"{name} string" for name in positions))
         records = by_position.select(file_name, F.array(*positions).alias("fields"))
-        return cls(files, records.join(files, "file_name"))
+        return cls(files, skew_join(records, files, ["file_name"]))
 
     def column_names(self) -> list[str]:
         """Every column that any file has, sorted."""
@@ -87,7 +89,8 @@ class RawArchive:
         aligned = F.transform(F.lit(list(columns)), _field)
         # Filters are not pushed through a generator, so each record is split once however it is tested.
         split = self.records.select(*others, F.explode(F.array(aligned)).alias("fields"))
-        return split.select(*others, *[F.get("fields", place).alias(name) for place, name in enumerate(columns)])
+        flat = split.select(*others, *[F.get("fields", place) for place in range(len(columns))])
+        return flat.toDF(*distinct_names([*others, *columns]))
 
     def cells(self) -> DataFrame:
         """One row of ``column_name`` and ``value`` per non-empty field."""
@@ -95,6 +98,11 @@ class RawArchive:
         return cells.where(F.isnotnull("column_name") & (F.col("value") != ""))
 
 
+def source_file_name() -> Column:
+    """The ``file_name`` that a row was read from, without the escapes that it has in a URL."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _split_fields(line: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT), 2)
     unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))

@@ -21,7 +21,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = str(output_dir).rstrip("/") if output_dir else scratch_path(spark)
-        self._table_suffix = "" if output_dir else "_" + self.root.rpartition("/")[2]
+        self.is_scratch = not output_dir
 
     def path(self, *names: str) -> str:
         """A path inside the workspace."""
@@ -45,7 +45,7 @@ class Workspace:
 
     def table_name(self, name: str) -> str:
         """The catalog name of a table. A scratch run gets names of its own, and replaces no one's table."""
-        return name + self._table_suffix
+        return f"{name}_{self.root.rpartition('/')[2]}" if self.is_scratch else name
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the SQL table ``name``, whose files lie in ``tables/<name>``, and return it."""

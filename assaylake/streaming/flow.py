@@ -1,20 +1,22 @@
 """Stream sources, exactly-once sinks, and running a flow."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from assaylake.sources import filesystem
+from assaylake.sources.raw_archive import source_file_name
 from assaylake.sources.tables import read_table, table_path
 from assaylake.sources.workspace import Workspace
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
-# State grows with the data, so it is kept off the heap unless the session has chosen otherwise.
+# State grows with the data, so it is kept off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,9 +35,15 @@ class Flow:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the query with a trigger such as ``processingTime="1 minute"``."""
-        settings = self.workspace.spark.conf
-        defaults = {key: value for key, value in _STATE_DEFAULTS.items() if settings.get(key, None) is None}
+        """Start or resume the query with a trigger such as ``processingTime="1 minute"``.
+
+        Settings that the session leaves open are filled in for this query alone.
+        """
+        spark = self.workspace.spark
+        settings = spark.conf
+        # Adaptive execution cannot merge state partitions, so their number follows the cores.
+        wanted = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
         for key, value in defaults.items():
             settings.set(key, value)
         try:
@@ -51,15 +59,16 @@ class Flow:
         return self.result()
 
 
-def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
-    """A landed table as a stream with its declared schema, its backlog spread over several batches.
+def stream_table(workspace: Workspace, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The ``columns`` of a landed table as a stream with their declared types, its backlog in several batches.
 
-    A folder is watched where it lies. A single file cannot be split between batches, so its rows are first
-    laid out, unchanged, as several files in the workspace.
+    A folder is watched where it lies. A file cannot be split between batches, so a backlog of very few files,
+    to which no later run can add, is first laid out as several in the workspace.
     """
     spark = workspace.spark
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if not filesystem.is_folder(spark, folder):
+    table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    can_grow = filesystem.is_folder(spark, folder) and not workspace.is_scratch
+    if not can_grow and len(table.inputFiles()) < MIN_BATCHES:
         folder = workspace.path("backlog", name)
         if not filesystem.is_complete(spark, folder):
             rows_per_file = math.ceil(table.count() / MIN_BATCHES)
@@ -69,6 +78,13 @@ def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def stream_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that land in ``folder``, whole, in the shape of the ``raw_exports`` table."""
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    return files.select(source_file_name(), F.col("value").alias("content"))
+
+
 def appending(workspace: Workspace, name: str, rows: DataFrame) -> Flow:
     """Append ``rows`` to the dataset ``name``. Spark's file sink logs each batch, so none is added twice."""
     writer = rows.writeStream.format("parquet").option("path", workspace.path(name))

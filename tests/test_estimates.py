@@ -1,5 +1,6 @@
 """Jobs without a SQL statement, against brute force: sketches, searches, scaffolds and the greedy panel."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.structures import ring_scaffold
 from assaylake.operators import sketches
+from assaylake.operators.chemistry import LARGE_ASSAY
 from assaylake.plans.chemistry import jobs as chemistry
 from assaylake.plans.networks.jobs import select_target_panel
 from assaylake.plans.potency import jobs as potency
 from tests.builders import activity, frame, values, write_tables
-from tests.compare import run_sql, stated_rows
+from tests.compare import assert_matches_sql, run_sql, stated_rows
 
 
 def test_molecule_counts_are_close_at_every_level(spark, any_dir):
@@ -87,6 +89,24 @@ def test_analogs_are_all_true_and_nearly_complete(spark, any_dir):
     assert len(found) == len(set(found)) >= 0.97 * len(expected) > 0
 
 
+def test_cliffs_of_a_large_assay_are_complete(spark, tmp_path):
+    rng = random.Random(3)
+    parts = ["c1ccccc1", "C(=O)N", "N1CCOCC1", "S(=O)(=O)", "c1ncccn1", "C#C"]
+    potencies = [f"{step / 20}" for step in range(50, 200)] + ["0.1", "4.0000004", "50", "9" * 30]
+    rows = [
+        activity(
+            number,
+            f"M{number}",
+            pchembl=potencies[number % len(potencies)],
+            assay_chembl_id="A",
+            canonical_smiles="".join(rng.choices(parts, k=5)),
+        )
+        for number in range(2 * LARGE_ASSAY)
+    ]
+    data = write_tables(tmp_path, activities=rows)
+    assert assert_matches_sql(chemistry.activity_cliffs(spark, data), "activity_cliffs", data) > 1000
+
+
 def test_scaffolds_ignore_spelling_side_chains_and_salts_but_not_rings(spark):
     families = {
         (1, 6, "benzene"): ["c1ccccc1", "Cc1ccc(Cl)cc1C(=O)[O-].[Na+]", "c%10cc(Br)ccc%10"],

@@ -72,7 +72,6 @@ def test_raw_file_names_give_their_label(apply):
     cases = {"raw_ache_b1.csv": "ache", "raw_il_6_b1.csv": "il_6"}
     others = ["raw_ache.csv", "raw_ache_b1.csv.bak", "xraw_ache_b1.csv", "raw_ache_b1.csv\n"]
     check(apply, text.raw_file_label, cases | dict.fromkeys(others))
-    check(apply, lambda label: text.raw_file_name(label, F.lit("b1")), {"ACHE": "raw_ache_b1.csv"})
 
 
 def test_last_repeated_score_wins_and_ids_keep_first_seen_order(apply):
@@ -101,8 +100,8 @@ def test_first_class_tells_a_null_label_from_no_class(apply):
     ],
 )
 def test_nested_values_are_rendered_as_python_prints_them(apply, data_type, value):
-    rendered = apply(lambda column: rendering.render_nested(column, DataType.fromDDL(data_type)), [value, None], data_type)
-    assert rendered == [str(value), None]
+    parsed = DataType.fromDDL(data_type)
+    assert apply(lambda column: rendering.render_nested(column, parsed), [value, None], data_type) == [str(value), None]
 
 
 def test_rendered_scores_read_back_exactly(apply):

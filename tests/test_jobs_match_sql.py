@@ -4,6 +4,8 @@ import pytest
 
 from assaylake.plans.catalog import all_jobs
 from assaylake.plans.sql import has_sql
+from assaylake.schemas import TABLES
+from tests.builders import PANEL, write_tables
 from tests.compare import assert_matches_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
@@ -22,3 +24,20 @@ def test_on_odd_rows_with_hot_keys_in_an_unusual_session(spark, odd_dir, tiny_ta
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "3")
     assert assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "run_bioactivity_track",
+        "run_target_track",
+        "source_quality_report",
+        "genetic_support_vs_phase",
+        "molecule_identity_groups",
+        "similar_diseases",
+        "stream_gold_counts",
+    ],
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    data = write_tables(tmp_path, **dict.fromkeys(TABLES, ()) | {"panel": PANEL})
+    assert_matches_sql(JOBS[name](spark, data), name, data)

@@ -1,4 +1,4 @@
-"""Models, judged on examples that they did not see."""
+"""Models, scored on examples that they did not see."""
 
 from collections import defaultdict
 
@@ -45,7 +45,8 @@ def test_structure_predicts_potency_and_the_stored_model_scores_new_rows(spark,
     assert by_key(found, keys, "actual") == pytest.approx(by_key(examples[held_out], keys, "pchembl"))
     assert error_ratio(found, examples[~held_out], "diana_objetivo") < 0.75
 
-    new = frame(spark, [("UNSEEN", "c1ccccc1CCO"), ("UNSEEN", "C"), ("UNSEEN", None)], "diana_objetivo string, smiles string")
+    structures = ["c1ccccc1CCO", "C", None]
+    new = frame(spark, [("UNSEEN", text) for text in structures], "diana_objetivo string, smiles string")
     scored = PipelineModel.load(str(tmp_path / "models" / "potency")).transform(new)
     assert all(3 < predicted < 10 for predicted in values(scored, "predicted"))
     report = spark.read.parquet(str(tmp_path / "reports" / "potency_quality")).first()
@@ -97,9 +98,9 @@ def test_non_clinical_evidence_predicts_clinical_targets(spark, data_root):
 def test_recommendations_follow_what_each_target_likes(spark, tmp_path):
     liked = {"T2": "c1ccncc1Br", "T9": "C1CCOC1S(=O)"}
     rows = [
-        activity(0, f"{ring}{size}", target, "8" if liked.get(target) == ring else "5", canonical_smiles="C" * size + ring)
+        activity(0, smiles, target, "8" if liked.get(target) == ring else "5", canonical_smiles=smiles)
         for ring in liked.values()
-        for size in range(1, 25)
+        for smiles in ("C" * size + ring for size in range(1, 25))
         for target in ("T1", "T2", "T9")
     ]
     rows += [activity(1, f"for {target}", "T1", "7.5", canonical_smiles="N" + ring) for target, ring in liked.items()]
@@ -145,7 +146,8 @@ def test_evidence_weights_are_the_least_squares_fit(spark, any_dir):
 @pytest.mark.parametrize("flaw", ["collinear", "constant_input", "constant_score"])
 def test_evidence_weights_are_null_without_a_unique_fit(spark, tmp_path, flaw):
     table = np.random.default_rng(0).random((40, 8))
-    column, value = {"collinear": (1, table[:, 2:4].mean(1)), "constant_input": (1, 0.1), "constant_score": (0, 0.1)}[flaw]
+    flaws = {"collinear": (1, table[:, 2:4].mean(1)), "constant_input": (1, 0.1), "constant_score": (0, 0.1)}
+    column, value = flaws[flaw]
     table[:, column] = value
     entries = [entry(f"G{number}", row[0], **dict(zip(DATATYPES, row[1:]))) for number, row in enumerate(table)]
     data = write_tables(tmp_path, association_responses=[response(1, "D", 0, association_body(entries))])

@@ -69,6 +69,13 @@ def test_archive_aligns_each_file_by_its_own_header(spark, tmp_path, monkeypatch
     assert values(archive.table(["a", "b", "c"])) == RECORDS
 
 
+def test_archive_keeps_columns_whose_names_clash(spark):
+    files = frame(spark, [("f.csv", "a,A,file_name,,x.y\n1,2,3,4,5\n")], schemas.TABLES["raw_exports"])
+    archive = RawArchive.from_contents(files)
+    [row] = archive.table(archive.column_names()).collect()
+    assert row.asDict() == {"file_name": "f.csv", "_": "4", "A": "2", "a_": "1", "file_name_": "3", "x.y": "5"}
+
+
 def test_archive_reads_very_long_fields_whole(spark):
     text = 'word "quoted",\n' * 50_000
     content = 'a,b\n"' + text.replace('"', '""') + '",end\n'

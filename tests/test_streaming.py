@@ -55,3 +55,14 @@ def test_a_table_in_one_file_arrives_whole_in_several_batches(spark, sample_dir,
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(sizes) >= 3
     assert sum(sizes) == read_table(spark, sample_dir, "drug_responses").count()
+
+
+def test_files_dropped_into_a_folder_are_added_once(spark, tmp_path):
+    data, raw = write_tables(tmp_path / "data", panel=PANEL), tmp_path / "raw"
+    raw.mkdir()
+    (raw / "raw_mapt_1.csv").write_text("molecule_chembl_id,standard_value,pchembl_value\nM1,30,7\nM2,0,7\n")
+    STREAMS["stream_raw_files"](spark, data, tmp_path / "out", raw_dir=str(raw))
+    (raw / "raw_mapt_2.csv").write_text("pchembl_value,new,molecule_chembl_id,standard_value\r\n5,x,M3,9\r\n")
+    totals = STREAMS["stream_raw_files"](spark, data, tmp_path / "out", raw_dir=str(raw))
+    assert values(totals) == [("MAPT", 2, 3, 2, 6.0)]
+    assert values(spark.read.parquet(str(tmp_path / "out" / "raw_silver")), "id_farmaco") == ["M1", "M3"]

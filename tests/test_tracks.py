@@ -134,7 +134,8 @@ def test_raw_folder_is_consolidated_and_an_empty_one_writes_nothing(spark, data,
     assert not output.exists()
 
     (raw / "raw_mapt_a.csv").write_text("molecule_chembl_id,standard_value,pchembl_value\nM1,>30,7\nM2,0,7\n")
-    (raw / "raw_ache_a.csv").write_text("pchembl_value,document_year,molecule_chembl_id,standard_value\n5,2013.0,M3,9\n")
+    reordered = "pchembl_value,document_year,molecule_chembl_id,standard_value"
+    (raw / "raw_ache_a.csv").write_text(f"{reordered}\n5,2013.0,M3,9\n")
     (raw / "raw_other_a.csv").write_text("molecule_chembl_id,standard_value,pchembl_value\nM4,1,1\n")
     assert values(archive.consolidate_raw_files(spark, data, output, raw_dir=str(raw))) == [
         ("ACHE", "M3", "Sin nombre", 9.0, 5.0, 2013, None, "Media"),
