@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from assaylake.distributed.skew import pair_join, skew_join
-from assaylake.runtime import materialize, ship_with_tasks
+from assaylake.runtime import evaluate_once, materialize, ship_with_tasks
 from assaylake.schemas import LONG, record
 
 ship_with_tasks(__name__)
@@ -106,9 +106,7 @@ def _verify(
     pairs = candidates.select(*scope, "id_a", "id_b").distinct()
     for side, sets in (("a", sets_a), ("b", sets_b)):
         pairs = skew_join(pairs, _side(sets.select(*scope, "id", "tokens"), scope, side), [*scope, f"id_{side}"])
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    # Filters are not pushed through a generator, so each intersection is computed once.
-    counted = pairs.select("*", F.explode(F.array(shared)).alias("shared"))
+    counted = evaluate_once(pairs, shared=F.size(F.array_intersect("tokens_a", "tokens_b")))
     similarity = F.col("shared") / (F.size("tokens_a") + F.size("tokens_b") - F.col("shared"))
     scored = counted.select(*scope, "id_a", "id_b", "shared", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)

@@ -13,7 +13,7 @@ from assaylake.functions.scores import score_or_zero
 from assaylake.operators import drugs, targets
 from assaylake.operators.potency import gene_potencies
 from assaylake.operators.silver import best_potency
-from assaylake.runtime import broadcast_if_small, materialize
+from assaylake.runtime import broadcast_if_small, evaluate_once, materialize
 
 PHASES = (1, 2, 3, 4)
 CANDIDATES_PER_DISEASE = 10
@@ -58,12 +58,10 @@ def reclassified(responses: DataFrame) -> DataFrame:
     links = targets.links(responses, "symbol", *targets.VOCABULARIES)
     for scoring in (targets.BY_DATASOURCE, replace(targets.BY_DATATYPE, digits=targets.BY_DATASOURCE.digits)):
         names = scoring.vocabulary + "_{}"
-        links = targets.with_scores(links, scoring, names)
-        links = links.withColumn(names.format("category"), targets.evidence_category(names))
+        category = {names.format("category"): targets.evidence_category(names)}
+        links = evaluate_once(targets.with_scores(links, scoring, names), **category)
     categories = links.select("disease_id", "target_id", "symbol", "datasource_category", "datatype_category")
-    differs = F.col("datasource_category") != F.col("datatype_category")
-    # As a filter, this test would be pushed below the scoring and repeat each score many times over.
-    return categories.select(F.inline(F.when(differs, F.array(F.struct("*")))))
+    return categories.where(F.col("datasource_category") != F.col("datatype_category"))
 
 
 def support_by_phase(association_responses: DataFrame, drug_responses: DataFrame) -> DataFrame:

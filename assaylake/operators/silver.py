@@ -10,7 +10,7 @@ from assaylake import schemas
 from assaylake.functions.numbers import scrubbed_number, strict_number, to_year
 from assaylake.functions.potency import potency_band
 from assaylake.functions.text import blank_to_null, fill_blank, fill_null, is_filled
-from assaylake.runtime import broadcast_if_small
+from assaylake.runtime import broadcast_if_small, evaluate_once
 
 UNNAMED = "Sin nombre"
 UNKNOWN_YEAR = 0
@@ -53,12 +53,13 @@ def bronze_rows(activities: DataFrame, panel: DataFrame) -> DataFrame:
 def project_silver(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Add the typed silver columns. ``strict`` reads numbers with their signs and exponents."""
     read_number = strict_number if strict else scrubbed_number
-    return raw.withColumns(
+    measured = evaluate_once(
+        raw, ic50_nm=read_number(F.col("standard_value")), pchembl=read_number(F.col("pchembl_value"))
+    )
+    return measured.withColumns(
         {
             "id_farmaco": blank_to_null(F.col("molecule_chembl_id")),
             "nombre": fill_blank(F.col("molecule_pref_name"), UNNAMED),
-            "ic50_nm": read_number(F.col("standard_value")),
-            "pchembl": read_number(F.col("pchembl_value")),
             "anio": fill_null(to_year(F.col("document_year")), UNKNOWN_YEAR),
             "smiles": blank_to_null(F.col("canonical_smiles")),
         }

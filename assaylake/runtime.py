@@ -5,7 +5,7 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 LOOKUP_BYTES = 1 << 20
@@ -75,6 +75,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if input_bytes(rows) < cores * BYTES_PER_SPLIT else rows
 
 
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that are filtered on later.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, so they are computed
+    again for each mention. It does not push one below a generator, here of a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def collect_bounded(rows: DataFrame, what: str) -> list[Row]:
     """Collect a configuration-sized table, such as a panel, and refuse anything larger."""
     collected = rows.take(MAX_COLLECTED_ROWS + 1)

@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and its folders spelled out."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)
@@ -36,7 +42,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    # Joined on the Java side, so that a long listing does not cost a call per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -1,4 +1,4 @@
-"""A Parquet table that is changed by key, at a cost in proportion to the change.
+"""A Parquet table that is changed by key, without rewriting the rows that stay.
 
 Each commit is one folder of changed rows, and counts only once Spark has marked the write complete, so a
 stop leaves the old table or the new one. Reading overlays the changes on the last snapshot. A table has one
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from assaylake.distributed.ranking import first_per_group
+from assaylake.runtime import input_bytes
 from assaylake.schemas import LONG, record
 from assaylake.sources import filesystem
 
 DELETED = "_deleted"
-COMMITS_PER_SNAPSHOT = 16
+
+# Changes are folded into a new snapshot after this many commits if they have grown to this share of the old
+# one, and in any case once there are too many folders to read quickly.
+COMMITS_PER_SNAPSHOT, CHANGED_SHARE, MAX_COMMITS_PER_SNAPSHOT = 16, 0.25, 256
 
 _BOOKKEEPING = record(_deleted=BooleanType(), _version=LONG)
 
@@ -40,10 +44,10 @@ class KeyedTable:
         """The table now, or as it was after commit ``as_of``."""
         return self._overlay(*self._parts(as_of))
 
-    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``wanted`` in the key columns that it has."""
         keys = [key for key in self.keys if key in wanted.columns]
-        return self._overlay(*[part.join(wanted.select(*keys), keys, "semi") for part in self._parts(as_of)])
+        return self._overlay(*[part.join(wanted.select(*keys), keys, "semi") for part in self._parts()])
 
     def newer_rows(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
         """Those ``rows`` whose key is new, or that are later by ``recency`` than the stored row."""
@@ -68,10 +72,17 @@ class KeyedTable:
             return version
         stamp = F.lit(version).cast("long").alias("_version")
         self._write(changes.select(*self.schema.names, deleted.alias(DELETED), stamp), version, "changes")
-        if len(self._live_folders()) > COMMITS_PER_SNAPSHOT:
+        if self._needs_snapshot():
             self._write(self.read(), version, "snapshot")
         return version
 
+    def _needs_snapshot(self) -> bool:
+        commits = len(self._live_folders()) - 1
+        if commits < COMMITS_PER_SNAPSHOT:
+            return False
+        snapshot_bytes, changed_bytes = map(input_bytes, self._parts())
+        return commits >= MAX_COMMITS_PER_SNAPSHOT or changed_bytes >= CHANGED_SHARE * snapshot_bytes
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         rows.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
 
@@ -86,7 +97,7 @@ class KeyedTable:
                     break
         return live
 
-    def _parts(self, as_of: int | None) -> list[DataFrame]:
+    def _parts(self, as_of: int | None = None) -> list[DataFrame]:
         """The snapshot and, if there are any, the changes since."""
         paths = [f"{self.path}/{name}" for name in self._live_folders(as_of)]
         if not paths:

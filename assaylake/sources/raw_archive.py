@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake.distributed.skew import skew_join
 from assaylake.functions.text import blank_to_null
-from assaylake.runtime import collect_bounded, materialize, spread
+from assaylake.runtime import collect_bounded, evaluate_once, materialize, spread
 from assaylake.schemas import distinct_names
 from assaylake.sources.csv_files import DIALECT
 
@@ -86,10 +86,8 @@ class RawArchive:
     def table(self, columns: Sequence[str]) -> DataFrame:
         """The union of all files by name, as text ``columns``. Absent columns and empty fields are null."""
         others = [column for column in self.records.columns if column not in ("header", "fields")]
-        aligned = F.transform(F.lit(list(columns)), _field)
-        # Filters are not pushed through a generator, so each record is split once however it is tested.
-        split = self.records.select(*others, F.explode(F.array(aligned)).alias("fields"))
-        flat = split.select(*others, *[F.get("fields", place) for place in range(len(columns))])
+        aligned = evaluate_once(self.records, aligned=F.transform(F.lit(list(columns)), _field))
+        flat = aligned.select(*others, *[F.get("aligned", place) for place in range(len(columns))])
         return flat.toDF(*distinct_names([*others, *columns]))
 
     def cells(self) -> DataFrame:

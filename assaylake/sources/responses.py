@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from assaylake import schemas
 from assaylake.distributed.ranking import first_per_group
+from assaylake.runtime import evaluate_once
 from assaylake.schemas import TEXT, record
 
 STATUSES = OK, NOT_FOUND, FAILED = "ok", "not_found", "failed"
@@ -81,8 +82,7 @@ def parse_responses(responses: DataFrame, kind: ResponseKind, columns: Sequence[
     envelope = record(_body=record(data=record(**{kind.root: root})), _closed=BooleanType(), _misfit=TEXT)
     # Spark stops reading after the first JSON value. Inside an envelope, trailing text is noticed too.
     enclosed = F.concat(F.lit('{"_body":'), "body", F.lit(',"_closed":true}'))
-    # Filters are not pushed through a generator, so each body is parsed once however often it is tested.
-    parsed = responses.select("*", F.inline(F.array(F.from_json(enclosed, envelope, _STRICT_JSON))))
+    parsed = evaluate_once(responses, _parsed=F.from_json(enclosed, envelope, _STRICT_JSON)).select("*", "_parsed.*")
     found = F.col("_body.data")[kind.root]
     listed = F.when(F.col("status") == OK, found[kind.listing]["rows"])
     return parsed.withColumn("status", _status(kind)).select(

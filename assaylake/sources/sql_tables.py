@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.sources import filesystem
+
 
 def replace_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace the catalog table ``name``, kept at ``path`` or else in the warehouse, and return it."""
-    location = {"path": path} if path else {}
+    # The catalog would take a relative path to be relative to the warehouse.
+    location = {"path": filesystem.absolute(rows.sparkSession, path)} if path else {}
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", **location)
     return rows.sparkSession.table(name)
 

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

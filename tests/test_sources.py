@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -179,6 +180,11 @@ def test_sql_tables_are_replaced_and_queried_with_parameters(spark, tmp_path):
     assert values(found, "n") == [1, 2]
 
 
+def test_a_relative_table_path_is_relative_to_the_working_folder(spark, tmp_path):
+    sql_tables.replace_table(spark.range(3), "relative", os.path.relpath(tmp_path / "table"))
+    assert (tmp_path / "table" / "_SUCCESS").exists()
+
+
 def test_database_errors_surface(spark):
     with pytest.raises(Exception, match="No suitable"):
         sql_tables.replace_jdbc_table(spark.range(1), "jdbc:nothing:", "numbers")
