@@ -25,6 +25,7 @@ MAX_ITERATIONS = 30
 # Ridge penalties in units of examples, so that they fade as the training set grows.
 POTENCY_PENALTY, HIT_PENALTY = 30.0, 10.0
 
+_MIN_EXAMPLES_PER_TASK = 50_000
 _FRAGMENTS_SQL = f"""
     SELECT *, array_distinct(transform(regexp_extract_all(nvl(smiles, ''), '{OVERLAPPING_FRAGMENTS}', 1),
                                        fragment -> hash(fragment))) AS fragments
@@ -76,10 +77,10 @@ def _fit(examples: DataFrame, learner: Estimator, penalty: float, prior: tuple[f
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
     ]
     training = materialize(PipelineModel(featurizers).transform(labelled.union(priors)).select("features", "actual"))
-    learner.setParams(
-        labelCol="actual", regParam=penalty / training.count(), standardization=False, maxIter=MAX_ITERATIONS
-    )
-    return PipelineModel([*featurizers, learner.fit(training)])
+    size = training.count()
+    learner.setParams(labelCol="actual", regParam=penalty / size, standardization=False, maxIter=MAX_ITERATIONS)
+    # In every iteration each partition sends a whole gradient, so small partitions cost more than they save.
+    return PipelineModel([*featurizers, learner.fit(training.coalesce(1 + size // _MIN_EXAMPLES_PER_TASK))])
 
 
 def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> DataFrame:

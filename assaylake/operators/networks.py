@@ -18,6 +18,7 @@ from assaylake.runtime import broadcast_if_small, materialize
 RESTART_SHARE = 0.15
 COVERING_SCORE = 0.3
 
+_MAX_PEELINGS_PER_CHECK = 6
 _PICKS = pa.schema(
     {"pick": pa.int32(), "target_id": pa.string(), "new_diseases": pa.int64(), "covered_diseases": pa.int64()}
 )
@@ -28,20 +29,20 @@ def dense_core(measured: DataFrame, min_targets: int = 3, min_molecules: int = 5
 
     Pairs that fall short are peeled off until none does.
     """
-    pairs = materialize(best_potency(measured, "target_chembl_id"))
-    size = pairs.count()
+    pairs = materialize(best_potency(measured, "target_chembl_id").withColumnRenamed("pchembl", "best_pchembl"))
     by_molecule, by_target = HotKeys.find(pairs, ["id_farmaco"]), HotKeys.find(pairs, ["target_chembl_id"])
-    while True:
-        kept = by_molecule.with_stats(pairs, molecule_targets=F.count("*"))
-        kept = kept.where(F.col("molecule_targets") >= min_targets)
-        kept = by_target.with_stats(kept, target_molecules=F.count("*"))
-        pairs = materialize(kept.where(F.col("target_molecules") >= min_molecules))
-        remaining = pairs.count()
-        if remaining in (size, 0):
-            return pairs.withColumnRenamed("pchembl", "best_pchembl").select(
-                "id_farmaco", "target_chembl_id", "molecule_targets", "target_molecules", "best_pchembl"
-            )
-        size = remaining
+    has_targets, has_molecules = F.col("molecule_targets") >= min_targets, F.col("target_molecules") >= min_molecules
+    # Most cascades end at once. The longer one lasts, the more peelings are made between two checks.
+    for checks in count(1):
+        for _ in range(min(checks, _MAX_PEELINGS_PER_CHECK)):
+            pairs = by_molecule.with_stats(pairs, molecule_targets=F.count("*")).where(has_targets)
+            pairs = by_target.with_stats(pairs, target_molecules=F.count("*")).where(has_molecules)
+        pairs = by_target.with_stats(pairs, target_molecules=F.count("*"))
+        pairs = materialize(by_molecule.with_stats(pairs, molecule_targets=F.count("*")))
+        if pairs.where(~(has_targets & has_molecules)).isEmpty():
+            break
+        pairs = pairs.where(has_targets & has_molecules)
+    return pairs.select("id_farmaco", "target_chembl_id", "molecule_targets", "target_molecules", "best_pchembl")
 
 
 def propagated_weights(links: DataFrame, gene_panel: DataFrame, sweeps: int = 5) -> DataFrame:

@@ -16,6 +16,7 @@ QUANTILE_ACCURACY = 2000
 
 # With this many counters, a count is too high by at most one part in 4,000 of the label's rows.
 TRACKED_MOLECULES = 10_000
+_MERGING_TASKS = 500
 
 
 def molecule_sketches(measured: DataFrame) -> DataFrame:
@@ -56,10 +57,17 @@ def potency_quantiles(measured: DataFrame) -> DataFrame:
 def frequent_molecules(silver: DataFrame, one_in: int = 200) -> DataFrame:
     """Per label, the recurring molecules that hold about ``one_in`` its rows or more (Misra-Gries counters).
 
-    Counts are never too low, so no such molecule is missed.
+    Counts are never too low, so no such molecule is missed. The tasks' summaries are merged in two steps, since
+    a label would otherwise have those of every task sent to a single one.
     """
-    leaders = F.call_function("approx_top_k", "id_farmaco", F.lit(2 * one_in), F.lit(TRACKED_MOLECULES))
-    labels = silver.groupBy("diana_objetivo").agg(F.count("*").alias("total"), leaders.alias("leaders"))
+    counters = F.lit(TRACKED_MOLECULES)
+    shares = silver.withColumn("share", F.spark_partition_id() % _MERGING_TASKS).groupBy("diana_objetivo", "share")
+    summaries = shares.agg(
+        F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "id_farmaco", counters).alias("summary")
+    )
+    merged = F.call_function("approx_top_k_combine", "summary", counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    labels = summaries.groupBy("diana_objetivo").agg(F.sum("rows").alias("total"), leaders.alias("leaders"))
     molecules = labels.select("diana_objetivo", F.inline("leaders").alias("id_farmaco", "num_apariciones"), "total")
     rows = F.col("num_apariciones")
     return molecules.where((rows >= 2) & (rows * one_in >= F.col("total")))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop-compatible file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -37,15 +39,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``, sorted; none if it is missing."""
-    files, location = _locate(spark, folder)
-    if not files.exists(location):
-        return []
-    # Joined on the Java side, so that a long listing does not cost a call per entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
-    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, last first; none if it is missing. Only those taken cost a call."""
+    files, pattern = _locate(spark, f"{folder}/*")
+    for status in reversed(files.globStatus(pattern)):
+        yield status.getPath().getName()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -89,7 +89,7 @@ class KeyedTable:
     def _live_folders(self, as_of: int | None = None) -> list[str]:
         """The last complete snapshot, followed by the complete commits after it."""
         live = []
-        for name in reversed(filesystem.list_names(self.spark, self.path)):
+        for name in filesystem.names_descending(self.spark, self.path):
             in_time = as_of is None or _version_of(name) <= as_of
             if in_time and filesystem.is_complete(self.spark, f"{self.path}/{name}"):
                 live.insert(0, name)
