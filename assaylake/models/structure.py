@@ -70,7 +70,7 @@ def fit_hits(examples: DataFrame) -> PipelineModel:
 def _fit(examples: DataFrame, learner: Estimator, penalty: float, prior: tuple[float, float]) -> PipelineModel:
     # Two featureless prior examples keep the fit defined when the real ones are missing or all alike.
     priors = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""), F.explode(F.lit(list(prior))))
-    labelled = spread(examples, "smiles").select("diana_objetivo", "smiles", F.col("actual").cast("double"))
+    labelled = spread(examples, *EXAMPLE).select("diana_objetivo", "smiles", F.col("actual").cast("double"))
     featurizers = [
         SQLTransformer(statement=_FRAGMENTS_SQL),
         SQLTransformer(statement=_TERMS_SQL),

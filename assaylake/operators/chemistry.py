@@ -97,8 +97,8 @@ def analogs(silver: DataFrame, activities: DataFrame, min_similarity: float = AN
         .agg(F.min("id").alias("id"), F.bool_or("is_lead").alias("is_lead"))
         .dropna(subset="id")
     )
-    structures = spread(molecules, "id").groupBy("id").agg(F.bool_or("is_lead").alias("is_lead"))
-    sets = structures.withColumn("tokens", fragments(F.col("id")))
+    structures = molecules.groupBy("id").agg(F.bool_or("is_lead").alias("is_lead"))
+    sets = spread(structures, "id").withColumn("tokens", fragments(F.col("id")))
     similar = probably_similar_sets(sets, F.col("is_lead"), min_similarity)
 
     lead_ids = molecules.where("is_lead").select("id_farmaco", "id").toDF("lead_id", "id_a")
@@ -116,7 +116,7 @@ def series(measured: DataFrame) -> DataFrame:
     molecules = materialize(
         measured.groupBy(TARGET, "id_farmaco").agg(F.max("pchembl").alias("pchembl"), F.min("smiles").alias("smiles"))
     )
-    structures = spread(molecules.select("smiles").dropna(), "smiles").distinct()
+    structures = spread(molecules.select("smiles").dropna().distinct(), "smiles")
     scaffolds = structures.select("smiles", ring_scaffold(F.col("smiles")).alias("scaffold"))
     lead = F.min(F.struct(-F.col("pchembl"), "id_farmaco", "smiles"))
     grouped = (

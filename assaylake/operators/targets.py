@@ -136,7 +136,7 @@ def best_entries(entries: Column, size: int) -> Column:
         entries, lambda entry, pos: F.struct(F.coalesce(-entry["score"], F.lit(math.inf)), pos.alias("pos"))
     )
     kept = F.sort_array(F.slice(F.sort_array(order), 1, size)["pos"])
-    return F.transform(kept, lambda pos: F.get(entries, pos))
+    return F.when(F.size(entries) <= size, entries).otherwise(F.transform(kept, lambda pos: F.get(entries, pos)))
 
 
 def with_scores(entries: DataFrame, scoring: Scoring, name: str) -> DataFrame:

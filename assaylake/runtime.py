@@ -59,6 +59,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that ``rows`` reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_broadcastable(stored: DataFrame) -> bool:
     """Whether the files of a stored table are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -72,7 +77,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work, if the input is too small to do so itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * BYTES_PER_SPLIT else rows
+    if input_bytes(rows) >= cores * BYTES_PER_SPLIT:
+        return rows
+    # After an aggregate on the same keys, a plain repartition would be dropped as redundant and the rows coalesced.
+    return rows.repartition(cores, F.xxhash64(*keys))
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

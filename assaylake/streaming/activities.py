@@ -9,13 +9,13 @@ from assaylake.runtime import materialize
 from assaylake.schemas import SILVER
 from assaylake.sources.raw_archive import RawArchive
 from assaylake.sources.workspace import Workspace
-from assaylake.streaming.flow import Flow, appending, updating
+from assaylake.streaming.flow import Flow, appending, first_deliveries, updating
 
 
 def silver_flow(activities: DataFrame, panel: DataFrame, workspace: Workspace) -> Flow:
     """Append each valid record to ``silver_stream`` once per label, however far apart its copies arrive."""
     rows = silver.silver_rows(activities, panel).select(*silver.SILVER_RECORD_COLUMNS)
-    return appending(workspace, "silver_stream", rows.dropDuplicates(revisions.GOLD_KEYS))
+    return appending(workspace, "silver_stream", first_deliveries(rows, revisions.GOLD_KEYS))
 
 
 def multitarget_flow(activities: DataFrame, panel: DataFrame, workspace: Workspace) -> Flow:

@@ -1,13 +1,16 @@
 """Stream sources, exactly-once sinks, and running a flow."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from assaylake.runtime import input_file_count
 from assaylake.sources import filesystem
 from assaylake.sources.raw_archive import source_file_name
 from assaylake.sources.tables import read_table, table_path
@@ -68,12 +71,12 @@ def stream_table(workspace: Workspace, data_dir: str, name: str, columns: Sequen
     spark = workspace.spark
     table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     can_grow = filesystem.is_folder(spark, folder) and not workspace.is_scratch
-    if not can_grow and len(table.inputFiles()) < MIN_BATCHES:
+    if not can_grow and input_file_count(table) < MIN_BATCHES:
         folder = workspace.path("backlog", name)
         if not filesystem.is_complete(spark, folder):
             rows_per_file = math.ceil(table.count() / MIN_BATCHES)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-    backlog = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    backlog = input_file_count(spark.read.schema(table.schema).parquet(folder))
     files_per_batch = min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -85,6 +88,21 @@ def stream_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(source_file_name(), F.col("value").alias("content"))
 
 
+def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of a stream once, given that rows with equal ``keys`` are copies.
+
+    Spark would shuffle all copies of a row to one task before dropping them, so each Arrow batch is thinned first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+
+
 def appending(workspace: Workspace, name: str, rows: DataFrame) -> Flow:
     """Append ``rows`` to the dataset ``name``. Spark's file sink logs each batch, so none is added twice."""
     writer = rows.writeStream.format("parquet").option("path", workspace.path(name))

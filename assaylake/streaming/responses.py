@@ -1,6 +1,6 @@
 """Flows over arriving responses of the target-evidence service."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.operators import targets, validation
@@ -16,7 +16,7 @@ from assaylake.sources.responses import (
     unnest_entries,
 )
 from assaylake.sources.workspace import Workspace
-from assaylake.streaming.flow import Flow, appending, updating
+from assaylake.streaming.flow import Flow, appending, first_deliveries, updating
 
 FOLLOW_UP_MINUTES = 30
 
@@ -38,7 +38,7 @@ def top_targets_flow(responses: DataFrame, workspace: Workspace) -> Flow:
         unusable = parse_responses(batch, ASSOCIATIONS).where(F.col("status") != OK)
         workspace.store(f"top_targets_set_aside/batch={batch_id}", unusable.select(*batch.columns, "status"))
         best = targets.best_entries(F.col("entries"), targets.EXPORTED_PER_DISEASE)
-        latest = targets.latest_lists(batch, columns).withColumn("entries", best)
+        latest = materialize(targets.latest_lists(batch, columns).withColumn("entries", best))
         lists.commit(lists.newer_rows(latest, RECENCY), batch_id)
 
     def result() -> DataFrame:
@@ -50,10 +50,10 @@ def top_targets_flow(responses: DataFrame, workspace: Workspace) -> Flow:
 def fetch_health_flow(association_responses: DataFrame, drug_responses: DataFrame, workspace: Workspace) -> Flow:
     """Keep responses by status, retries and the failure rate per service and UTC day in ``fetch_health``."""
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / _MICROS_PER_DAY).cast("int"))
+    statuses = validation.response_statuses(association_responses, drug_responses)
+    dated = statuses.select("kind", "response_id", utc_day.alias("fetch_day"), "status", "attempts")
     days = (
-        validation.response_statuses(association_responses, drug_responses)
-        .select("kind", "response_id", utc_day.alias("fetch_day"), "status", "attempts")
-        .dropDuplicates(["kind", "response_id"])
+        first_deliveries(dated, ["kind", "response_id"])
         .groupBy("kind", "fetch_day")
         .agg(
             F.count("*").alias("responses"),
@@ -126,18 +126,19 @@ def discovery_join_flow(
     moment = F.unix_micros("fetched_at")
     slot = F.floor(moment / span)
 
+    def summarized(parsed: DataFrame, summary: Column) -> DataFrame:
+        return first_deliveries(parsed.select("request_key", *RECENCY, summary.alias("summary")), ["response_id"])
+
     best = targets.best_entries(F.col("entries"), targets.CLASSIFIED_PER_DISEASE)
+    lists = ok_responses(association_responses, ASSOCIATIONS, ["target_id", "score"])
     fetches = (
-        ok_responses(association_responses, ASSOCIATIONS, ["target_id", "score"])
-        .withColumn("entries", F.array_distinct(best["target"]["id"]))
-        .dropDuplicates(["response_id"])
-        .select("response_id", "request_key", moment, slot, F.explode_outer("entries"))
+        summarized(lists, F.array_distinct(best["target"]["id"]))
+        .select("response_id", "request_key", moment, slot, F.explode("summary"))
         .toDF("response_id", "disease_id", "asked", "slot", "target_id")
     )
     answers = (
-        ok_responses(drug_responses, DRUGS, ["trial_phase"])
-        .dropDuplicates(["response_id"])
-        .select("response_id", "request_key", F.size("entries"), moment, F.explode(F.array(slot - 1, slot)))
+        summarized(ok_responses(drug_responses, DRUGS), F.size("entries"))
+        .select("response_id", "request_key", "summary", moment, F.explode(F.array(slot - 1, slot)))
         .toDF("drug_response_id", "target_id", "drug_records", "answered", "slot")
     )
     in_time = (F.col("answered") - F.col("asked")).between(0, span)

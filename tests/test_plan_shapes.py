@@ -6,9 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.operators import targets
 from assaylake.plans.catalog import all_jobs
+from assaylake.runtime import spread
 from assaylake.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -56,3 +58,10 @@ def test_bodies_are_parsed_once_and_old_responses_dropped_before_the_shuffle(spa
     assert plan.count("from_json(") == 1
     assert "datasourceScores" not in plan
     assert plan.index("1, Partial") < plan.index("hashpartitioning(request_key")
+
+
+def test_a_small_aggregate_is_spread_over_all_cores(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", str(cores))
+    keys = spark.range(10_000).select((F.col("id") % 5000).alias("key")).distinct()
+    assert len(set(spread(keys, "key").select(F.spark_partition_id()).collect())) == cores
