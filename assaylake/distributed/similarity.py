@@ -21,8 +21,9 @@ from assaylake.schemas import LONG, record
 
 ship_with_tasks(__name__)
 
-# Only this many of the commonest tokens are ranked by frequency. All others count as equally rare.
-RANKED_TOKENS = 50_000
+# Tokens that make up one in this many of all occurrences are ranked by frequency, so there are at most this many
+# of them to collect. All others count as equally rare.
+RANKED_TOKENS = 100_000
 
 # At a similarity of 0.8, a pair agrees in some band with a probability of 99.7%.
 BANDS, HASHES_PER_BAND = 32, 8
@@ -129,9 +130,10 @@ def _with_keys(sets: DataFrame, make_keys: _KeyMaker) -> DataFrame:
 
 
 def _commonest_hashes(sets: DataFrame) -> pa.Array:
-    """The hashes of the commonest tokens, from the commonest down."""
+    """The hashes of the tokens that are ranked, from the commonest down."""
     counts = sets.select(F.explode("tokens").alias("token")).groupBy(F.xxhash64("token").alias("hash")).count()
-    return counts.orderBy(F.desc("count")).limit(RANKED_TOKENS).toArrow()["hash"].combine_chunks()
+    common = counts.where(F.col("count") >= sets.agg(F.sum(F.size("tokens"))).scalar() / RANKED_TOKENS)
+    return common.toArrow().sort_by([("count", "descending")])["hash"].combine_chunks()
 
 
 def _rarest_tokens(commonest: pa.Array, threshold: float, min_shared: int) -> _KeyMaker:

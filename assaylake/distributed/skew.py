@@ -25,7 +25,7 @@ PAIRED_ROWS_PER_TASK = 3_000
 MAX_HOT_KEYS = 10_000
 MAX_SPLITS = 10_000
 TIME_SLICES = 200
-MEDIAN_ACCURACY = 50_000
+HISTOGRAM_RESOLUTION = 250_000
 
 # Cautious guesses at the stored size of a row: in an intermediate table, and in a landed one.
 _NARROW_ROW_BYTES, _WIDE_ROW_BYTES = 16, 128
@@ -102,27 +102,29 @@ class HotKeys:
     def with_median_input(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add ``median_input``, a column whose median in each group is exactly that of ``value``.
 
-        Spark's ``median`` holds a count for every distinct value of a group. Clamping a hot group's values
-        to a narrow band that surely contains the middle leaves few distinct values, and the same middle.
+        Spark's ``median`` holds a count for every distinct value of a group. For a hot group, a histogram first
+        shows the narrow band in which the middle lies. Clamping the values to that band leaves few distinct
+        ones, and the same middle.
         """
         if self.table is None:
             return rows.withColumn("median_input", value)
         tagged = self._tag(rereadable(rows))
-        margin = 4 / MEDIAN_ACCURACY
+        # On this scale, bins are even near zero and grow with larger values, so no range has to be known.
+        bins = tagged.where(F.isnotnull("_hot") & value.isNotNull()).groupBy(
+            "_hot", F.floor(F.signum(value) * F.log1p(F.abs(value)) * HISTOGRAM_RESOLUTION).alias("bin")
+        )
+        group = Window.partitionBy("_hot")
+        so_far, half = F.sum("rows").over(group.orderBy("bin")), F.sum("rows").over(group) / 2
         bands = (
-            tagged.where(F.isnotnull("_hot"))
+            bins.agg(F.count("*").alias("rows"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+            .withColumn("is_middle", half.between(so_far - F.col("rows"), so_far))
+            .where("is_middle")
             .groupBy("_hot")
-            .agg(
-                F.percentile_approx(value, [0.5 - margin, 0.5 + margin], MEDIAN_ACCURACY).alias("_band"),
-                F.count(value).alias("_values"),
-            )
-            .where(F.col("_values") >= MEDIAN_ACCURACY)
+            .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
         )
-        low, high = F.get("_band", 0), F.get("_band", 1)
+        low, high = F.col("_low"), F.col("_high")
         clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
-        return tagged.join(F.broadcast(bands), "_hot", "left").select(
-            *rows.columns, clamped.alias("median_input")
-        )
+        return tagged.join(F.broadcast(bands), "_hot", "left").select(*rows.columns, clamped.alias("median_input"))
 
     def with_neighbours(self, rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
         """Walk each group in ``order``, whose first column is a non-null number, and add three columns.
@@ -176,7 +178,7 @@ class HotKeys:
         cuts = materialize(
             tagged.where(F.isnotnull("_hot"))
             .groupBy("_hot")
-            .agg(F.array_distinct(F.percentile_approx(position, quantiles)).alias("_cuts"))
+            .agg(F.array_distinct(F.percentile_approx(position, quantiles, 5 * TIME_SLICES)).alias("_cuts"))
         )
         passed = F.array_size(F.filter("_cuts", lambda cut: cut < F.col(position)))
         return tagged.join(F.broadcast(cuts), "_hot", "left").select(

@@ -9,6 +9,9 @@ BAND_LABELS = ("Muy Alta", "Media", "Baja")
 
 TENFOLD = 1.0
 
+# No assay can measure a molecule stronger than this, 10 femtomolar.
+MAX_PLAUSIBLE = 14.0
+
 
 def potency_band(pchembl: Column, labels: tuple[str, str, str] = BAND_LABELS) -> Column:
     """The label of the band that ``pchembl`` falls in; null counts as weak."""
@@ -19,3 +22,8 @@ def potency_band(pchembl: Column, labels: tuple[str, str, str] = BAND_LABELS) ->
 def log_difference(pchembl: Column, other: Column) -> Column:
     """``pchembl - other`` to six decimals, so that binary noise cannot decide a comparison with a limit."""
     return F.round(pchembl - other, 6)
+
+
+def plausible(pchembl: Column) -> Column:
+    """``pchembl`` held to what can be measured, so that one garbled value cannot dominate a least-squares fit."""
+    return F.least(pchembl, F.lit(MAX_PLAUSIBLE))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.distributed.skew import HotKeys, skew_join, with_group_stats, with_median_input
+from assaylake.functions.potency import plausible
 from assaylake.models.evaluation import is_held_out
 from assaylake.operators.silver import each_once
 from assaylake.runtime import materialize
@@ -37,7 +38,7 @@ class AdditiveModel:
     @classmethod
     def fit(cls, cells: DataFrame) -> AdditiveModel:
         """Fit stored ``cells`` by alternating least squares: each factor in turn explains what the other leaves."""
-        cells = cells.select(MOLECULE, TARGET, "actual")
+        cells = cells.select(MOLECULE, TARGET, plausible(F.col("actual")).alias("actual"))
         mean = cells.agg(F.avg("actual")).first()[0] or 0.0
         hot = {factor: HotKeys.find(cells, [factor]) for factor in SHRINKAGE}
         state = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in SHRINKAGE})

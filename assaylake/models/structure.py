@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import with_median_input
-from assaylake.functions.potency import ACTIVE, POTENT
+from assaylake.functions.potency import ACTIVE, POTENT, plausible
 from assaylake.functions.structures import OVERLAPPING_FRAGMENTS
 from assaylake.runtime import collect_bounded, materialize, spread
 
@@ -59,7 +59,8 @@ def hit_examples(silver: DataFrame, first_future_year: int) -> DataFrame:
 def fit_potency(examples: DataFrame) -> PipelineModel:
     """A ridge regression of ``actual``, whose estimate is the column ``predicted``."""
     learner = LinearRegression(predictionCol="predicted", solver="l-bfgs")
-    return _fit(examples, learner, POTENCY_PENALTY, prior=(ACTIVE, POTENT))
+    bounded = examples.withColumn("actual", plausible(F.col("actual")))
+    return _fit(bounded, learner, POTENCY_PENALTY, prior=(ACTIVE, POTENT))
 
 
 def fit_hits(examples: DataFrame) -> PipelineModel:

@@ -42,7 +42,7 @@ def upsert_activities(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     activities, updates = read_tables(spark, data_dir, "activities", "activity_updates")
     table = Workspace(spark, output_dir).keyed_table("current_activities", updates.schema, ["activity_id"])
-    table.commit(revisions.as_versions(activities.distinct()), _INITIAL_LOAD)
+    table.replace(revisions.as_versions(activities.distinct()), _INITIAL_LOAD)
     table.commit(table.newer_rows(revisions.latest_updates(updates), revisions.RECENCY))
     shown = ["target_chembl_id", "molecule_chembl_id", "molecule_pref_name", *_MEASURES, "data_validity_comment"]
     return table.read().where(~F.col("withdrawn")).select("activity_id", *shown, "update_id")
@@ -58,7 +58,7 @@ def merge_gold_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     first = gold_rows(activities)
     table = workspace.keyed_table("current_gold", first.schema, revisions.GOLD_KEYS)
-    table.commit(first, _INITIAL_LOAD)
+    table.replace(first, _INITIAL_LOAD)
     version = table.version() + 1
     old, new = table.lookup(updates.select("activity_id").distinct()), gold_rows(revisions.live_updates(updates))
     changes = workspace.store(f"gold_changes/version={version}", revisions.gold_changes(old, new))
@@ -81,7 +81,7 @@ def refresh_multitarget(spark: SparkSession, data_dir: str, output_dir: str | No
     old_rows = materialize(counted_rows(activities))
     profiles = revisions.recurrence_profiles(old_rows)
     table = Workspace(spark, output_dir).keyed_table("molecule_profiles", profiles.schema, ["id_farmaco"])
-    table.commit(profiles, _INITIAL_LOAD)
+    table.replace(profiles, _INITIAL_LOAD)
     before = table.read()
     revised = revisions.revised_profiles(old_rows, counted_rows(revisions.live_updates(updates)), updates)
     table.commit(revised.withColumn(DELETED, F.col("num_apariciones") == 0))

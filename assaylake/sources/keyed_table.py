@@ -68,7 +68,7 @@ class KeyedTable:
             return version
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         if last is None:
-            self._write(changes.where(~deleted).select(*self.schema.names), version, "snapshot")
+            self.replace(changes.where(~deleted), version)
             return version
         stamp = F.lit(version).cast("long").alias("_version")
         self._write(changes.select(*self.schema.names, deleted.alias(DELETED), stamp), version, "changes")
@@ -76,6 +76,12 @@ class KeyedTable:
             self._write(self.read(), version, "snapshot")
         return version
 
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Commit ``rows`` as the whole table, unless it already holds ``version``."""
+        last = self.version()
+        if last is None or version > last:
+            self._write(rows.select(*self.schema.names), version, "snapshot")
+
     def _needs_snapshot(self) -> bool:
         commits = len(self._live_folders()) - 1
         if commits < COMMITS_PER_SNAPSHOT:

@@ -11,6 +11,8 @@ from assaylake.sources.raw_archive import RawArchive
 from assaylake.sources.workspace import Workspace
 from assaylake.streaming.flow import Flow, appending, first_deliveries, updating
 
+_MAX_SUMMED_POTENCY = 1e9
+
 
 def silver_flow(activities: DataFrame, panel: DataFrame, workspace: Workspace) -> Flow:
     """Append each valid record to ``silver_stream`` once per label, however far apart its copies arrive."""
@@ -28,7 +30,8 @@ def gold_counts_flow(updates: DataFrame, panel: DataFrame, workspace: Workspace)
     """Keep records and mean potency per label and band in ``gold_counts``, under revisions and withdrawals.
 
     A batch adds what its newer versions contribute and takes back what the versions they replace did.
-    Potency is summed as a decimal, so taking a value back leaves no rounding error behind.
+    Potency is summed as a decimal, so taking a value back leaves no rounding error behind. A garbled value that
+    is too large for that is counted in a row of its own, as ``outsized``.
     """
     counted = ~F.col("withdrawn") & silver.is_selected() & silver.is_valid()
     versions = silver.project_silver(updates).select(
@@ -38,11 +41,16 @@ def gold_counts_flow(updates: DataFrame, panel: DataFrame, workspace: Workspace)
 
     def contribution(some_versions: DataFrame, sign: int) -> DataFrame:
         rows = silver.classify_potency(silver.join_panel(some_versions.dropna(subset="pchembl"), panel))
-        potency = (sign * F.col("pchembl")).try_cast("decimal(38, 12)")
-        return rows.select(*cell, F.lit(sign).cast("long").alias("total"), potency.alias("potency"))
+        fits = F.col("pchembl") < _MAX_SUMMED_POTENCY
+        return rows.select(
+            *cell,
+            F.when(fits, 0.0).otherwise(F.col("pchembl")).alias("outsized"),
+            F.lit(sign).cast("long").alias("total"),
+            F.when(fits, sign * F.col("pchembl")).otherwise(0.0).cast("decimal(38, 15)").alias("potency"),
+        )
 
     records = workspace.keyed_table("gold_counts_records", versions.schema, ["activity_id"])
-    counts = workspace.keyed_table("gold_counts", contribution(versions, 1).schema, cell)
+    counts = workspace.keyed_table("gold_counts", contribution(versions, 1).schema, [*cell, "outsized"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if records.version() == batch_id:
@@ -51,12 +59,13 @@ def gold_counts_flow(updates: DataFrame, panel: DataFrame, workspace: Workspace)
         terms = counts.read().union(contribution(newer, 1)).union(contribution(records.lookup(newer), -1))
         sums = [F.sum(column).alias(column) for column in ("total", "potency")]
         # Records are committed last: until then, a replay of this batch still sees the versions it replaces.
-        counts.commit(terms.groupBy(*cell).agg(*sums), batch_id)
+        counts.replace(terms.groupBy(*counts.keys).agg(*sums), batch_id)
         records.commit(newer, batch_id)
 
     def result() -> DataFrame:
-        mean = F.col("potency").cast("double") / F.col("total")
-        return counts.read().where(F.col("total") > 0).select(*cell, "total", mean.alias("potencia_media"))
+        potency = F.sum("potency").cast("double") + F.sum(F.col("outsized") * F.col("total"))
+        cells = counts.read().where(F.col("total") > 0).groupBy(*cell)
+        return cells.agg(F.sum("total").alias("total"), (potency / F.sum("total")).alias("potencia_media"))
 
     return Flow(workspace, "gold_counts", versions.writeStream.foreachBatch(apply_batch), result)
 
@@ -81,7 +90,7 @@ def raw_files_flow(files: DataFrame, panel: DataFrame, workspace: Workspace) ->
             stored.select("diana_objetivo", F.lit(1).alias("total"), F.col("pchembl").alias("potency")),
         ]
         running = union_by_name(terms).groupBy("diana_objetivo").agg(*[F.sum(name).alias(name) for name in sums])
-        totals.commit(running.fillna(0), batch_id)
+        totals.replace(running.fillna(0), batch_id)
 
     def result() -> DataFrame:
         return totals.read().withColumn("potencia_media", F.try_divide("potency", "total")).drop("potency")

@@ -83,6 +83,16 @@ def test_neighbours_are_found_across_slices(skewed):
     assert Counter(values(found, "id", "ordinal", "previous", "following")) == Counter(expected)
 
 
+def test_medians_of_hot_groups_are_exact_for_any_parity_sign_and_ties(spark, tiny_tasks):
+    rng = random.Random(4)
+    tiny = [rng.gauss(0, 1e-5) for _ in range(50)]
+    pools = [[-3.5, 0.0, 2.0, 1e300], [5.0], [1.0, 9.0], [-1e300, -1e9, -7.0], tiny]
+    samples = {key: rng.choices(pools[key % 5], k=20 + key // 5) for key in range(30)}
+    rows = frame(spark, [(key, x) for key, xs in samples.items() for x in [*xs, None]], "key int, x double")
+    medians = with_median_input(rows, ["key"], F.col("x")).groupBy("key").agg(F.median("median_input"))
+    assert dict(medians.collect()) == {key: statistics.median(xs) for key, xs in samples.items()}
+
+
 def test_median_of_a_huge_group_is_exact_from_few_distinct_values(spark, configure):
     configure(ROWS_PER_TASK_SETTING, "1000")
     rows = spark.range(240_001).select((F.col("id") % 2).alias("key"), F.sqrt(F.col("id") * 7919 % 240_007).alias("x"))

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from assaylake.plans.bioactivity.jobs import mine_multitarget
 from assaylake.plans.ingest import jobs, landing
 from assaylake.plans.targets.jobs import discover_drug_landscape
 from assaylake.sources import transports
@@ -147,6 +148,20 @@ def test_paging_lands_every_record_once_and_resumes_at_a_failed_page(spark, tmp_
     assert sent(journal) == {"T1@0": 1, "T1@3": 4, "T1@6": 1, "T2@0": 1, "T9@0": 1}
 
 
+def test_the_default_study_is_downloaded_into_a_usable_data_folder(spark, tmp_path, monkeypatch):
+    def service(request, attempt, timeout):
+        key = request["request_key"]
+        if "payload" in request:
+            return 200, association_body([entry("G1", 0.5)]) if key.startswith("MONDO") else drug_body([])
+        return 200, json.dumps({"activities": [activity(1, target=key.partition("@")[0])]})
+
+    monkeypatch.setattr(jobs, "Fetcher", lambda: Fetcher(service, NO_PAUSE, concurrency=1))
+    study = str(tmp_path / "study")
+    assert jobs.fetch_activities_live(spark, study, study).count() == 4
+    assert values(mine_multitarget(spark, study), "lista_dianas") == ["['ACHE', 'BACE1', 'MAPT', 'GSK3B']"]
+    assert values(jobs.fetch_evidence_live(spark, study, study)) == [("association", "ok", 1), ("drug", "ok", 1)]
+
+
 def test_landed_evidence_feeds_the_target_track(spark, tmp_path):
     bodies = {
         "D1": association_body([entry("G1", 0.9), entry("G2", 0.5)]),

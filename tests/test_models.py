@@ -1,4 +1,4 @@
-"""Models, scored on examples that they did not see."""
+"""Models, scored on examples that they did not see. The garbled values are made up for the tests."""
 
 from collections import defaultdict
 
@@ -53,6 +53,14 @@ def test_structure_predicts_potency_and_the_stored_model_scores_new_rows(spark,
     assert report.rmse == pytest.approx(np.sqrt(np.mean((found.predicted - found.actual) ** 2)))
 
 
+@pytest.mark.parametrize("job", [jobs.predict_potency, jobs.complete_potency_matrix])
+def test_a_garbled_training_value_does_not_wreck_predictions(spark, tmp_path, job):
+    cells = [("M0", "T1", "7"), ("M0", "T2", "6"), ("M1", "T1", "5"), ("M2", "T2", "9" * 400)]
+    rows = [activity(number, *cell, canonical_smiles="CCCCO") for number, cell in enumerate(cells)]
+    predicted = values(job(spark, write_tables(tmp_path, activities=rows, panel=PANEL)), "predicted")
+    assert predicted and all(0 < value < 14 for value in predicted)
+
+
 def test_held_out_values_do_not_reach_the_matrix_model(spark, tmp_path):
     def predictions(held_out_potency: str) -> list:
         rows = [activity(1, "M0", "T1", "7"), activity(2, "M1", "T1", "5"), activity(3, "M0", "T2", held_out_potency)]

@@ -1,4 +1,4 @@
-"""Every flow must reach the batch result across a crash, a restart and late arrivals."""
+"""Every flow must reach the batch result across a crash, a restart and late arrivals. All rows are made up."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from assaylake.sources.tables import read_table
 from assaylake.sources.workspace import Workspace
 from assaylake.streaming.activities import multitarget_flow
 from assaylake.streaming.flow import stream_table
-from tests.builders import PANEL, activity, values, write_tables
+from tests.builders import PANEL, activity, update, values, write_tables
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
 
@@ -30,6 +30,15 @@ def test_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, config
     assert assert_matches_sql(STREAMS[name](spark, data, output), name, data) > 0
 
 
+def test_a_garbled_potency_leaves_no_trace_once_it_is_corrected(spark, tmp_path):
+    first = [update(1, 0, activity(1, pchembl="7.1")), update(2, 0, activity(2, pchembl="2" + "0" * 40))]
+    data = write_tables(tmp_path / "data", panel=PANEL, activity_updates=first)
+    assert values(STREAMS["stream_gold_counts"](spark, data, tmp_path / "out")) == [("MAPT", "Muy Alta", 2, 1e40)]
+    write_tables(tmp_path / "data", activity_updates=[update(3, 5, activity(2, pchembl="4"))])
+    corrected = STREAMS["stream_gold_counts"](spark, data, tmp_path / "out")
+    assert values(corrected) == [("MAPT", "Baja", 1, 4.0), ("MAPT", "Muy Alta", 1, 7.1)]
+
+
 def test_a_running_flow_publishes_only_the_molecules_that_changed(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "2")
     first = [activity(1, "A"), activity(2, "A"), activity(9, "B", "T2")]
