@@ -12,8 +12,9 @@ from assaylake.functions.potency import plausible
 from assaylake.models.evaluation import is_held_out
 from assaylake.operators.silver import each_once
 from assaylake.runtime import materialize
+from assaylake.schemas import TARGET
 
-MOLECULE, TARGET = "id_farmaco", "target_chembl_id"
+MOLECULE = "id_farmaco"
 
 # An effect is shrunk as if it had this many more cells of no effect.
 SHRINKAGE = {TARGET: 2.0, MOLECULE: 0.3}

@@ -17,7 +17,7 @@ from assaylake.operators.targets import DATATYPES
 from assaylake.runtime import materialize
 
 CLINICAL_PHASE = 2
-CLUSTERS = 4
+CLUSTERS, CLUSTERING_STARTS = 4, 3
 
 # Known drugs are the outcome in disguise, so they are no evidence for predicting it.
 NON_CLINICAL_DATATYPES = tuple(datatype for datatype in DATATYPES if datatype != "known_drug")
@@ -59,7 +59,10 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(DATATYPES), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=1, maxIter=20, tol=1e-3, predictionCol="cluster").fit(points)
+    # K-means can settle far from the best split, so the tightest of several starts is kept.
+    learner = KMeans(k=clusters, maxIter=20, tol=1e-3, predictionCol="cluster")
+    fits = (learner.setSeed(seed).fit(points) for seed in range(1, CLUSTERING_STARTS + 1))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = materialize(model.transform(points).drop("features"))
 
     profile = F.array(*DATATYPES)

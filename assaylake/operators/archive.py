@@ -1,7 +1,8 @@
 """Choosing, cleaning and typing the files of the raw CSV archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from assaylake import schemas
 from assaylake.functions.numbers import DECIMAL_NUMBER, matches
@@ -33,14 +34,21 @@ def imported_records(archive: RawArchive, always: tuple[str, ...] = ()) -> DataF
     ``activity_id`` becomes an integer and ``ligand_efficiency`` a struct again; all else stays as written.
     """
     columns = list(dict.fromkeys([*schemas.ACTIVITY.names, *always, *archive.column_names()]))
-    return archive.table(columns).withColumns(
-        {
-            "activity_id": F.regexp_replace("activity_id", r"\.0*\z", "").try_cast("long"),
-            "ligand_efficiency": parse_rendered_struct(
-                F.col("ligand_efficiency"), schemas.LIGAND_EFFICIENCY.names
-            ),
-        }
-    )
+    typed = {name: _restored(schemas.ACTIVITY[name]) for name in ("activity_id", "ligand_efficiency")}
+    return archive.table(columns).withColumns(typed)
+
+
+def activity_records(archive: RawArchive) -> DataFrame:
+    """Every record in the declared activity columns and types. Text that does not fit its type is null."""
+    typed = {field.name: _restored(field) for field in schemas.ACTIVITY if field.dataType != schemas.TEXT}
+    return archive.table(schemas.ACTIVITY.names).withColumns(typed)
+
+
+def _restored(field: StructField) -> Column:
+    """A struct or an integer from its text. Some writers give whole numbers a fraction of zero."""
+    if isinstance(field.dataType, StructType):
+        return parse_rendered_struct(F.col(field.name), field.dataType.names)
+    return F.regexp_replace(field.name, r"\.0*\z", "").try_cast(field.dataType)
 
 
 def inferred_columns(archive: RawArchive) -> DataFrame:

@@ -9,8 +9,8 @@ from assaylake.distributed.skew import HotKeys, skew_join, with_group_stats
 from assaylake.functions.potency import TENFOLD, log_difference
 from assaylake.operators.silver import best_potency, each_once
 from assaylake.runtime import materialize
+from assaylake.schemas import ASSAY, TARGET
 
-TARGET, ASSAY = "target_chembl_id", "assay_chembl_id"
 MIN_SHARED_MOLECULES = 5
 BIAS_ITERATIONS = 10
 

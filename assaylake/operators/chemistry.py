@@ -11,8 +11,8 @@ from assaylake.functions.potency import POTENT, log_difference
 from assaylake.functions.structures import FRAGMENT_LENGTH, fragments, ring_scaffold
 from assaylake.functions.text import blank_to_null
 from assaylake.runtime import materialize, spread
+from assaylake.schemas import ASSAY, TARGET
 
-ASSAY, TARGET = "assay_chembl_id", "target_chembl_id"
 CLIFF_SIMILARITY, CLIFF_GAP = 0.7, 2.0
 ANALOG_SIMILARITY = 0.8
 

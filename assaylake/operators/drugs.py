@@ -86,17 +86,19 @@ def landscape_as_of(association_responses: DataFrame, drug_responses: DataFrame)
     return walked.where("is_fetch").select("response_id", "rank", "disease_id", "target_id", "previous.*")
 
 
-def phases_by_category(landscape: DataFrame) -> DataFrame:
-    """Per evidence category and trial phase: its records, targets and drugs, and how often trials stop."""
-    keys = ["target_category", "trial_phase"]
-    per_drug = landscape.groupBy(*keys, "target_id", "drug_name").agg(
-        F.count("*").alias("records"), F.count_if(F.col("trial_status").isin(*STOPPED_STATUSES)).alias("stopped")
-    )
-    phases = per_drug.groupBy(*keys).agg(
-        F.sum("records").alias("records"),
+def phases_by_category(classified: DataFrame, responses: DataFrame) -> DataFrame:
+    """The drug landscape per evidence category and trial phase: its records, targets, drugs and stopped trials.
+
+    A target's records are weighted by how often it is listed, rather than repeated for every disease.
+    """
+    listings = classified.groupBy("target_id", F.col("category").alias("target_category")).count()
+    records = join_target_drugs(listings, responses, ["drug_name", "trial_phase", "trial_status"])
+    is_stopped = F.col("trial_status").isin(*STOPPED_STATUSES)
+    phases = records.groupBy("target_category", "trial_phase").agg(
+        F.sum("count").alias("records"),
         F.count_distinct("target_id").alias("targets"),
         F.count_distinct("drug_name").alias("drugs"),
-        F.sum("stopped").alias("stopped"),
+        F.sum(F.when(is_stopped, F.col("count")).otherwise(0)).alias("stopped"),
     )
     category_records = F.sum("records").over(Window.partitionBy("target_category"))
     return phases.withColumns(

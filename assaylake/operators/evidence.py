@@ -34,21 +34,20 @@ def coverage(responses: DataFrame) -> DataFrame:
         "disease_id",
         "target_id",
         (F.size("scores") == 1).alias("alone"),
-        F.explode_outer("scores").alias("evidence_id", "score"),
+        F.posexplode_outer("scores").alias("place", "evidence_id", "score"),
     )
-    all_links = targets.links(responses).agg(F.count("*")).scalar()
-    summary = (
-        evidence.dropna(subset="evidence_id")
-        .groupBy("vocabulary", "evidence_id")
-        .agg(
-            F.count("*").alias("links"),
-            F.count_distinct("disease_id").alias("diseases"),
-            F.count_distinct("target_id").alias("targets"),
-            F.avg("score").alias("mean_score"),
-            F.count_if("alone").alias("sole_evidence"),
-        )
+    summary = evidence.groupBy("vocabulary", "evidence_id").agg(
+        F.count("*").alias("links"),
+        F.count_distinct("disease_id").alias("diseases"),
+        F.count_distinct("target_id").alias("targets"),
+        F.avg("score").alias("mean_score"),
+        F.count_if("alone").alias("sole_evidence"),
+        F.count_if(F.zeroifnull("place") == 0).alias("leading"),
     )
-    return summary.withColumn("coverage", F.col("links") / all_links).select(
+    # In each vocabulary a link has exactly one leading row, a null one if its list is empty.
+    all_links = F.sum("leading").over(Window.partitionBy("vocabulary"))
+    covered = summary.withColumn("coverage", F.col("links") / all_links).dropna(subset="evidence_id")
+    return covered.select(
         "vocabulary", "evidence_id", "links", "diseases", "targets", "coverage", "mean_score", "sole_evidence"
     )
 

@@ -12,8 +12,8 @@ from assaylake.functions.text import blank_to_null
 from assaylake.operators.genes import gene_targets
 from assaylake.operators.silver import best_potency, each_once
 from assaylake.runtime import broadcast_if_small, materialize
+from assaylake.schemas import TARGET
 
-TARGET = "target_chembl_id"
 HUMAN = "human"
 SHORTLIST_SIZE = 10
 MIN_SHARED_MOLECULES = 3

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.functions.numbers import DECIMAL_NUMBER, plain_number
 from assaylake.operators import archive, reports, silver
-from assaylake.plans.bioactivity.stages import export_silver
+from assaylake.plans.bioactivity import stages
 from assaylake.plans.inputs import panel_archive, whole_archive
 from assaylake.sources.csv_files import read_csv_typed
 from assaylake.sources.tables import read_table
@@ -26,11 +26,25 @@ def consolidate_raw_files(
         return cleaned
     workspace = Workspace(spark, output_dir)
     stored = workspace.store("consolidated", cleaned)
-    export_silver(workspace, stored)
+    stages.export_silver(workspace, stored)
     workspace.report("consolidated_rows", reports.count_with_total(stored))
     return stored
 
 
+def run_track_from_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, raw_dir: str | None = None
+) -> DataFrame:
+    """Run the whole bioactivity track on the panel's raw files instead of landed records, and reconcile its layers.
+
+    A file's name gives its label; the target ids, types and units inside are taken on trust.
+    """
+    workspace = Workspace(spark, output_dir)
+    panel = read_table(spark, data_dir, "panel").withColumn("diana_objetivo", F.upper("diana_objetivo"))
+    records = archive.activity_records(panel_archive(spark, data_dir, raw_dir))
+    stages.bioactivity_track(workspace, records, panel).run()
+    return stages.reconcile_layers(workspace, panel)
+
+
 def import_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, raw_dir: str | None = None
 ) -> DataFrame:

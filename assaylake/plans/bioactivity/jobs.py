@@ -14,7 +14,7 @@ from assaylake.sources.workspace import Workspace
 
 def extract_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the panel's IC50 records untouched, one folder per label; a label without any keeps its old rows."""
-    stored = stages.store_bronze(Workspace(spark, output_dir), *read_tables(spark, data_dir, "activities", "panel"))
+    stored = stages.store_bronze(Workspace(spark, output_dir), *_selection_and_panel(spark, data_dir))
     return stored.select("diana_objetivo", "activity_id", *silver.SILVER_INPUTS)
 
 
@@ -65,9 +65,9 @@ def run_bioactivity_track(spark: SparkSession, data_dir: str, output_dir: str |
     The layers are built first and published by a second start, which knows only what the first one stored.
     """
     workspace = Workspace(spark, output_dir)
-    activities, panel = read_tables(spark, data_dir, "activities", "panel")
-    stages.bioactivity_track(workspace, activities, panel).run(until=stages.SILVER)
-    stages.bioactivity_track(workspace, activities, panel).run()
+    selected, panel = _selection_and_panel(spark, data_dir)
+    stages.bioactivity_track(workspace, selected, panel).run(until=stages.SILVER)
+    stages.bioactivity_track(workspace, selected, panel).run()
     return stages.reconcile_layers(workspace, panel)
 
 
@@ -75,8 +75,8 @@ def run_bioactivity_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage: str = stages.BRONZE
 ) -> DataFrame:
     """Run, or run again, one of the stages bronze, silver, gold and multitarget, and show the track's progress."""
-    activities, panel = read_tables(spark, data_dir, "activities", "panel")
-    track = stages.bioactivity_track(Workspace(spark, output_dir), activities, panel)
+    selected, panel = _selection_and_panel(spark, data_dir)
+    track = stages.bioactivity_track(Workspace(spark, output_dir), selected, panel)
     track.run_stage(stage)
     return track.progress()
 
@@ -95,3 +95,8 @@ def probe_gene(spark: SparkSession, data_dir: str, output_dir: str | None = None
     workspace.export("gene_probes", records)
     shown = ["target_chembl_id", "activity_id", "molecule_chembl_id", "standard_value", "standard_units"]
     return records.select("lookup_id", "rank", *shown)
+
+
+def _selection_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    activities, panel = read_tables(spark, data_dir, "activities", "panel")
+    return silver.bronze_rows(activities, panel), panel

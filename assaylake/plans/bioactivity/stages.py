@@ -15,10 +15,9 @@ BRONZE, SILVER, GOLD, MULTITARGET = "bronze", "silver", "gold", "multitarget"
 GOLD_SUMMARY_SQL = "SELECT diana_objetivo, count(*) AS total FROM IDENTIFIER(:table) GROUP BY ALL"
 
 
-def store_bronze(workspace: Workspace, activities: DataFrame, panel: DataFrame) -> DataFrame:
-    """Replace the bronze folder of every label that has records, and report what each got and now holds."""
-    selected = silver.bronze_rows(activities, panel).select(*schemas.BRONZE.names)
-    stored = bronze.write_by_target(selected, workspace.path(BRONZE))
+def store_bronze(workspace: Workspace, selected: DataFrame, panel: DataFrame) -> DataFrame:
+    """Replace the bronze folder of every label with ``selected`` records, and report what each got and now holds."""
+    stored = bronze.write_by_target(selected.select(*schemas.BRONZE.names), workspace.path(BRONZE))
     workspace.report("bronze_rows", reports.count_per_panel_entry(panel, extracted=selected, stored=stored))
     return stored
 
@@ -56,8 +55,11 @@ def publish_multitarget(workspace: Workspace, silver_rows: DataFrame, by: str =
     return ranked
 
 
-def bioactivity_track(workspace: Workspace, activities: DataFrame, panel: DataFrame) -> Track:
-    """The stages ``bronze``, ``silver``, ``gold`` and ``multitarget``, each reading the stored layer before it."""
+def bioactivity_track(workspace: Workspace, selected: DataFrame, panel: DataFrame) -> Track:
+    """The stages ``bronze``, ``silver``, ``gold`` and ``multitarget``, from the ``selected``, labelled records.
+
+    Each later stage reads the stored layer before it.
+    """
     positions = broadcast_if_small(panel.groupBy("diana_objetivo").agg(F.min("panel_pos").alias("panel_pos")))
 
     def clean() -> None:
@@ -72,7 +74,7 @@ def bioactivity_track(workspace: Workspace, activities: DataFrame, panel: DataFr
         workspace.store(MULTITARGET, ranked)
 
     stages = {
-        BRONZE: Stage(lambda: store_bronze(workspace, activities, panel)),
+        BRONZE: Stage(lambda: store_bronze(workspace, selected, panel)),
         SILVER: Stage(clean, needs=BRONZE),
         GOLD: Stage(load, needs=SILVER),
         MULTITARGET: Stage(mine, needs=SILVER),

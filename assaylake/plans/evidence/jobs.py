@@ -39,8 +39,7 @@ def reclassify_by_datatype(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_phase_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the drugs of each evidence category get, and how often their trials are stopped."""
     association_responses, drug_responses = both_responses(spark, data_dir)
-    classified = targets.classified_targets(association_responses)
-    return drugs.phases_by_category(drugs.drug_landscape(classified, drug_responses))
+    return drugs.phases_by_category(targets.classified_targets(association_responses), drug_responses)
 
 
 def genetic_support_vs_phase(spark: SparkSession, data_dir: str) -> DataFrame:

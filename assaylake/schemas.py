@@ -17,6 +17,9 @@ from pyspark.sql.types import (
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 
+# The columns that identify a record's target and assay.
+TARGET, ASSAY = "target_chembl_id", "assay_chembl_id"
+
 
 def record(**fields: DataType) -> StructType:
     """A struct of nullable fields, in argument order."""
