@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from assaylake import schemas
 from assaylake.operators import drugs, reports, revisions, silver, targets
 from assaylake.plans.inputs import both_responses
+from assaylake.plans.track import Stage, Track
 from assaylake.runtime import materialize
 from assaylake.sources.bronze import write_by_target
 from assaylake.sources.keyed_table import DELETED
@@ -20,18 +21,20 @@ _MEASURES = ["standard_value", "pchembl_value"]
 
 
 def refresh_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract once, then again from the current records. A label that comes back empty keeps its first rows."""
+    """Extract once, then again from the current records. A label that comes back empty keeps the rows it had."""
     workspace = Workspace(spark, output_dir)
     activities, updates, panel = read_tables(spark, data_dir, "activities", "activity_updates", "panel")
+    path = workspace.path("bronze")
+    landed, revised = (silver.bronze_rows(rows, panel) for rows in (activities, revisions.live_updates(updates)))
 
-    def extraction(records: DataFrame, run: int) -> DataFrame:
-        return silver.bronze_rows(records, panel).select(F.lit(run).alias("run"), *schemas.BRONZE.names)
+    def current(columns: list[str]) -> DataFrame:
+        return revisions.untouched_by(landed.select(columns).distinct(), updates).unionByName(revised.select(columns))
 
-    write_by_target(extraction(activities, 1), workspace.path("bronze"))
-    unchanged = revisions.untouched_by(extraction(activities, 2).distinct(), updates)
-    current = unchanged.unionByName(extraction(revisions.live_updates(updates), 2))
-    stored = write_by_target(current, workspace.path("bronze"))
-    workspace.report("labels_kept", reports.count_by_target(stored.where(F.col("run") == 1)))
+    first = landed.select(*schemas.BRONZE.names, F.lit(1).alias("run"))
+    Track(workspace, {"first_extraction": Stage(lambda: write_by_target(first, path))}).run()
+    stored = write_by_target(current(schemas.BRONZE.names).withColumn("run", F.lit(2)), path)
+    replaced = reports.count_by_target(current(revisions.GOLD_KEYS))
+    workspace.report("labels_kept", reports.count_by_target(stored).join(replaced, "diana_objetivo", "anti"))
     return stored.select("diana_objetivo", "activity_id", "molecule_chembl_id", *_MEASURES, "run")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from assaylake.functions.rendering import render_nested
+from assaylake.sources.filesystem import MARK_COMPLETE
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -22,7 +23,7 @@ def with_nested_as_text(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at ``path``, writing nested columns as text. Parts sort by name in row order."""
-    writer = with_nested_as_text(rows).write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = with_nested_as_text(rows).write.options(**DIALECT, **MARK_COMPLETE, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
 
 

@@ -4,6 +4,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Write options for a folder that is_complete will be asked about. Some clusters turn the marker off by default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

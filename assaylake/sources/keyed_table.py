@@ -55,26 +55,24 @@ class KeyedTable:
         is_newer = F.isnull("_stored") | (F.struct(*recency) > F.col("_stored"))
         return rows.join(stored, self.keys, "left").where(is_newer).select(*rows.columns)
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> int:
+    def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key, or delete it where a ``_deleted`` column says so.
 
         A ``version`` that the table already holds is skipped, so a replayed micro-batch is harmless.
-        Returns the version.
         """
         last = self.version()
         if version is None:
             version = 0 if last is None else last + 1
         if last is not None and version <= last:
-            return version
+            return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         if last is None:
             self.replace(changes.where(~deleted), version)
-            return version
+            return
         stamp = F.lit(version).cast("long").alias("_version")
         self._write(changes.select(*self.schema.names, deleted.alias(DELETED), stamp), version, "changes")
         if self._needs_snapshot():
             self._write(self.read(), version, "snapshot")
-        return version
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table, unless it already holds ``version``."""
@@ -90,7 +88,7 @@ class KeyedTable:
         return commits >= MAX_COMMITS_PER_SNAPSHOT or changed_bytes >= CHANGED_SHARE * snapshot_bytes
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        rows.write.options(**filesystem.MARK_COMPLETE).parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
 
     def _live_folders(self, as_of: int | None = None) -> list[str]:
         """The last complete snapshot, followed by the complete commits after it."""

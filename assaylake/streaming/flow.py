@@ -75,7 +75,8 @@ def stream_table(workspace: Workspace, data_dir: str, name: str, columns: Sequen
         folder = workspace.path("backlog", name)
         if not filesystem.is_complete(spark, folder):
             rows_per_file = math.ceil(table.count() / MIN_BATCHES)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+            writer = table.write.options(**filesystem.MARK_COMPLETE, maxRecordsPerFile=rows_per_file)
+            writer.parquet(folder, mode="overwrite")
     backlog = input_file_count(spark.read.schema(table.schema).parquet(folder))
     files_per_batch = min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -59,3 +59,12 @@ def test_only_touched_profiles_are_rewritten_and_earlier_credit_is_taken_back(sp
 def test_a_label_that_lost_all_its_records_is_reported_as_kept(spark, odd_dir, tmp_path):
     jobs.refresh_bronze(spark, odd_dir, tmp_path)
     assert values(spark.read.parquet(str(tmp_path / "reports" / "labels_kept")), "diana_objetivo") == ["GONE"]
+
+
+def test_a_later_refresh_keeps_the_last_rows_of_a_label_not_the_first(spark, tmp_path):
+    revised = [update(1, 0, activity(1, pchembl="8"))]
+    data = write_tables(tmp_path / "data", panel=PANEL, activities=[activity(1)], activity_updates=revised)
+    jobs.refresh_bronze(spark, data, tmp_path / "out")
+    write_tables(tmp_path / "data", activity_updates=[update(2, 5, activity(1), withdrawn=True)])
+    assert values(jobs.refresh_bronze(spark, data, tmp_path / "out"), "pchembl_value", "run") == [("8", 2)]
+    assert values(spark.read.parquet(str(tmp_path / "out" / "reports" / "labels_kept"))) == [("MAPT", 1)]

@@ -159,6 +159,11 @@ class TestKeyedTable:
         table.commit(frame(spark, [("a", 2, False)], self.CHANGES))
         assert values(table.read()) == [("a", 2)]
 
+    def test_commits_count_where_success_markers_are_turned_off(self, spark, table, configure):
+        configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        table.commit(frame(spark, [("a", 1, False)], self.CHANGES))
+        assert values(table.read()) == [("a", 1)]
+
     def test_a_replayed_version_changes_nothing(self, spark, table):
         table.commit(frame(spark, [("a", 1, False)], self.CHANGES), version=0)
         table.commit(frame(spark, [("a", 2, False)], self.CHANGES), version=0)
