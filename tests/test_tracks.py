@@ -7,6 +7,7 @@ import pytest
 
 from assaylake import cli, schemas
 from assaylake.operators import targets as target_operators
+from assaylake.operators.silver import bronze_rows
 from assaylake.plans.archive import jobs as archive
 from assaylake.plans.bioactivity import jobs as bioactivity
 from assaylake.plans.bioactivity import stages
@@ -79,7 +80,8 @@ def test_bioactivity_track_stores_each_layer_and_does_not_redo_it(spark, data, t
     assert values(stored(spark, tmp_path, "reports/silver_rows")) == [("GSK3B", 2), ("MAPT", 4), (None, 6)]
     assert spark.table("gold").schema == schemas.SILVER
 
-    track = stages.bioactivity_track(Workspace(spark, tmp_path), *read_tables(spark, data, "activities", "panel"))
+    activities, panel = read_tables(spark, data, "activities", "panel")
+    track = stages.bioactivity_track(Workspace(spark, tmp_path), bronze_rows(activities, panel), panel)
     assert track.run() == []
     track.run_stage("bronze")
     assert track.run() == ["silver", "gold", "multitarget"]
