@@ -17,7 +17,7 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
-    """The ``component`` of each ``node`` that two text columns of undirected ``edges`` tie to another node.
+    """The ``component`` of each ``node`` that the two columns of undirected ``edges`` tie to another node.
 
     A component is named by one of its nodes. Every task contracts its own edges, a bounded chunk at a time,
     to one root per local component. A node seen in several chunks ties its roots together, and those ties are
@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     a logarithmic number of passes; and edges are never grouped by node, so a hub burdens no one task.
     """
     edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    kind = edges.schema["a"].dataType.simpleString()
     levels = []
     for seed in count():
         # Sorting makes a task that is run again cut the same chunks, and so find the same roots.
         ordered = edges.distinct().sortWithinPartitions("b", "a")
         drawn = ordered.withColumns({f"lot_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        roots = drawn.mapInArrow(lambda batches: _contract_chunks(batches, chunk_size), "node string, root string")
+        roots = drawn.mapInArrow(lambda batches: _contract_chunks(batches, chunk_size), f"node {kind}, root {kind}")
         roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         settled = F.col("root") == F.col("component")
         levels.append(roots.where(settled).select("node", "component").distinct())
@@ -45,6 +46,16 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     return components
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest node that each numbered node reaches, the same after edges from ``a`` to ``b`` are added."""
+    while (apart := root[a] != root[b]).any():
+        a, b, root = root[a][apart], root[b][apart], root.copy()
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _contract_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     chunk, rows = [], 0
     for batch in batches:
@@ -66,13 +77,6 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     by_lot = np.argsort(lots)
     a, b = np.split(np.argsort(by_lot)[codes], 2)
 
-    root = np.arange(len(lots))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a][apart], root[b][apart]
-
+    root = merge_roots(np.arange(len(lots)), a, b)
     nodes = ends.dictionary.take(by_lot)
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})

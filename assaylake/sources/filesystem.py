@@ -49,6 +49,15 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the parts that a writer has just put in ``folder`` the file ending of their true format."""
+    files, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for status in files.globStatus(pattern):
+        part = status.getPath()
+        if not files.rename(part, _locate(spark, part.toString().removesuffix(old) + new)[1]):
+            raise OSError(f"Could not rename {part.toString()}.")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     files, location = _locate(spark, path)
