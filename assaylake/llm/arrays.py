@@ -1,0 +1,90 @@
+"""NumPy helpers for many sequences laid end to end. Sequence ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """The running total of whole ``sizes``, from 0."""
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=bounds[1:])
+    return bounds
+
+
+def owners_of(sizes: np.ndarray) -> np.ndarray:
+    """For every element, the number of its sequence."""
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` consecutive numbers from each ``starts[i]``, end to end."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
+def count_true(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many ``flags`` are set in each sequence."""
+    return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
+
+
+def depth(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """How many of the half-open intervals cover each of ``length`` places."""
+    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:length]
+
+
+def is_first(values: np.ndarray) -> np.ndarray:
+    """Whether each element starts a run of equal values."""
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return first
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For integers, sorting is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[is_first(ordered)]
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut the sequences into consecutive groups of at most ``limit`` elements. A longer sequence stands alone."""
+    bounds, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers. The constants are those of the SplitMix64 finalizer."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+class SpanHasher:
+    """64-bit hashes of any spans of an array of unsigned numbers, each in constant time."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        powers = np.cumprod(np.broadcast_to(np.uint64(GOLDEN_RATIO), len(values) + 1))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[:-1], out=self._sums[1:])
+        self._falling = powers[::-1]
+        self._unit = np.uint64(pow(GOLDEN_RATIO, -len(values), 1 << 64))
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        polynomial = (self._sums[ends] - self._sums[starts]) * self._falling[starts] * self._unit
+        return scramble(polynomial + (ends - starts).astype(np.uint64))
+
+
+def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """An Arrow array of structs with these fields."""
+    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+
+
+def list_array(owners: np.ndarray, rows: int, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """One Arrow list for each of ``rows``, given the ascending row number of every value."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), pa.array(values))
