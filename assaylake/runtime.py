@@ -3,6 +3,8 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -34,14 +36,29 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/assaylake/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of the block, those settings that the session leaves open."""
+    filled = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    for key, value in filled.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts lineage in a way that survives the loss of executors, and gives the optimizer true sizes.
+    This cuts lineage in a way that survives the loss of executors, and gives the optimizer true sizes. The shuffle
+    files behind ``rows`` are never needed again, so Spark may release them without waiting for garbage collection.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,9 +86,14 @@ def is_broadcastable(stored: DataFrame) -> bool:
     return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are tiny; for a larger one Spark chooses the join."""
-    return F.broadcast(lookup) if input_bytes(lookup) <= LOOKUP_BYTES else lookup
+def broadcast_if_small(lookup: DataFrame, limit: int = LOOKUP_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast if its files fit ``limit`` bytes; for a larger one Spark chooses the join."""
+    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
