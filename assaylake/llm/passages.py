@@ -3,71 +3,29 @@
 1. Under each of several hash functions, the compact windows of a text group its passages by their min-hash.
 2. A window is linked with the first window that has the same min-hash. So a passage that a million documents share
    gives a million links, not their square.
-3. A link claims an interval of passages. The intervals of two documents are joined across the hash functions, and
+3. That first holder may share little else, and must not hide a true source. So a window is also linked with the first
+   one that has the same words before its shingle, the same words after it, and each of its *frames*: runs of words
+   long enough that whoever shares one matches. No passage that repeats word for word can be missed.
+4. A link claims an interval of passages. The intervals of two documents are joined across the hash functions, and
    where enough of them overlap there is a candidate.
-4. Candidates are verified on the words of both documents.
+5. Candidates are verified on the words of both documents.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.distributed.skew import MAX_HOT_KEYS, rows_per_task, skew_join, with_group_stats
-from assaylake.llm.arrays import (
-    SpanHasher,
-    bounded_slices,
-    bounds_of,
-    depth,
-    is_first,
-    list_array,
-    owners_of,
-    ranges,
-    scramble,
-    struct_array,
-)
-from assaylake.llm.compact_windows import compact_windows
+from assaylake.distributed.skew import skew_join
+from assaylake.llm import passage_matching
 from assaylake.llm.corpus import one_text_per_id, uniform
-from assaylake.llm.texts import Characters, Tokens, map_texts, pieces, shingles_of, whole_text
-from assaylake.runtime import materialize
+from assaylake.llm.passage_matching import BLOCK_WORDS, CODE_BYTES, PassageRules
+from assaylake.llm.texts import map_texts, whole_text
+from assaylake.runtime import materialize, shuffle_partitions
 
-# In a large corpus the first holder of a shingle often shares nothing else. So a window is also linked with the first
-# one that has the same CONTEXT_WORDS before its shingle, and with the first that has the same ones after it.
-CONTEXT_WORDS = 16
-# Texts are fetched for verification in blocks, so that a long text is not sent once for each of its candidates.
-BLOCK_WORDS = 256
-
-_CODE_BYTES = 4
-_PROBED_ROWS_PER_TASK = 200
-_VERIFIED_WORDS_AT_ONCE = 200_000
-_MATCHES = "array<struct<start long, end long, source_start long, source_end long, similarity double>>"
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """Two passages of ``min_words`` words match if their shingles have a Jaccard similarity of ``min_similarity``.
-
-    They are compared if ``min_hashes`` of their ``hashes`` min-hashes agree. Equal passages agree on all. At the
-    defaults, a lone passage of the least length and similarity agrees on enough in 97% of cases, and longer ones more.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    hashes: int = 4
-    min_hashes: int = 2
-
-    def __post_init__(self) -> None:
-        if not (0 < self.width < 1 << 16 and 0 < self.min_hashes <= self.hashes and 0 < self.min_similarity <= 1):
-            raise ValueError(f"These rules can match nothing: {self}")
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
+# The probe for hot min-hashes reads about this many documents for each shuffle partition.
+_PROBED_DOCUMENTS = 20
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -75,13 +33,14 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     It runs from ``start_word`` to ``end_word`` of ``doc_id``, and from ``source_start`` to ``source_end`` of
     ``source_doc_id``. Words are runs of letters and digits, in any case; they count from 0 and ends are exclusive.
-    A stretch is a union of matching passages, and ``similarity`` is their mean. Stretches may overlap.
+    A stretch is a union of matching passages, less the words at its ends that differ, and ``similarity`` is their
+    mean. Stretches with different sources may overlap.
 
     Null, empty and short texts have none, and neither have rows without an id. Of rows that share an id, the greatest
     text counts. Repeats within one document are left alone. Other columns are ignored, and the table may be empty.
     """
     texts = one_text_per_id(docs)
-    candidates = materialize(_candidates(_links(_shared_windows(texts, rules)), rules))
+    candidates = materialize(_candidates(_links(texts, rules), rules))
     return _verified(candidates, texts, rules)
 
 
@@ -93,82 +52,83 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("cuts"))
     joined = docs.select("doc_id", "text", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
-    shortened = F.arrow_udf(_without_words, "string")(whole_text(), "cuts")
+    shortened = F.arrow_udf(passage_matching.without_words, "string")(whole_text(), "cuts")
     text = F.when(F.isnotnull("text") & F.isnotnull("cuts"), shortened).otherwise(F.col("text"))
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The windows whose min-hash may occur again. This is the one shuffle of all windows, so their rows are packed."""
-    windows = F.inline(map_texts(partial(_windows, rules=rules), "array<struct<min_hash long, context long, at long>>"))
-    share = _PROBED_ROWS_PER_TASK / rows_per_task(texts)
-    probed = texts.where(uniform("doc_id") < share).select(windows).groupBy("min_hash").count()
-    heavy = probed.where(F.col("count") > min(share, 1) * rows_per_task(texts)).orderBy(F.desc("count"), "min_hash")
-    hot = materialize(heavy.limit(MAX_HOT_KEYS).select("min_hash", F.lit(True).alias("hot")))
-
-    # A hot min-hash is known to be shared, so its rows need not meet.
-    bucket = Window.partitionBy(F.when(F.col("hot"), F.xxhash64("doc_id", "at")).otherwise(F.col("min_hash")))
-    tagged = texts.select("doc_id", windows).join(F.broadcast(hot), "min_hash", "left")
-    shared = tagged.withColumn("holders", F.count("*").over(bucket)).where(F.col("hot") | (F.col("holders") > 1))
-    center = F.shiftright("at", 32)
-    return materialize(
-        shared.select(
-            "min_hash",
-            F.shiftright("context", 32).alias("before"),
-            F.col("context").bitwiseAND(0xFFFFFFFF).alias("after"),
-            "doc_id",
-            center.alias("center"),
-            (center - F.shiftright("at", 16).bitwiseAND(0xFFFF)).alias("first"),
-            (center - F.col("at").bitwiseAND(0xFFFF)).alias("last"),
-        )
+def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each window, as ``doc_id`` and ``at``, with the earlier ``source`` of each of its keys, and if that is a frame.
+
+    This is the one shuffle of all windows. Those with a hot min-hash are scattered in it, and find their sources
+    afterwards, by an aggregate that is combined before it is shuffled.
+    """
+    windows = F.inline(map_texts(partial(passage_matching.windows, rules=rules), passage_matching.WINDOWS))
+    tagged = texts.select("doc_id", windows).join(F.broadcast(_hot_min_hashes(texts, windows)), "min_hash", "left")
+    is_hot, earliest = F.isnotnull("hot"), F.min(F.struct("doc_id", "at"))
+    # A scattered window keeps its min-hash in a column that is null for all others, so that their rows stay short.
+    bucket = F.when(is_hot, F.xxhash64("doc_id", "at")).otherwise(F.col("min_hash"))
+    dealt = tagged.withColumn("bucket", bucket).drop("min_hash")
+    shared = dealt.withColumn("holders", F.count("*").over(Window.partitionBy("bucket")))
+
+    contexts = F.array(F.lit(None), F.shiftright("contexts", 32), F.col("contexts").bitwiseAND(0xFFFFFFFF))
+    keys = F.posexplode(F.concat(contexts, F.coalesce("frames", F.array()))).alias("kind", "context")
+    kind = F.least("kind", F.size(contexts))
+    keyed = (
+        shared.where(is_hot | (F.col("holders") > 1))
+        .select("*", keys)
+        .withColumns({"key": F.xxhash64("hot", kind, "context"), "framed": kind == F.size(contexts)})
+        .withColumn("source", F.when(~is_hot, earliest.over(Window.partitionBy("bucket", "key"))))
+    )
+    is_link, link = F.col("source.doc_id") < F.col("doc_id"), ["doc_id", "at", "source", "framed"]
+    sourced = materialize(
+        keyed.where(is_hot | is_link)
+        .groupBy("bucket", "doc_id", "at", "source", F.when(is_hot, F.col("key")).alias("hot_key"))
+        .agg(F.bool_or("framed").alias("framed"))
+        .select(*link, "hot_key")
     )
 
+    hot = sourced.where(F.isnotnull("hot_key")).drop("source")
+    firsts = hot.groupBy("hot_key").agg(earliest.alias("source"), F.count("*").alias("holders"))
+    hot = skew_join(hot, materialize(firsts.where(F.col("holders") > 1)), ["hot_key"])
+    return sourced.select(*link).unionByName(hot.select(*link)).where(is_link)
 
-def _windows(texts: pa.Array, rules: PassageRules) -> pa.ListArray:
-    """Each window's min-hash, the hashes of its two contexts, and its center with the first and last passage start."""
-    words = Characters(texts).words()
-    shingles, context_of, found = words.shingles(rules.shingle_words), SpanHasher(words.hashes), []
-    for seed in scramble(np.arange(1, rules.hashes + 1, dtype=np.uint64)):
-        hashes = scramble(shingles.hashes ^ seed)
-        text, start, center, end = compact_windows(hashes, shingles.bounds, rules.width)
-        opening, closing = shingles.starts[center], shingles.ends[center]
-        before = context_of(np.maximum(opening - CONTEXT_WORDS, words.bounds[text]), opening)
-        after = context_of(closing, np.minimum(closing + CONTEXT_WORDS, words.bounds[text + 1]))
-        first, last = np.maximum(start, center - rules.width + 1), np.minimum(center, end - rules.width)
-        at = (center - shingles.bounds[text]) << 32 | (center - first) << 16 | (center - last)
-        found.append(np.stack([text, hashes[center].view(np.int64), (before << 32 | after >> 32).view(np.int64), at]))
-    found = np.hstack(found)
-    text, min_hash, context, at = found[:, np.argsort(found[0], kind="stable")]
-    return list_array(text, len(texts), struct_array(min_hash=min_hash, context=context, at=at))
-
-
-def _links(windows: DataFrame) -> DataFrame:
-    """The passage starts, ``first`` to ``last``, whose min-hash a source has too, ``shift`` words earlier."""
-    earliest = F.min(F.struct("doc_id", "center", "first", "last"))
-    for name, keys in {"alone": [], "with_before": ["before"], "with_after": ["after"]}.items():
-        windows = with_group_stats(windows, ["min_hash", *keys], **{name: earliest})
-    shift = F.col("center") - F.col("source.center")
-    return (
-        windows.withColumn("source", F.explode(F.array_distinct(F.array("alone", "with_before", "with_after"))))
-        .select(
-            "doc_id",
-            F.col("source.doc_id").alias("source_doc_id"),
-            shift.alias("shift"),
-            F.greatest("first", F.col("source.first") + shift).alias("first"),
-            F.least("last", F.col("source.last") + shift).alias("last"),
-        )
-        .where((F.col("source_doc_id") < F.col("doc_id")) & (F.col("first") <= F.col("last")))
-    )
+
+def _hot_min_hashes(texts: DataFrame, windows: Column) -> DataFrame:
+    """The min-hashes that seem to have over half a partition's share of the windows: at most two per partition.
+
+    Which ones the probe finds changes the plan, never the result.
+    """
+    partitions = shuffle_partitions(texts.sparkSession)
+    probed = texts.where(uniform("doc_id") * texts.count() < _PROBED_DOCUMENTS * partitions)
+    counts = materialize(probed.select(windows).groupBy("min_hash").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col("count") * 2 * partitions > total)
+    return materialize(hot.select("min_hash", F.col("min_hash").alias("hot")))
 
 
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
-    """Sweep the intervals of each alignment. Those of one hash function never overlap, so depth counts functions."""
+    """The stretches of passage starts that enough links of one alignment claim, with their ``length`` in words.
+
+    The intervals of one hash function never overlap, so their depth counts functions. A shared frame is enough alone.
+    """
+    (center, first, last), (source_center, source_first, source_last) = _unpacked("at"), _unpacked("source.at")
+    shift, framed = center - source_center, F.col("framed")
+    claims = links.select(
+        "doc_id",
+        F.col("source.doc_id").alias("source_doc_id"),
+        shift.alias("shift"),
+        F.greatest(first, F.when(~framed, source_first + shift)).alias("first"),
+        F.least(last, F.when(~framed, source_last + shift)).alias("last"),
+        F.when(framed, rules.min_hashes).otherwise(1).alias("votes"),
+    ).where(F.col("first") <= F.col("last"))
+
     alignment = ["doc_id", "source_doc_id", "shift"]
     sweep = Window.partitionBy(*alignment).orderBy("place", "step")
     opens_stretch = F.col("place") - F.lag("place").over(sweep) > rules.min_words
     return (
-        links.repartition("doc_id")
-        .selectExpr(*alignment, "stack(2, first, 1, last + 1, -1) AS (place, step)")
+        claims.repartition("doc_id")
+        .selectExpr(*alignment, "stack(2, first, votes, last + 1, -votes) AS (place, step)")
         .withColumns({"agreeing": F.sum("step").over(sweep), "opens": opens_stretch})
         .withColumn("stretch", F.count_if("opens").over(sweep))
         .groupBy(*alignment, "stretch")
@@ -178,30 +138,35 @@ def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
+def _unpacked(at: str) -> tuple[Column, Column, Column]:
+    """The place of a window's shingle, and the starts of its first and its last passage."""
+    center = F.shiftright(at, 32)
+    return center, center - F.shiftright(at, 16).bitwiseAND(0xFFFF), center - F.col(at).bitwiseAND(0xFFFF)
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    sides = candidates.selectExpr(
-        "struct(*) AS candidate", "stack(2, true, doc_id, start, false, source_doc_id, start - shift) AS (own, id, begin)"
-    )
-    begin, end, offset = F.col("begin"), F.col("begin") + F.col("candidate.length"), F.col("block") * BLOCK_WORDS
+    both_sides = "stack(2, true, doc_id, start, false, source_doc_id, start - shift) AS (own, id, begin)"
+    sides = candidates.selectExpr("struct(*) AS candidate", both_sides)
+    begin, end = F.greatest("begin", F.lit(0)), F.col("begin") + F.col("candidate.length")
     needed = F.sequence((begin / BLOCK_WORDS).cast("int"), ((end - 1) / BLOCK_WORDS).cast("int"))
-    blocks = texts.select("doc_id", F.posexplode(map_texts(_code_blocks, "array<binary>"))).toDF("id", "block", "codes")
+    blocks = texts.select("doc_id", F.posexplode(map_texts(passage_matching.code_blocks, "array<binary>")))
+    wanted_blocks = sides.withColumn("block", F.explode(needed))
+    fetched = skew_join(wanted_blocks, blocks.toDF("id", "block", "codes"), ["id", "block"])
+
+    offset = F.col("block") * BLOCK_WORDS
     skipped = F.greatest(begin - offset, F.lit(0))
-    codes = F.substring("codes", skipped * _CODE_BYTES + 1, (end - offset - skipped) * _CODE_BYTES)
-    fetched = skew_join(sides.withColumn("block", F.explode(needed)), blocks, ["id", "block"])
+    codes = F.substring("codes", skipped * CODE_BYTES + 1, (end - offset - skipped) * CODE_BYTES)
 
     def side(wanted: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.when(wanted, F.struct("block", codes.alias("codes")))))
-        return in_order["codes"]
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("block", codes.alias("codes")))))["codes"]
 
-    @F.arrow_udf(_MATCHES)
-    def matches(lengths: pa.Array, own: pa.Array, source: pa.Array) -> pa.Array:
-        sizes = lengths.to_numpy()
-        parts = bounded_slices(sizes, _VERIFIED_WORDS_AT_ONCE)
-        return pa.concat_arrays([_matches(sizes[part], own[part], source[part], rules) for part in parts])
+    @F.arrow_udf(passage_matching.MATCHES)
+    def matches(own: pa.Array, source: pa.Array, lead: pa.Array) -> pa.Array:
+        return passage_matching.matches(own, source, lead, rules)
 
     paired = fetched.groupBy("candidate").agg(side(F.col("own")).alias("own"), side(~F.col("own")).alias("source"))
     start, source_start = F.col("candidate.start"), F.col("candidate.start") - F.col("candidate.shift")
-    return paired.select("candidate", F.inline(matches("candidate.length", "own", "source"))).select(
+    return paired.select("candidate", F.inline(matches("own", "source", F.greatest(-source_start, F.lit(0))))).select(
         "candidate.doc_id",
         "candidate.source_doc_id",
         (start + F.col("start")).alias("start_word"),
@@ -210,81 +175,3 @@ def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
         (source_start + F.col("source_end")).alias("source_end"),
         "similarity",
     )
-
-
-def _code_blocks(texts: pa.Array) -> pa.ListArray:
-    """Each text as blocks of 32-bit word codes."""
-    words = Characters(texts).words()
-    counts = -(-words.counts // BLOCK_WORDS)
-    text = owners_of(counts)
-    starts = words.bounds[text] + ranges(np.zeros_like(counts), counts) * BLOCK_WORDS
-    offsets = (np.append(starts, words.bounds[-1]) * _CODE_BYTES).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(words.hashes.astype("<u4"))]
-    return list_array(text, len(texts), pa.Array.from_buffers(pa.binary(), len(text), buffers))
-
-
-def _matches(lengths: np.ndarray, own: pa.ListArray, source: pa.ListArray, rules: PassageRules) -> pa.ListArray:
-    """Compare every passage of each candidate with the one opposite, and merge those that match."""
-    own, source = (_shingles(blocks, lengths, rules.shingle_words) for blocks in (own, source))
-    here, there = _pair_up(own, source)
-    # A pair counts for every passage that holds both its shingles.
-    last, first = np.minimum(here, there), np.maximum(np.maximum(here, there) - rules.width + 1, 0)
-    near, size, owners = first <= last, len(own.hashes), own.owners
-    common = depth(first[near], last[near] + 1, size)
-    similarity = common / (2 * rules.width - common)
-    fits = np.arange(size) + rules.width <= own.bounds[owners + 1]
-    starts = np.flatnonzero(fits & (similarity >= rules.min_similarity))
-
-    opens = is_first(owners[starts]) | (np.diff(starts, prepend=0) > rules.min_words)
-    stretch, text, here, there = np.cumsum(opens) - 1, owners[starts[opens]], here[near], there[near]
-    head = np.searchsorted(here, starts[opens])
-    tail = np.searchsorted(here, starts[np.roll(opens, -1)] + rules.width) - 1
-    stretches = struct_array(
-        start=here[head] - own.bounds[text],
-        end=here[tail] - own.bounds[text] + rules.shingle_words,
-        source_start=there[head] - own.bounds[text],
-        source_end=there[tail] - own.bounds[text] + rules.shingle_words,
-        similarity=np.bincount(stretch, similarity[starts]) / np.bincount(stretch),
-    )
-    return list_array(text, len(lengths), stretches)
-
-
-def _shingles(blocks: pa.ListArray, lengths: np.ndarray, width: int) -> Tokens:
-    codes = np.frombuffer(b"".join(blocks.flatten().to_pylist()), "<u4")
-    return shingles_of(codes, bounds_of(lengths), width)
-
-
-def _pair_up(own: Tokens, source: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Pair equal shingles one to one: those right opposite each other, and then the others in the order they come."""
-    partner = np.where(own.hashes == source.hashes, np.arange(len(own.hashes)), -1)
-    rest = np.flatnonzero(partner < 0)
-    salt = scramble(own.owners[rest].astype(np.uint64))
-    numbered = [_with_turn(side.hashes[rest] ^ salt) for side in (own, source)]
-    _, here, there = np.intersect1d(*numbered, assume_unique=True, return_indices=True)
-    partner[rest[here]] = rest[there]
-    return np.flatnonzero(partner >= 0), partner[partner >= 0]
-
-
-def _with_turn(keys: np.ndarray) -> np.ndarray:
-    """Make hashes distinct by adding to each how often it has occurred before."""
-    order = np.argsort(keys, kind="stable")
-    places = np.arange(len(keys), dtype=np.uint64)
-    numbered = keys.copy()
-    numbered[order] += places - np.maximum.accumulate(places * is_first(keys[order]))
-    return numbered
-
-
-def _without_words(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    shortened = []
-    for piece in pieces(texts):
-        own_cuts, characters = cuts[len(shortened) :][: len(piece)], Characters(piece)
-        words, text = characters.words(), own_cuts.value_parent_indices().to_numpy()
-        word_starts = np.append(words.starts, len(characters.points))
-        start, end = (
-            np.minimum(word_starts.take(words.bounds[text] + edge.to_numpy(), mode="clip"), characters.bounds[text + 1] - 1)
-            for edge in own_cuts.flatten().flatten()
-        )
-        kept = depth(start, end, len(characters.points)) == 0
-        joined, bounds = characters.points[kept].tobytes().decode("utf-32-le"), bounds_of(kept)[characters.bounds]
-        shortened += [joined[begin : beyond - 1] for begin, beyond in zip(bounds, bounds[1:])]
-    return pa.array(shortened, pa.string())

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -19,17 +20,28 @@ def covered_words(passages):
     return covered
 
 
+def verbatim_repeats(texts):
+    """The document and start of every run of 50 words that an earlier document has too."""
+    first = {}
+    for doc_id, text in sorted(texts.items()):
+        for start in range(len(text) - 49):
+            if first.setdefault(hash(tuple(text[start : start + 50])), doc_id) < doc_id:
+                yield doc_id, start
+
+
 @pytest.mark.parametrize("different", [1, 3, 1 << 32])
 def test_every_long_passage_lies_in_one_window_that_has_its_min_hash(different):
     bounds, width = np.array([0, 0, 4, 5, 65, 70, 110]), 5
     hashes = np.random.default_rng(different).integers(different, size=110, dtype=np.uint64) << 32
     seen = []
     for text, start, center, end in compact_windows(hashes, bounds, width).T:
-        passages = [(text, i, j) for i in range(start, center + 1) for j in range(center + 1, end + 1) if j - i >= width]
+        around = [(text, i, j) for i in range(start, center + 1) for j in range(center + 1, end + 1)]
+        passages = [(text, i, j) for text, i, j in around if j - i >= width]
         assert passages and all(hashes[i:j].min() == hashes[center] for _, i, j in passages)
         seen += passages
     texts = enumerate(zip(bounds, bounds[1:]))
-    assert sorted(seen) == [(text, i, j) for text, (low, high) in texts for i in range(low, high) for j in range(i + width, high + 1)]
+    starts = [(text, i, high) for text, (low, high) in texts for i in range(low, high)]
+    assert sorted(seen) == [(text, i, j) for text, i, high in starts for j in range(i + width, high + 1)]
 
 
 def test_exact_and_edited_passages_are_found_and_short_ones_are_not(spark):
@@ -49,7 +61,8 @@ def test_exact_and_edited_passages_are_found_and_short_ones_are_not(spark):
     assert all(0.8 <= row.similarity <= 1 for row in found)
 
 
-def test_a_passage_in_many_documents_gives_one_link_each(spark, tiny_tasks):
+def test_a_passage_in_many_documents_gives_one_link_each(spark, tiny_tasks, configure):
+    configure("spark.sql.shuffle.partitions", "40")
     shared = words(60, "everywhere")
     # The first documents hold every shingle of the passage, but no long stretch of it.
     decoys = [words(50, n) + shared[n * 5 : n * 5 + 10] + words(50, -n - 1) for n in range(11)]
@@ -58,6 +71,24 @@ def test_a_passage_in_many_documents_gives_one_link_each(spark, tiny_tasks):
     assert sorted(row[:4] for row in found) == [(11 + n, 11, n % 50, n % 50 + 60) for n in range(1, 300)]
 
 
+def test_no_earlier_partial_copy_hides_a_verbatim_repeat(spark):
+    random, texts = Random(7), []
+    for seed in range(20):
+        whole = words(110, seed)
+        # Every run of 44 words stands in some early document; the later ones overlap by chance.
+        texts += [words(4, (seed, n)) + whole[n : n + 44] + words(4, (n, seed, 0)) for n in range(67)]
+        for n in range(12):
+            start, lead = random.randrange(60), random.choice([0, 0, 3, 20])
+            texts.append(words(lead, (seed, n, 1)) + whole[start : start + random.randint(45, 60)])
+    found = repeated_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    covered, repeats = covered_words(found), list(verbatim_repeats(dict(enumerate(texts))))
+    assert len(repeats) > 100
+    assert all(len(covered[doc_id].intersection(range(start, start + 50))) >= 45 for doc_id, start in repeats)
+    for row in found:
+        own = texts[row.doc_id][row.start_word : row.end_word]
+        assert len(own) >= 45 and own == texts[row.source_doc_id][row.source_start : row.source_end]
+
+
 def test_removal_keeps_the_first_holder_and_all_odd_rows(spark):
     shared = " ".join(words(60, "shared"))
     rows = [*odd_rows(), (20, f"Keep é: {shared}."), (21, f"😀 Start. {shared}; the end."), (21, "other text")]
@@ -76,11 +107,7 @@ def test_empty_table(spark):
 def test_sample_repeats_are_all_covered_and_all_real(spark, sample_dir):
     rows = sorted(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
     texts = {doc_id: re.findall(r"[^\W_]+", text.lower()) for doc_id, text in rows}
-    first, exact = {}, set()
-    for doc_id, text in texts.items():
-        for start in range(len(text) - 49):
-            if first.setdefault(hash(tuple(text[start : start + 50])), doc_id) < doc_id:
-                exact.update((doc_id, place) for place in range(start, start + 50))
+    exact = {(doc_id, start + step) for doc_id, start in verbatim_repeats(texts) for step in range(50)}
     found = jobs.duplicate_passages(spark, sample_dir).collect()
     covered = covered_words(found)
     assert sum(place in covered[doc_id] for doc_id, place in exact) == len(exact) > 0
