@@ -64,14 +64,14 @@ def judge_quality(docs: DataFrame, significance: float = SIGNIFICANCE, min_strat
     """Each row's ``doc_id``, statistics, ``base_failed``, Mahalanobis ``distance`` and verdict ``kept``.
 
     ``significance`` is the chance of rejecting a document of a normally distributed stratum. A source with fewer than
-    ``min_stratum`` different vectors in a language is judged by the whole language, and such a language by the corpus.
+    ``min_stratum`` different texts in a language is judged by the whole language, and such a language by the corpus.
 
     A null or empty text has no words and fails the base rules, which leaves ``distance`` null. A null language or
-    source is a value like any other. Equal vectors count once in the estimates, so copies cannot set the norm;
+    source is a value like any other. Equal texts count once in the estimates, so copies cannot set the norm;
     repeated rows each get their verdict. Length is not held against a text. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    measured = materialize(docs.select("doc_id", "lang", "source", text_statistics()))
+    measured = materialize(docs.select("doc_id", *_measures()))
     judged = _judge(measured, _fit(measured, min_stratum), significance)
     return judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "distance", *STATISTICS[5:])
 
@@ -81,10 +81,14 @@ def keep_quality(docs: DataFrame, significance: float = SIGNIFICANCE, min_stratu
 
     Texts are measured a second time rather than joined with their verdicts, which would shuffle the whole corpus.
     """
-    measured = docs.select(F.struct("*").alias("row"), "lang", "source", text_statistics())
+    measured = docs.select(F.struct("*").alias("row"), *_measures())
     return _judge(measured, _fit(measured, min_stratum), significance).where("kept").select("row.*")
 
 
+def _measures() -> list[Column | str]:
+    return ["lang", "source", F.xxhash64("text").alias("digest"), text_statistics()]
+
+
 def _strata() -> list[Column]:
     """The names of a row's strata, narrowest first."""
     return [F.to_json(F.array(*[F.col(key).cast("string") for key in keys])) for keys in (["lang", "source"], ["lang"])]
@@ -100,9 +104,8 @@ def _vector() -> Column:
 
 def _fit(measured: DataFrame, min_stratum: int) -> DataFrame:
     """The estimate that applies to each language and source, under the name of that narrowest stratum."""
-    source, language = _strata()
-    vectors = measured.where(~_base_failed()).select(source.alias("own"), language.alias("language"), _vector())
-    vectors = materialize(vectors.toDF("own", "language", "vector").distinct())
+    different = measured.where(~_base_failed()).select("lang", "source", "digest", *STATISTICS).distinct()
+    vectors = materialize(different.select(*_strata(), _vector()).toDF("own", "language", "vector"))
     strata = F.array("own", "language", F.lit("corpus"))
     estimates = fit_mcd(vectors.select(F.explode(strata).alias("stratum"), "vector"), list(COORDINATES.values()))
 

@@ -91,6 +91,8 @@ def test_estimates_withstand_a_third_of_outliers(spark, tiny_tasks):
     assert fitted["small"].center == pytest.approx(small[distances <= 7.378].mean(axis=0))
 
 
-@pytest.mark.parametrize("level, dimensions, value", [(0.95, 1, 3.841), (0.975, 2, 7.378), (0.5, 7, 6.346), (0.99, 8, 20.09)])
+@pytest.mark.parametrize(
+    "level, dimensions, value", [(0.95, 1, 3.841), (0.975, 2, 7.378), (0.5, 7, 6.346), (0.99, 8, 20.09)]
+)
 def test_chi_square_quantiles_match_the_tables(level, dimensions, value):
     assert covariance.chi_square_quantile(level, dimensions) == pytest.approx(value, abs=1e-3)
