@@ -20,6 +20,9 @@ MIN_FUZZY_WORDS = 10
 # Diagonals are neighbours within this share of the template's length.
 MAX_DRIFT = 0.25
 
+# Templates of up to about a million words are broadcast. Beyond that, the grams of the documents are shuffled.
+MAX_BROADCAST_BYTES = 16 << 20
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -62,7 +65,8 @@ def scan_licenses(
         )
     )
     rows = hits.where(F.col("place") == F.col("n_words")).select("row", "doc_id", "n_words").distinct()
-    return rows.join(found, "row", "left").drop("row").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0})
+    nothing_found = {"n_base": 0, "base_labels": "", "labels": "", "score": 0}
+    return rows.join(found, "row", "left").drop("row").fillna(nothing_found)
 
 
 def _label_list(label: Column) -> Column:
@@ -102,12 +106,17 @@ def _hits(docs: DataFrame, templates: DataFrame | None, gram_words: int) -> Data
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words())
     places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
-    hashed = places.withColumn("hash", F.explode(F.array(*[F.xxhash64(*_gram(width)) for width in widths])))
-    same_words = F.col("gram") == F.slice("words", F.col("place") + 1, F.col("template.width"))
+    # Only a gram's own words enter the join, so its rows stay small however long the text is.
+    gram = [f"word_{step}" for step in range(gram_words)]
+    rolling = places.select("row", "doc_id", F.size("words").cast("long"), "place", *_gram(gram_words))
+    hashed = rolling.toDF("row", "doc_id", "n_words", "place", *gram).withColumn(
+        "hash", F.explode(F.array(*[F.xxhash64(*gram[:width]) for width in widths]))
+    )
+    same_words = F.col("gram") == F.slice(F.array(*gram), 1, F.col("template.width"))
     return materialize(
-        hashed.join(broadcast_if_small(grams), "hash", "left")
-        .where(same_words | (F.col("place") == F.size("words")))
-        .select("row", "doc_id", F.size("words").cast("long").alias("n_words"), "place", "template", "offset")
+        hashed.join(broadcast_if_small(grams, MAX_BROADCAST_BYTES), "hash", "left")
+        .where(same_words | (F.col("place") == F.col("n_words")))
+        .select("row", "doc_id", "n_words", "place", "template", "offset")
     )
 
 
@@ -152,9 +161,9 @@ def _align(hits: Column) -> Column:
         return F.struct(matched.alias("matched"), start.alias("start"), end.alias("end"), reached.alias("reached"))
 
     def extend(so_far: Column, hit: Column) -> Column:
-        place = hit["offset"] + hit["standing"]["diagonal"]
-        gain = F.least(width, hit["offset"] + width - so_far["reached"], place + width - so_far["end"])
-        longer = alignment(so_far["matched"] + gain, F.least(so_far["start"], place), place + width, hit["offset"] + width)
+        place, reached = hit["offset"] + hit["standing"]["diagonal"], hit["offset"] + width
+        gain = F.least(width, reached - so_far["reached"], place + width - so_far["end"])
+        longer = alignment(so_far["matched"] + gain, F.least(so_far["start"], place), place + width, reached)
         return F.when(gain > 0, longer).otherwise(so_far)
 
     return F.aggregate(hits, alignment(F.lit(0), F.lit(None).cast("int"), F.lit(0), F.lit(0)), extend)

@@ -56,7 +56,8 @@ def test_edits_move_hits_to_neighbouring_diagonals_that_are_merged(spark):
         notice[:30] + other + notice[30:],
         notice[:3] * 500,
     ]
-    templates = spark.createDataFrame([("own", " ".join(notice), False), ("blank", None, False)], ["label", "text", "is_base"])
+    wordings = [("own", " ".join(notice), False), ("blank", None, False)]
+    templates = spark.createDataFrame(wordings, ["label", "text", "is_base"])
     found = license_spans(documents(spark, [" ".join(text) for text in texts]), templates).collect()
     assert sorted(map(tuple, found)) == [
         (0, "own", 7, 67, 1.0),
@@ -68,7 +69,8 @@ def test_edits_move_hits_to_neighbouring_diagonals_that_are_merged(spark):
 
 def test_notices_may_be_edited_but_names_may_not(spark):
     edited = NOTICES["mit"][-1].replace("any person", "any natural or legal person").replace("merge, ", "")
-    texts = [prose(50, 0) + "\n" + edited, "CC BY-NC 4.0", "Apache License, Version 1.1", "GNU General Public License, version 2"]
+    texts = [prose(50, 0) + "\n" + edited, "CC BY-NC 4.0", "Apache License, Version 1.1"]
+    texts += ["GNU General Public License, version 2"]
     found = sorted(scan_licenses(documents(spark, texts)).collect())
     assert [row.labels for row in found] == ["mit", "cc-by,cc-by-nc", "", "gpl,gpl-2.0"]
     assert 0.8 < found[0].score < 1 and found[0].n_base == 0
