@@ -6,12 +6,13 @@ words? Case, punctuation and spacing are ignored. The index travels to the docum
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import (
@@ -46,7 +47,7 @@ class LeakRules:
     parts of at most ``stride`` words, so every quoted part lies wholly in some passage.
 
     One index holds about ``index_words`` words, which bounds what is broadcast. A larger benchmark is dealt into
-    several indexes with common term weights, and gives the same result.
+    several indexes with common term weights, which take a pass over the documents each and give the same result.
     """
 
     min_score: float = 0.5
@@ -70,31 +71,40 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     told from chance and never leaks; repeated items count once. Null is empty text on both sides. Every row is
     searched whole and on its own, repeated or without an id. Other columns are ignored. Either table may be empty.
     """
-    return docs.select("doc_id", _leaks(items, rules).alias("leaks"))
+    return _with_leaks(docs.select("doc_id", "text"), items, rules).select("doc_id", "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns unchanged."""
-    return docs.where(F.size(_leaks(items, rules)) == 0)
+    searched = _with_leaks(docs.select(F.struct("*").alias("row"), "text"), items, rules)
+    return searched.where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(items: DataFrame, rules: LeakRules) -> Column:
+def _with_leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add ``leaks``. The rows are stored between two indexes, so that no task or plan holds more than one."""
+    rows = rows.withColumn("leaks", F.array().cast(_LEAKS))
+    for number, index in enumerate(_indexes(items, rules)):
+        rows = materialize(rows) if number else rows
+        rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", map_texts(index.leaks, _LEAKS))))
+    return rows
+
+
+def _indexes(items: DataFrame, rules: LeakRules) -> Iterator["_ItemIndex"]:
     question, answer = (map_texts(_word_hashes, "array<long>", part) for part in ("question", "answer"))
     worded = items.select("item_id", F.size(question).alias("asked"), F.concat(question, answer).alias("words"))
     worded = materialize(worded.distinct()).where(F.size("words") >= SHINGLE_WORDS)
     count, total_words = worded.agg(F.count("*"), F.sum(F.size("words"))).first()
     if not count:
-        return F.array().cast(_LEAKS)
+        return
 
     term = F.explode(F.array_distinct("words")).alias("term")
     holders = materialize(worded.select(term).groupBy("term").count())
-    shards, found = math.ceil(total_words / rules.index_words), []
+    shards = math.ceil(total_words / rules.index_words)
     for number in range(shards):
         shard = worded.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(shards)) == number)
         if shard_items := shard.toArrow():
             terms = holders.join(shard.select(term).distinct(), "term").toArrow()
-            found.append(map_texts(_ItemIndex(shard_items, terms, count, total_words / count, rules).leaks, _LEAKS))
-    return F.sort_array(F.concat(*found))
+            yield _ItemIndex(shard_items, terms, count, total_words / count, rules)
 
 
 def _word_hashes(texts: pa.Array) -> pa.ListArray:

@@ -42,7 +42,8 @@ def test_search_equals_scoring_every_entry(block, threshold, monkeypatch):
 @pytest.fixture(scope="module")
 def items(spark):
     rows = [(n, " ".join(words(20, ("q", n))) + "?", " ".join(words(5, ("a", n)))) for n in range(30)]
-    odd = [(30, " ".join(words(400, "long")), None), (31, None, None), (32, "Yes", "no"), (None, "", "one two three four five six")]
+    odd = [(30, " ".join(words(400, "essay")), None), (31, None, None), (32, "Yes", "no")]
+    odd += [(None, "", "one two three four five six")]
     return spark.createDataFrame([*rows, rows[0], *odd], ITEM)
 
 
@@ -50,13 +51,13 @@ def test_leaks_are_found_wherever_they_stand_and_however_they_are_spelled(spark,
     def item(n):
         return words(20, ("q", n)) + words(5, ("a", n))
 
-    cases = [(words(place, place) + item(0) + words(place % 7 * 30, "end"), [(0, 1.0, 1.0)]) for place in range(0, 200, 7)]
+    cases = [(words(at, at) + item(0) + words(at % 7 * 30, "end"), [(0, 1.0, 1.0)]) for at in range(0, 200, 7)]
     cases += [
         ([word.upper() + "!!" for word in item(1)], [(1, 1.0, 1.0)]),
         (item(2)[:20] + words(50, 2), [(2, 1.0, 0.0)]),
         (item(3)[:10] + ["changed"] + item(3)[11:], [(3, 0.95, 1.0)]),
         (item(5) + words(300, 4) + item(4), [(4, 1.0, 1.0), (5, 1.0, 1.0)]),
-        (words(33, 5) + words(400, "long"), [(30, 1.0, 0.0)]),
+        (words(33, 5) + words(400, "essay"), [(30, 1.0, 0.0)]),
         ("Yes no. One, two, three, four, five, six.".split(), [(None, 0.0, 1.0)]),
         (item(6)[::-1], []),
         (item(7)[:8] + words(50, 7) + item(7)[20:], []),
