@@ -19,11 +19,11 @@ from assaylake.llm.span_crf import SpanModel, fit_span_model
 from assaylake.llm.texts import map_texts, whole_text
 
 KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id", "iban", "secret")
-MAX_EXAMPLES = 6_000
+MAX_EXAMPLES = 8_000
 PASSAGE_CHARS = 120
 
 _SPANS = "array<struct<start long, end long, kind string, by_pattern boolean>>"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()}))
+_ARROW_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()})
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
@@ -84,7 +84,7 @@ def _spans(tagger: SpanModel, texts: pa.Array) -> list[list[tuple[int, int, str,
 
 
 def _span_lists(tagger: SpanModel, texts: pa.Array) -> pa.Array:
-    return pa.array(_spans(tagger, texts), _ARROW_SPANS)
+    return pa.array(_spans(tagger, texts), pa.list_(_ARROW_SPAN))
 
 
 def _redacted(tagger: SpanModel, texts: pa.Array) -> pa.Array:

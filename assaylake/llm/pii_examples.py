@@ -11,20 +11,9 @@ from itertools import cycle, islice
 from random import Random
 
 from assaylake.llm.pii_patterns import luhn_remainder, pattern_spans
+from assaylake.llm.pii_words import WORD_LISTS
 from assaylake.llm.span_crf import Example
 
-# Word lists that patterns draw from by name.
-_WORDS = {
-    "given": "James Mary John Patricia Robert Jennifer Michael Linda David Sarah Daniel Emma Thomas Laura Peter Anna"
-    " Paul Julia Maria Carlos Juan Ana Pedro Lucia Jean Marie Pierre Sophie Hans Klaus Petra Stefan Ahmed Fatima Wei"
-    " Yuki Raj Priya Olga Ivan Alice Bob Jane William Elizabeth Richard Susan Mark Emily George",
-    "family": "Smith Johnson Williams Brown Jones Miller Davis Wilson Taylor Clark Garcia Martínez Lopez Sánchez Müller"
-    " Schmidt Fischer Weber Martin Bernard Dubois Rossi Khan Chen Wang Kim Patel Nguyen Ivanov O'Brien",
-    "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court",
-    "month": "January February March April May June July August September October November December",
-    "domain": "com org net de fr es io edu",
-    "thing": "University Foundation Institute Company License Project Group Bank Museum Council Times Software Public",
-}
 _CHARACTERS = {
     "9": string.digits,
     "A": string.ascii_uppercase,
@@ -47,7 +36,7 @@ _PATTERNS = {
     "card": [
         "{||card |Visa }[{card}]",
         "{||Card number: }[{spaced_card}]",
-        "[{3|4|5|6}{9:15}]",
+        "{card|Card number:|Visa|Mastercard} [{3|4|5|6}{9:15}]",
     ],
     "phone": [
         "{||Tel. |call |Phone: }[{|+1 }({9:3}) {9:3}-{9:4}]",
@@ -90,9 +79,13 @@ _PATTERNS = {
     ],
 }
 _LOOK_ALIKES = [
-    "{|on |since |published |updated |am |le }{date}",
+    "{|since |published |updated |Date: |as of }{date}",
+    "{|posted |released |signed |held }on {date}",
+    "{on|am|le|el} {date}",
     "{version|Version|v|release|section} {9:1}{|.0|.1|.2.1}",
     "{order|invoice|ticket|No.|page|item|room} {9:1-9}",
+    "{||||order |tracking |serial }{serial}",
+    "{serial}",
     "ISBN 978-{9:1}-{9:3}-{9:5}-{9:1}",
     "{$|€||}{9:1-3}{,|.| }{9:3}{|.00|%}",
     "{9:1-2}:{9:2}",
@@ -100,6 +93,11 @@ _LOOK_ALIKES = [
     "{9:1-4} {word} {9:1-4}",
     "{9:1-4} {9:1-4} {9:1-3} {9:1-3} {9:1-4}",
     "{9:1-3} {Word} {Word}",
+    "{9:1-3} {word} {|the |de |la }{Word}",
+    "{9:1-2}{|.0|.1} {of|in|for|by|to} {|the |this }{Word}",
+    "{9:1-2}{.|)|.1} {Word} {word} {Word}",
+    "{The|This|A|In|For|Der|Die|Le|La|El} {Word}",
+    "{word}{.|/|-|_}{word}{.|/|-|_}{word}",
     "{commit|sha|checksum|md5} {x:7-40}",
     "https://{word}.{domain}/{word}/{9:2-6}",
     "{word}_{word}={9:1-3}",
@@ -128,7 +126,7 @@ def _plant(passage: str, random: Random) -> Example:
     gaps = [0, *(gap.end() for gap in re.finditer(r"\s", passage + " "))]
     place = random.choice(gaps)
     before, after = (passage + " ")[:place], passage[place:]
-    kind = random.choice([*_PATTERNS, "name", "secret", *[None] * 6])
+    kind = random.choice([*_PATTERNS, "name", "secret", *[None] * 9])
     pattern = random.choice(_PATTERNS.get(kind, _LOOK_ALIKES))
     snippet = _FIELD.sub(lambda field: _fill(field[1], random), pattern)
     if passage.isupper():
@@ -144,8 +142,8 @@ def _plant(passage: str, random: Random) -> Example:
 def _fill(field: str, random: Random) -> str:
     if "|" in field:
         return random.choice(field.split("|"))
-    if field in _WORDS:
-        return random.choice(_WORDS[field].split())
+    if field in WORD_LISTS:
+        return random.choice(WORD_LISTS[field].split())
     if ":" in field:
         characters, *lengths = re.split("[:-]", field)
         return "".join(random.choices(_CHARACTERS[characters], k=random.randint(int(lengths[0]), int(lengths[-1]))))
@@ -158,6 +156,8 @@ def _fill(field: str, random: Random) -> str:
             return str(random.randrange(256))
         case "card":
             return _card(random)
+        case "serial":
+            return _number(random.choice(string.digits), random.randint(1, 9), random)
         case "spaced_card":
             return random.choice(" -").join(re.findall("....", _card(random)))
         case _:
@@ -170,12 +170,17 @@ def _word(random: Random) -> str:
 
 
 def _card(random: Random) -> str:
-    digits = random.choice("3456") + "".join(random.choices(string.digits, k=14))
-    return digits + str(-luhn_remainder(digits + "0") % 10)
+    return _number(random.choice("3456"), 0, random)
+
+
+def _number(first: str, remainder: int, random: Random) -> str:
+    """Sixteen digits that leave this Luhn ``remainder``."""
+    digits = first + "".join(random.choices(string.digits, k=14))
+    return digits + str((remainder - luhn_remainder(digits + "0")) % 10)
 
 
 def _date(random: Random) -> str:
     year, month, day = random.randint(1930, 2025), random.randint(1, 12), random.randint(1, 28)
-    name = _WORDS["month"].split()[month - 1]
+    name = WORD_LISTS["month"].split()[month - 1]
     numeric = [f"{year}-{month:02}-{day:02}", f"{month:02}/{day:02}/{year}", f"{day}.{month}.{year}"]
     return random.choice([*numeric, f"{day} {name} {year}", f"{name} {day}, {year}"])

@@ -50,12 +50,13 @@ class SpanModel:
         for first, end in segments.candidates():
             scores = self.scores(self.rows_of(segments.features(first, end)))
             segment, kind = np.nonzero(scores + bonus > 0)
-            options += zip(end[segment].tolist(), first[segment].tolist(), kind.tolist(), scores[segment, kind].tolist())
+            options += zip(*(part.tolist() for part in (end[segment], first[segment], kind, scores[segment, kind])))
 
         tokens, owners, spans = segments.tokens, segments.tokens.owners, [[] for _ in texts]
         for first, end, kind in best_segmentation(options, self.transitions.tolist()):
             origin = segments.characters.bounds[owners[first]]
-            spans[owners[first]].append((int(tokens.starts[first] - origin), int(tokens.ends[end - 1] - origin), self.kinds[kind]))
+            place = int(tokens.starts[first] - origin), int(tokens.ends[end - 1] - origin)
+            spans[owners[first]].append((*place, self.kinds[kind]))
         return spans
 
 
@@ -129,7 +130,8 @@ class Lesson:
         self._shape = (tokens.counts.max() + 1, len(examples), len(kinds))
 
         origin = segments.characters.bounds[self.text]
-        places = zip(self.text.tolist(), (tokens.starts[first] - origin).tolist(), (tokens.ends[end - 1] - origin).tolist())
+        starts, stops = tokens.starts[first] - origin, tokens.ends[end - 1] - origin
+        places = zip(self.text.tolist(), starts.tolist(), stops.tolist())
         self._labels, self._label_transitions = np.zeros((len(first), len(kinds))), np.zeros((len(kinds), len(kinds)))
         reached, previous = -1, None
         for segment, kind in _labelled(examples, kinds, {place: number for number, place in enumerate(places)}):

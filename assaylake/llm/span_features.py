@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from assaylake.llm.arrays import SpanHasher, bounded_slices, bounds_of, ranges, scramble
 from assaylake.llm.pii_patterns import LUHN_DOUBLED
+from assaylake.llm.pii_words import WORD_LISTS
 from assaylake.llm.texts import ALPHANUMERIC, DIGIT, LOWER, NEWLINE, PUNCTUATION, Characters
 
 MAX_TOKENS = 16
@@ -15,6 +17,9 @@ MAX_PLAIN_WORDS = 2
 _SEGMENTS_AT_ONCE = 50_000
 _LENGTH_STEPS = np.array([2, 3, 4, 6, 8, 10, 12, 14, 16, 18, 20, 21, 24, 32, 33, 40, 41, 64])
 
+_LISTED = Characters(pa.array(WORD_LISTS.values())).words()
+_DICTIONARY, _LIST_NUMBERS = pd.Index(_LISTED.hashes), np.append(_LISTED.owners + 1, 0)
+
 
 class Segments:
     """The tokens of some texts, which are words, single marks and line breaks, and their candidate segments.
@@ -38,12 +43,13 @@ class Segments:
         signs = ((initial == ord("+")) | (initial == ord("("))) & np.roll(glued & (classes == DIGIT), -1)
         self._opens, self._plain, self._is_break = self._notable | signs, is_word & ~self._notable, is_break
 
-        # A word's rough shape is its character classes, a mark's is the mark. The fine one adds the length of a number.
+        # A word's rough shape is its character classes, a mark's is the mark. The fine one adds a number's length.
         self._rough = np.where(is_word, classes + 8 * (opening & ALPHANUMERIC), initial + 64).astype(np.uint64)
         lengths = np.minimum(tokens.ends - tokens.starts, 65) * (classes & DIGIT != 0)
         self._fine = self._rough << 8 | lengths.astype(np.uint64)
         self._glued = glued.astype(np.uint64)
-        self._rough_shape, self._fine_shape = (SpanHasher(2 * shape + self._glued) for shape in (self._rough, self._fine))
+        self._rough_shape = SpanHasher(2 * self._rough + self._glued)
+        self._fine_shape = SpanHasher(2 * self._fine + self._glued)
 
         # Every text ends in a line break, so a token's neighbours never come from another text.
         cues = np.flatnonzero(is_word | is_break)
@@ -74,7 +80,9 @@ class Segments:
         cue = self._cue_before[first]
         earlier_cue = np.where(self._is_break[cue], cue, self._cue_before[cue])
         low, high = self._digits_before[first], self._digits_before[end]
-        digits, luhn = np.minimum(high - low, 24), (self._luhn_sums[high % 2, high] - self._luhn_sums[high % 2, low]) % 10
+        digits = np.minimum(high - low, 24)
+        passes_luhn = (self._luhn_sums[high % 2, high] - self._luhn_sums[high % 2, low]) % 10 == 0
+        first_list, last_list = (_LIST_NUMBERS[_DICTIONARY.get_indexer(words[edge])] for edge in (first, last))
         length = np.searchsorted(_LENGTH_STEPS, stop - start, "right")
         spaces, at_signs = self._spaces[end] - self._spaces[first + 1], self._at_signs[end] - self._at_signs[first]
         shape = self._rough_shape(first + 1, end) + rough[first]
@@ -84,11 +92,15 @@ class Segments:
             (shape,),
             (self._fine_shape(first + 1, end), fine[first]),
             (shape, length),
-            (digits, luhn == 0),
+            (digits, passes_luhn),
+            (shape, passes_luhn & (digits >= 12)),
             (digits, points[start] * (digits > 0)),
             (at_signs, spaces > 0),
             (words[first],),
             (words[last],),
+            (first_list, shape),
+            (last_list, shape),
+            (first_list, last_list, end - first),
             (words[np.minimum(first + 1, last)], end - first > 2),
             (fine[first], fine[last]),
             (points[start], points[start + 1], length),
@@ -98,6 +110,7 @@ class Segments:
             (words[cue],),
             (words[cue], rough[first], rough[last]),
             (words[earlier_cue], digits > 0),
+            (words[earlier_cue], words[cue]),
         ]
         return np.stack([_name(number, parts) for number, parts in enumerate(features, 1)])
 

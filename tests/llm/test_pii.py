@@ -33,7 +33,8 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    spans = [(*match.span(), kind) for kind, (rule, check) in rules.items() for match in re.finditer(rule, text) if check(match[0])]
+    matches = [(kind, check, match) for kind, (rule, check) in rules.items() for match in re.finditer(rule, text)]
+    spans = [(*match.span(), kind) for kind, check, match in matches if check(match[0])]
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -113,6 +114,7 @@ def test_sentences_are_redacted_and_odd_rows_left_alone(spark, tagger):
         "Maria Olenko was born on 1984-03-09; SSN 000-12-3456.": "[NAME] was born on [BIRTH_DATE]; SSN [NATIONAL_ID].",
         "Log in to 10.0.0.1 with password=f00dfeed1234beef99 now.": "Log in to [IP] with password=[SECRET] now.",
         "Dial +4242 4242 4242 or pay by 4242 4242 4242 4242.": "Dial [PHONE] or pay by [CARD].",
+        "The parcel 9400110200881234 left on time.": None,
         "Version 2.0 of the Apache License was published on 2004-01-21.": None,
     }
     rows = [(100 + n, text, "en", "web") for n, text in enumerate(cases)] + odd_rows()
@@ -125,8 +127,10 @@ def test_sentences_are_redacted_and_odd_rows_left_alone(spark, tagger):
 
 
 def test_own_labels_teach_own_kinds(spark):
-    rows = [(f"see {prefix}-{1000 + n} now", [(4, 12, "badge")] * (prefix == "EMP")) for n in range(300) for prefix in ("EMP", "DOC")]
-    labelled = spark.createDataFrame([*rows, (None, None)], "text string, spans array<struct<start long, end long, kind string>>")
+    spans = {"EMP": [(4, 12, "badge")], "DOC": []}
+    rows = [(f"see {prefix}-{1000 + n} now", spans[prefix]) for n in range(300) for prefix in spans]
+    schema = "text string, spans array<struct<start long, end long, kind string>>"
+    labelled = spark.createDataFrame([*rows, (None, None)], schema)
     assert train_tagger(labelled).tag(pa.array(["see DOC-7777 or see EMP-7777 now"])) == [[(20, 28, "badge")]]
 
 
