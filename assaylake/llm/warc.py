@@ -32,7 +32,7 @@ from assaylake.runtime import materialize
 from assaylake.sources.filesystem import change_suffix
 
 SEGMENT_BYTES = 1 << 14
-ARCHIVE_BYTES = 1 << 26
+ARCHIVE_BYTES = 1 << 30
 
 # The standard's name for a revisit of an unchanged payload, and the extension field that carries a page's id.
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -134,7 +134,7 @@ def _reassemble(parts: DataFrame) -> DataFrame:
     described = F.struct(*_DESCRIPTION[1:], "content_type")
     grouped = parts.groupBy(F.col("origin").alias("record_id")).agg(
         F.min_by(described, "number").alias("first"),
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("number", "total_length", "block")))).alias("parts"),
+        F.sort_array(F.collect_set(F.struct("number", "total_length", "block"))).alias("parts"),
     )
     numbers, last = F.col("parts.number"), F.element_at("parts", -1)
     length = F.aggregate("parts.block", F.lit(0).cast("long"), lambda total, block: total + F.length(block))

@@ -3,12 +3,13 @@
 import base64
 import gzip
 import hashlib
+import math
 
 import pytest
 
 from assaylake.llm import jobs
 from assaylake.llm.warc import read_warc, resolve_revisits, write_warc
-from assaylake.llm.warc_format import Damaged, response_payload
+from assaylake.llm.warc_format import Damaged, chunked_response, response_payload
 from tests.llm.corpora import ordered, pages, prose, with_clashing_columns
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -20,14 +21,15 @@ def digest(payload):
 
 def record(block, **fields):
     head = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.0\r\n{head}Content-Type:\r\n application/http\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"Content-Type:\r\n application/http\r\ncontent-length: {len(block)}\r\n"
+    return f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
 def segmented(name, blocks, total=None):
     first = record(blocks[0], Type="response", Record_ID=name, Segment_Number=1)
-    last = {"Segment_Total_Length": total or sum(map(len, blocks))}
+    ending = {len(blocks): {"Segment_Total_Length": total or sum(map(len, blocks))}}
     return [first] + [
-        record(block, Type="continuation", Segment_Origin_ID=name, Segment_Number=n, **(last if n == len(blocks) else {}))
+        record(block, Type="continuation", Segment_Origin_ID=name, Segment_Number=n, **ending.get(n, {}))
         for n, block in enumerate(blocks[1:], 2)
     ]
 
@@ -43,12 +45,13 @@ def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path, ti
 
     original = {9: 3, None: 3, 2: 1} | dict.fromkeys(range(101, 160), 100)
     expected = [(key, (html or "").encode(), original.get(key), None) for key, _, html in rows]
-    assert ordered((row.page_id, bytes(row.payload), row.original_page_id, row.problem) for row in found) == ordered(expected)
+    read_back = [(row.page_id, bytes(row.payload), row.original_page_id, row.problem) for row in found]
+    assert ordered(read_back) == ordered(expected)
     assert {row.page_id for row in found if row.record_type == "revisit"} == set(original)
     assert {row.url for row in found if row.page_id in (2, 3)} == {"about:blank", "x%20y%0D%0AWARC-Type:%20%C3%A9"}
-    assert max(row.segments for row in found) > 400
-    files = list(folder.glob("*.warc.gz"))
-    assert len(files) > 10 and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files if file.stat().st_size)
+    assert max(row.segments for row in found) == math.ceil(len(chunked_response(prose(30_000, 4).encode())) / 500)
+    files = [file.read_bytes() for file in folder.glob("*.warc.gz") if file.stat().st_size]
+    assert len(files) > 10 and all(gzip.decompress(file).startswith(b"WARC/1.1\r\n") for file in files)
 
 
 def test_small_payloads_are_not_revisited(spark, tmp_path):
