@@ -41,8 +41,8 @@ class ChainModel:
             came_from.append((to_zero[1] > to_zero[0], to_one[1] > to_one[0]))
             best = max(to_zero), max(to_one) + sum([weight(name, 0.0) for name in names])
         labels = [best[1] > best[0]]
-        for choices in reversed(came_from):
-            labels.append(choices[labels[-1]])
+        for before_zero, before_one in reversed(came_from):
+            labels.append(before_one if labels[-1] else before_zero)
         return labels[-2::-1]
 
 
@@ -81,7 +81,8 @@ def expectations(
     for place in range(1, lengths.max(initial=0)):
         at, mirrored = bounds[:-1][lengths > place] + place, bounds[1:][lengths > place] - place
         forward[at] = np.logaddexp(*(forward[at - 1, label, None] + step[at, label] for label in (0, 1)))
-        backward[mirrored - 1] = np.logaddexp(*(backward[mirrored, label, None] + step[mirrored, :, label] for label in (0, 1)))
+        onward = (backward[mirrored, label, None] + step[mirrored, :, label] for label in (0, 1))
+        backward[mirrored - 1] = np.logaddexp(*onward)
 
     backward -= np.repeat(np.logaddexp(*forward[bounds[1:] - 1].T), lengths)[:, None]
     pairs = np.roll(forward, 1, axis=0)[:, :, None] + step + backward[:, None, :]

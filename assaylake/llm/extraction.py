@@ -65,8 +65,8 @@ def _marked_text(page: Page) -> str:
     """The text within the innermost kind of tag that marks an article, less the furniture named inside it."""
     mark = "article" if any("article" in each.tags and not each.is_furniture for each in page.ancestries) else "main"
     labels = [
-        mark in ancestry.tags and (block is page.headline or not (ancestry.is_furniture or "inner article" in ancestry.tags))
-        for block, ancestry in zip(page.blocks, page.ancestries)
+        mark in above.tags and (block is page.headline or not (above.is_furniture or "inner article" in above.tags))
+        for block, above in zip(page.blocks, page.ancestries)
     ]
     return _text_of(page, labels)
 

@@ -58,7 +58,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of 50 words or more that nearly repeat an earlier document, each with the place it repeats."""
+    """The stretches whose 50-word passages nearly repeat an earlier document, each with the place it repeats."""
     return repeated_passages(read_corpus_table(spark, data_dir, "documents"))
 
 
@@ -90,4 +90,5 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

@@ -35,7 +35,8 @@ def mix_sources(
     Null and empty texts are repeated at the rate of their source. An empty table gives an empty result.
     """
     tables = materialize(_poisson_tables(repetition_rates(docs, weights, temperature, epochs)))
-    rows = docs.select(F.struct("*").alias("row"), _source_key(), F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
+    rows = docs.select(F.struct("*").alias("row"), _source_key(), lot)
     drawn = skew_join(rows, tables, ["key"]).withColumn("draw", uniform("lot"))
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda chance: chance <= F.col("draw")))
     copied = drawn.select("row", "lot", F.posexplode(F.array_repeat(F.lit(True), copies.cast("int"))))
@@ -70,7 +71,7 @@ def repetition_rates(
 
 def _source_key() -> Column:
     """The source in a form under which null joins with null."""
-    return F.concat(F.isnull("source").cast("string"), F.coalesce(F.col("source").cast("string"), F.lit(""))).alias("key")
+    return F.concat_ws(":", F.isnull("source").cast("string"), F.col("source").cast("string")).alias("key")
 
 
 def _named_weight(weights: Mapping[str | None, float]) -> Column:

@@ -106,7 +106,8 @@ class _Layout:
     def _comments(self, inline: bool = False) -> str:
         author = self._random.choice(["", "<div>{} says:</div>", "<b>{}</b> wrote:", "<a href='/'>{}</a>"])
         frame = self._random.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}"])
-        remarks = [author.format(self._words(1, 2)) + f"<p>{self._words(4, 70)}</p>" for _ in range(self._random.randint(1, 5))]
+        count = self._random.randint(1, 5)
+        remarks = [author.format(self._words(1, 2)) + f"<p>{self._words(4, 70)}</p>" for _ in range(count)]
         heading = self._random.choice(["", "<h2>Comments</h2>", "<h3>Comments</h3>", f"<h3>{self._words(1, 2)}</h3>"])
         return self._part("comments", heading + "".join(map(frame.format, remarks)), inline or "article" in frame)
 

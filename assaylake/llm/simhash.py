@@ -53,7 +53,8 @@ def near_duplicate_groups(
     """
     rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     firsts = _first_of_group(rows, "doc_id", radius, bucket_size)
-    return skew_join(rows, firsts, ["fingerprint"]).select("doc_id", "fingerprint", firsts["first"].alias("component_id"))
+    placed = skew_join(rows, firsts, ["fingerprint"])
+    return placed.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -98,8 +99,8 @@ def hamming_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: in
             break
         roomy.append(skew_join(dealt, overfull, bucket, "left_anti"))
         dealt = materialize(_deal(skew_join(dealt, overfull, bucket, "left_semi"), masks, radius).distinct())
-    members = reduce(DataFrame.unionByName, roomy, dealt).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("all"))
-    shared = members.where(F.size("all") > 1).select("all")
+    buckets = reduce(DataFrame.unionByName, roomy, dealt).groupBy(*bucket)
+    shared = buckets.agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1).select("all")
     # Which edges stand for a bucket depends on the batch it is in, so they are stored before anything is shuffled.
     return materialize(shared.mapInArrow(partial(_spanning_edges, radius=radius), "a long, b long"))
 
@@ -111,7 +112,8 @@ def _first_of_group(rows: DataFrame, order: str, radius: int, bucket_size: int)
     linked = own.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     grouped = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = materialize(grouped.groupBy("component").agg(F.min(order).alias("first")))
-    return materialize(skew_join(grouped, firsts, ["component"]).select("fingerprint", F.col(order).alias("key"), "first"))
+    placed = skew_join(grouped, firsts, ["component"])
+    return materialize(placed.select("fingerprint", F.col(order).alias("key"), "first"))
 
 
 def _deal(members: DataFrame, masks: list[int], radius: int) -> DataFrame:

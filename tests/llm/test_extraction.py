@@ -22,13 +22,14 @@ LAYOUTS = [
     <aside><p>{y}</p></aside><footer><p>{x}</footer>""",
     """<body class="has-sidebar"><div id=top><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></div><div id=wrap>
     <div class=entryContent><h1>{title}</h1><p>{a}</p><blockquote>{b}</blockquote><ul><li>{c}</ul></div>
-    <div class=sideBar><h3>About</h3><p>{y}</p></div></div><form><label>Name</label><input><button>Send</button></form>""",
+    <div class=sideBar><h3>About</h3><p>{y}</p></div></div>
+    <form><label>Name</label><input><button>Send</button></form>""",
     """<div><a href=1>One</a> <a href=2>Two</a></div><div><h1>{title}</h1><p>{a}</p><p>{b}</p><p>{c}</p></div>
     <div><h3>Comments</h3><div><b>kim</b> wrote:<p>{x}</p></div></div><div>&copy; 2024 Example</div>""",
     """<table><tr><td><a href=1>One</a><br><a href=2>Two</a><td><h1>{title}</h1><p>{a}<p>{b}<p>{c}
     <tr><td>Copyright Example</table>""",
-    """<form id=page><div class=menu><a href=1>One</a></div><div role=main><h1>{title}</h1><div>{a}<br>{b}<br><br>{c}</div>
-    </div><div class=footer>{x}</div></form>""",
+    """<form id=page><div class=menu><a href=1>One</a></div><div role=main><h1>{title}</h1>
+    <div>{a}<br>{b}<br><br>{c}</div></div><div class=footer>{x}</div></form>""",
     """<article><header><h1>{title}</h1></header><p>{a}</p><aside>{x}</aside><p>{b}<script>ad("</p>")</script></p>
     <p hidden>{y}</p><p>{c}</p><footer><a href=t>Tag</a></footer></article>""",
 ]
@@ -84,7 +85,8 @@ def test_labels_decide_what_is_extracted(spark):
         quote = prose(20, seed)
         return f"<article><p>{prose(20, (seed, 1))}</p><blockquote>{quote}</blockquote></article>", quote
 
-    quotes_only = train_extractor(spark.createDataFrame([page(seed) for seed in range(30)], ["html", "text"]), layouts=0)
+    labelled = spark.createDataFrame([page(seed) for seed in range(30)], ["html", "text"])
+    quotes_only = train_extractor(labelled, layouts=0)
     markup, quote = page("new")
     assert extract_main_text(pages(spark, [(1, None, markup)]), quotes_only).first().text == quote
 
@@ -96,13 +98,15 @@ def test_empty_table(spark):
 
 def test_blocks_close_implied_tags():
     _, blocks = leaf_blocks("<ul><li>a<li><a href=x>b</a> c</ul><p>d<div>e</div>f<title>no</title>")
-    assert [(block.text, block.element.tag) for block in blocks] == [("a", "li"), ("b c", "li"), ("d", "p"), ("e", "div"), ("f", "html")]
+    found = [(block.text, block.element.tag) for block in blocks]
+    assert found == [("a", "li"), ("b c", "li"), ("d", "p"), ("e", "div"), ("f", "html")]
 
 
 def test_viterbi_and_marginals_equal_enumeration():
     random = np.random.default_rng(3)
     for length in range(1, 8):
-        scores, transitions, edges = random.normal(size=length), random.normal(size=(3, 2, 2)), random.integers(3, size=length)
+        scores, transitions = random.normal(size=length), random.normal(size=(3, 2, 2))
+        edges = random.integers(3, size=length)
         paths = np.array(list(product([0, 1], repeat=length)))
         totals = paths @ scores + transitions[edges[1:], paths[:, :-1], paths[:, 1:]].sum(axis=1)
         model = ChainModel({str(item): score for item, score in enumerate(scores)}, transitions.tolist())

@@ -66,7 +66,8 @@ def test_gradients_equal_finite_differences(network):
 
 def test_held_out_text_beats_its_own_words_shuffled(spark, model):
     fresh = [walk(1000 + seed) for seed in range(10)]
-    texts = [" ".join(chosen) for chosen in fresh] + [" ".join(Random(0).sample(chosen, len(chosen))) for chosen in fresh]
+    shuffled = [Random(0).sample(chosen, len(chosen)) for chosen in fresh]
+    texts = [" ".join(chosen) for chosen in fresh + shuffled]
     perplexities = [row.perplexity for row in sorted(score_documents(documents(spark, texts), model).collect())]
     assert max(perplexities[:10]) < 8 and min(perplexities[10:]) > 30
 

@@ -25,7 +25,7 @@ def test_copies_are_poisson_and_reach_the_weights(docs):
     assert shares == pytest.approx({"big": 0.375, "small": 0.375, None: 0.25}, abs=0.015)
 
     copies = Counter(row.doc_id for row in mixed)
-    assert {(row.doc_id, row.copy) for row in mixed} == {(key, n) for key, count in copies.items() for n in range(count)}
+    assert {(row.doc_id, row.copy) for row in mixed} == {(key, n) for key in copies for n in range(copies[key])}
     of_small = Counter(copies[doc_id] for doc_id in range(12_000, 15_000))
     for count in range(7):
         assert of_small[count] / 3_000 == pytest.approx(math.exp(-2) * 2**count / math.factorial(count), abs=0.025)

@@ -31,14 +31,15 @@ def groups_of(nodes, edges):
 
 
 def near_groups(values, radius=3):
-    return groups_of(values, [pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= radius])
+    return groups_of(values, [(a, b) for a, b in combinations(set(values), 2) if (a ^ b).bit_count() <= radius])
 
 
 def expected_rows(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text, *_ in rows]
     groups = near_groups([value for _, value in prints])
     named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
-    return [(key, own, min((doc_id for doc_id, value in named if value in groups[own]), default=None)) for key, own in prints]
+    first = {own: min((doc_id for doc_id, value in named if value in groups[own]), default=None) for _, own in prints}
+    return [(doc_id, own, first[own]) for doc_id, own in prints]
 
 
 @pytest.mark.parametrize("bits, radius", [(-1, 3), (-1, 0), (0xF0F0F0F0F0F0, 2), (0b11111, 4), (0b11, 3)])
@@ -53,7 +54,8 @@ def test_links_connect_what_all_near_pairs_connect(spark, tiny_tasks, radius, bu
     random, values = Random(radius), set()
     for size in (250, 40, 5, 5, 2, 2):
         center, unstable = random.getrandbits(64), random.sample(range(64), 22)
-        values |= {center ^ sum(1 << place for place in random.sample(unstable, random.randrange(7))) for _ in range(size)}
+        flips = [random.sample(unstable, random.randrange(7)) for _ in range(size)]
+        values |= {center ^ sum(1 << place for place in flipped) for flipped in flips}
     table = spark.createDataFrame(pa.table({"fingerprint": np.array(list(values), np.uint64).view(np.int64)}))
     edges = [(a % 2**64, b % 2**64) for a, b in hamming_links(table, radius, bucket_size).collect()]
     assert groups_of(values, edges) == near_groups(values, radius)
