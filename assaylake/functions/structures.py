@@ -1,12 +1,17 @@
-"""Chemical structures written as SMILES text."""
+"""Chemical structures written as SMILES text.
 
-import re
-from hashlib import blake2b
+Spark cuts the texts into tokens. A task then treats a whole batch of molecules as one graph in flat arrays, in which
+an atom is the number of its token and a bond is a column of its two atoms and its order.
+"""
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaylake.arrays import bounds_of, count_true, is_first, owners_of, ranges, scramble, struct_array
+from assaylake.distributed.components import merge_roots
 from assaylake.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -14,11 +19,12 @@ ship_with_tasks(__name__)
 FRAGMENT_LENGTH = 4
 OVERLAPPING_FRAGMENTS = f"(?s)(?=(.{{{FRAGMENT_LENGTH}}}))."
 
-_TOKEN = re.compile(
-    r"\[\d*(?P<bracketed>[A-Z][a-z]?|se|as|[bcnops*])[^\]]*\]|(?P<atom>Cl|Br|[BCNOPSFIbcnops*])"
-    r"|(?P<ring>%\d\d|\d)|(?P<bond>[-=#$:/\\])|(?P<other>.)",
-    re.DOTALL | re.ASCII,
-)
+_BRACKET_ATOM = r"\[\d*([A-Z][a-z]?|se|as|[bcnops*])[^\]]*\]"
+_PLAIN_ATOM = r"(Cl|Br|[BCNOPSFIbcnops*])"
+_READABLE = r"\A(?:\[[A-Za-z*]{1,2}\]|%\d\d|[\d().=#$:/\\-])*+\z"
+_TOKEN = r"[A-Za-z*]+|(?<=%)\d\d|[^\[\]%]"
+_BOND_ORDERS = {"-": 1, ":": 1, "/": 1, "\\": 1, "=": 2, "#": 3, "$": 4}
+_MARKS = {"(", ")", ".", *_BOND_ORDERS}
 
 
 def fragments(smiles: Column) -> Column:
@@ -33,106 +39,111 @@ def ring_scaffold(smiles: Column) -> Column:
     The id does not depend on the order in which atoms are written, nor on side chains, salts, charges or
     stereochemistry. Aromatic rings must be written in lower case, as canonical SMILES are.
     """
-    return F.pandas_udf(_scaffolds, "scaffold_id string, rings int, atoms int")(smiles)
-
-
-def _scaffolds(structures: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_scaffold(text) for text in structures], columns=["scaffold_id", "rings", "atoms"])
-
-
-def _scaffold(smiles: str | None) -> tuple:
-    elements, bonds = _read_graph(smiles or "")
-    ends = [atom for atom, neighbours in bonds.items() if len(neighbours) < 2]
-    for atom in ends:
-        for neighbour in bonds.pop(atom):
-            del bonds[neighbour][atom]
-            if len(bonds[neighbour]) == 1:
-                ends.append(neighbour)
-    if not bonds:
-        return None, None, None
-    pieces = _pieces(bonds)
-    atoms, scaffold_id, piece = max((len(piece), _graph_id(piece, elements, bonds), piece) for piece in pieces)
-    return scaffold_id, sum(len(bonds[atom]) for atom in piece) // 2 - atoms + 1, atoms
-
-
-def _read_graph(smiles: str) -> tuple[list[str], dict[int, dict[int, int]]]:
-    """Each atom's element, and the order of its bond to each neighbour. Unreadable text has no atoms."""
-    elements, bonds, branches, open_rings = [], {}, [], {}
-    current, order = None, 1
-    for bracketed, atom, ring, bond, other in _TOKEN.findall(smiles):
-        partner = None
-        if bond:
-            order = {"=": 2, "#": 3, "$": 4}.get(bond, 1)
-            continue
-        if atom or bracketed:
-            partner, current = current, len(elements)
-            elements.append(atom or bracketed)
-            bonds[current] = {}
-        elif current is None:
-            return [], {}
-        elif ring in open_rings:
-            partner, opening_order = open_rings.pop(ring)
-            order = max(order, opening_order)
-        elif ring:
-            open_rings[ring] = current, order
-        elif other == "(":
-            branches.append(current)
-        elif other == ")" and branches:
-            current = branches.pop()
-        elif other == ".":
-            current = None
-        else:
-            return [], {}
-        if partner not in (None, current):
-            bonds[current][partner] = bonds[partner][current] = order
-        order = 1
-    return ([], {}) if branches or open_rings else (elements, bonds)
-
-
-def _pieces(bonds: dict[int, dict[int, int]]) -> list[list[int]]:
-    """The connected pieces, of which there are several if a salt has rings of its own."""
-    unseen, pieces = set(bonds), []
-    while unseen:
-        piece = [unseen.pop()]
-        for atom in piece:
-            found = unseen.intersection(bonds[atom])
-            unseen -= found
-            piece.extend(found)
-        pieces.append(piece)
-    return pieces
-
-
-def _smallest_ring(start: int, bonds: dict[int, dict[int, int]]) -> int:
-    """The size of the smallest ring through an atom, or 0: where searches along two of its bonds first meet."""
-    reached = {atom: (atom, 1) for atom in bonds[start]}
-    queue, smallest = list(reached), 0
-    for atom in queue:
-        branch, steps = reached[atom]
-        if 0 < smallest <= 2 * steps + 1:
-            break
-        for neighbour in bonds[atom].keys() - {start}:
-            if neighbour not in reached:
-                reached[neighbour] = branch, steps + 1
-                queue.append(neighbour)
-            elif reached[neighbour][0] != branch:
-                size = steps + reached[neighbour][1] + 1
-                smallest = min(smallest or size, size)
-    return smallest
-
-
-def _graph_id(piece: list[int], elements: list[str], bonds: dict[int, dict[int, int]]) -> str:
-    """A hash of the atoms' surroundings, widened until they tell no more atoms apart (Morgan's method).
-
-    Surroundings alone cannot tell fused rings from linked ones, so branching atoms start with their ring size.
-    """
-    digest, classes = blake2b(digest_size=12), 0
-    views = {atom: (elements[atom], _smallest_ring(atom, bonds) if len(bonds[atom]) > 2 else 0) for atom in piece}
-    while True:
-        ordered = sorted(views.values())
-        digest.update(repr(ordered).encode())
-        codes = {view: code for code, view in enumerate(ordered)}
-        if len(codes) == classes:
-            return digest.hexdigest()
-        classes = len(codes)
-        code = {atom: codes[view] for atom, view in views.items()}
-        views = {a: (code[a], *sorted([(code[b], order) for b, order in bonds[a].items()])) for a in piece}
+    elements_only = F.regexp_replace(smiles, f"{_BRACKET_ATOM}|{_PLAIN_ATOM}", "[$1$2]")
+    readable = F.coalesce(F.regexp_extract(elements_only, _READABLE, 0), F.lit(""))
+    tokens = F.regexp_extract_all(readable, F.lit(_TOKEN), 0)
+    return F.arrow_udf(_scaffolds, "scaffold_id string, rings int, atoms int")(tokens)
+
+
+def _scaffolds(structures: pa.Array) -> pa.Array:
+    molecule, tokens = owners_of(structures.value_lengths().to_numpy()), structures.flatten().dictionary_encode()
+    known, codes = tokens.dictionary.to_pylist(), tokens.indices.to_numpy()
+    symbol = np.array([int.from_bytes(token.encode()) for token in known], np.uint64)[codes]
+    # A token's kind is 0 for a ring number, A for an atom, and else the mark itself.
+    kind = np.array(["0" if token.isdigit() else token if token in _MARKS else "A" for token in known], "S1")[codes]
+    order = np.array([_BOND_ORDERS.get(token, 1) for token in known], np.int64)[codes]
+
+    bonds = _without_side_chains(_bonds(molecule, kind, symbol, np.roll(order, 1)), molecule)
+    bonds = np.hstack([bonds, bonds[[1, 0, 2]]])
+    bonds = bonds[:, np.argsort(bonds[0])]
+    piece = merge_roots(np.arange(len(molecule)), bonds[0], bonds[1])
+    pieces, atoms = np.unique(piece[bonds[0][is_first(bonds[0])]], return_counts=True)
+    rings = np.bincount(piece[bonds[0]], minlength=len(piece))[pieces] // 2 - atoms + 1
+    ids = _graph_ids(bonds, piece, scramble(symbol << 32 | _nearest_rings(bonds, len(piece))))[pieces]
+
+    # A salt may have rings of its own. The largest piece counts.
+    ranking = np.lexsort((ids, -atoms, molecule[pieces]))
+    best = pa.array(ranking).take(pc.index_in(np.arange(len(structures)), pa.array(molecule[pieces][ranking])))
+    found = {"scaffold_id": pa.array(ids).cast("string"), "rings": rings.astype("i4"), "atoms": atoms.astype("i4")}
+    return struct_array(**{name: pa.array(column).take(best) for name, column in found.items()})
+
+
+def _bonds(molecule: np.ndarray, kind: np.ndarray, symbol: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The bonds of the molecules whose branches and rings all open at an atom and close again."""
+    place, opens_text = np.arange(len(kind)), is_first(molecule)
+    step = (kind == b"(").astype(np.int64) - (kind == b")")
+    nesting = np.cumsum(step)
+    brackets, ring_marks = np.flatnonzero(step), np.flatnonzero(kind == b"0")
+    opening, closing, unclosed = _paired(brackets, molecule, nesting + (step < 0))
+    ring_start, ring_end, open_rings = _paired(ring_marks, molecule, symbol)
+
+    # The atom that the next one would attach to: that of the token before, or after a branch that of its opening.
+    current = np.where((kind == b"A") | (kind == b".") | opens_text, place, place - 1)
+    current[closing] = opening
+    while not np.array_equal(current, current[current]):
+        current = current[current]
+    before = np.roll(current, 1)
+    attached = ~opens_text & (kind[before] == b"A")
+
+    chained = np.flatnonzero((kind == b"A") & attached)
+    closures = [before[ring_start], before[ring_end], np.maximum(order[ring_start], order[ring_end])]
+    bonds = np.hstack([closures, [before[chained], chained, order[chained]]])
+    loose = np.flatnonzero(~attached & np.isin(kind, [b"(", b")", b".", b"0"]))
+    broken = molecule[np.concatenate([unclosed, open_rings, loose, opening[step[opening] < 0]])]
+    bonds = bonds[:, (bonds[0] != bonds[1]) & ~np.isin(molecule[np.concatenate([ring_start, chained])], broken)]
+    return bonds[:, np.unique(bonds[:2].min(axis=0) * len(kind) + bonds[:2].max(axis=0), return_index=True)[1]]
+
+
+def _paired(marks: np.ndarray, molecule: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair off the marks of one molecule and name in turn. Those of which there is an odd number are returned last."""
+    marks = marks[np.lexsort((name[marks], molecule[marks]))]
+    group = np.cumsum(is_first(molecule[marks]) | is_first(name[marks]))
+    odd = np.bincount(group)[group] % 2 == 1
+    return marks[~odd][::2], marks[~odd][1::2], marks[odd]
+
+
+def _without_side_chains(bonds: np.ndarray, molecule: np.ndarray) -> np.ndarray:
+    """Cut off end atoms again and again. A molecule that has none left drops out of the loop."""
+    finished = [bonds[:, :0]]
+    while bonds.size:
+        _, atom, degree = np.unique(bonds[:2], return_inverse=True, return_counts=True)
+        at_end = (degree[atom] == 1).any(axis=0)
+        shrinking = np.isin(molecule[bonds[0]], molecule[bonds[0, at_end]])
+        finished.append(bonds[:, ~shrinking])
+        bonds = bonds[:, shrinking & ~at_end]
+    return np.hstack(finished)
+
+
+def _nearest_rings(bonds: np.ndarray, size: int) -> np.ndarray:
+    """For each branching atom, after how many steps two walks from it meet. This tells fused rings from linked ones."""
+    degree = np.bincount(bonds[0], minlength=size)
+    first_bond, found, steps = bounds_of(degree), np.zeros(size, np.uint64), 0
+    start = previous = atom = np.flatnonzero(degree > 2)
+    while len(start):
+        walk, onward = owners_of(degree[atom]), bonds[1, ranges(first_bond[atom], degree[atom])]
+        forward = onward != previous[walk]
+        reached = start * size + atom
+        start, previous, atom, steps = start[walk][forward], atom[walk][forward], onward[forward], steps + 2
+        arrivals, count = np.unique(start * size + atom, return_counts=True)
+        found[arrivals[count > 1] // size] = steps
+        found[arrivals[np.isin(arrivals, reached)] // size] = steps - 1
+        start, previous, atom = (column[found[start] == 0] for column in (start, previous, atom))
+    return found
+
+
+def _graph_ids(bonds: np.ndarray, piece: np.ndarray, view: np.ndarray) -> np.ndarray:
+    """Each piece's hash of its atoms' surroundings, widened until they tell no more atoms apart (Morgan's method)."""
+    ids, classes = np.zeros_like(view), np.zeros_like(piece)
+    while bonds.size:
+        first_bond = np.flatnonzero(is_first(bonds[0]))
+        atoms = bonds[0, first_bond]
+        around = np.add.reduceat(scramble(view[bonds[1]] + bonds[2].astype(np.uint64)), first_bond)
+        view[atoms] = scramble(view[atoms] + around)
+        atoms = atoms[np.lexsort((view[atoms], piece[atoms]))]
+        opens = is_first(piece[atoms])
+        pieces, starts = piece[atoms][opens], np.flatnonzero(opens)
+        told_apart = count_true(opens | is_first(view[atoms]), np.append(starts, len(atoms)))
+        growing = pieces[told_apart > classes[pieces]]
+        ids[pieces], classes[pieces] = np.add.reduceat(view[atoms], starts), told_apart
+        bonds = bonds[:, np.isin(piece[bonds[0]], growing)]
+    return ids
