@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.distributed.crowds import SMALL_CROWD, meeting_keys
 from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import pair_join, skew_join, with_group_stats
 from assaylake.runtime import materialize
@@ -18,49 +19,43 @@ def shared_members(
     ``cells`` has one row per group and member, and only groups of one ``scope`` are compared. Every pair
     with at least ``min_shared`` members is there in full; some pairs with fewer are there too.
 
-    Pairing the groups of every member would be quadratic for a member that occurs nearly everywhere. So each
-    group sets its ``min_shared - 1`` commonest members aside. A pair that shares enough still meets on its
-    rarest shared member, and what was set aside is then looked up for those pairs only.
+    A member of a few groups simply pairs them up. For a *common* member that would be quadratic, so common members are
+    only looked up: for the pairs that have met on a rare one, and for those that may share enough common ones alone.
     """
-    member_key, group_key = [*scope, "member"], [*scope, "group"]
-    named = cells.select(*scope, group, member, value).toDF(*scope, "group", "member", "value")
-    recurring = with_group_stats(named, member_key, groups=F.count("*")).where(F.col("groups") > 1)
-    recurring = materialize(recurring)
-
-    # A group's border is its commonest member that is not set aside. A group too small to have one drops out.
-    commonness = F.struct("groups", "member")
-    is_border = F.col("rank") == min_shared
-    borders = materialize(
-        top_per_group(recurring, group_key, [F.desc("groups"), F.desc("member")], min_shared)
-        .groupBy(*group_key)
-        .agg(
-            F.max(F.when(is_border, commonness)).alias("border"),
-            F.collect_list(F.when(~is_border, F.struct("member", "value"))).alias("aside"),
-        )
-        .dropna(subset="border")
-    )
-    rare = skew_join(recurring, borders.drop("aside"), group_key).where(commonness <= F.col("border"))
-    met = _meetings(materialize(rare), member_key)
-
-    # A shared member on which the pair did not meet lies beyond the lower border, so that group set it aside.
-    a_is_lower = F.col("a.border") <= F.col("b.border")
-    pairs = met.select(
-        *scope,
-        F.when(a_is_lower, F.col("a.group")).otherwise(F.col("b.group")).alias("group"),
-        F.when(a_is_lower, F.col("b.group")).otherwise(F.col("a.group")).alias("partner"),
-    ).distinct()
-    wanted = skew_join(pairs, borders.drop("border"), group_key).select(*group_key, "partner", F.inline("aside"))
-    partners = recurring.select(*member_key, F.col("group").alias("partner"), F.col("value").alias("other"))
-    own = F.struct("group", "value")
-    other = F.struct(F.col("partner").alias("group"), F.col("other").alias("value"))
-    looked_up = skew_join(wanted, partners, [*member_key, "partner"]).select(
-        *scope, F.least(own, other).alias("a"), F.greatest(own, other).alias("b")
+    named = cells.select(F.struct(*scope, F.col(group).alias("name")), F.struct(*scope, member), value)
+    counted = with_group_stats(named.toDF("group", "member", "value"), ["member"], groups=F.count("*"))
+    is_common = F.col("groups") > SMALL_CROWD
+    sized = with_group_stats(counted.where("groups > 1"), ["group"], size=F.count("*"), usable=F.count_if(is_common))
+    # Of two owners, the lesser has the fewer common members to look up.
+    owned = sized.where(F.col("size") >= min_shared).withColumn("owner", F.struct("usable", "group"))
+    owned = materialize(owned.select("owner", "member", "value", "groups"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("member", "owner", "value").toDF("member", name, f"value_{name}")
+
+    rare, common = owned.where(~is_common), owned.where(is_common)
+    met = materialize(side(rare, "a").join(side(rare, "b"), "member").where("a < b").drop("member"))
+    pairs = met.where("a.usable > 0").select("a", "b").union(_pairs_on_common_members(common, min_shared)).distinct()
+    looked_up = skew_join(skew_join(pairs, side(common, "a"), ["a"]), side(common, "b"), ["b", "member"])
+
+    a, b = (F.struct(F.col(f"{name}.group.name"), F.col(f"value_{name}").alias("value")) for name in "ab")
+    first, second = F.least(a, b), F.greatest(a, b)
+    scoped = [f"a.group.{key}" for key in scope]
+    shared = met.unionByName(looked_up.drop("member"))
+    ordered = shared.select(*scoped, first["name"], second["name"], first["value"], second["value"])
+    return ordered.toDF(*scope, "group_a", "group_b", "value_a", "value_b")
+
+
+def _pairs_on_common_members(common: DataFrame, min_shared: int) -> DataFrame:
+    """Members are taken from the rarest up. The nth shared one has to leave enough of its group's still to come."""
+    place = F.struct("groups", "member").alias("place")
+    placed = common.where(F.col("owner.usable") >= min_shared).select("owner", place)
+    commonest = top_per_group(placed, ["owner"], [F.desc("place")], min_shared)
+    tokens = placed.join(commonest, ["owner", "place"], "left").select(
+        "*",
+        "owner.usable",
+        F.xxhash64("place.member").alias("token"),
+        F.coalesce(min_shared + 1 - F.col("rank"), F.lit(1)).alias("level"),
     )
-
-    sides = [F.col(f"{side}.{field}").alias(f"{field}_{side}") for field in ("group", "value") for side in "ab"]
-    return met.select(*scope, *sides).unionByName(looked_up.select(*scope, *sides))
-
-
-def _meetings(rare: DataFrame, member_key: Sequence[str]) -> DataFrame:
-    a, b = (rare.select(*member_key, F.struct("group", "value", "border").alias(side)) for side in "ab")
-    return pair_join(a, b, member_key).where(F.col("a.group") < F.col("b.group"))
+    keys = materialize(meeting_keys(materialize(tokens), min_shared).select("key", "owner"))
+    return pair_join(keys.toDF("key", "a"), keys.toDF("key", "b"), ["key"]).where("a < b").select("a", "b")

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from assaylake.arrays import bounds_of, ranges
+from assaylake.distributed.crowds import meeting_keys
 from assaylake.distributed.skew import pair_join, skew_join
 from assaylake.runtime import evaluate_once, materialize, ship_with_tasks
 from assaylake.schemas import LONG, record
@@ -32,6 +34,9 @@ BANDS, HASHES_PER_BAND = 32, 8
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
 _SLACK = 1e-9
 
+# About this many pairs of bitmaps are compared in the time that one more row takes to shuffle.
+PAIRS_PER_ROW = 30
+
 # From the token hashes of consecutive sets and the sets' sizes, to their keys and the number of keys of each.
 _KeyMaker = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -47,7 +52,8 @@ def similar_sets(
     """Every pair of sets in one ``scope`` that is similar enough and whose two ids are ``wanted``.
 
     Two sets that must share k tokens have one in common even without the k - 1 commonest of each. So the keys
-    are a set's rarest tokens, and a token that occurs everywhere pairs nobody up (Xiao et al. 2008).
+    are a set's rarest tokens, and a token that occurs everywhere pairs nobody up (Xiao et al. 2008). Where even such a
+    token is held by a crowd of sets, these meet on two tokens.
 
     ``slots`` turns what the caller knows into a further key: two arrays, for a set as ``a`` and as ``b``, that
     have a value in common for every wanted pair.
@@ -55,19 +61,32 @@ def similar_sets(
     sets = materialize(sets)
     sets = _with_keys(sets, _rarest_tokens(_commonest_hashes(sets), threshold, min_shared))
 
+    tokens = sets.select("*", F.posexplode("keys").alias("place", "token")).select(
+        *scope,
+        *_BITMAP,
+        *[own.alias(f"slots_{side}") for side, own in zip("ab", slots or (F.lit([0]), F.lit([0])))],
+        "size",
+        "place",
+        F.struct(*scope, "id").alias("owner"),
+        F.xxhash64(*scope, "token").alias("token"),
+        F.size("keys").alias("usable"),
+        F.when(F.col("place") < F.size("keys") - 1, 1).otherwise(2).alias("level"),
+    )
+    keys = meeting_keys(tokens, 2, PAIRS_PER_ROW)
+
     # The smaller set of a pair needs even fewer keys, so a pair never has to meet on two late ones.
     is_early = F.col("place") * (1 + threshold) <= F.col("size") * (1 - threshold) + _SLACK
     lanes = F.when(is_early, 0).otherwise(1), F.explode(F.when(is_early, F.lit([0, 1])).otherwise(F.lit([0])))
     on = ["key", "slot", "lane", *scope]
     a, b = (
         _side(
-            sets.withColumn("slot", F.explode(own_slots))
-            .select(*scope, "slot", "id", "size", *_BITMAP, F.posexplode("keys").alias("place", "key"))
+            keys.withColumn("slot", F.explode(f"slots_{side}"))
+            .select(*scope, "slot", "owner.id", "size", *_BITMAP, "place", "key")
             .withColumn("lane", lane),
             on,
             side,
         )
-        for side, own_slots, lane in zip("ab", slots or (F.lit([0]), F.lit([0])), lanes)
+        for side, lane in zip("ab", lanes)
     )
     # At the first token that two sets share, the tokens still to come must be able to supply the overlap.
     to_come = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
@@ -137,14 +156,15 @@ def _commonest_hashes(sets: DataFrame) -> pa.Array:
 
 
 def _rarest_tokens(commonest: pa.Array, threshold: float, min_shared: int) -> _KeyMaker:
+    """The tokens that can be the first shared one, and one more. Every set ends in a token 0, so any pair has two."""
+
     def make_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rarity = pc.index_in(hashes, commonest).fill_null(len(commonest)).to_numpy()
         owner = np.repeat(np.arange(len(sizes)), sizes)
         rarest_first = hashes[np.lexsort((hashes, -rarity, owner))]
         least_overlap = np.maximum(np.ceil(sizes * threshold - _SLACK).astype(int), min_shared)
-        counts = np.maximum(sizes - least_overlap + 1, 0)
-        place = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[owner]
-        return rarest_first[place < counts[owner]], counts
+        counts = np.maximum(sizes - least_overlap + 2, 0)
+        return np.insert(rarest_first, np.cumsum(sizes), 0)[ranges(bounds_of(sizes + 1)[:-1], counts)], counts
 
     return make_keys
 

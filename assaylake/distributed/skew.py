@@ -76,12 +76,14 @@ class HotKeys:
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that salts hot ``rows`` and copies their partners in ``other``.
 
-        The salt is a hash of the row, so a task that is run again sends each row to the same place.
+        The salt is a hash of the row and its partition. So even identical rows are shared out, and a task that is
+        run again sends each row to the same place.
         """
         if self.table is None:
             return rows.join(other, self.keys, how)
         splits = F.coalesce("_splits", F.lit(1))
-        salted = self._tag(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), splits).alias("_salt"))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
+        salted = self._tag(rows).select(*rows.columns, salt.alias("_salt"))
         copied = self._tag(other).select(
             *other.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
         )

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from assaylake.distributed import similarity
 from assaylake.distributed.components import connected_components
 from assaylake.distributed.overlaps import shared_members
 from assaylake.distributed.ranking import with_global_rank
@@ -152,6 +153,27 @@ def test_members_of_every_group_pair_nobody_up(spark):
     assert shared_members(cells, "id", "member", "value", min_shared=3).count() == 10_000 * 3
 
 
+@pytest.mark.parametrize("min_shared", [2, 4])
+def test_pairs_that_share_only_common_members_are_all_found(spark, min_shared):
+    rng = random.Random(3)
+    groups = [{*rng.sample(range(40), rng.choice([2, 4, 4, 5, 9])), 100 + number // 3} for number in range(900)]
+    groups.append(set(range(40)))
+    rows = frame(spark, [(g, m, g + m / 1000) for g, held in enumerate(groups) for m in held], "g int, m int, v double")
+    counts = shared_members(rows, "g", "m", "v", min_shared).groupBy("group_a", "group_b").count()
+    overlaps = ((a, b, len(groups[a] & groups[b])) for a, b in combinations(range(len(groups)), 2))
+    assert set(values(counts.where(F.col("count") >= min_shared))) == {row for row in overlaps if row[2] >= min_shared}
+
+
+def test_a_few_standards_in_every_group_cost_no_more_than_linear_work(spark):
+    def candidates(groups: int) -> int:
+        rng = random.Random(groups)
+        cells = [(group, member, 1.0) for group in range(groups) for member in rng.sample(range(120), 5)]
+        found = shared_members(frame(spark, cells, "g int, m int, v double"), "g", "m", "v", min_shared=5)
+        return found.select("group_a", "group_b").distinct().count()
+
+    assert candidates(8_000) <= 5 * candidates(2_000)
+
+
 def random_sets() -> dict[str, set[str]]:
     rng = random.Random(2)
     families = [set(rng.sample(range(60), rng.choice([1, 4, 10, 17, 40]))) for _ in range(20)]
@@ -169,6 +191,16 @@ def test_exact_similarity_join_finds_every_pair(spark, threshold):
     assert values(similar_sets(rows, threshold), "id_a", "id_b", "similarity") == expected
 
 
+def test_crowded_tokens_are_paired_up_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_ROW", 1)
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(40), rng.choice([1, 2, 3, 4, 6]))) for _ in range(1500)]
+    rows = frame(spark, [(number, list(tokens)) for number, tokens in enumerate(sets)], "id int, tokens array<int>")
+    pairs = combinations(range(len(sets)), 2)
+    expected = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.5 * len(sets[a] | sets[b])}
+    assert Counter(values(similar_sets(rows, 0.5), "id_a", "id_b")) == Counter(expected)
+
+
 def test_hashed_similarity_join_is_sound_and_nearly_complete(spark, tiny_tasks):
     sets = random_sets()
     rows = frame(spark, [(name, list(tokens)) for name, tokens in sets.items()], "id string, tokens array<string>")
