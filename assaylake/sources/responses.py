@@ -5,24 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from assaylake import schemas
 from assaylake.distributed.ranking import first_per_group
-from assaylake.runtime import evaluate_once
 from assaylake.schemas import TEXT, record
+from assaylake.sources.json_bodies import with_document
 
 STATUSES = OK, NOT_FOUND, FAILED = "ok", "not_found", "failed"
 
 # Of two responses, the later one is the greater by these columns.
 RECENCY = ("fetched_at", "response_id")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_misfit",
-}
-
 
 @dataclass(frozen=True)
 class ResponseKind:
@@ -79,11 +73,8 @@ def parse_responses(responses: DataFrame, kind: ResponseKind, columns: Sequence[
     """
     entries = ArrayType(_select_paths(kind.entry, [kind.columns[column] for column in columns]))
     root = record(name=TEXT, **{kind.listing: record(rows=entries)})
-    envelope = record(_body=record(data=record(**{kind.root: root})), _closed=BooleanType(), _misfit=TEXT)
-    # Spark stops reading after the first JSON value. Inside an envelope, trailing text is noticed too.
-    enclosed = F.concat(F.lit('{"_body":'), "body", F.lit(',"_closed":true}'))
-    parsed = evaluate_once(responses, _parsed=F.from_json(enclosed, envelope, _STRICT_JSON)).select("*", "_parsed.*")
-    found = F.col("_body.data")[kind.root]
+    parsed = with_document(responses, record(data=record(**{kind.root: root})))
+    found = F.col("document.data")[kind.root]
     listed = F.when(F.col("status") == OK, found[kind.listing]["rows"])
     return parsed.withColumn("status", _status(kind)).select(
         *responses.columns,
@@ -124,17 +115,9 @@ def unnest_entries(
 
 
 def _status(kind: ResponseKind) -> Column:
-    has_root = F.col("_body.data")[kind.root].isNotNull()
-    # Only a body that does not fit the schema is read again, to tell bad JSON from a member of another type.
-    misfit = F.try_parse_json("_misfit")
-    malformed = F.isnull("_closed") | (F.isnotnull("_misfit") & misfit.isNull())
-    other_root = F.try_variant_get(misfit, f"$._body.data.{kind.root}", "string").isNotNull()
-    return (
-        F.when(malformed, FAILED)
-        .when(has_root, OK)
-        .when(F.isnull("_body.data") | other_root, FAILED)
-        .otherwise(NOT_FOUND)
-    )
+    data = F.col("document.data")
+    other_root = F.try_variant_get("misfit", f"$.data.{kind.root}", "string").isNotNull()
+    return F.when(data[kind.root].isNotNull(), OK).when(data.isNull() | other_root, FAILED).otherwise(NOT_FOUND)
 
 
 def _select_paths(schema: StructType, paths: Sequence[str]) -> StructType:

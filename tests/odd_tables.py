@@ -31,11 +31,12 @@ UNUSABLE_BODIES = [
     '{"data": {"disease": {}, "target": {}}',
     '{"data": {"disease": {}, "target": {}}} and more',
     '[{"data": {"disease": {}, "target": {}}}]',
+    '{"data": {"disease": {}, "target": {}}}, "errors": []',
 ]
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of each table but ``service_requests``, in no particular order."""
+    """The rows of each table but those of recorded replies, in no particular order."""
     rng = random.Random(seed)
     labels = {"ZED": "T1", "ALPHA": "T2", "B_2": "T3", "007": "T4", "ZEDL": "T1", "GONE": "T5", "NONE": "T99"}
     genes = ["ZED", "zed", "ALPHA", "Alpha", "B_2", "SG1", "sg2", "ÉTÉ", "", None]
