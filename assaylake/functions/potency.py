@@ -1,5 +1,7 @@
 """Potency on the negative log scale (pChEMBL): higher is stronger, and one unit is tenfold."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ BAND_LABELS = ("Muy Alta", "Media", "Baja")
 
 TENFOLD = 1.0
 
-# No assay can measure a molecule stronger than this, 10 femtomolar.
-MAX_PLAUSIBLE = 14.0
+# The residual at which an example counts half in a fit: a ten-thousandfold miss.
+GROSS_ERROR = 4.0
 
 
 def potency_band(pchembl: Column, labels: tuple[str, str, str] = BAND_LABELS) -> Column:
@@ -24,6 +26,11 @@ def log_difference(pchembl: Column, other: Column) -> Column:
     return F.round(pchembl - other, 6)
 
 
-def plausible(pchembl: Column) -> Column:
-    """``pchembl`` held to what can be measured, so that one garbled value cannot dominate a least-squares fit."""
-    return F.least(pchembl, F.lit(MAX_PLAUSIBLE))
+def typical_potency(pchembl: Column) -> Column:
+    """Aggregate: the median of the finite values, from which a robust fit starts. Without any it is ``ACTIVE``."""
+    return F.coalesce(F.percentile_approx(F.when(pchembl < math.inf, pchembl), 0.5), F.lit(ACTIVE))
+
+
+def robust_weight(residual: Column) -> Column:
+    """The weight with which least squares minimizes the Cauchy loss, under which no garbled value can dominate."""
+    return 1 / (1 + (residual / GROSS_ERROR) ** 2)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.distributed.skew import HotKeys, skew_join, with_group_stats, with_median_input
-from assaylake.functions.potency import plausible
+from assaylake.functions.potency import robust_weight, typical_potency
 from assaylake.models.evaluation import is_held_out
 from assaylake.operators.silver import each_once
 from assaylake.runtime import materialize
@@ -38,17 +38,19 @@ class AdditiveModel:
 
     @classmethod
     def fit(cls, cells: DataFrame) -> AdditiveModel:
-        """Fit stored ``cells`` by alternating least squares: each factor in turn explains what the other leaves."""
-        cells = cells.select(MOLECULE, TARGET, plausible(F.col("actual")).alias("actual"))
-        mean = cells.agg(F.avg("actual")).first()[0] or 0.0
+        """Fit stored ``cells`` under the Cauchy loss: each factor in turn explains what the other leaves."""
+        cells, actual = cells.select(MOLECULE, TARGET, "actual"), F.col("actual")
+        median = cells.agg(typical_potency(actual)).first()[0]
+        total, weight = cells.agg(*_weighted_sums(actual - median, F.lit(0.0))).first()
+        mean = median + (total / weight if weight else 0.0)
         hot = {factor: HotKeys.find(cells, [factor]) for factor in SHRINKAGE}
         state = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in SHRINKAGE})
         for _ in range(ITERATIONS):
             for factor, other in ((TARGET, MOLECULE), (MOLECULE, TARGET)):
-                left_over = F.col("actual") - mean - F.col(f"{other}_effect")
-                state = hot[factor].with_stats(state, total=F.sum(left_over), cells=F.count("*"))
-                effect = F.col("total") / (F.col("cells") + SHRINKAGE[factor])
-                state = state.withColumn(f"{factor}_effect", effect).drop("total", "cells")
+                total, weight = _weighted_sums(actual - mean - F.col(f"{other}_effect"), F.col(f"{factor}_effect"))
+                state = hot[factor].with_stats(state, total=total, weight=weight)
+                effect = F.col("total") / (F.col("weight") + SHRINKAGE[factor])
+                state = state.withColumn(f"{factor}_effect", effect).drop("total", "weight")
         state = materialize(state)
         effects = cells.sparkSession.range(1).select(F.lit("mean"), F.lit(""), F.lit(mean))
         for factor in SHRINKAGE:
@@ -74,3 +76,9 @@ class AdditiveModel:
             scored = skew_join(scored, effects, [factor], "left")
             scored = scored.withColumn("predicted", F.col("predicted") + F.zeroifnull("effect")).drop("effect")
         return scored.select(*pairs.columns, "predicted")
+
+
+def _weighted_sums(value: Column, estimate: Column) -> tuple[Column, Column]:
+    """Aggregates: the sum of the values, weighed by how near the last ``estimate`` they lie, and of the weights."""
+    weight = robust_weight(value - estimate)
+    return F.sum(F.nanvl(weight * value, F.lit(0.0))), F.sum(weight)

@@ -5,7 +5,7 @@ borrows strength from the others. A fitted model is a Spark ML pipeline that sco
 ``diana_objetivo`` and ``smiles``.
 """
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import with_median_input
-from assaylake.functions.potency import ACTIVE, POTENT, plausible
+from assaylake.functions.potency import ACTIVE, POTENT, robust_weight, typical_potency
 from assaylake.functions.structures import OVERLAPPING_FRAGMENTS
-from assaylake.runtime import collect_bounded, materialize, spread
+from assaylake.runtime import broadcast_if_small, materialize, spread
 
 EXAMPLE = ["diana_objetivo", "id_farmaco"]
 FEATURES = 1 << 16
 MAX_ITERATIONS = 30
+REWEIGHTINGS = 2
 
 # Ridge penalties in units of examples, so that they fade as the training set grows.
 POTENCY_PENALTY, HIT_PENALTY = 30.0, 10.0
@@ -57,31 +58,46 @@ def hit_examples(silver: DataFrame, first_future_year: int) -> DataFrame:
 
 
 def fit_potency(examples: DataFrame) -> PipelineModel:
-    """A ridge regression of ``actual``, whose estimate is the column ``predicted``."""
-    learner = LinearRegression(predictionCol="predicted", solver="l-bfgs")
-    bounded = examples.withColumn("actual", plausible(F.col("actual")))
-    return _fit(bounded, learner, POTENCY_PENALTY, prior=(ACTIVE, POTENT))
+    """A ridge regression of ``actual`` under the Cauchy loss, whose estimate is the column ``predicted``.
+
+    It starts from the median, and each pass weighs the examples by their residuals in the pass before.
+    """
+    training = _training_set(examples, prior=(ACTIVE, POTENT))
+    scored = training.withColumn("predicted", F.lit(training.agg(typical_potency(F.col("actual"))).first()[0]))
+    for _ in range(REWEIGHTINGS):
+        weighed = scored.withColumn("weight", robust_weight(F.col("actual") - F.col("predicted"))).drop("predicted")
+        learner = LinearRegression(predictionCol="predicted", weightCol="weight", solver="l-bfgs")
+        model = _fit(learner, weighed.where(F.col("weight") > 0), POTENCY_PENALTY)
+        scored = model.transform(training)
+    return PipelineModel([*_featurizers(), model])
 
 
 def fit_hits(examples: DataFrame) -> PipelineModel:
     """A penalised logistic regression of the boolean ``actual``."""
-    return _fit(examples, LogisticRegression(), HIT_PENALTY, prior=(0.0, 1.0))
+    training = _training_set(examples, prior=(0.0, 1.0))
+    return PipelineModel([*_featurizers(), _fit(LogisticRegression(), training, HIT_PENALTY)])
 
 
-def _fit(examples: DataFrame, learner: Estimator, penalty: float, prior: tuple[float, float]) -> PipelineModel:
-    # Two featureless prior examples keep the fit defined when the real ones are missing or all alike.
-    priors = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""), F.explode(F.lit(list(prior))))
-    labelled = spread(examples, *EXAMPLE).select("diana_objetivo", "smiles", F.col("actual").cast("double"))
-    featurizers = [
+def _featurizers() -> list[Transformer]:
+    return [
         SQLTransformer(statement=_FRAGMENTS_SQL),
         SQLTransformer(statement=_TERMS_SQL),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
     ]
-    training = materialize(PipelineModel(featurizers).transform(labelled.union(priors)).select("features", "actual"))
+
+
+def _training_set(examples: DataFrame, prior: tuple[float, float]) -> DataFrame:
+    # Two featureless prior examples keep the fit defined when the real ones are missing or all alike.
+    priors = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""), F.explode(F.lit(list(prior))))
+    labelled = spread(examples, *EXAMPLE).select("diana_objetivo", "smiles", F.col("actual").cast("double"))
+    return materialize(PipelineModel(_featurizers()).transform(labelled.union(priors)).select("features", "actual"))
+
+
+def _fit(learner: Estimator, training: DataFrame, penalty: float) -> Transformer:
     size = training.count()
     learner.setParams(labelCol="actual", regParam=penalty / size, standardization=False, maxIter=MAX_ITERATIONS)
     # In every iteration each partition sends a whole gradient, so small partitions cost more than they save.
-    return PipelineModel([*featurizers, learner.fit(training.coalesce(1 + size // _MIN_EXAMPLES_PER_TASK))])
+    return learner.fit(training.coalesce(1 + size // _MIN_EXAMPLES_PER_TASK))
 
 
 def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> DataFrame:
@@ -90,7 +106,7 @@ def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> Dat
     The structure model's estimate is moved by how far, shrunk, the molecule beat that model where it was tested.
     Labels without any example are never recommended, since nothing is known about them.
     """
-    labels = [row[0] for row in collect_bounded(examples.select("diana_objetivo").distinct(), "panel labels")]
+    labels = broadcast_if_small(materialize(examples.select("diana_objetivo").distinct()))
     of_potent = examples.join(examples.where(F.col("best") >= POTENT).select("id_farmaco"), "id_farmaco", "semi")
     molecules = model.transform(spread(of_potent, "id_farmaco")).groupBy("id_farmaco").agg(
         F.min("smiles").alias("smiles"),
@@ -98,10 +114,10 @@ def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> Dat
         (F.sum(F.col("actual") - F.col("predicted")) / (F.count("*") + 1)).alias("surplus"),
         F.collect_set("diana_objetivo").alias("tested"),
     )
-    untested = F.explode(F.array_except(F.lit(labels).cast("array<string>"), "tested"))
     # A structure is cut into fragments once, not once for each label.
     fragmenter, *scorers = model.stages
-    scored = PipelineModel(scorers).transform(fragmenter.transform(molecules).withColumn("diana_objetivo", untested))
+    untested = fragmenter.transform(molecules).join(labels, ~F.array_contains("tested", F.col("diana_objetivo")))
+    scored = PipelineModel(scorers).transform(untested)
     scored = scored.withColumn("predicted_pchembl", F.col("predicted") + F.col("surplus"))
     ranked = top_per_group(scored, ["id_farmaco"], [F.desc("predicted_pchembl"), "diana_objetivo"], size)
     return ranked.select("id_farmaco", "rank", "diana_objetivo", "predicted_pchembl", "best_pchembl")

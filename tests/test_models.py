@@ -54,11 +54,12 @@ def test_structure_predicts_potency_and_the_stored_model_scores_new_rows(spark,
 
 
 @pytest.mark.parametrize("job", [jobs.predict_potency, jobs.complete_potency_matrix])
-def test_a_garbled_training_value_does_not_wreck_predictions(spark, tmp_path, job):
-    cells = [("M0", "T1", "7"), ("M0", "T2", "6"), ("M1", "T1", "5"), ("M2", "T2", "9" * 400)]
+@pytest.mark.parametrize("garbled", ["1e-05", "9" * 400], ids=["exponent", "infinite"])
+def test_a_garbled_training_value_does_not_wreck_predictions(spark, tmp_path, job, garbled):
+    cells = [("M0", "T1", "7"), ("M0", "T2", "6"), ("M1", "T1", "5"), ("M2", "T2", garbled)]
     rows = [activity(number, *cell, canonical_smiles="CCCCO") for number, cell in enumerate(cells)]
     predicted = values(job(spark, write_tables(tmp_path, activities=rows, panel=PANEL)), "predicted")
-    assert predicted and all(0 < value < 14 for value in predicted)
+    assert predicted and all(5 <= value <= 7.5 for value in predicted)
 
 
 def test_held_out_values_do_not_reach_the_matrix_model(spark, tmp_path):
@@ -82,7 +83,9 @@ def test_other_targets_predict_a_missing_cell(spark, sample_dir, tmp_path, tiny_
 
     unseen = frame(spark, [("new", "new")], "id_farmaco string, target_chembl_id string")
     scored = AdditiveModel.load(spark, str(tmp_path / "models" / "matrix")).transform(unseen)
-    assert values(scored, "predicted") == [pytest.approx(cells[~held_out].pchembl.mean())]
+    known = cells[~held_out].pchembl
+    robust_mean = np.average(known, weights=1 / (1 + ((known - known.median()) / 4) ** 2))
+    assert values(scored, "predicted") == [pytest.approx(robust_mean, abs=1e-3)]
 
 
 def test_older_publications_predict_newer_hits(spark, sample_dir):
