@@ -25,7 +25,7 @@ def stream_raw_files(
 ) -> DataFrame:
     """Add each file that arrives in ``raw_exports``, or in ``raw_dir``, to silver once, with totals per label."""
     workspace = Workspace(spark, output_dir)
-    arriving = stream_raw_folder(spark, raw_dir) if raw_dir else stream_table(workspace, data_dir, "raw_exports")
+    arriving = stream_raw_folder(workspace, raw_dir) if raw_dir else stream_table(workspace, data_dir, "raw_exports")
     return activities.raw_files_flow(arriving, read_table(spark, data_dir, "panel"), workspace).drain()
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Write options for a folder that is_complete will be asked about. Some clusters turn the marker off by default.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -49,6 +50,18 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def list_files(spark: SparkSession, *paths: str, pattern: str = "*") -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at or under ``paths``. None is opened."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(list(paths)).select("path", "length", "modificationTime")
+
+
+def files_signature(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a data file at or under ``paths`` is added, removed or rewritten."""
+    files = list_files(spark, *paths)
+    return "{}:{}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the parts that a writer has just put in ``folder`` the file ending of their true format."""
     files, pattern = _locate(spark, f"{folder}/part-*{old}")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from assaylake.operators import archive, mining, revisions, silver
 from assaylake.operators.reports import union_by_name
-from assaylake.runtime import materialize
 from assaylake.schemas import SILVER
 from assaylake.sources.raw_archive import RawArchive
 from assaylake.sources.workspace import Workspace
-from assaylake.streaming.flow import Flow, appending, first_deliveries, updating
+from assaylake.streaming.flow import Flow, appending, first_deliveries, staged, updating
 
 _MAX_SUMMED_POTENCY = 1e9
 
@@ -55,7 +54,7 @@ def gold_counts_flow(updates: DataFrame, panel: DataFrame, workspace: Workspace)
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if records.version() == batch_id:
             return
-        newer = materialize(records.newer_rows(revisions.latest_updates(batch), revisions.RECENCY))
+        newer = staged(workspace, "gold_counts", records.newer_rows(revisions.latest_updates(batch), revisions.RECENCY))
         terms = counts.read().union(contribution(newer, 1)).union(contribution(records.lookup(newer), -1))
         sums = [F.sum(column).alias(column) for column in ("total", "potency")]
         # Records are committed last: until then, a replay of this batch still sees the versions it replaces.
@@ -81,7 +80,7 @@ def raw_files_flow(files: DataFrame, panel: DataFrame, workspace: Workspace) ->
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         chosen = archive.panel_files(batch, panel)
-        raw = materialize(RawArchive.from_contents(chosen).table(silver.SILVER_INPUTS))
+        raw = staged(workspace, "raw_totals", RawArchive.from_contents(chosen).table(silver.SILVER_INPUTS))
         stored = workspace.store(f"raw_silver/batch={batch_id}", silver.clean(raw).select(*SILVER.names))
         terms = [
             totals.read(),

@@ -1,6 +1,5 @@
 """Stream sources, exactly-once sinks, and running a flow."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -8,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from assaylake.runtime import input_file_count
+from assaylake.runtime import default_settings, input_file_count
 from assaylake.sources import filesystem
 from assaylake.sources.raw_archive import source_file_name
 from assaylake.sources.tables import read_table, table_path
@@ -28,6 +27,10 @@ _STATE_DEFAULTS = {
 }
 
 
+class RewrittenInputError(RuntimeError):
+    """A file that a stream has taken in has changed since, so the stream's result no longer reflects it."""
+
+
 @dataclass(frozen=True)
 class Flow:
     """A streaming query that is ready to start, and the ``result`` that it has published so far."""
@@ -43,18 +46,11 @@ class Flow:
         Settings that the session leaves open are filled in for this query alone.
         """
         spark = self.workspace.spark
-        settings = spark.conf
         # Adaptive execution cannot merge state partitions, so their number follows the cores.
-        wanted = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        defaults = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
-        for key, value in defaults.items():
-            settings.set(key, value)
-        try:
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_DEFAULTS | partitions):
             checkpoint = self.workspace.path("checkpoints", self.name)
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-        finally:
-            for key in defaults:
-                settings.unset(key)
 
     def drain(self) -> DataFrame:
         """Process everything that has landed since the last run, stop, and return the result."""
@@ -63,32 +59,31 @@ class Flow:
 
 
 def stream_table(workspace: Workspace, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """The ``columns`` of a landed table as a stream with their declared types, its backlog in several batches.
+    """The ``columns`` of a landed table as a stream with their declared types, watched where the table lies.
 
-    A folder is watched where it lies. A file cannot be split between batches, so a backlog of very few files,
-    to which no later run can add, is first laid out as several in the workspace.
+    A backlog of several files is taken in several batches. New rows have to land as new files.
     """
     spark = workspace.spark
-    table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    can_grow = filesystem.is_folder(spark, folder) and not workspace.is_scratch
-    if not can_grow and input_file_count(table) < MIN_BATCHES:
-        folder = workspace.path("backlog", name)
-        if not filesystem.is_complete(spark, folder):
-            rows_per_file = math.ceil(table.count() / MIN_BATCHES)
-            writer = table.write.options(**filesystem.MARK_COMPLETE, maxRecordsPerFile=rows_per_file)
-            writer.parquet(folder, mode="overwrite")
-    backlog = input_file_count(spark.read.schema(table.schema).parquet(folder))
-    files_per_batch = min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def stream_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    _refuse_rewritten_files(workspace, name, filesystem.list_files(spark, path))
+    files_per_batch = min(max(input_file_count(table) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    # Spark watches folders and patterns only, so a single file is given as a pattern that matches nothing else.
+    watched = path if filesystem.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    return _watcher(spark, files_per_batch).schema(table.schema).parquet(watched)
+
+
+def stream_raw_folder(workspace: Workspace, folder: str) -> DataFrame:
     """The CSV files that land in ``folder``, whole, in the shape of the ``raw_exports`` table."""
-    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    _refuse_rewritten_files(workspace, "raw_folder", filesystem.list_files(workspace.spark, folder, pattern="*.csv"))
+    files = _watcher(workspace.spark, MAX_FILES_PER_BATCH).text(folder, wholetext=True, pathGlobFilter="*.csv")
     return files.select(source_file_name(), F.col("value").alias("content"))
 
 
+def staged(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` that a batch reads several times, in place of those of the batch before."""
+    return workspace.store(f"staging/{name}", rows)
+
+
 def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Each row of a stream once, given that rows with equal ``keys`` are copies.
 
@@ -122,3 +117,22 @@ def updating(workspace: Workspace, name: str, aggregate: DataFrame, keys: list[s
             table.commit(changed, batch_id)
 
     return Flow(workspace, name, aggregate.writeStream.outputMode("update").foreachBatch(publish), table.read)
+
+
+def _watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would skip a file that lands with a date more than a week before the newest one's."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _refuse_rewritten_files(workspace: Workspace, name: str, files: DataFrame) -> None:
+    """Spark knows a stream's files by their paths alone. So their sizes and dates are kept here, and compared."""
+    if workspace.is_scratch:
+        return
+    path = workspace.path("streamed_files", name)
+    filesystem.make_folder(workspace.spark, path)
+    known = workspace.spark.read.schema(files.schema).parquet(path)
+    unknown = files.join(known, files.columns, "anti")
+    if rewritten := unknown.join(known, "path", "semi").first():
+        advice = "Land new rows as new files, or start again in a new output folder."
+        raise RewrittenInputError(f"{rewritten.path} has changed since it was streamed. {advice}")
+    unknown.write.parquet(path, mode="append")

@@ -4,21 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.operators import targets, validation
-from assaylake.runtime import materialize
 from assaylake.sources.responses import (
     ASSOCIATIONS,
     DRUGS,
     OK,
     RECENCY,
     STATUSES,
+    latest_per_key,
     ok_responses,
     parse_responses,
     unnest_entries,
 )
 from assaylake.sources.workspace import Workspace
-from assaylake.streaming.flow import Flow, appending, first_deliveries, updating
+from assaylake.streaming.flow import Flow, appending, first_deliveries, staged, updating
 
 FOLLOW_UP_MINUTES = 30
+JOIN_SALTS = 4
 
 _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_DAY = 24 * 60 * _MICROS_PER_MINUTE
@@ -35,11 +36,12 @@ def top_targets_flow(responses: DataFrame, workspace: Workspace) -> Flow:
     lists = workspace.keyed_table("top_target_lists", schema, ["request_key"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        unusable = parse_responses(batch, ASSOCIATIONS).where(F.col("status") != OK)
-        workspace.store(f"top_targets_set_aside/batch={batch_id}", unusable.select(*batch.columns, "status"))
-        best = targets.best_entries(F.col("entries"), targets.EXPORTED_PER_DISEASE)
-        latest = materialize(targets.latest_lists(batch, columns).withColumn("entries", best))
-        lists.commit(lists.newer_rows(latest, RECENCY), batch_id)
+        is_ok, best = F.col("status") == OK, targets.best_entries(F.col("entries"), targets.EXPORTED_PER_DISEASE)
+        trimmed = {"entries": best, "body": F.when(~is_ok, F.col("body"))}
+        parsed = staged(workspace, "top_targets", parse_responses(batch, ASSOCIATIONS, columns).withColumns(trimmed))
+        unusable = parsed.where(~is_ok).select(*batch.columns, "status")
+        workspace.store(f"top_targets_set_aside/batch={batch_id}", unusable)
+        lists.commit(lists.newer_rows(latest_per_key(parsed.where(is_ok)), RECENCY), batch_id)
 
     def result() -> DataFrame:
         return targets.top_targets(targets.disease_entries(lists.read(), columns), keep=["response_id"])
@@ -82,7 +84,7 @@ def phase_milestones_flow(responses: DataFrame, workspace: Workspace) -> Flow:
     table = workspace.keyed_table("phase_milestones", schema, _DRUG)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(batch.groupBy(*_DRUG, "phase").agg(F.min("seen").alias("seen")))
+        seen = staged(workspace, "milestones", batch.groupBy(*_DRUG, "phase").agg(F.min("seen").alias("seen")))
         known = table.lookup(seen)
         revised = _milestones(seen.unionByName(known.select(*_DRUG, F.inline("milestones"))))
         table.commit(revised.join(known, revised.columns, "anti"), batch_id)
@@ -116,11 +118,13 @@ def discovery_join_flow(
     drug_responses: DataFrame,
     workspace: Workspace,
     minutes: int = FOLLOW_UP_MINUTES,
+    salts: int = JOIN_SALTS,
 ) -> Flow:
     """Append to ``discovery_matches`` each drug response that follows a disease fetch of its target in time.
 
     Both sides are also keyed by time slot. That spreads a popular target over tasks, and compares each fetch
-    with the answers of two slots instead of all that the target ever got.
+    with the answers of two slots instead of all that the target ever got. For bulk fetches within one slot, the
+    fetches are dealt among ``salts`` keys, and each answer is copied to all of them.
     """
     span = minutes * _MICROS_PER_MINUTE
     moment = F.unix_micros("fetched_at")
@@ -135,13 +139,15 @@ def discovery_join_flow(
         summarized(lists, F.array_distinct(best["target"]["id"]))
         .select("response_id", "request_key", moment, slot, F.explode("summary"))
         .toDF("response_id", "disease_id", "asked", "slot", "target_id")
+        .withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
     )
     answers = (
         summarized(ok_responses(drug_responses, DRUGS), F.size("entries"))
         .select("response_id", "request_key", "summary", moment, F.explode(F.array(slot - 1, slot)))
         .toDF("drug_response_id", "target_id", "drug_records", "answered", "slot")
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     in_time = (F.col("answered") - F.col("asked")).between(0, span)
-    matches = fetches.join(answers, ["target_id", "slot"]).where(in_time)
+    matches = fetches.join(answers, ["target_id", "slot", "salt"]).where(in_time)
     columns = ["response_id", "target_id", "drug_response_id", "disease_id", "drug_records"]
     return appending(workspace, "discovery_matches", matches.select(*columns))

@@ -1,12 +1,16 @@
 """Every flow must reach the batch result across a crash, a restart and late arrivals. All rows are made up."""
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from assaylake.plans.catalog import all_jobs
 from assaylake.sources.tables import read_table
 from assaylake.sources.workspace import Workspace
 from assaylake.streaming.activities import multitarget_flow
-from assaylake.streaming.flow import stream_table
+from assaylake.streaming.flow import RewrittenInputError, stream_table
 from tests.builders import PANEL, activity, update, values, write_tables
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -15,10 +19,11 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, configure, name):
+def test_restart_after_a_crash_loses_doubles_and_leaves_nothing(spark, tmp_path, configure, name):
     configure("spark.sql.shuffle.partitions", "2")
     tables, output = odd_tables(seed=1), tmp_path / "out"
-    panel = tables.pop("panel")
+    panel, scratch = tables.pop("panel"), Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_tables = set(scratch.glob("assaylake/*/*"))
     data = write_tables(tmp_path / "data", panel=panel, **{table: rows[::2] for table, rows in tables.items()})
     assert_matches_sql(STREAMS[name](spark, data, output), name, data)
 
@@ -28,6 +33,7 @@ def test_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, config
         entry.unlink()
     write_tables(tmp_path / "data", **{table: rows[1::2] for table, rows in tables.items()})
     assert assert_matches_sql(STREAMS[name](spark, data, output), name, data) > 0
+    assert set(scratch.glob("assaylake/*/*")) == scratch_tables
 
 
 def test_a_garbled_potency_leaves_no_trace_once_it_is_corrected(spark, tmp_path):
@@ -57,13 +63,28 @@ def test_a_running_flow_publishes_only_the_molecules_that_changed(spark, tmp_pat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_table_in_one_file_arrives_whole_in_several_batches(spark, sample_dir, tmp_path):
-    sizes = []
-    arriving = stream_table(Workspace(spark, tmp_path), sample_dir, "drug_responses")
+def test_a_backlog_arrives_whole_in_several_batches(spark, tmp_path):
+    for number in range(7):
+        data = write_tables(tmp_path / "data", activities=[activity(number)])
+    sizes, arriving = [], stream_table(Workspace(spark, tmp_path / "out"), data, "activities")
     writer = arriving.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert len(sizes) >= 3
-    assert sum(sizes) == read_table(spark, sample_dir, "drug_responses").count()
+    assert sizes == [2, 2, 2, 1]
+
+
+def test_a_rewritten_file_is_never_silently_ignored(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    data = write_tables(tmp_path / "data", panel=PANEL)
+
+    def write_single_file(rows: int) -> None:
+        table = pa.Table.from_pylist([activity(number) for number in range(rows)])
+        pq.write_table(table, tmp_path / "data" / "activities.parquet")
+
+    write_single_file(3)
+    assert [STREAMS["stream_silver"](spark, data, tmp_path / "out").count() for _ in range(2)] == [3, 3]
+    write_single_file(6)
+    with pytest.raises(RewrittenInputError, match="activities.parquet"):
+        STREAMS["stream_silver"](spark, data, tmp_path / "out")
 
 
 def test_files_dropped_into_a_folder_are_added_once(spark, tmp_path):
