@@ -28,6 +28,12 @@ def panel_files(files: DataFrame, panel: DataFrame) -> DataFrame:
     return named.select(*files.columns, F.upper("label").alias("diana_objetivo"))
 
 
+def in_file_order(records: DataFrame, panel: DataFrame) -> DataFrame:
+    """The numbered records of panel files, sorted by panel position, file name and place in the file."""
+    positions = panel.groupBy(F.upper(F.lower("diana_objetivo"))).min("panel_pos").toDF("diana_objetivo", "panel_pos")
+    return records.join(broadcast_if_small(positions), "diana_objetivo").orderBy("panel_pos", "file_name", "place")
+
+
 def imported_records(archive: RawArchive, always: tuple[str, ...] = ()) -> DataFrame:
     """Every record with every column that any file has, plus the activity columns and those in ``always``.
 

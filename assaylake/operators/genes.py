@@ -1,12 +1,13 @@
 """Gene names: resolving them to target ids, and sampling what is on record for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import skew_join
 from assaylake.operators.silver import filter_activities
-from assaylake.runtime import materialize, spread
+from assaylake.runtime import broadcast_if_small, materialize, spread
+from assaylake.schemas import TARGET
 
 SAMPLE_SIZE = 10
 
@@ -33,15 +34,15 @@ def resolve_targets(lookups: DataFrame, dictionary: DataFrame) -> DataFrame:
 def sample_activities(activities: DataFrame, targets: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """The first IC50 records, in any units, of each of ``targets``: whole, and ranked by activity id.
 
-    The ids are chosen from three columns, so the wide records are only filtered and never sorted.
+    The ids are chosen from three columns, so the wide records are only filtered and never sorted. The range of the
+    targets, and then that of the chosen ids, reaches the scans, which can skip the files outside it.
     """
-    records = filter_activities(activities, units=None)
-    first_ids = top_per_group(
-        records.select("target_chembl_id", "activity_id"), ["target_chembl_id"], ["activity_id"], size
-    )
-    wanted = first_ids.join(targets.select("target_chembl_id").distinct(), "target_chembl_id", "semi")
-    chosen = skew_join(records, materialize(wanted.select("activity_id")), ["activity_id"], "semi")
-    return top_per_group(chosen, ["target_chembl_id"], ["activity_id"], size)
+    wanted = targets.select(TARGET).distinct()
+    records = filter_activities(activities, units=None).where(_within_range(wanted, TARGET))
+    ids = records.select(TARGET, "activity_id").join(broadcast_if_small(wanted), TARGET, "semi")
+    first_ids = materialize(top_per_group(ids, [TARGET], ["activity_id"], size).select("activity_id"))
+    chosen = skew_join(records.where(_within_range(first_ids, "activity_id")), first_ids, ["activity_id"], "semi")
+    return top_per_group(chosen, [TARGET], ["activity_id"], size)
 
 
 def probe_records(resolved: DataFrame, activities: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -50,3 +51,7 @@ def probe_records(resolved: DataFrame, activities: DataFrame, size: int = SAMPLE
     samples = materialize(sample_activities(activities, requests, size))
     answered = skew_join(spread(requests, "lookup_id"), samples, ["target_chembl_id"])
     return answered.select("lookup_id", "rank", *activities.columns)
+
+
+def _within_range(rows: DataFrame, column: str) -> Column:
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

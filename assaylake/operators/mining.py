@@ -11,7 +11,7 @@ from assaylake.distributed.skew import skew_join
 from assaylake.functions.potency import ACTIVE, potency_band
 from assaylake.functions.rendering import render_labels
 from assaylake.operators.reports import union_by_name
-from assaylake.runtime import collect_bounded, materialize
+from assaylake.runtime import materialize
 from assaylake.schemas import distinct_names
 
 MIN_RECURRENCE = 2
@@ -39,6 +39,25 @@ def molecule_profiles(silver: DataFrame) -> DataFrame:
     )
 
 
+def profiles_in_row_order(silver: DataFrame) -> DataFrame:
+    """Like :func:`molecule_profiles`, for rows ordered by their ``place``. Null labels and names are skipped."""
+    name = F.when(F.isnotnull("nombre"), F.struct("place", "nombre"))
+    by_label = silver.dropna(subset="id_farmaco").groupBy("id_farmaco", "diana_objetivo").agg(
+        F.count("diana_objetivo").alias("rows"),
+        F.min("place").alias("place"),
+        F.sum("pchembl").alias("potency"),
+        F.count("pchembl").alias("measured"),
+        F.min(name).alias("name"),
+    )
+    label = F.when(F.isnotnull("diana_objetivo"), F.struct("place", "diana_objetivo"))
+    return by_label.groupBy("id_farmaco").agg(
+        F.sum("rows").alias("num_apariciones"),
+        F.sort_array(F.collect_list(label))["diana_objetivo"].alias("lista_dianas"),
+        F.try_divide(F.sum("potency"), F.sum("measured")).alias("potencia_media"),
+        F.min("name")["nombre"].alias("nombre"),
+    )
+
+
 def filter_multitarget(profiles: DataFrame, by: Literal["rows", "targets"] = "rows") -> DataFrame:
     """The molecules that recur: in several ``rows``, even on one target, or on several ``targets``."""
     recurrence = {"rows": F.col("num_apariciones"), "targets": F.size("lista_dianas")}[by]
@@ -75,32 +94,37 @@ def distinct_target_compounds(silver: DataFrame) -> DataFrame:
 
 def panel_labels(panel: DataFrame) -> list[str]:
     """The panel's labels, in panel order."""
-    entries = collect_bounded(panel.select("panel_pos", "diana_objetivo"), "panel entries")
-    return [label for _, label in sorted(entries)]
+    return [row.diana_objetivo for row in panel.orderBy("panel_pos").collect()]
+
+
+def potency_rows(silver: DataFrame, panel: DataFrame) -> DataFrame:
+    """One row per molecule with its ``cells``: its highest potency at each ``place`` of the panel, from 1."""
+    places = with_global_rank(panel.select("panel_pos"), ["panel_pos"], "place")
+    highest = silver.groupBy("id_farmaco", "panel_pos").agg(F.max("pchembl").alias("pchembl"))
+    cells = F.sort_array(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), "pchembl")))
+    return skew_join(highest, materialize(places), ["panel_pos"]).groupBy("id_farmaco").agg(cells.alias("cells"))
 
 
-def wide_potency_matrix(silver: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per molecule and one column per label, holding its highest potency there or null."""
-    highest = [F.max(F.when(F.col("diana_objetivo") == label, F.col("pchembl"))) for label in labels]
-    rows = silver.groupBy("id_farmaco").agg(F.array(*highest).alias("potencies"))
-    matrix = rows.select("id_farmaco", *[F.get("potencies", place) for place in range(len(labels))])
+def wide_potency_matrix(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The :func:`potency_rows` with one column per label, which is null where a molecule is untested."""
+    potencies = [f"try_element_at(cells, {place})" for place in range(1, len(labels) + 1)]
+    matrix = rows.withColumn("cells", F.map_from_entries("cells")).selectExpr("id_farmaco", *potencies)
     return matrix.toDF(*distinct_names(["id_farmaco", *labels]))
 
 
-def matrix_profiles(matrix: DataFrame) -> DataFrame:
-    """Each matrix row in short: a letter per label for its band, and the range of its potencies."""
+def matrix_profiles(rows: DataFrame, width: int) -> DataFrame:
+    """The :func:`potency_rows` in short: a letter per panel entry for its band, and the range of the potencies."""
 
-    def letter(potency: Column) -> Column:
-        return F.when(potency.isNull(), UNTESTED_LETTER).otherwise(potency_band(potency, BAND_LETTERS))
+    def spell(letters: Column, cell: Column) -> Column:
+        before = F.rpad(letters, cell["place"] - 1, UNTESTED_LETTER)
+        return F.concat(before, potency_band(cell["pchembl"], BAND_LETTERS))
 
-    places = [f"label_{place}" for place in range(1, len(matrix.columns))]
-    potencies = F.array(*places).cast("array<double>")
-    return matrix.toDF("id_farmaco", *places).select(
+    return rows.select(
         "id_farmaco",
-        F.array_join(F.transform(potencies, letter), "").alias("profile"),
-        F.size(F.array_compact(potencies)).alias("tested"),
-        F.array_max(potencies).alias("best_pchembl"),
-        F.array_min(potencies).alias("worst_pchembl"),
+        F.rpad(F.aggregate("cells", F.lit(""), spell), width, UNTESTED_LETTER).alias("profile"),
+        F.size("cells").alias("tested"),
+        F.array_max("cells.pchembl").alias("best_pchembl"),
+        F.array_min("cells.pchembl").alias("worst_pchembl"),
     )
 
 

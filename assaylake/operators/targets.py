@@ -4,19 +4,17 @@ The latest response of each disease is chosen in one shuffle. Every later window
 response, so it needs no further shuffle and cannot grow beyond one body's entries.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from assaylake.distributed.ranking import first_per_group, top_per_group
 from assaylake.functions.numbers import round_half_even
 from assaylake.functions.scores import first_class, max_score, score_or_zero, scores_to_map
-from assaylake.runtime import collect_bounded
+from assaylake.runtime import broadcast_if_small
 from assaylake.sources.responses import (
     ASSOCIATIONS,
     OK,
@@ -184,9 +182,11 @@ def classify_targets(scored: DataFrame, limits: Thresholds = THRESHOLDS) -> Data
     return scored.withColumn("category", evidence_category("{}_score", limits))
 
 
-def classify_top(entries: DataFrame, size: int = CLASSIFIED_PER_DISEASE, keep: Sequence[str] = ()) -> DataFrame:
+def classify_top(
+    entries: DataFrame, size: int = CLASSIFIED_PER_DISEASE, keep: Sequence[str] = (), limits: Thresholds = THRESHOLDS
+) -> DataFrame:
     """Each disease's top entries, scored by datasource and classified."""
-    return classify_targets(score_by_datasource(top_n(entries, size), "disease_id", "rank", *keep))
+    return classify_targets(score_by_datasource(top_n(entries, size), "disease_id", "rank", *keep), limits)
 
 
 def classified_targets(responses: DataFrame) -> DataFrame:
@@ -227,12 +227,10 @@ def panel_scores(responses: DataFrame, gene_panel: DataFrame, depth: int = PANEL
     best = top_n(disease_entries(latest_lists(responses, columns), columns, keep_empty=True), depth)
     # In ascending order, the last score of a repeated target is its highest.
     ascending = F.sort_array(F.collect_list(F.struct("score", F.col("target_id").alias("id"))))
-    genes = [gene.asDict() for gene in collect_bounded(gene_panel, "panel genes")]
-    each_gene = F.inline(F.from_json(F.lit(json.dumps(genes)), ArrayType(gene_panel.schema)))
     return (
         best.groupBy("disease_id")
         .agg(ascending.alias("scores"))
-        .select("disease_id", "scores", each_gene)
+        .join(broadcast_if_small(gene_panel))
         .withColumn("score", score_or_zero(F.col("scores"), F.col("ensembl_id")))
         .withColumn("score_open_targets", round_half_even(F.col("score"), BY_DATATYPE.digits))
         .select("disease_id", "diana_objetivo", "ensembl_id", "score_open_targets")

@@ -9,30 +9,45 @@ from assaylake.operators import archive, reports, silver
 from assaylake.plans.bioactivity import stages
 from assaylake.plans.inputs import panel_archive, whole_archive
 from assaylake.sources.csv_files import read_csv_typed
-from assaylake.sources.tables import read_table
+from assaylake.sources.filesystem import files_signature
+from assaylake.sources.tables import read_table, table_path
 from assaylake.sources.workspace import Workspace, log
 
 _FREE_TEXT = ["assay_description", "molecule_pref_name", "canonical_smiles"]
 
 
 def consolidate_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, raw_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    raw_dir: str | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Clean the panel's raw files, whatever their headers, into one silver export. No files, no export."""
+    """Clean the panel's raw files, whatever their headers, into one silver export. No files, no export.
+
+    An ``ordered`` export follows the panel, the file names and the records in each file, at the price of a sort.
+    """
     files = panel_archive(spark, data_dir, raw_dir)
-    cleaned = silver.clean(files.table(silver.SILVER_INPUTS)).select(*silver.SILVER_COLUMNS)
+    cleaned = silver.clean(files.table(silver.SILVER_INPUTS, numbered=True))
     if files.files.isEmpty():
         log.warning("No raw file belongs to the panel, so nothing was written.")
-        return cleaned
+        return cleaned.select(*silver.SILVER_COLUMNS)
     workspace = Workspace(spark, output_dir)
-    stored = workspace.store("consolidated", cleaned)
-    stages.export_silver(workspace, stored)
+    stored = workspace.store("consolidated", cleaned.select(*silver.SILVER_COLUMNS, "file_name", "place"))
+    exported = archive.in_file_order(stored, read_table(spark, data_dir, "panel")) if ordered else stored
+    stages.export_silver(workspace, exported)
     workspace.report("consolidated_rows", reports.count_with_total(stored))
-    return stored
+    return stored.select(*silver.SILVER_COLUMNS)
 
 
 def run_track_from_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, raw_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    raw_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Run the whole bioactivity track on the panel's raw files instead of landed records, and reconcile its layers.
 
@@ -41,8 +56,9 @@ def run_track_from_raw_files(
     workspace = Workspace(spark, output_dir)
     panel = read_table(spark, data_dir, "panel").withColumn("diana_objetivo", F.upper("diana_objetivo"))
     records = archive.activity_records(panel_archive(spark, data_dir, raw_dir))
-    stages.bioactivity_track(workspace, records, panel).run()
-    return stages.reconcile_layers(workspace, panel)
+    inputs = files_signature(spark, raw_dir or table_path(data_dir, "raw_exports"), table_path(data_dir, "panel"))
+    stages.bioactivity_track(workspace, records, panel, inputs, table).run()
+    return stages.reconcile_layers(workspace, panel, table)
 
 
 def import_raw_files(

@@ -1,5 +1,5 @@
 -- uses: raw_cells
-SELECT file_name,
+SELECT file_name, line,
        max(text) FILTER (column_name = 'activity_id') AS activity_id,
        max(text) FILTER (column_name = 'molecule_chembl_id') AS molecule_chembl_id,
        max(text) FILTER (column_name = 'molecule_pref_name') AS molecule_pref_name,

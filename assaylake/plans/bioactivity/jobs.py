@@ -7,8 +7,10 @@ from assaylake import schemas
 from assaylake.operators import genes, mining, silver
 from assaylake.plans.bioactivity import stages
 from assaylake.plans.inputs import panel_silver
+from assaylake.plans.track import Track
 from assaylake.runtime import materialize
-from assaylake.sources.tables import read_table, read_tables
+from assaylake.sources import sql_tables
+from assaylake.sources.tables import read_table, read_tables, table_signature
 from assaylake.sources.workspace import Workspace
 
 
@@ -41,11 +43,29 @@ def quarantine_silver_rejects(spark: SparkSession, data_dir: str, output_dir: st
     return rejects.select("diana_objetivo", "activity_id", "standard_value", "pchembl_value", "reason")
 
 
-def load_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export silver as CSV, replace the gold SQL table from that export, and count its rows per label."""
+def load_gold(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: str | None = None,
+    table: str | None = None,
+    jdbc_url: str | None = None,
+) -> DataFrame:
+    """Replace the gold SQL table from a silver export, and count its rows per label.
+
+    Without an ``export``, one is made from the landed records first. Without a ``table`` name, the table is named
+    after ``output_dir``. With a ``jdbc_url``, the table of that name in that database is replaced too.
+    """
     workspace = Workspace(spark, output_dir)
-    export = stages.export_silver(workspace, panel_silver(spark, data_dir))
-    return stages.load_gold_table(workspace, export)
+    if export:
+        records = stages.read_export(spark, export)
+    else:
+        records = stages.through_export(workspace, panel_silver(spark, data_dir))
+    summary, name = stages.load_gold_table(workspace, records, table), workspace.table_name(stages.GOLD, table)
+    if jdbc_url:
+        sql_tables.replace_jdbc_table(spark.table(name), jdbc_url, name)
+    return summary
 
 
 def mine_multitarget(
@@ -55,43 +75,82 @@ def mine_multitarget(
 
     By default two measurements make a molecule recur, even on one target; ``by="targets"`` asks for two labels.
     """
-    ranked = stages.publish_multitarget(Workspace(spark, output_dir), panel_silver(spark, data_dir), by)
-    return mining.with_rendered_labels(ranked)
+    profiles = mining.molecule_profiles(panel_silver(spark, data_dir))
+    return mining.with_rendered_labels(stages.publish_multitarget(Workspace(spark, output_dir), profiles, by))
+
+
+def load_and_mine_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export: str | None = None,
+    table: str | None = None,
+    by: str = "rows",
+) -> DataFrame:
+    """Load an existing silver export into a gold table and mine it, without touching the export.
 
+    The ``export`` is a CSV file or folder, by default the one that earlier jobs left in ``data_dir``. Labels and names
+    follow the order of its records. ``gold_rows`` counts each mined molecule's rows in the stored ``table``.
+    """
+    workspace = Workspace(spark, output_dir)
+    records = stages.read_export(spark, export or Workspace(spark, data_dir).path("exports", stages.SILVER))
+    workspace.report("gold_rows", stages.load_gold_table(workspace, records, table))
+    ranked = stages.publish_multitarget(workspace, mining.profiles_in_row_order(records), by)
+    gold = spark.table(workspace.table_name(stages.GOLD, table))
+    counts = gold.groupBy("id_farmaco").agg(F.count("*").alias("gold_rows"))
+    return mining.with_rendered_labels(ranked).drop("rank").join(counts, "id_farmaco", "left")
 
-def run_bioactivity_track(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages that ``output_dir`` does not hold finished yet, and reconcile the layers per label.
+
+def run_bioactivity_track(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str | None = None
+) -> DataFrame:
+    """Run all stages that ``output_dir`` does not hold finished from these inputs, and reconcile the layers per label.
 
     The layers are built first and published by a second start, which knows only what the first one stored.
     """
     workspace = Workspace(spark, output_dir)
-    selected, panel = _selection_and_panel(spark, data_dir)
-    stages.bioactivity_track(workspace, selected, panel).run(until=stages.SILVER)
-    stages.bioactivity_track(workspace, selected, panel).run()
-    return stages.reconcile_layers(workspace, panel)
+    _track(workspace, data_dir, table).run(until=stages.SILVER)
+    _track(workspace, data_dir, table).run()
+    return stages.reconcile_layers(workspace, read_table(spark, data_dir, "panel"), table)
 
 
 def run_bioactivity_stage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage: str = stages.BRONZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stage: str = stages.BRONZE,
+    table: str | None = None,
 ) -> DataFrame:
     """Run, or run again, one of the stages bronze, silver, gold and multitarget, and show the track's progress."""
-    selected, panel = _selection_and_panel(spark, data_dir)
-    track = stages.bioactivity_track(Workspace(spark, output_dir), selected, panel)
+    track = _track(Workspace(spark, output_dir), data_dir, table)
     track.run_stage(stage)
     return track.progress()
 
 
-def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the target id of each typed gene name, showing misses and names with several candidates."""
-    return genes.resolve_targets(*read_tables(spark, data_dir, "gene_lookups", "target_dictionary"))
+def resolve_target(spark: SparkSession, data_dir: str, *, gene: str | None = None) -> DataFrame:
+    """Find the target id of each name in ``gene_lookups``, or of one ``gene``, showing misses and ambiguous names."""
+    if gene is None:
+        lookups = read_table(spark, data_dir, "gene_lookups")
+    else:
+        lookups = spark.range(1, numPartitions=1).select("id", F.lit(gene)).toDF("lookup_id", "gene_name")
+    return genes.resolve_targets(lookups, read_table(spark, data_dir, "target_dictionary"))
 
 
-def probe_gene(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the first ten IC50 records of each typed gene's target, and report the names that match nothing."""
+def probe_gene(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    gene: str | None = None,
+    size: int = genes.SAMPLE_SIZE,
+) -> DataFrame:
+    """Export the first IC50 records of the target of each typed gene, or of one ``gene``, and report the misses."""
     workspace = Workspace(spark, output_dir)
-    resolved = materialize(resolve_target(spark, data_dir))
+    resolved = materialize(resolve_target(spark, data_dir, gene=gene))
     workspace.report("unresolved_genes", resolved.where(F.isnull("target_chembl_id")).groupBy("gene_name").count())
-    records = genes.probe_records(resolved, read_table(spark, data_dir, "activities"))
+    records = materialize(genes.probe_records(resolved, read_table(spark, data_dir, "activities"), size))
     workspace.export("gene_probes", records)
     shown = ["target_chembl_id", "activity_id", "molecule_chembl_id", "standard_value", "standard_units"]
     return records.select("lookup_id", "rank", *shown)
@@ -100,3 +159,8 @@ def probe_gene(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def _selection_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     activities, panel = read_tables(spark, data_dir, "activities", "panel")
     return silver.bronze_rows(activities, panel), panel
+
+
+def _track(workspace: Workspace, data_dir: str, table: str | None) -> Track:
+    inputs = table_signature(workspace.spark, data_dir, "activities", "panel")
+    return stages.bioactivity_track(workspace, *_selection_and_panel(workspace.spark, data_dir), inputs, table)

@@ -1,6 +1,6 @@
 """The stages of the bioactivity track: what each stores and reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -34,31 +34,46 @@ def export_silver(workspace: Workspace, silver_rows: DataFrame) -> str:
     return workspace.export(SILVER, silver_rows.select(*silver.SILVER_COLUMNS))
 
 
-def load_gold_table(workspace: Workspace, export: str) -> DataFrame:
-    """Replace the gold table from a silver ``export``, and return its rows per label as SQL counts them.
-
-    A missing or half-written export raises, and leaves the table as it is.
-    """
-    spark = workspace.spark
-    is_file = filesystem.exists(spark, export) and not filesystem.is_folder(spark, export)
-    if not is_file and not filesystem.is_complete(spark, export):
+def require_export(spark: SparkSession, export: str) -> str:
+    """The path of a CSV file or a folder of them, after making sure that it is there and not half written."""
+    is_there = filesystem.exists(spark, export) and not filesystem.exists(spark, f"{export}/_temporary")
+    if not is_there or not (filesystem.is_complete(spark, export) or filesystem.list_files(spark, export).head(1)):
         raise MissingInputError(f"There is no complete silver export at {export}.")
-    workspace.replace_table(GOLD, csv_files.read_csv_typed(spark, export, schemas.SILVER))
-    return sql_tables.query_table(spark, GOLD_SUMMARY_SQL, workspace.table_name(GOLD))
+    return export
+
+
+def load_gold_table(workspace: Workspace, rows: DataFrame, table: str | None = None) -> DataFrame:
+    """Replace the gold table by the silver ``rows``, and return its rows per label as SQL counts them."""
+    workspace.replace_table(GOLD, rows.select(*silver.SILVER_COLUMNS), table)
+    return sql_tables.query_table(workspace.spark, GOLD_SUMMARY_SQL, workspace.table_name(GOLD, table))
+
+
+def through_export(workspace: Workspace, silver_rows: DataFrame) -> DataFrame:
+    """Replace the silver export, and read it back with typed columns."""
+    export = require_export(workspace.spark, export_silver(workspace, silver_rows))
+    return csv_files.read_csv_typed(workspace.spark, export, schemas.SILVER)
+
+
+def read_export(spark: SparkSession, export: str) -> DataFrame:
+    """The typed records of any silver ``export``, each with its ``place``. A missing or half-written one raises."""
+    return csv_files.read_csv_in_order(spark, require_export(spark, export), schemas.SILVER)
 
 
-def publish_multitarget(workspace: Workspace, silver_rows: DataFrame, by: str = "rows") -> DataFrame:
+def publish_multitarget(workspace: Workspace, profiles: DataFrame, by: str = "rows") -> DataFrame:
     """Export the ranked recurring molecules, and report their number and the first ten."""
-    ranked = mining.rank_multitarget(mining.filter_multitarget(mining.molecule_profiles(silver_rows), by))
+    ranked = mining.rank_multitarget(mining.filter_multitarget(profiles, by))
     workspace.export(MULTITARGET, ranked)
     workspace.report("multitarget", reports.headline(ranked, ["rank"]))
     return ranked
 
 
-def bioactivity_track(workspace: Workspace, selected: DataFrame, panel: DataFrame) -> Track:
+def bioactivity_track(
+    workspace: Workspace, selected: DataFrame, panel: DataFrame, inputs: str, table: str | None = None
+) -> Track:
     """The stages ``bronze``, ``silver``, ``gold`` and ``multitarget``, from the ``selected``, labelled records.
 
-    Each later stage reads the stored layer before it.
+    ``inputs`` is the signature of the files behind those records and the panel. Each later stage reads the stored
+    layer before it.
     """
     positions = broadcast_if_small(panel.groupBy("diana_objetivo").agg(F.min("panel_pos").alias("panel_pos")))
 
@@ -67,27 +82,28 @@ def bioactivity_track(workspace: Workspace, selected: DataFrame, panel: DataFram
         store_silver(workspace, stored.join(positions, "diana_objetivo", "semi"))
 
     def load() -> None:
-        workspace.report("gold_rows", load_gold_table(workspace, export_silver(workspace, workspace.load(SILVER))))
+        exported = through_export(workspace, workspace.load(SILVER))
+        workspace.report("gold_rows", load_gold_table(workspace, exported, table))
 
     def mine() -> None:
-        ranked = publish_multitarget(workspace, workspace.load(SILVER).join(positions, "diana_objetivo"))
-        workspace.store(MULTITARGET, ranked)
+        profiles = mining.molecule_profiles(workspace.load(SILVER).join(positions, "diana_objetivo"))
+        workspace.store(MULTITARGET, publish_multitarget(workspace, profiles))
 
     stages = {
-        BRONZE: Stage(lambda: store_bronze(workspace, selected, panel)),
+        BRONZE: Stage(lambda: store_bronze(workspace, selected, panel), inputs=inputs),
         SILVER: Stage(clean, needs=BRONZE),
-        GOLD: Stage(load, needs=SILVER),
+        GOLD: Stage(load, needs=SILVER, inputs=table or ""),
         MULTITARGET: Stage(mine, needs=SILVER),
     }
     return Track(workspace, stages)
 
 
-def reconcile_layers(workspace: Workspace, panel: DataFrame) -> DataFrame:
+def reconcile_layers(workspace: Workspace, panel: DataFrame, table: str | None = None) -> DataFrame:
     """Per label, its rows in each stored layer and the mined molecules that list it."""
     return reports.count_per_panel_entry(
         panel,
         bronze_rows=bronze.read_bronze(workspace.spark, workspace.path(BRONZE)),
         silver_rows=workspace.load(SILVER, schemas.SILVER),
-        gold_rows=workspace.load(f"tables/{GOLD}", schemas.SILVER),
+        gold_rows=workspace.spark.read.schema(schemas.SILVER).parquet(workspace.table_path(GOLD, table)),
         multitarget_molecules=workspace.load(MULTITARGET).select(F.explode("lista_dianas").alias("diana_objetivo")),
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.operators import drugs, evidence, targets
+from assaylake.operators import drugs, evidence, panels, targets
 from assaylake.plans.inputs import all_measurements, both_responses, panel_silver
+from assaylake.runtime import materialize
+from assaylake.schemas import TARGET
 from assaylake.sources.tables import read_table, read_tables
 from assaylake.sources.workspace import Workspace
 
@@ -26,6 +28,28 @@ def rank_molecules_by_evidence(spark: SparkSession, data_dir: str, output_dir: s
     return stored
 
 
+def mine_disease_panels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    depth: int = targets.CLASSIFIED_PER_DISEASE,
+    size: int = panels.SHORTLIST,
+) -> DataFrame:
+    """Make each disease's ``depth`` best targets its screening panel, and shortlist the molecules potent on several.
+
+    Molecules rank by how many of those targets they hit, then by their weakest potency among them.
+    """
+    workspace = Workspace(spark, output_dir)
+    responses, dictionary = read_tables(spark, data_dir, "association_responses", "target_dictionary")
+    symbols = materialize(panels.resolved_symbols(responses, dictionary, depth))
+    workspace.report("unresolved_symbols", symbols.where(F.isnull(TARGET)).groupBy("symbol").count())
+    stored = workspace.store("disease_panels", symbols.select("disease_id", TARGET).dropna().distinct())
+    best = workspace.store("disease_shortlists", panels.shortlists(stored, all_measurements(spark, data_dir), size))
+    workspace.export("disease_shortlists", best.orderBy("disease_id", "rank"))
+    return best
+
+
 def evidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the evidence ids that really occur in each vocabulary, so that no score rests on an absent one."""
     return evidence.coverage(read_table(spark, data_dir, "association_responses"))

@@ -1,53 +1,132 @@
 """Jobs that fetch responses, validate them, and turn them into flat tables."""
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.scores import first_class
 from assaylake.operators import drugs, targets, validation
+from assaylake.operators.silver import SILVER_INPUTS
 from assaylake.plans.ingest import landing
 from assaylake.plans.inputs import both_responses
 from assaylake.runtime import materialize
-from assaylake.sources import filesystem, services
-from assaylake.sources.fetcher import Fetcher
+from assaylake.sources import activity_json, filesystem, services
+from assaylake.sources.fetcher import POLITE_CONCURRENCY, Fetcher
 from assaylake.sources.responses import ASSOCIATIONS, OK
-from assaylake.sources.tables import DEFAULT_DISEASE, make_panel, read_table, table_path
-from assaylake.sources.transports import STRICT, TOLERANT
+from assaylake.sources.tables import DEFAULT_DISEASE, make_panel, read_table, read_tables, table_path
+from assaylake.sources.transports import REPLAY, STRICT, TOLERANT, RetryPolicy, Transport, resolve_transport
 from assaylake.sources.workspace import Workspace
 
+# The page sizes at which ``activity_pages`` and ``disease_pages`` are recorded.
+RECORDS_PER_RECORDED_PAGE, ENTRIES_PER_RECORDED_PAGE = 20, 100
+
 
 def fetch_responses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    transport: str | Transport = REPLAY,
+    concurrency: int = 0,
+    pause_seconds: float = TOLERANT.pause_seconds,
+    requests_per_commit: int = 0,
+    strict: bool = False,
+    requests: str | None = None,
 ) -> DataFrame:
-    """Answer ``service_requests`` from their recorded replies, with timeouts and retries, and store the outcome.
+    """Send ``service_requests``, or the table at ``requests``, with timeouts and retries, and store the outcome.
 
+    The ``transport`` is ``replay``, which answers from the recorded replies and waits out no pauses, ``http``, or a
+    function of your own. At most ``concurrency`` requests are in flight: by default 8, or in a replay one per core.
     A rerun sends only what has no stored response. In ``strict`` mode there is one attempt, and a failure raises.
     """
-    fetcher = Fetcher.replaying(policy=STRICT if strict else TOLERANT)
+    fetcher = _fetcher(spark, transport, concurrency, STRICT if strict else RetryPolicy(pause_seconds=pause_seconds))
+    wanted = spark.read.parquet(requests) if requests else read_table(spark, data_dir, "service_requests")
     path = Workspace(spark, output_dir).path("fetched", "responses")
-    return fetcher.fetch(read_table(spark, data_dir, "service_requests"), path).drop("fetched_at")
-
-
-def fetch_activities_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Download the IC50 records of the panel's targets over the network; a rerun asks only for missing pages.
+    return replace(fetcher, requests_per_commit=requests_per_commit).fetch(wanted, path).drop("fetched_at")
+
+
+def fetch_activities_live(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    transport: str | Transport = REPLAY,
+    concurrency: int = 0,
+    pause_seconds: float = TOLERANT.pause_seconds,
+    release: int = 0,
+    refresh: bool = False,
+) -> DataFrame:
+    """Page through the bioactivity service for the panel's IC50 records, and land every listing that comes whole.
 
-    If ``data_dir`` has no panel, the default one is used and stored beside the records.
+    A replay fetches all releases in ``activity_pages``; any other ``transport`` stores what it gets as ``release``.
+    A rerun asks only for pages without an answer, or with ``refresh`` for all. If ``data_dir`` has no panel, the
+    default one is used and stored beside the records. See :func:`fetch_responses` for the other options.
     """
     workspace = Workspace(spark, output_dir)
     if filesystem.exists(spark, table_path(data_dir, "panel")):
         panel = read_table(spark, data_dir, "panel")
     else:
         panel = workspace.store("panel.parquet", make_panel(spark))
-    return landing.land_activities(workspace, panel, Fetcher())
+    fetcher = _fetcher(spark, transport, concurrency, RetryPolicy(pause_seconds=pause_seconds))
+    if transport == REPLAY:
+        listings, page_size = read_table(spark, data_dir, "activity_pages"), RECORDS_PER_RECORDED_PAGE
+        fetcher = replace(fetcher, recordings=services.recordings(listings, *services.LISTING, "page_offset"))
+    else:
+        listings, page_size = panel.withColumn("release_id", F.lit(release).cast("long")), services.PAGE_SIZE
+    landed = landing.land_activities(workspace, panel, listings, fetcher, page_size, refresh)
+    place = ["diana_objetivo", "release_id", "pos", "attempts"]
+    return landed.select(*place, "activity_id", *SILVER_INPUTS, "ligand_efficiency.lle")
 
 
 def fetch_evidence_live(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, diseases: str = DEFAULT_DISEASE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    transport: str | Transport = REPLAY,
+    concurrency: int = 0,
+    pause_seconds: float = TOLERANT.pause_seconds,
+    diseases: str | None = None,
+    drug_depth: int = 0,
+    refresh: bool = True,
 ) -> DataFrame:
-    """Download the targets and drugs of comma-separated ``diseases`` over the network, and count the outcomes."""
-    wanted = spark.range(1).select(F.explode(F.lit(diseases.split(","))).alias("disease_id"))
-    responses = landing.land_evidence(Workspace(spark, output_dir), wanted, Fetcher())
-    return validation.response_statuses(*responses).groupBy("kind", "status").count()
+    """Land all targets of the comma-separated ``diseases``, and their drugs, and give the outcome of each lookup.
+
+    Without ``diseases``, a replay fetches all in ``disease_pages`` and any other ``transport`` the default one. With a
+    ``drug_depth``, only so many of each disease's best targets are looked up. Responses are added to those of earlier
+    runs. A run that stopped is resumed, and without ``refresh`` so is one that ended, which retries its failures.
+    """
+    fetcher = _fetcher(spark, transport, concurrency, RetryPolicy(pause_seconds=pause_seconds))
+    wanted = spark.range(1).select(F.explode(F.lit((diseases or DEFAULT_DISEASE).split(","))).alias("disease_id"))
+    page_size = services.PAGE_SIZE
+    if transport == REPLAY:
+        pages, drug_replies = read_tables(spark, data_dir, "disease_pages", "service_requests")
+        page_size = ENTRIES_PER_RECORDED_PAGE
+        recorded = services.recordings(pages, "request_key", F.col("page_index") * page_size)
+        fetcher = replace(fetcher, recordings=recorded.union(services.recordings(drug_replies, "request_key")))
+        wanted = wanted if diseases else pages.select(F.col("request_key").alias("disease_id"))
+    responses = landing.land_evidence(Workspace(spark, output_dir), wanted, fetcher, page_size, drug_depth, refresh)
+    return validation.response_statuses(*responses).select("kind", "request_key", "status", "entries")
+
+
+def import_activity_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, json_dir: str | None = None
+) -> DataFrame:
+    """Turn saved answers of the bioactivity service, overlapping and partly broken, into an ``activities`` table.
+
+    The answers are the JSON files in ``json_dir``, in the order of their names, or else the recorded replies of
+    ``activity_pages``. The last version of a record counts. ``output_dir`` can then serve as a ``data_dir``.
+    """
+    if json_dir:
+        answers = activity_json.saved_answers(spark, json_dir)
+    else:
+        answers = activity_json.recorded_answers(read_table(spark, data_dir, "activity_pages"))
+    described = ["target_chembl_id", "molecule_chembl_id", "assay_description", "canonical_smiles"]
+    measured = ["standard_value", "pchembl_value", "document_year", "src_id", "ligand_efficiency.lle"]
+    imported = landing.import_answers(Workspace(spark, output_dir), answers)
+    return imported.select("activity_id", *described, *measured, "copies")
 
 
 def check_responses(
@@ -90,5 +169,11 @@ def drug_refetch_worklist(spark: SparkSession, data_dir: str, output_dir: str |
     """Find the top targets that only seem drugless or are out of date, and store requests ready to be sent."""
     workspace = Workspace(spark, output_dir)
     worklist = workspace.store("refetch_worklist", validation.refetch_worklist(*both_responses(spark, data_dir)))
-    workspace.store("drug_requests", services.drug_requests(worklist))
+    workspace.store("drug_requests", services.drug_requests(worklist, run=uuid.uuid4().hex))
     return worklist
+
+
+def _fetcher(spark: SparkSession, transport: str | Transport, concurrency: int, policy: RetryPolicy) -> Fetcher:
+    if transport == REPLAY:
+        concurrency, policy = concurrency or spark.sparkContext.defaultParallelism, replace(policy, pause_seconds=0.0)
+    return Fetcher(resolve_transport(transport), policy, concurrency or POLITE_CONCURRENCY)

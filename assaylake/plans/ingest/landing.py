@@ -1,31 +1,120 @@
 """Landing the remote services' data as input tables, so that a workspace can serve as a ``data_dir``."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.operators import targets
-from assaylake.sources import services
+from assaylake import schemas
+from assaylake.distributed.ranking import first_per_group
+from assaylake.distributed.skew import skew_join
+from assaylake.operators import reports, targets
+from assaylake.runtime import broadcast_if_small, materialize, spread
+from assaylake.sources import activity_json, bronze, filesystem, services
 from assaylake.sources.fetcher import Fetcher
+from assaylake.sources.services import LISTING
+from assaylake.sources.tables import read_table, table_path
 from assaylake.sources.workspace import Workspace
 
+_ENDED = " ended"
+
 
 def land_activities(
-    workspace: Workspace, panel: DataFrame, fetcher: Fetcher, page_size: int = services.PAGE_SIZE
+    workspace: Workspace,
+    panel: DataFrame,
+    listings: DataFrame,
+    fetcher: Fetcher,
+    page_size: int = services.PAGE_SIZE,
+    refresh: bool = False,
 ) -> DataFrame:
-    """Fetch the panel's IC50 records and store them as the ``activities`` table."""
-    records = services.fetch_activities(panel, fetcher, workspace.path("fetched", "activity_pages"), page_size)
-    return workspace.store("activities.parquet", records)
+    """Fetch those ``listings`` that are of panel targets, and return the records of the ones that land.
+
+    A listing lands only if all its pages are usable. It then replaces its folder in ``landed_activities``, under each
+    label of its target; other listings keep what they had. The latest version of every record landed so far makes up
+    the ``activities`` table.
+    """
+    labels = broadcast_if_small(panel.select("diana_objetivo", schemas.TARGET))
+    with _run(workspace, "activities", refresh) as run:
+        wanted, path = listings.join(labels, schemas.TARGET, "semi"), workspace.path("fetched", "activity_pages")
+        pages = services.fetch_activity_pages(wanted, fetcher, path, run, page_size)
+        reason = F.min_by(F.coalesce("error", F.lit("the answer has no list of records")), "offset").alias("reason")
+        unusable = pages.where(F.isnull("listed")).groupBy(*LISTING).agg(F.min("offset").alias("offset"), reason)
+        whole = skew_join(pages, workspace.report("failed_listings", unusable), LISTING, "anti")
+        labelled = whole.where(F.size("listed") > 0).join(labels, schemas.TARGET)
 
+        folder = ["diana_objetivo", "release_id"]
+        records = activity_json.unnest_records(labelled.select(*folder, "offset", "attempts", "listed"))
+        placed = records.withColumn("pos", F.col("offset") + F.col("pos")).drop("offset")
+        stored = bronze.write_by_target(placed, workspace.path("landed_activities"), "release_id")
+        workspace.report("landed_rows", reports.count_per_panel_entry(panel, total=stored))
+        named, newest_first = stored.dropna(subset="activity_id"), [F.desc("release_id"), F.desc("pos"), folder[0]]
+        _store_activities(workspace, first_per_group(named, ["activity_id"], newest_first))
+    return skew_join(stored, labelled.select(*folder).distinct(), folder, "semi")
 
-def land_evidence(workspace: Workspace, diseases: DataFrame, fetcher: Fetcher) -> tuple[DataFrame, DataFrame]:
-    """Fetch each disease's targets, then the drugs of its top ones, and store both response tables.
 
-    A target that many diseases share is asked about once. A restart asks again only what has not succeeded.
+def land_evidence(
+    workspace: Workspace,
+    diseases: DataFrame,
+    fetcher: Fetcher,
+    page_size: int = services.PAGE_SIZE,
+    drug_depth: int = 0,
+    refresh: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch all targets of each disease, then their drugs, add both to the response tables, and return what was added.
+
+    With a ``drug_depth``, drugs are fetched only for so many of each disease's best targets. A target that many
+    diseases share is asked about once.
     """
 
-    def land(name: str, requests: DataFrame) -> DataFrame:
-        fetched = fetcher.fetch(requests, workspace.path("fetched", name), resend_failed=True)
-        return workspace.store(f"{name}.parquet", services.as_landed_responses(fetched))
+    def append(name: str, responses: DataFrame) -> DataFrame:
+        responses, path = materialize(responses), table_path(workspace.root, name)
+        filesystem.make_folder(workspace.spark, path)
+        known = read_table(workspace.spark, workspace.root, name)
+        responses.join(known, "response_id", "anti").write.parquet(path, mode="append")
+        return responses
+
+    with _run(workspace, "evidence", refresh) as run:
+        lists = services.fetch_associations(diseases, fetcher, workspace.path("fetched", "diseases"), run, page_size)
+        lists = append("association_responses", lists)
+        entries = targets.associations(lists)
+        wanted = targets.top_n(entries, drug_depth) if drug_depth else entries
+        drugs = append("drug_responses", services.fetch_drugs(wanted, fetcher, workspace.path("fetched", "drugs"), run))
+    return lists, drugs
+
+
+def import_answers(workspace: Workspace, answers: DataFrame) -> DataFrame:
+    """Store the last version of each record in saved ``answers`` as the ``activities`` table.
+
+    Returns those versions with their number of ``copies``. What cannot be used is set aside with its reason.
+    """
+    listed = activity_json.with_listed_records(spread(answers, "file_name"))
+    marked = listed.withColumn("body", F.when(F.isnull("listed"), F.col("body")))
+    rows = materialize(activity_json.unnest_records(marked, keep_empty=True))
+
+    unreadable = F.lit("not one JSON object with a list of activities").alias("reason")
+    workspace.store("unreadable_files", rows.dropna(subset="body").select("file_name", "body", unreadable))
+    unnamed, reason = rows.where(F.isnotnull("pos") & F.isnull("activity_id")), F.lit("no integer id").alias("reason")
+    workspace.store("records_without_id", unnamed.select("file_name", "pos", *schemas.ACTIVITY.names, reason))
+
+    last = F.max_by(F.struct(*schemas.ACTIVITY.names), F.struct("sequence", "pos")).alias("last")
+    versions = rows.dropna(subset="activity_id").groupBy("activity_id").agg(last, F.count("*").alias("copies"))
+    counted = materialize(versions.select("last.*", "copies"))
+    _store_activities(workspace, counted)
+    return counted
+
+
+def _store_activities(workspace: Workspace, records: DataFrame) -> None:
+    workspace.store("activities.parquet", records.select(*schemas.ACTIVITY.names))
+
 
-    answers = land("association_responses", services.association_requests(diseases, targets.EXPORTED_PER_DISEASE))
-    best = targets.top_n(targets.associations(answers), targets.CLASSIFIED_PER_DISEASE)
-    return answers, land("drug_responses", services.drug_requests(best))
+@contextmanager
+def _run(workspace: Workspace, name: str, refresh: bool) -> Iterator[str]:
+    """The id of the last run, so that it is resumed; or with ``refresh``, if that one has ended, a new id."""
+    path = workspace.path("runs", name)
+    last = filesystem.read_note(workspace.spark, path)
+    run = uuid.uuid4().hex if not last or (refresh and last.endswith(_ENDED)) else last.removesuffix(_ENDED)
+    filesystem.write_note(workspace.spark, path, run)
+    yield run
+    filesystem.write_note(workspace.spark, path, run + _ENDED)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators import archive, silver
-from assaylake.sources.raw_archive import RawArchive
+from assaylake.sources.raw_archive import RawArchive, read_folder
 from assaylake.sources.tables import read_table, read_tables
 
 
@@ -24,15 +24,14 @@ def both_responses(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def whole_archive(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> RawArchive:
     """Every raw CSV file, from the folder ``raw_dir`` or else from the ``raw_exports`` table."""
-    if raw_dir:
-        return RawArchive.from_folder(spark, raw_dir)
-    return RawArchive.from_contents(archive.csv_files(read_table(spark, data_dir, "raw_exports")))
+    return RawArchive.from_contents(archive.csv_files(_raw_files(spark, data_dir, raw_dir)))
 
 
 def panel_archive(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> RawArchive:
     """The raw files named for a panel label, with that label as ``diana_objetivo``."""
     panel = read_table(spark, data_dir, "panel")
-    if raw_dir:
-        folder = RawArchive.from_folder(spark, raw_dir)
-        return RawArchive(archive.panel_files(folder.files, panel), archive.panel_files(folder.records, panel))
-    return RawArchive.from_contents(archive.panel_files(read_table(spark, data_dir, "raw_exports"), panel))
+    return RawArchive.from_contents(archive.panel_files(_raw_files(spark, data_dir, raw_dir), panel))
+
+
+def _raw_files(spark: SparkSession, data_dir: str, raw_dir: str | None) -> DataFrame:
+    return read_folder(spark, raw_dir) if raw_dir else read_table(spark, data_dir, "raw_exports")

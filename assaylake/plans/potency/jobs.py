@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators import assays, mining, potency, sketches
 from assaylake.plans.inputs import all_measurements, panel_silver
+from assaylake.runtime import materialize
 from assaylake.sources.tables import read_table
 from assaylake.sources.workspace import Workspace
 
@@ -15,9 +16,10 @@ def mine_distinct_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def potency_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the molecule-by-label matrix, and spell each row as letters: A strong, M medium, B weak, - untested."""
-    labels = mining.panel_labels(read_table(spark, data_dir, "panel"))
-    matrix = mining.wide_potency_matrix(panel_silver(spark, data_dir), labels)
-    return mining.matrix_profiles(Workspace(spark, output_dir).store("potency_matrix", matrix))
+    panel = read_table(spark, data_dir, "panel")
+    labels, rows = mining.panel_labels(panel), materialize(mining.potency_rows(panel_silver(spark, data_dir), panel))
+    Workspace(spark, output_dir).store("potency_matrix", mining.wide_potency_matrix(rows, labels))
+    return mining.matrix_profiles(rows, len(labels))
 
 
 def potency_band_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Jobs that apply later deliveries, and jobs that reconstruct the past.
 
-The tables that these jobs keep are loaded on the first run into an ``output_dir``. Later runs write only changes.
+The tables that these jobs keep are loaded on the first run into an ``output_dir``. Later runs write only changes,
+unless the first deliveries or the panel have changed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.operators import drugs, reports, revisions, silver, targets
+from assaylake.plans.bioactivity.stages import GOLD
 from assaylake.plans.inputs import both_responses
 from assaylake.plans.track import Stage, Track
-from assaylake.runtime import materialize
 from assaylake.sources.bronze import write_by_target
 from assaylake.sources.keyed_table import DELETED
-from assaylake.sources.tables import read_table, read_tables
+from assaylake.sources.tables import read_table, read_tables, table_signature
 from assaylake.sources.workspace import Workspace
 
-_INITIAL_LOAD = 0
 _MEASURES = ["standard_value", "pchembl_value"]
 
 
@@ -43,16 +45,23 @@ def upsert_activities(spark: SparkSession, data_dir: str, output_dir: str | None
 
     A withdrawal is stored as a version of its own, so an older version that arrives later cannot undo it.
     """
+    workspace = Workspace(spark, output_dir)
     activities, updates = read_tables(spark, data_dir, "activities", "activity_updates")
-    table = Workspace(spark, output_dir).keyed_table("current_activities", updates.schema, ["activity_id"])
-    table.replace(revisions.as_versions(activities.distinct()), _INITIAL_LOAD)
+    table = workspace.keyed_table("current_activities", updates.schema, ["activity_id"])
+    first = revisions.as_versions(activities.distinct())
+    _load_once(workspace, "current_activities", lambda: table.replace(first), data_dir, "activities")
     table.commit(table.newer_rows(revisions.latest_updates(updates), revisions.RECENCY))
     shown = ["target_chembl_id", "molecule_chembl_id", "molecule_pref_name", *_MEASURES, "data_validity_comment"]
     return table.read().where(~F.col("withdrawn")).select("activity_id", *shown, "update_id")
 
 
-def merge_gold_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored gold rows of updated records up to date, and store what was inserted, updated and deleted."""
+def merge_gold_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str | None = None
+) -> DataFrame:
+    """Bring the gold SQL table up to date with later deliveries, and store what was inserted, updated and deleted.
+
+    Only the updated records are cleaned and compared. The ``table`` is then written anew from the stored rows.
+    """
     workspace = Workspace(spark, output_dir)
     activities, updates, panel = read_tables(spark, data_dir, "activities", "activity_updates", "panel")
 
@@ -60,12 +69,13 @@ def merge_gold_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
         return silver.silver_rows(records, panel).select(*silver.SILVER_RECORD_COLUMNS).distinct()
 
     first = gold_rows(activities)
-    table = workspace.keyed_table("current_gold", first.schema, revisions.GOLD_KEYS)
-    table.replace(first, _INITIAL_LOAD)
-    version = table.version() + 1
-    old, new = table.lookup(updates.select("activity_id").distinct()), gold_rows(revisions.live_updates(updates))
+    current = workspace.keyed_table("current_gold", first.schema, revisions.GOLD_KEYS)
+    _load_once(workspace, "current_gold", lambda: current.replace(first), data_dir, "activities", "panel")
+    version = current.version() + 1
+    old, new = current.lookup(updates.select("activity_id").distinct()), gold_rows(revisions.live_updates(updates))
     changes = workspace.store(f"gold_changes/version={version}", revisions.gold_changes(old, new))
-    table.commit(changes.select(*revisions.GOLD_KEYS, "new.*", F.isnull("new").alias(DELETED)), version)
+    current.commit(changes.select(*revisions.GOLD_KEYS, "new.*", F.isnull("new").alias(DELETED)), version)
+    workspace.replace_table(GOLD, current.read().select(*silver.SILVER_COLUMNS), table)
     return changes.select(
         *revisions.GOLD_KEYS,
         "change",
@@ -76,16 +86,19 @@ def merge_gold_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def refresh_multitarget(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the stored profiles of the molecules that deliveries touch, and show who enters or leaves the list."""
+    workspace = Workspace(spark, output_dir)
     activities, updates, panel = read_tables(spark, data_dir, "activities", "activity_updates", "panel")
 
     def counted_rows(records: DataFrame) -> DataFrame:
         return silver.silver_rows(records, panel).select(*revisions.GOLD_KEYS, "id_farmaco", "pchembl").distinct()
 
-    old_rows = materialize(counted_rows(activities))
-    profiles = revisions.recurrence_profiles(old_rows)
-    table = Workspace(spark, output_dir).keyed_table("molecule_profiles", profiles.schema, ["id_farmaco"])
-    table.replace(profiles, _INITIAL_LOAD)
-    before = table.read()
+    def load() -> None:
+        table.replace(revisions.recurrence_profiles(workspace.store("profiled_rows", first)))
+
+    first = counted_rows(activities)
+    table = workspace.keyed_table("molecule_profiles", revisions.recurrence_profiles(first).schema, ["id_farmaco"])
+    _load_once(workspace, "molecule_profiles", load, data_dir, "activities", "panel")
+    before, old_rows = table.read(), workspace.load("profiled_rows", first.schema)
     revised = revisions.revised_profiles(old_rows, counted_rows(revisions.live_updates(updates)), updates)
     table.commit(revised.withColumn(DELETED, F.col("num_apariciones") == 0))
     return revisions.list_movements(before, table.read())
@@ -105,3 +118,8 @@ def target_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_landscape_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for every past disease fetch, what had been learned by then about its top targets' drugs."""
     return drugs.landscape_as_of(*both_responses(spark, data_dir))
+
+
+def _load_once(workspace: Workspace, name: str, load: Callable[[], None], data_dir: str, *tables: str) -> None:
+    """Call ``load``, unless it has already finished on the present files of these ``tables``."""
+    Track(workspace, {name: Stage(load, inputs=table_signature(workspace.spark, data_dir, *tables))}).run()

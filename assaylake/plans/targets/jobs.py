@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylake.operators import drugs, targets
 from assaylake.plans.inputs import both_responses
 from assaylake.plans.targets import stages
+from assaylake.sources import sql_tables
 from assaylake.sources.tables import read_table, read_tables
 from assaylake.sources.workspace import Workspace
 
@@ -16,10 +17,19 @@ def discover_targets(
     *,
     size: int = targets.CLASSIFIED_PER_DISEASE,
     strict: bool = False,
+    genetic: float = targets.THRESHOLDS.genetic,
+    clinical: float = targets.THRESHOLDS.clinical,
+    low_genetic: float = targets.THRESHOLDS.low_genetic,
+    literature: float = targets.THRESHOLDS.literature,
 ) -> DataFrame:
-    """Export each disease's top targets, scored by datasource and classified by the kind of their evidence."""
+    """Export each disease's top targets, scored by datasource and classified by the kind of their evidence.
+
+    The first test that holds decides: a genetic score above ``genetic``; a clinical score above ``clinical`` with a
+    genetic one below ``low_genetic``; a literature score above ``literature``.
+    """
+    limits = targets.Thresholds(genetic, clinical, low_genetic, literature)
     responses = read_table(spark, data_dir, "association_responses")
-    return stages.publish_classified(Workspace(spark, output_dir), responses, size, strict)
+    return stages.publish_classified(Workspace(spark, output_dir), responses, size, strict, limits)
 
 
 def discover_drug_landscape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,22 +46,31 @@ def export_top_targets(
     *,
     size: int = targets.EXPORTED_PER_DISEASE,
     strict: bool = False,
+    table: str | None = None,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Publish each disease's top targets, scored by datatype, as a SQL table and a sorted export."""
-    responses = read_table(spark, data_dir, "association_responses")
-    return stages.publish_top_targets(Workspace(spark, output_dir), responses, size, strict)
+    """Publish each disease's top targets, scored by datatype, as a SQL table and a sorted export.
+
+    Without a ``table`` name, the table is named after ``output_dir``. With a ``jdbc_url``, the table of that name in
+    that database is replaced too.
+    """
+    workspace, responses = Workspace(spark, output_dir), read_table(spark, data_dir, "association_responses")
+    published = stages.publish_top_targets(workspace, responses, size, strict, table)
+    if jdbc_url:
+        sql_tables.replace_jdbc_table(published, jdbc_url, workspace.table_name(stages.TOP_TARGETS, table))
+    return published
 
 
 def run_target_track(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False, table: str | None = None
 ) -> DataFrame:
-    """Run all stages that ``output_dir`` does not hold finished yet, and count targets and drugs per category.
+    """Run all stages that ``output_dir`` does not hold finished from these inputs, and count targets per category.
 
     Targets are classified first and the rest is published by a second start, from what the first one stored.
     """
-    workspace, responses = Workspace(spark, output_dir), both_responses(spark, data_dir)
-    stages.target_track(workspace, *responses, strict).run(until=stages.CLASSIFIED)
-    stages.target_track(workspace, *responses, strict).run()
+    workspace = Workspace(spark, output_dir)
+    stages.target_track(workspace, data_dir, strict, table).run(until=stages.CLASSIFIED)
+    stages.target_track(workspace, data_dir, strict, table).run()
     return drugs.category_summary(workspace.load(stages.CLASSIFIED), workspace.load(stages.LANDSCAPE))
 
 
@@ -59,15 +78,17 @@ def run_target_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stage: str = stages.CLASSIFIED
 ) -> DataFrame:
     """Run, or run again, one of classified_targets, drug_landscape and top_targets, and show the progress."""
-    track = stages.target_track(Workspace(spark, output_dir), *both_responses(spark, data_dir))
+    track = stages.target_track(Workspace(spark, output_dir), data_dir)
     track.run_stage(stage)
     return track.progress()
 
 
-def panel_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each panel gene's score for each disease; a gene outside the disease's top 25 scores 0."""
+def panel_evidence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, depth: int = targets.PANEL_EVIDENCE_DEPTH
+) -> DataFrame:
+    """Export each panel gene's score for each disease; a gene outside the disease's ``depth`` best scores 0."""
     workspace = Workspace(spark, output_dir)
-    scores = targets.panel_scores(*read_tables(spark, data_dir, "association_responses", "gene_panel"))
+    scores = targets.panel_scores(*read_tables(spark, data_dir, "association_responses", "gene_panel"), depth)
     stored = workspace.store("panel_evidence", scores)
     workspace.export("panel_evidence", stored)
     return stored

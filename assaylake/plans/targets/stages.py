@@ -8,17 +8,22 @@ from assaylake.plans.track import Stage, Track
 from assaylake.runtime import materialize
 from assaylake.sources.csv_files import with_nested_as_text
 from assaylake.sources.responses import OK
+from assaylake.sources.tables import read_tables, table_signature
 from assaylake.sources.workspace import Workspace
 
 CLASSIFIED, LANDSCAPE, TOP_TARGETS = "classified_targets", "drug_landscape", "top_targets"
 
 
 def publish_classified(
-    workspace: Workspace, responses: DataFrame, size: int = targets.CLASSIFIED_PER_DISEASE, strict: bool = False
+    workspace: Workspace,
+    responses: DataFrame,
+    size: int = targets.CLASSIFIED_PER_DISEASE,
+    strict: bool = False,
+    limits: targets.Thresholds = targets.THRESHOLDS,
 ) -> DataFrame:
     """Export each disease's classified top targets, and report how many each category has."""
     entries = targets.associations_or_status(responses, *targets.DATASOURCE_DETAILS)
-    classified = _answered(workspace, targets.classify_top(entries, size, keep=["status"]), strict)
+    classified = _answered(workspace, targets.classify_top(entries, size, ["status"], limits), strict)
     workspace.export(CLASSIFIED, classified)
     workspace.report("categories", reports.count_categories(classified))
     return classified
@@ -32,22 +37,27 @@ def publish_landscape(workspace: Workspace, classified: DataFrame, drug_response
 
 
 def publish_top_targets(
-    workspace: Workspace, responses: DataFrame, size: int = targets.EXPORTED_PER_DISEASE, strict: bool = False
+    workspace: Workspace,
+    responses: DataFrame,
+    size: int = targets.EXPORTED_PER_DISEASE,
+    strict: bool = False,
+    table_name: str | None = None,
 ) -> DataFrame:
     """Replace the top-targets table, export it sorted, and report its size and first rows."""
     entries = targets.associations_or_status(responses, *targets.DATATYPE_DETAILS)
     scored = with_nested_as_text(targets.top_targets(entries, size, keep=["status"]))
-    table = workspace.replace_table(TOP_TARGETS, _answered(workspace, scored, strict))
+    table = workspace.replace_table(TOP_TARGETS, _answered(workspace, scored, strict), table_name)
     order = ["disease_id", "rank"]
     workspace.export(TOP_TARGETS, table.orderBy(*order))
     workspace.report(TOP_TARGETS, reports.headline(table, order))
     return table
 
 
-def target_track(
-    workspace: Workspace, association_responses: DataFrame, drug_responses: DataFrame, strict: bool = False
-) -> Track:
-    """The stages ``classified_targets``, ``drug_landscape`` and ``top_targets``."""
+def target_track(workspace: Workspace, data_dir: str, strict: bool = False, table: str | None = None) -> Track:
+    """The stages ``classified_targets``, ``drug_landscape`` and ``top_targets``, from the responses in ``data_dir``."""
+    names = ["association_responses", "drug_responses"]
+    association_responses, drug_responses = read_tables(workspace.spark, data_dir, *names)
+    association_files, drug_files = (table_signature(workspace.spark, data_dir, name) for name in names)
 
     def classify() -> None:
         workspace.store(CLASSIFIED, publish_classified(workspace, association_responses, strict=strict))
@@ -55,10 +65,13 @@ def target_track(
     def attach_drugs() -> None:
         publish_landscape(workspace, workspace.load(CLASSIFIED), drug_responses)
 
+    def export() -> None:
+        publish_top_targets(workspace, association_responses, strict=strict, table_name=table)
+
     stages = {
-        CLASSIFIED: Stage(classify),
-        LANDSCAPE: Stage(attach_drugs, needs=CLASSIFIED),
-        TOP_TARGETS: Stage(lambda: publish_top_targets(workspace, association_responses, strict=strict)),
+        CLASSIFIED: Stage(classify, inputs=f"{association_files} {strict=}"),
+        LANDSCAPE: Stage(attach_drugs, needs=CLASSIFIED, inputs=drug_files),
+        TOP_TARGETS: Stage(export, inputs=f"{association_files} {strict=} {table=}"),
     }
     return Track(workspace, stages)
 

@@ -18,10 +18,14 @@ class MissingInputError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Stage:
-    """A step that writes to the workspace, and the earlier stage whose output it reads."""
+    """A step that writes to the workspace, and the earlier stage whose output it reads.
+
+    ``inputs`` is a signature of the files and options that it depends on besides. When that changes, it runs again.
+    """
 
     run: Callable[[], object]
     needs: str | None = None
+    inputs: str = ""
 
 
 @dataclass(frozen=True)
@@ -50,12 +54,13 @@ class Track:
             raise MissingInputError(f"Stage {name} needs stage {stage.needs} to be finished.")
         self._reopen(name)
         stage.run()
-        filesystem.write_note(self.workspace.spark, self._note(name), _FINISHED)
+        filesystem.write_note(self.workspace.spark, self._note(name), f"{_FINISHED} {stage.inputs}")
         log.info("Stage %s finished.", name)
 
     def is_finished(self, name: str) -> bool:
-        """Whether the stage's outputs are whole and built from the current outputs before them."""
-        return filesystem.read_note(self.workspace.spark, self._note(name)) == _FINISHED
+        """Whether the stage's outputs are whole, and built from its current inputs and the outputs before it."""
+        stage, note = self.stages[name], filesystem.read_note(self.workspace.spark, self._note(name))
+        return note == f"{_FINISHED} {stage.inputs}" and (not stage.needs or self.is_finished(stage.needs))
 
     def progress(self) -> DataFrame:
         """Each ``stage`` and whether it is ``finished``."""
@@ -66,7 +71,7 @@ class Track:
         for dependent, stage in self.stages.items():
             if stage.needs == name:
                 self._reopen(dependent)
-        if self.is_finished(name):
+        if filesystem.exists(self.workspace.spark, self._note(name)):
             filesystem.write_note(self.workspace.spark, self._note(name), _UNFINISHED)
 
     def _note(self, name: str) -> str:

@@ -133,4 +133,8 @@ TABLES = {
     "association_responses": RESPONSE,
     "drug_responses": RESPONSE,
     "service_requests": record(request_id=LONG, request_key=TEXT, replies=RECORDED_REPLIES),
+    "activity_pages": record(
+        request_id=LONG, release_id=LONG, target_chembl_id=TEXT, page_offset=INT, replies=RECORDED_REPLIES
+    ),
+    "disease_pages": record(request_id=LONG, request_key=TEXT, page_index=INT, replies=RECORDED_REPLIES),
 }

@@ -7,11 +7,14 @@ from assaylake import schemas
 from assaylake.sources import filesystem
 
 
-def write_by_target(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folders of the labels in ``rows``, leave all others alone, and return the whole layer."""
+def write_by_target(rows: DataFrame, path: str, *subfolders: str) -> DataFrame:
+    """Replace the folders of the labels in ``rows``, leave all others alone, and return the whole layer.
+
+    With columns for ``subfolders``, only those within a label's folder are replaced.
+    """
     filesystem.make_folder(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="diana_objetivo")
+    writer.parquet(path, mode="overwrite", partitionBy=["diana_objetivo", *subfolders])
     return read_bronze(rows.sparkSession, path, rows.schema)
 
 

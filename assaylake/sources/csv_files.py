@@ -40,6 +40,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = N
     return _reader(spark).csv(path, schema=StructType(flat), mode="FAILFAST")
 
 
+def read_csv_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, wherever the header has them, and a ``place`` that sorts by file name and record."""
+    header = read_csv_text(spark, path).columns
+    written = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+    # A file is never split between tasks, so within it the ids rise with the records.
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record")).alias("place")
+    return read_csv_typed(spark, path, written).select(*schema.names, place)
+
+
 def _reader(spark: SparkSession):
     # Spark aligns files by position; without enforceSchema it at least refuses a file whose header differs.
     return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)

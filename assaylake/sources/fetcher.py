@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched
+from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, TimestampType
 
+from assaylake.distributed.ranking import first_per_group
 from assaylake.runtime import materialize
 from assaylake.schemas import INT, LONG, TEXT, record
-from assaylake.sources.keyed_table import KeyedTable
-from assaylake.sources.transports import TOLERANT, RetryPolicy, Transport, http_transport, replay_transport, send
+from assaylake.sources import filesystem
+from assaylake.sources.transports import TOLERANT, RetryPolicy, Transport, http_transport, send
 
 FETCHED = record(
     request_id=LONG,
@@ -29,6 +32,9 @@ FETCHED = record(
     fetched_at=TimestampType(),
 )
 
+POLITE_CONCURRENCY = 8
+REQUESTS_PER_SENDER = 5_000
+
 # Bodies can be megabytes long, so a task hands them on in small batches.
 _RESPONSES_PER_BATCH = 200
 
@@ -39,67 +45,72 @@ class FetchError(RuntimeError):
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Sends requests from at most ``concurrency`` tasks, one at a time in each.
+    """Keeps at most ``concurrency`` requests in flight: one per core, and beyond that in several threads of each.
 
-    Responses are committed about every ``requests_per_commit`` requests, which is the most that a crash can
-    cause to be sent again. ``recordings``, if given, holds the ``replies`` to each ``request_key``.
+    Responses are committed about every ``requests_per_commit`` requests, which is the most that a crash can cause to
+    be sent again; by default that grows with the concurrency. ``recordings``, if given, holds the ``replies`` to each
+    ``request_key``.
     """
 
     transport: Transport = http_transport
     policy: RetryPolicy = TOLERANT
-    concurrency: int = 8
-    requests_per_commit: int = 50_000
+    concurrency: int = POLITE_CONCURRENCY
+    requests_per_commit: int = 0
     recordings: DataFrame | None = None
 
-    @classmethod
-    def replaying(cls, recordings: DataFrame | None = None, policy: RetryPolicy = TOLERANT) -> Fetcher:
-        """A fetcher that answers from recorded replies and waits out no pauses."""
-        return cls(replay_transport, replace(policy, pause_seconds=0.0), recordings=recordings)
-
     def fetch(self, requests: DataFrame, path: str, resend_failed: bool = False) -> DataFrame:
         """Send the ``requests`` that have no response at ``path`` yet, and return all of theirs as stored.
 
         Requests have a unique ``request_id``, a ``request_key`` and whatever the transport reads. A failure
-        counts as a response, unless ``resend_failed`` is set or it stopped the job.
+        counts as a response, unless ``resend_failed`` is set or it stopped the job. The store is only appended to.
         """
         spark = requests.sparkSession
-        store = KeyedTable(spark, path, FETCHED, ["request_id"])
-        settled = store.read().where("succeeded") if resend_failed or self.policy.stop_on_failure else store.read()
+        filesystem.make_folder(spark, path)
+
+        def responses_to(some: DataFrame) -> DataFrame:
+            stored = spark.read.schema(FETCHED).parquet(path).join(some, "request_id", "semi")
+            return first_per_group(stored, ["request_id"], [F.desc("succeeded"), F.desc("fetched_at")])
+
+        failure_counts = not (resend_failed or self.policy.stop_on_failure)
+        settled = spark.read.schema(FETCHED).parquet(path).where(F.col("succeeded") | F.lit(failure_counts))
         pending = requests.join(settled, "request_id", "anti")
-        commits = math.ceil(pending.count() / self.requests_per_commit)
+        commits = math.ceil(pending.count() / (self.requests_per_commit or REQUESTS_PER_SENDER * self.concurrency))
         if self.recordings is not None:
             pending = pending.join(self.recordings, "request_key", "left")
         if commits:
-            parts = materialize(pending.repartition(commits * self.concurrency, "request_id")).inputFiles()
-            for start in range(0, len(parts), self.concurrency):
-                portion = spark.read.schema(pending.schema).parquet(*parts[start : start + self.concurrency])
-                store.commit(self._send_all(portion))
+            threads = math.ceil(self.concurrency / spark.sparkContext.defaultParallelism)
+            tasks = self.concurrency // threads
+            for parts in batched(materialize(pending.repartition(commits * tasks, "request_id")).inputFiles(), tasks):
+                portion = spark.read.schema(pending.schema).parquet(*parts)
+                self._send_all(portion.repartition(tasks), threads).write.parquet(path, mode="append")
                 if self.policy.stop_on_failure:
-                    require_success(store.lookup(portion))
-        return store.lookup(requests)
+                    _require_success(responses_to(portion))
+        return responses_to(requests)
 
-    def _send_all(self, requests: DataFrame) -> DataFrame:
+    def _send_all(self, requests: DataFrame, threads: int) -> DataFrame:
         transport, policy, schema = self.transport, self.policy, to_arrow_schema(FETCHED)
 
-        def responses_to(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    response = {**request, **send(request, transport, policy), "fetched_at": datetime.now(UTC)}
-                    yield response
-                    # Raising here would make Spark run the task, and so send its requests, again.
-                    if policy.stop_on_failure and not response["succeeded"]:
-                        return
-
         def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for responses in batched(responses_to(batches), _RESPONSES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(responses), schema)
+            stopped = Event()
+
+            def answer(request: dict) -> dict | None:
+                if stopped.is_set():
+                    return None
+                response = {**request, **send(request, transport, policy), "fetched_at": datetime.now(UTC)}
+                # Raising here would make Spark run the task, and so send its requests, again.
+                if policy.stop_on_failure and not response["succeeded"]:
+                    stopped.set()
+                return response
+
+            waiting = (request for batch in batches for request in batch.to_pylist())
+            with ThreadPoolExecutor(threads) as senders:
+                for some in batched(waiting, max(_RESPONSES_PER_BATCH, threads)):
+                    yield pa.RecordBatch.from_pylist(list(filter(None, senders.map(answer, some))), schema)
 
-        return requests.repartition(self.concurrency).mapInArrow(send_batches, FETCHED)
+        return requests.mapInArrow(send_batches, FETCHED)
 
 
-def require_success(fetched: DataFrame) -> DataFrame:
-    """``fetched``, after making sure that none of its requests failed."""
+def _require_success(fetched: DataFrame) -> None:
     failure = fetched.where(~F.col("succeeded")).select("request_key", "error").first()
     if failure is not None:
         raise FetchError(f"The request for {failure.request_key} failed: {failure.error}")
-    return fetched

@@ -74,9 +74,11 @@ class KeyedTable:
         if self._needs_snapshot():
             self._write(self.read(), version, "snapshot")
 
-    def replace(self, rows: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole table, unless it already holds ``version``."""
         last = self.version()
+        if version is None:
+            version = 0 if last is None else last + 1
         if last is None or version > last:
             self._write(rows.select(*self.schema.names), version, "snapshot")
 

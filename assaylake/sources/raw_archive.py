@@ -10,28 +10,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaylake.distributed.skew import skew_join
 from assaylake.functions.text import blank_to_null
-from assaylake.runtime import collect_bounded, evaluate_once, materialize, spread
+from assaylake.runtime import evaluate_once, materialize, spread
 from assaylake.schemas import distinct_names
-from assaylake.sources.csv_files import DIALECT
 
 # The records of a file longer than this are shared out between tasks.
 LONG_FILE_BYTES = 4 << 20
+RECORDS_PER_PIECE = 1000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_TEXT = rf'("?)((?<="){_QUOTED_TEXT}|[^,]*+)\1,'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 @dataclass(frozen=True)
 class RawArchive:
-    """``files`` has a ``header`` per file; ``records`` has that ``header`` and the ``fields`` per record.
+    """``files`` has a ``header`` per file; ``records`` has that ``header``, a ``place`` and the ``fields`` per record.
 
     Both carry ``file_name``. Blank lines are not records.
     """
@@ -41,51 +41,36 @@ class RawArchive:
 
     @classmethod
     def from_contents(cls, files: DataFrame) -> RawArchive:
-        """An archive held as a table with each whole file in ``content``. Other columns are passed on."""
-        others = [column for column in files.columns if column != "content"]
+        """An archive held as a table with the ``content`` of files, or of :func:`read_folder`'s pieces of them.
+
+        Other columns are passed on.
+        """
+        start = F.col("start") if "start" in files.columns else F.lit(0)
+        others = [column for column in files.columns if column not in ("content", "start")]
         header = _split_fields(blank_to_null(F.regexp_extract("content", _RECORD, 1))).alias("header")
         lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("line_number", "line")
 
         def records_of(some_files: DataFrame) -> DataFrame:
-            headed = some_files.select(*others, "content", header)
-            return headed.select(*others, "header", lines).where(F.col("line_number") > 0)
+            numbered = some_files.select("*", header).select("*", lines).where(F.col("line_number") > 0)
+            return numbered.select(*others, "header", (start + F.col("line_number")).alias("place"), "line")
 
         is_long = F.octet_length("content") > LONG_FILE_BYTES
-        shared_out = records_of(files.where(is_long)).repartition("file_name", "line_number")
+        shared_out = records_of(files.where(is_long)).repartition("file_name", "place")
         records = records_of(spread(files.where(~is_long), "file_name")).unionByName(shared_out)
         fields = _split_fields(F.col("line")).alias("fields")
-        return cls(files.select(*others, header), records.select(*others, "header", fields))
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> RawArchive:
-        """The ``*.csv`` files directly in ``folder``. They are streamed, so they may be of any size.
-
-        Headers come from the first split of each file. Files of zero length are not listed.
-        """
-        file_name = source_file_name()
-        first_line = F.ltrim(F.min_by("value", "place"), F.lit(_BYTE_ORDER_MARK))
-        files = materialize(
-            spark.read.text(folder, pathGlobFilter="*.csv")
-            .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-            .select(file_name, "value", F.monotonically_increasing_id().alias("place"))
-            .groupBy("file_name")
-            .agg(_split_fields(first_line).alias("header"))
-        )
-        width = files.agg(F.max(F.size("header"))).first()[0] or 1
-        positions = [f"field_{number}" for number in range(width)]
-        reader = spark.read.options(**DIALECT, multiLine=True, pathGlobFilter="*.csv")
-        by_position = reader.csv(folder, schema=", ".join(f"{name} string" for name in positions))
-        records = by_position.select(file_name, F.array(*positions).alias("fields"))
-        return cls(files, skew_join(records, files, ["file_name"]))
+        headers = files.where(start == 0).select(*others, header)
+        return cls(headers, records.select(*others, "header", "place", fields))
 
     def column_names(self) -> list[str]:
         """Every column that any file has, sorted."""
-        names = self.files.select(F.explode("header")).distinct()
-        return sorted(row[0] for row in collect_bounded(names, "distinct column names"))
+        return sorted(row[0] for row in self.files.select(F.explode("header")).distinct().collect())
+
+    def table(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
+        """The union of all files by name, as text ``columns``. Absent columns and empty fields are null.
 
-    def table(self, columns: Sequence[str]) -> DataFrame:
-        """The union of all files by name, as text ``columns``. Absent columns and empty fields are null."""
-        others = [column for column in self.records.columns if column not in ("header", "fields")]
+        If ``numbered``, each record keeps its ``place`` in its file.
+        """
+        others = self.records.drop("header", "fields", *([] if numbered else ["place"])).columns
         aligned = evaluate_once(self.records, aligned=F.transform(F.lit(list(columns)), _field))
         flat = aligned.select(*others, *[F.get("aligned", place) for place in range(len(columns))])
         return flat.toDF(*distinct_names([*others, *columns]))
@@ -96,11 +81,45 @@ class RawArchive:
         return cells.where(F.isnotnull("column_name") & (F.col("value") != ""))
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``content`` of the ``*.csv`` files directly in ``folder``, which may be of any size.
+
+    A long file comes in pieces. Each is a CSV text with the file's header, and has a ``start`` among its records.
+    Files of zero length are not listed.
+    """
+    is_long = F.col("_metadata.file_size") > LONG_FILE_BYTES
+    whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(~is_long)
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_long)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    pieces = materialize(_pieces(lines.select(source_file_name(), "value", place)))
+    return pieces.union(whole.select(source_file_name(), "value", F.lit(0)))
+
+
 def source_file_name() -> Column:
     """The ``file_name`` that a row was read from, without the escapes that it has in a URL."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Join lines to pieces that end outside quotes. A line sets that state, flips it, or leaves it as it was."""
+    line, so_far = F.col("value"), Window.partitionBy("file_name").orderBy("place")
+    from_outside, from_inside = line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    last_set = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips")), True)
+    ends_record = ((F.zeroifnull(last_set.over(so_far)) + F.col("flips")) % 2 == 0) & ~line.isin("", "\r")
+    records_before = F.count_if("ends_record").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.greatest(F.floor((records_before - 1) / RECORDS_PER_PIECE) * RECORDS_PER_PIECE + 1, F.lit(0))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("text")
+    header = F.when(F.col("start") > 0, F.first("text").over(Window.partitionBy("file_name").orderBy("start")))
+    return (
+        lines.withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
+        .withColumn("ends_record", ends_record)
+        .withColumn("start", start)
+        .groupBy("file_name", "start")
+        .agg(text)
+        .select("file_name", F.concat_ws("\n", header, "text", F.lit("")).alias("content"), "start")
+    )
+
+
 def _split_fields(line: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT), 2)
     unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))

@@ -1,80 +1,158 @@
-"""The two public services: ChEMBL for bioactivity records, and Open Targets for target evidence and drugs."""
+"""The two public services: ChEMBL for bioactivity records, and Open Targets for target evidence and drugs.
+
+A request's id depends on its ``run``. Within a run, a stored answer is never asked for again; a new run asks anew.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from assaylake import schemas
-from assaylake.schemas import LONG, TEXT, record
-from assaylake.sources.fetcher import Fetcher, require_success
+from assaylake.distributed.ranking import first_per_group
+from assaylake.runtime import materialize
+from assaylake.schemas import LONG, TARGET, TEXT, record
+from assaylake.sources.activity_json import with_listed_records
+from assaylake.sources.fetcher import Fetcher
+from assaylake.sources.json_bodies import with_document
 
 ACTIVITY_URL = "https://www.ebi.ac.uk/chembl/api/data/activity.json"
 EVIDENCE_URL = "https://api.platform.opentargets.org/api/v4/graphql"
 PAGE_SIZE = 1000
 
+# The records that one release holds for one target.
+LISTING = ["release_id", TARGET]
 
-def association_requests(diseases: DataFrame, size: int, url: str = EVIDENCE_URL) -> DataFrame:
-    """One request per distinct ``disease_id`` for its ``size`` best targets, in both score vocabularies."""
-    listing = f"associatedTargets(page: {{index: 0, size: {size}}}) {{rows{_selection(schemas.ASSOCIATION_ENTRY)}}}"
-    return _graphql_requests(diseases.select("disease_id"), f"disease(efoId: $key) {{id name {listing}}}", url)
+_TARGET_PAGE = record(count=LONG, rows=ArrayType(TEXT))
+_DISEASE_PAGE = record(data=record(disease=record(id=TEXT, name=TEXT, associatedTargets=_TARGET_PAGE)))
 
 
-def drug_requests(targets: DataFrame, url: str = EVIDENCE_URL) -> DataFrame:
-    """One request per distinct ``target_id`` for its known drugs."""
-    listing = f"knownDrugs {{rows{_selection(schemas.DRUG_ENTRY)}}}"
-    return _graphql_requests(targets.select("target_id"), f"target(ensemblId: $key) {{{listing}}}", url)
+def recordings(recorded: DataFrame, *key: Column | str) -> DataFrame:
+    """The ``replies`` of the newest recording of each request. A page's ``key`` is that of its list, and its offset."""
+    keyed = recorded.select(_request_key(key), "request_id", "replies")
+    return first_per_group(keyed, ["request_key"], [F.desc("request_id")]).drop("request_id")
 
 
-def as_landed_responses(fetched: DataFrame) -> DataFrame:
-    """Fetched responses in the shape of the landed response tables."""
-    return fetched.withColumn("response_id", F.xxhash64("request_id", "fetched_at")).select(*schemas.RESPONSE.names)
+def fetch_activity_pages(
+    listings: DataFrame, fetcher: Fetcher, path: str, run: str, page_size: int = PAGE_SIZE, url: str = ACTIVITY_URL
+) -> DataFrame:
+    """The pages of each listing's IC50 records in nM, with ``offset`` and, unless a page is unusable, ``listed``."""
 
+    def addressed(pages: DataFrame) -> DataFrame:
+        query = F.format_string(
+            "?target_chembl_id=%s&standard_type=IC50&standard_units=nM&order_by=activity_id&limit=%d&offset=%d",
+            F.url_encode(TARGET),
+            F.lit(page_size),
+            "offset",
+        )
+        return pages.withColumns({"url": F.concat(F.lit(url), query), "payload": F.lit("")})
 
-def page_key(target: Column, offset: Column) -> Column:
-    """The request key of one page of a target's activity records."""
-    return F.concat_ws("@", target, offset)
+    return _fetch_pages(listings.select(*LISTING), addressed, with_listed_records, fetcher, path, run, page_size)
 
 
-def fetch_activities(
-    panel: DataFrame, fetcher: Fetcher, path: str, page_size: int = PAGE_SIZE, url: str = ACTIVITY_URL
+def fetch_associations(
+    diseases: DataFrame, fetcher: Fetcher, path: str, run: str, page_size: int = PAGE_SIZE, url: str = EVIDENCE_URL
 ) -> DataFrame:
-    """All IC50 records in nM of the panel's targets, with the pages kept at ``path`` for a restart.
+    """One response per distinct ``disease_id`` that lists all its targets, however many pages they came on.
 
-    A target's first page tells how many there are, so all further pages are fetched side by side instead of
-    one after another. A page that keeps failing stops the job, since its target would be incomplete.
+    If a later page is unusable the response is a failure, since part of a list would pass for the whole.
     """
+    rows = f"{{count rows{_selection(schemas.ASSOCIATION_ENTRY)}}}"
+    root = f"disease(efoId: $key) {{id name associatedTargets(page: {{index: %d, size: {page_size}}}) {rows}}}"
+
+    def addressed(pages: DataFrame) -> DataFrame:
+        query = F.format_string(root, (F.col("offset") / page_size).cast("int"))
+        return pages.withColumns({"url": F.lit(url), "payload": _graphql(query, "disease_id")})
+
+    def with_entries(pages: DataFrame) -> DataFrame:
+        disease = F.col("document.data.disease")
+        return with_document(pages, _DISEASE_PAGE).select(
+            *pages.columns,
+            disease.dropFields("associatedTargets").alias("disease"),
+            disease["associatedTargets"]["rows"].alias("listed"),
+            F.zeroifnull(disease["associatedTargets"]["count"]).alias("total_count"),
+        )
+
+    pages = _fetch_pages(diseases.select("disease_id"), addressed, with_entries, fetcher, path, run, page_size)
+    return _as_landed(_joined_pages(pages))
+
+
+def fetch_drugs(targets: DataFrame, fetcher: Fetcher, path: str, run: str, url: str = EVIDENCE_URL) -> DataFrame:
+    """One response per distinct ``target_id`` that lists its known drugs."""
+    return _as_landed(fetcher.fetch(materialize(drug_requests(targets, run, url)), path, resend_failed=True))
 
-    def fetch_pages(pages: DataFrame) -> DataFrame:
-        query = f"&standard_type=IC50&standard_units=nM&order_by=activity_id&limit={page_size}&offset="
-        address = F.concat(F.lit(f"{url}?target_chembl_id="), F.url_encode("target"), F.lit(query), "offset")
-        key = page_key(F.col("target"), F.col("offset"))
-        requests = pages.select(F.xxhash64(address), key, address).toDF("request_id", "request_key", "url")
-        return require_success(fetcher.fetch(requests, path, resend_failed=True))
-
-    first = fetch_pages(panel.select("target_chembl_id", F.lit("0")).toDF("target", "offset").distinct())
-    total = F.from_json("body", record(page_meta=record(total_count=LONG)))["page_meta"]["total_count"]
-    offsets = first.select(
-        F.regexp_replace("request_key", r"@0\z", "").alias("target"),
-        F.explode(F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(page_size))).alias("offset"),
+
+def drug_requests(targets: DataFrame, run: str, url: str = EVIDENCE_URL) -> DataFrame:
+    """One request per distinct ``target_id`` for its known drugs."""
+    root = F.lit(f"target(ensemblId: $key) {{knownDrugs {{rows{_selection(schemas.DRUG_ENTRY)}}}}}")
+    wanted = targets.select("target_id").dropna().distinct()
+    addressed = wanted.withColumns({"url": F.lit(url), "payload": _graphql(root, "target_id")})
+    return _as_requests(addressed, ["target_id"], run).drop("target_id")
+
+
+def _fetch_pages(
+    lists: DataFrame,
+    addressed: Callable[[DataFrame], DataFrame],
+    parsed: Callable[[DataFrame], DataFrame],
+    fetcher: Fetcher,
+    path: str,
+    run: str,
+    page_size: int,
+) -> DataFrame:
+    """A list's first page tells how many there are, so all further pages are fetched side by side."""
+    page = [*lists.columns, "offset"]
+
+    def fetched(pages: DataFrame) -> DataFrame:
+        requests = materialize(_as_requests(addressed(pages), page, run))
+        responses = fetcher.fetch(requests, path, resend_failed=True)
+        read = parsed(responses.join(requests.select("request_id", *page), "request_id"))
+        return materialize(read.withColumn("body", F.when(F.isnull("listed"), F.col("body"))))
+
+    first = fetched(lists.dropna().distinct().withColumn("offset", F.lit(0).cast("long")))
+    longer = first.where(F.isnotnull("listed") & (F.col("total_count") > page_size))
+    offsets = F.sequence(F.lit(page_size), F.col("total_count") - 1, F.lit(page_size))
+    return first.unionByName(fetched(longer.select(*lists.columns, F.explode(offsets).alias("offset"))))
+
+
+def _joined_pages(pages: DataFrame) -> DataFrame:
+    """Each disease's pages as one response. An only page without a list is passed on as it came."""
+    is_gap = F.isnull("listed") & (F.col("offset") > 0)
+    gap = F.format_string("the page at %d is unusable: %s", "offset", F.coalesce("error", F.lit("it has no list")))
+    outcome = F.struct("request_id", "disease", "body", "error", F.isnull("listed").alias("bare"))
+    diseases = pages.groupBy(F.col("disease_id").alias("request_key")).agg(
+        F.min_by(outcome, "offset").alias("first"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("offset", "listed")))["listed"]).alias("entries"),
+        F.min(F.when(is_gap, gap)).alias("gap"),
+        F.max("attempts").alias("attempts"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    whole = F.format_string(
+        '{"data":{"disease":{"associatedTargets":{"rows":[%s]},%s}}',
+        F.array_join("entries", ",", "null"),
+        F.substr(F.to_json("first.disease", {"ignoreNullFields": "false"}), F.lit(2)),
+    )
+    body = F.when(F.col("first.bare"), F.col("first.body")).when(F.isnull("gap"), whole)
+    return diseases.withColumns(
+        {"request_id": F.col("first.request_id"), "body": body, "error": F.coalesce("first.error", "gap")}
     )
-    further = fetch_pages(offsets.where(F.col("offset") > 0).withColumn("offset", F.col("offset").cast("string")))
-    return _page_records(first.unionByName(further))
 
 
-def _page_records(pages: DataFrame) -> DataFrame:
-    # The service quotes some integers and not others, so all are read as text first.
-    loose = record(**{f.name: f.dataType if isinstance(f.dataType, StructType) else TEXT for f in schemas.ACTIVITY})
-    listed = F.from_json("body", record(activities=ArrayType(loose)))["activities"]
-    unreadable = F.raise_error(F.format_string("Page %s holds no list of records.", "request_key"))
-    records = pages.select(F.inline(F.coalesce(listed, unreadable)))
-    return records.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.ACTIVITY])
+def _as_landed(fetched: DataFrame) -> DataFrame:
+    return fetched.withColumn("response_id", F.xxhash64("request_id", "fetched_at")).select(*schemas.RESPONSE.names)
+
+
+def _request_key(key: Sequence[Column | str]) -> Column:
+    return F.concat_ws("@", *key).alias("request_key")
+
+
+def _as_requests(addressed: DataFrame, key: Sequence[str], run: str) -> DataFrame:
+    return addressed.select(F.xxhash64(F.lit(run), *key, "url", "payload").alias("request_id"), _request_key(key), "*")
 
 
-def _graphql_requests(keys: DataFrame, root: str, url: str) -> DataFrame:
-    query = F.lit(f"query($key: String!) {{{root}}}").alias("query")
-    payload = F.to_json(F.struct(query, F.struct("key").alias("variables")))
-    requests = keys.toDF("key").dropna().distinct().select(F.xxhash64(payload), "key", F.lit(url), payload)
-    return requests.toDF("request_id", "request_key", "url", "payload")
+def _graphql(root: Column, key: str) -> Column:
+    query = F.concat(F.lit("query($key: String!) {"), root, F.lit("}"))
+    return F.to_json(F.struct(query.alias("query"), F.struct(F.col(key).alias("key")).alias("variables")))
 
 
 def _selection(data_type: DataType) -> str:

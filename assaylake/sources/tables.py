@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import schemas
+from assaylake.sources.filesystem import files_signature
 
 # The default study: Alzheimer's disease, and four of its targets by label and ChEMBL id, in panel order.
 DEFAULT_DISEASE = "MONDO_0004975"
@@ -27,9 +28,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_activity_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read activity records landed as JSON lines. A malformed line stops the read rather than vanish."""
-    return spark.read.json(path, schema=schemas.ACTIVITY, mode="FAILFAST")
+def table_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short text that changes whenever a file of the named tables is added, removed or rewritten."""
+    return files_signature(spark, *[table_path(data_dir, name) for name in names])
 
 
 def make_panel(spark: SparkSession, targets: Mapping[str, str] = DEFAULT_PANEL) -> DataFrame:

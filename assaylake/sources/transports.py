@@ -1,6 +1,7 @@
 """How a single request is sent and retried. This code runs inside tasks."""
 
 import json
+import pkgutil
 import time
 import urllib.error
 import urllib.request
@@ -26,6 +27,8 @@ class RetryPolicy:
     stop_on_failure: bool = False
 
 
+REPLAY, HTTP = "replay", "http"
+
 TOLERANT = RetryPolicy()
 STRICT = RetryPolicy(attempts=1, pause_seconds=0.0, stop_on_failure=True)
 
@@ -53,6 +56,13 @@ def replay_transport(request: dict, attempt: int, timeout: float) -> tuple[int,
     return reply["http_status"], reply["body"]
 
 
+def resolve_transport(transport: str | Transport) -> Transport:
+    """The transport itself, or the one named ``replay``, ``http`` or ``module:function``."""
+    if callable(transport):
+        return transport
+    return {REPLAY: replay_transport, HTTP: http_transport}.get(transport) or pkgutil.resolve_name(transport)
+
+
 def send(request: dict, transport: Transport, policy: RetryPolicy) -> dict:
     """Try until an answer is well-formed JSON, even JSON that reports errors, or attempts run out."""
     error = None

@@ -1,13 +1,15 @@
 """The output folder of a job: its layers, exports, tables and reports."""
 
 import logging
+import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from assaylake.runtime import scratch_path
-from assaylake.sources import csv_files, sql_tables
+from assaylake.sources import csv_files, filesystem, sql_tables
 from assaylake.sources.keyed_table import KeyedTable
 
 LOGGED_ROWS = 30
@@ -43,13 +45,23 @@ class Workspace:
         csv_files.write_csv(rows, path)
         return path
 
-    def table_name(self, name: str) -> str:
-        """The catalog name of a table. A scratch run gets names of its own, and replaces no one's table."""
-        return f"{name}_{self.root.rpartition('/')[2]}" if self.is_scratch else name
-
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the SQL table ``name``, whose files lie in ``tables/<name>``, and return it."""
-        return sql_tables.replace_table(rows, self.table_name(name), self.path("tables", name))
+    def table_name(self, name: str, chosen: str | None = None) -> str:
+        """The catalog name of a table: the ``chosen`` one, or else one that no other workspace uses."""
+        root = filesystem.absolute(self.spark, self.root)
+        study = re.sub(r"\W", "_", root.rpartition("/")[2][:32].lower(), flags=re.ASCII)
+        return chosen or f"{name}_{study}_{zlib.crc32(root.encode()):08x}"
+
+    def table_path(self, name: str, chosen: str | None = None) -> str:
+        """Where the files of a table lie."""
+        if chosen and not re.fullmatch(r"\w+(\.\w+)*", chosen):
+            raise ValueError(f"{chosen!r} is not a plain table name.")
+        return self.path("tables", (chosen or name).lower())
+
+    def replace_table(self, name: str, rows: DataFrame, chosen: str | None = None) -> DataFrame:
+        """Replace this workspace's SQL table ``name``, or the table with the ``chosen`` name, and return it."""
+        table = sql_tables.replace_table(rows, self.table_name(name, chosen), self.table_path(name, chosen))
+        log.info("Replaced the table %s.", self.table_name(name, chosen))
+        return table
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """Open the table ``name``, which is changed by key."""

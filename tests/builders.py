@@ -1,5 +1,6 @@
 """Small input tables for tests. All ids, names and values are made up."""
 
+import csv
 import json
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -49,6 +50,20 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in collected] if len(columns) == 1 else collected
 
 
+def exported(output: Path, name: str) -> list[dict]:
+    """An export's rows in file order, as a reader without Spark sees them."""
+    rows = []
+    for part in sorted((output / "exports" / name).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def stored(spark: SparkSession, output: Path, name: str) -> DataFrame:
+    """A dataset that a job has stored."""
+    return spark.read.parquet(str(output / name))
+
+
 def at(minutes: float) -> datetime:
     """An instant so many minutes into the test's timeline."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
@@ -69,6 +84,11 @@ def activity(activity_id: int, molecule="M1", target="T1", pchembl="6.0", **colu
     }
 
 
+def numbered(records: Sequence[dict]) -> list[dict]:
+    """The records under the ids 0, 1, 2 and so on."""
+    return [{**record, "activity_id": number} for number, record in enumerate(records)]
+
+
 def update(update_id: int, minutes: float, record: dict, withdrawn: bool = False) -> dict:
     """A later delivery of ``record``."""
     return {"update_id": update_id, "fetched_at": at(minutes), "withdrawn": withdrawn, **record}

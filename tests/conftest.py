@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.distributed.skew import ROWS_PER_TASK_SETTING
+from assaylake.plans.catalog import all_jobs
 from assaylake.session import create_session
+from assaylake.sources.workspace import Workspace
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -33,6 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,3 +82,29 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 def tiny_tasks(configure) -> None:
     """Make any key with more than a few rows hot, so that small inputs take the paths meant for huge ones."""
     configure(ROWS_PER_TASK_SETTING, "12")
+
+
+@pytest.fixture
+def output(tmp_path) -> Path:
+    """The output folder of the jobs that ``run`` starts."""
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def run(spark, tmp_path, output) -> Callable[..., list[tuple]]:
+    """Add rows to the test's tables and run a job on them. Gives its sorted rows, with numbers to six decimals."""
+
+    def rows_of(name: str, **tables: list[dict]) -> list[tuple]:
+        job = all_jobs()[name]
+        options = {"output_dir": output} if "output_dir" in job.__annotations__ else {}
+        rows = job(spark, write_tables(tmp_path / "data", **tables), **options).toArrow().to_pylist()
+        rounded = [tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row.values()) for row in rows]
+        return sorted(rounded, key=repr)
+
+    return rows_of
+
+
+@pytest.fixture
+def table(spark, output) -> Callable[[str], DataFrame]:
+    """Read a SQL table that a job started by ``run`` has stored."""
+    return lambda name: spark.table(Workspace(spark, output).table_name(name))

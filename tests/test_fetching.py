@@ -2,24 +2,40 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 from collections import Counter
 from pathlib import Path
+from threading import get_ident
 from urllib.parse import parse_qs, urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from assaylake import schemas
+from assaylake.operators.silver import SILVER_INPUTS
 from assaylake.plans.bioactivity.jobs import mine_multitarget
 from assaylake.plans.ingest import jobs, landing
+from assaylake.plans.revisions.jobs import target_rank_changes
 from assaylake.plans.targets.jobs import discover_drug_landscape
 from assaylake.sources import transports
 from assaylake.sources.fetcher import Fetcher, FetchError
 from assaylake.sources.transports import STRICT, TOLERANT, RetryPolicy, http_transport, replay_transport, send
 from assaylake.sources.workspace import Workspace
-from tests.builders import PANEL, activity, association_body, drug, drug_body, entry, frame, values
+from tests.builders import (
+    PANEL,
+    activity,
+    association_body,
+    drug,
+    drug_body,
+    entry,
+    frame,
+    stored,
+    values,
+    write_tables,
+)
 
 NO_PAUSE = RetryPolicy(pause_seconds=0)
 
@@ -43,6 +59,39 @@ def sent(journal: Path) -> Counter:
     return Counter(line.split()[0] for line in journal.read_text().splitlines())
 
 
+def as_json(body: str | None) -> object:
+    """What a body holds, or ``NotImplemented`` if it is not JSON."""
+    try:
+        return json.loads(body)
+    except (TypeError, ValueError):
+        return NotImplemented
+
+
+def outcome_of(replies: list | None) -> tuple[int, bool, str | None]:
+    """The attempts, success and body that recorded replies lead to."""
+    for attempt, recorded in enumerate((replies or [])[:3], 1):
+        if recorded and None not in recorded.values() and as_json(recorded["body"]) is not NotImplemented:
+            if recorded["http_status"] < 400 and recorded["elapsed_ms"] <= 30_000:
+                return attempt, True, recorded["body"]
+    return 3, False, None
+
+
+def listed_in(body: str | None) -> list | None:
+    answer = as_json(body)
+    return answer["activities"] if isinstance(answer, dict) and isinstance(answer.get("activities"), list) else None
+
+
+def members(record: dict, *names: str) -> tuple:
+    """A record's members as they are landed, and last its lipophilic efficiency."""
+    year = record.get("document_year")
+    texts = {**record, "document_year": year if year is None else str(year)}
+    return *map(texts.get, names), (record.get("ligand_efficiency") or {}).get("lle")
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def numbered_requests(spark, count: int):
     return frame(spark, [(number, f"k{number}") for number in range(count)], "request_id long, request_key string")
 
@@ -86,18 +135,8 @@ def test_http_transport_posts_payloads_and_returns_error_statuses(monkeypatch):
 
 
 def test_recorded_requests_get_the_outcome_that_their_replies_imply(spark, sample_dir):
-    def is_success(recorded: dict) -> bool:
-        try:
-            json.loads(recorded["body"])
-            return recorded["http_status"] < 400 and recorded["elapsed_ms"] <= 30_000
-        except (TypeError, ValueError):
-            return False
-
-    expected = []
-    for request in pq.read_table(f"{sample_dir}/service_requests.parquet").to_pylist():
-        tried = enumerate((request["replies"] or [])[:3], 1)
-        outcome = next(((n, True, recorded["body"]) for n, recorded in tried if is_success(recorded)), (3, False, None))
-        expected.append((request["request_id"], request["request_key"], *outcome))
+    requests = table_rows(sample_dir, "service_requests")
+    expected = [(row["request_id"], row["request_key"], *outcome_of(row["replies"])) for row in requests]
     assert values(jobs.fetch_responses(spark, sample_dir).drop("error")) == sorted(expected, key=repr)
 
 
@@ -106,7 +145,7 @@ def test_a_restart_sends_only_new_requests_within_the_concurrency_limit(spark, t
     transport = journalled(journal, lambda request: (500 if request["request_id"] == 3 else 200, "{}"))
     fetcher = Fetcher(transport, NO_PAUSE, concurrency=2, requests_per_commit=10)
     fetcher.fetch(numbered_requests(spark, 20), store)
-    assert len(list(Path(store).iterdir())) == 2
+    assert len(list(Path(store).glob("part-*"))) == 4
     assert fetcher.fetch(numbered_requests(spark, 25), store).count() == 25
     assert sent(journal) == {f"k{number}": 3 if number == 3 else 1 for number in range(25)}
     assert {line.split()[1] for line in journal.read_text().splitlines()} == {"0", "1"}
@@ -122,7 +161,36 @@ def test_strict_mode_stops_at_a_failure_and_resumes_there(spark, tmp_path):
     assert sent(journal) == {f"k{number}": 2 if number == 3 else 1 for number in range(9)}
 
 
-def test_paging_lands_every_record_once_and_resumes_at_a_failed_page(spark, tmp_path):
+def test_a_job_takes_its_own_transport_and_more_senders_than_cores(spark, tmp_path):
+    def slow(request, attempt, timeout):
+        time.sleep(0.05)
+        return 200, json.dumps([TaskContext.get().partitionId(), get_ident()])
+
+    senders = 3 * spark.sparkContext.defaultParallelism
+    data = write_tables(tmp_path, service_requests=[{"request_id": n, "request_key": "k"} for n in range(10 * senders)])
+    assert len(set(values(jobs.fetch_responses(spark, data, transport=slow, concurrency=senders), "body"))) == senders
+
+
+def test_recorded_listings_land_whole_or_not_at_all(spark, sample_dir):
+    recorded = sorted(table_rows(sample_dir, "activity_pages"), key=lambda page: page["request_id"])
+    replies = {(row["release_id"], row["target_chembl_id"], row["page_offset"]): row["replies"] for row in recorded}
+    expected = []
+    for entry_of_panel in table_rows(sample_dir, "panel"):
+        label, target = entry_of_panel["diana_objetivo"], entry_of_panel["target_chembl_id"]
+        for release in {release for release, of_target, _ in replies if of_target == target}:
+            first = outcome_of(replies.get((release, target, 0)))[2]
+            total = listed_in(first) and json.loads(first)["page_meta"]["total_count"]
+            pages = {offset: outcome_of(replies.get((release, target, offset))) for offset in range(0, total or 1, 20)}
+            if all(listed_in(body) is not None for _, _, body in pages.values()):
+                expected += [
+                    (label, release, pos, attempts, *members(record, "activity_id", *SILVER_INPUTS))
+                    for offset, (attempts, _, body) in pages.items()
+                    for pos, record in enumerate(listed_in(body), offset)
+                ]
+    assert values(jobs.fetch_activities_live(spark, sample_dir)) == sorted(expected, key=repr) != []
+
+
+def test_paging_resumes_at_a_failed_page_and_a_failed_refresh_keeps_the_old_rows(spark, tmp_path):
     served = {
         "T1": [activity(number, target_tax_id="9606", document_year=2013) for number in range(7)],
         "T2": [activity(number, target="T2") for number in range(10, 13)],
@@ -131,53 +199,124 @@ def test_paging_lands_every_record_once_and_resumes_at_a_failed_page(spark, tmp_
 
     def service(request):
         asked = {name: value for name, [value] in parse_qs(urlsplit(request["url"]).query).items()}
+        assert (asked["standard_type"], asked["standard_units"]) == ("IC50", "nM")
         records, start = served[asked["target_chembl_id"]], int(asked["offset"])
         page = records[start : start + int(asked["limit"])]
         return 200, json.dumps({"activities": page, "page_meta": {"total_count": len(records)}})
 
-    journal, workspace = tmp_path / "journal", Workspace(spark, tmp_path / "out")
-    panel = frame(spark, PANEL + PANEL[:1], "target_chembl_id string")
-    flaky = journalled(journal, lambda request: (502, None) if request["request_key"] == "T1@3" else service(request))
-    with pytest.raises(FetchError, match="T1@3"):
-        landing.land_activities(workspace, panel, Fetcher(flaky, NO_PAUSE, concurrency=2), page_size=3)
-    fetcher = Fetcher(journalled(journal, service), NO_PAUSE, concurrency=2)
-    landed = landing.land_activities(workspace, panel, fetcher, page_size=3)
+    def flaky(request):
+        return (502, None) if request["request_key"] == "1@T1@3" else service(request)
 
-    assert sorted(values(landed, "activity_id")) == [*range(7), 10, 11, 12]
-    assert values(landed, "activity_id", "target_tax_id", "document_year")[0] == (0, 9606, "2013")
-    assert sent(journal) == {"T1@0": 1, "T1@3": 4, "T1@6": 1, "T2@0": 1, "T9@0": 1}
+    def land(answer, refresh: bool = False):
+        fetcher = Fetcher(journalled(journal, answer), NO_PAUSE, concurrency=2)
+        return landing.land_activities(Workspace(spark, output), panel, listings, fetcher, 3, refresh)
 
+    journal, output = tmp_path / "journal", tmp_path / "out"
+    panel = frame(spark, [*PANEL, {**PANEL[1], "diana_objetivo": "TWIN"}], schemas.TABLES["panel"])
+    listings = frame(spark, [(1, target) for target in [*served, "off"]], "release_id long, target_chembl_id string")
+    assert values(land(flaky), "activity_id") == [10, 10, 11, 11, 12, 12]
+    assert values(stored(spark, output, "reports/failed_listings")) == [(1, "T1", 3, "OSError: HTTP status 502")]
 
-def test_the_default_study_is_downloaded_into_a_usable_data_folder(spark, tmp_path, monkeypatch):
+    assert values(land(service), "activity_id", "pos", "target_tax_id", "document_year")[-1] == (6, 6, 9606, "2013")
+    assert sent(journal) == {"1@T1@0": 1, "1@T1@3": 4, "1@T1@6": 1, "1@T2@0": 1, "1@T9@0": 1}
+
+    served["T2"].pop()
+    assert values(land(flaky, refresh=True), "activity_id") == [10, 10, 11, 11]
+    assert values(stored(spark, output, "reports/landed_rows")) == [("ACHE", 0), ("GSK3B", 2), ("MAPT", 7), ("TWIN", 2)]
+    assert sorted(values(stored(spark, output, "activities.parquet"), "activity_id")) == [*range(7), 10, 11]
+
+
+def test_the_default_study_is_downloaded_into_a_usable_data_folder(spark, tmp_path):
     def service(request, attempt, timeout):
         key = request["request_key"]
-        if "payload" in request:
+        if request["payload"]:
             return 200, association_body([entry("G1", 0.5)]) if key.startswith("MONDO") else drug_body([])
-        return 200, json.dumps({"activities": [activity(1, target=key.partition("@")[0])]})
+        target = request["target_chembl_id"]
+        return 200, json.dumps({"activities": [activity(int(target.removeprefix("CHEMBL")), target=target)]})
 
-    monkeypatch.setattr(jobs, "Fetcher", lambda: Fetcher(service, NO_PAUSE, concurrency=1))
     study = str(tmp_path / "study")
-    assert jobs.fetch_activities_live(spark, study, study).count() == 4
+    assert jobs.fetch_activities_live(spark, study, study, transport=service, concurrency=1).count() == 4
     assert values(mine_multitarget(spark, study), "lista_dianas") == ["['ACHE', 'BACE1', 'MAPT', 'GSK3B']"]
-    assert values(jobs.fetch_evidence_live(spark, study, study)) == [("association", "ok", 1), ("drug", "ok", 1)]
+    outcomes = jobs.fetch_evidence_live(spark, study, study, transport=service, concurrency=1)
+    assert values(outcomes) == [("association", "MONDO_0004975", "ok", 1), ("drug", "G1", "ok", 0)]
 
 
-def test_landed_evidence_feeds_the_target_track(spark, tmp_path):
-    bodies = {
-        "D1": association_body([entry("G1", 0.9), entry("G2", 0.5)]),
-        "D2": association_body([entry("G1", 0.7)]),
-        "G1": drug_body([drug("X", 4)]),
-    }
+def test_diseases_land_whole_and_later_runs_add_to_earlier_ones(spark, tmp_path):
+    served = {"D1": [entry(f"G{number}", number / 1000) for number in range(250)], "D2": [entry("G249", 0.7)]}
 
     def service(request):
         payload = json.loads(request["payload"])
-        root = "disease(efoId: $key)" if request["request_key"].startswith("D") else "target(ensemblId: $key)"
-        is_valid = root in payload["query"] and payload["query"].count("{") == payload["query"].count("}")
-        return (200 if is_valid else 400), bodies.get(payload["variables"]["key"])
+        query, key = payload["query"], payload["variables"]["key"]
+        assert query.count("{") == query.count("}")
+        if "target(ensemblId: $key)" in query:
+            return 200, drug_body([drug("X", 4)] if key == "G249" else [])
+        start, entries = 100 * int(query.partition("index: ")[2][0]), served.get(key, served["D1"])
+        listing = {"count": len(entries), "rows": entries[start : start + 100]}
+        disease = None if key == "unknown" else {"name": 'A "b"', "associatedTargets": listing}
+        return 500 if (key, start) == ("torn", 100) else 200, json.dumps({"data": {"disease": disease}})
+
+    def land(*diseases: str | None, drug_depth: int = 0) -> None:
+        wanted = frame(spark, [(disease,) for disease in diseases], "disease_id string")
+        landing.land_evidence(workspace, wanted, Fetcher(journalled(journal, service), NO_PAUSE, 2), 100, drug_depth)
 
     journal, workspace = tmp_path / "journal", Workspace(spark, tmp_path / "out")
-    diseases = frame(spark, [("D1",), ("D2",), ("D2",), (None,)], "disease_id string")
-    landing.land_evidence(workspace, diseases, Fetcher(journalled(journal, service), NO_PAUSE, concurrency=2))
-    assert sent(journal) == {"D1": 1, "D2": 1, "G1": 1, "G2": 3}
-    landscape = discover_drug_landscape(spark, workspace.root)
-    assert values(landscape, "disease_id", "drug_name") == [("D1", "X"), ("D2", "X")]
+    land("D1", "D2", "D2", "torn", "unknown", None)
+    assert {key: count for key, count in sent(journal).items() if count > 1} == {"torn@100": 3}
+    served["D2"] = [entry("G249", 0.7), entry("G7", 0.8)]
+    land("D2", drug_depth=1)
+    assert {key: count for key, count in sent(journal).items() if count > 1} == {"torn@100": 3, "D2@0": 2, "G7": 2}
+
+    landed = jobs.scan_associations(spark, workspace.root)
+    assert set(values(landed, "disease_id", "disease_name", "pos", "target_id")) == {
+        (key, 'A "b"', pos, listed["target"]["id"]) for key in served for pos, listed in enumerate(served[key])
+    }
+    unusable = jobs.check_responses(spark, workspace.root).where("status != 'ok'")
+    assert values(unusable, "request_key", "status") == [("torn", "failed"), ("unknown", "not_found")]
+    assert values(discover_drug_landscape(spark, workspace.root), "disease_id") == ["D1", "D2"]
+    moves = target_rank_changes(spark, workspace.root)
+    assert values(moves, "target_id", "movement") == [("G249", "down"), ("G7", "entered")]
+
+
+def test_recorded_diseases_land_with_all_their_entries(spark, sample_dir):
+    recorded = sorted(table_rows(sample_dir, "disease_pages"), key=lambda page: page["request_id"])
+    bodies = {(page["request_key"], page["page_index"]): outcome_of(page["replies"])[2] for page in recorded}
+
+    def listing(disease: str, index: int) -> dict:
+        found = json.loads(bodies.get((disease, index)) or "{}")
+        for member in ("data", "disease", "associatedTargets"):
+            found = found.get(member) or {}
+        return found
+
+    counts = {disease: listing(disease, 0).get("count", 0) for disease, _ in bodies}
+    whole = {key: n for key, n in counts.items() if n and all(listing(key, start // 100) for start in range(0, n, 100))}
+    found = jobs.fetch_evidence_live(spark, sample_dir).where("kind = 'association' AND entries > 0")
+    assert dict(values(found, "request_key", "entries")) == whole
+    assert max(whole.values()) > 100
+
+
+def test_recorded_answers_are_imported_in_their_last_versions(spark, sample_dir):
+    pages = sorted(table_rows(sample_dir, "activity_pages"), key=lambda page: page["request_id"])
+    bodies = [recorded["body"] for page in pages for recorded in page["replies"] or [] if recorded]
+    records = [record for body in bodies for record in listed_in(body) or [] if record.get("activity_id") is not None]
+    last, copies = {record["activity_id"]: record for record in records}, Counter(r["activity_id"] for r in records)
+    found = jobs.import_activity_json(spark, sample_dir)
+    expected = [(*members(record, *found.columns[:-2]), copies[key]) for key, record in last.items()]
+    assert values(found) == sorted(expected, key=repr)
+
+
+def test_a_folder_of_answers_is_imported_and_what_is_broken_is_set_aside(spark, tmp_path):
+    first = [activity(1, canonical_smiles="C"), activity(2, ""), None, 5, [1]]
+    first += [{"activity_id": "3"}, {"activity_id": 1.5}]
+    later = [{"activity_id": 1, "unknown": {}, "ligand_efficiency": {"lle": "-3"}, "molecule_chembl_id": 'é"\n😀'}]
+    files = {"a": json.dumps({"activities": first}, indent=1), "b": json.dumps({"activities": later, "page_meta": 7})}
+    broken = {"c": files["a"][:-1], "d": '{"activities": {}}', "e": '[{"activities": []}]', "f": files["a"] * 2}
+    (tmp_path / "saved").mkdir()
+    for name, text in {**files, **broken, "g": '{"activities": []}'}.items():
+        (tmp_path / "saved" / f"{name}.json").write_text(text)
+
+    found = jobs.import_activity_json(spark, str(tmp_path), tmp_path, json_dir=str(tmp_path / "saved"))
+    shown = ["activity_id", "molecule_chembl_id", "canonical_smiles", "lle", "copies"]
+    assert values(found, *shown) == [(1, 'é"\n😀', None, "-3", 2), (2, "", None, None, 1)]
+    assert stored(spark, tmp_path, "activities.parquet").schema == schemas.ACTIVITY
+    assert values(stored(spark, tmp_path, "unreadable_files"), "file_name") == [f"{name}.json" for name in broken]
+    assert values(stored(spark, tmp_path, "records_without_id"), "pos") == [2, 3, 4, 5, 6]

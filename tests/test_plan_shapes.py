@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators import targets
+from assaylake.operators import genes, targets
 from assaylake.plans.catalog import all_jobs
 from assaylake.runtime import spread
 from assaylake.sources.tables import read_table
+from tests.builders import activity, frame, write_tables
 
 JOBS = all_jobs()
 
@@ -53,6 +54,17 @@ def test_mining_reads_few_columns_and_filters_at_the_scan(spark, sample_dir):
     assert steps(plan, "BroadcastHashJoin") == 1
 
 
+def test_a_probe_reads_wide_records_only_in_the_range_of_its_targets_and_ids(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    data = write_tables(tmp_path, activities=[activity(number, target=f"T{number % 3}") for number in range(60)])
+    wanted = frame(spark, [("T1",)], "target_chembl_id string")
+    plan = plan_of(genes.sample_activities(read_table(spark, data, "activities"), wanted))
+    pushed = re.search("PushedFilters: .*IC50.*", plan)[0]
+    for bound in ("GreaterThanOrEqual(target_chembl_id,T1)", "LessThanOrEqual(target_chembl_id,T1)"):
+        assert bound in pushed
+    assert "GreaterThanOrEqual(activity_id,1)" in pushed and "LessThanOrEqual(activity_id,28)" in pushed
+
+
 def test_bodies_are_parsed_once_and_old_responses_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(targets.links(read_table(spark, sample_dir, "association_responses")))
     assert plan.count("from_json(") == 1

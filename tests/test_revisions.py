@@ -3,7 +3,7 @@
 import pytest
 
 from assaylake.operators import revisions, silver
-from assaylake.plans.bioactivity.jobs import build_silver
+from assaylake.plans.bioactivity.jobs import build_silver, load_gold
 from assaylake.plans.revisions import jobs
 from assaylake.sources.workspace import Workspace
 from tests.builders import PANEL, activity, update, values, write_tables
@@ -34,6 +34,17 @@ def test_stored_gold_equals_a_recomputation_and_a_second_merge_changes_nothing(s
     assert values(table.read()) == sorted(expected, key=repr)
 
 
+def test_a_merged_withdrawal_vanishes_from_the_gold_table(spark, tmp_path):
+    withdrawal = [update(1, 0, activity(2), withdrawn=True)]
+    records = [activity(1, "A"), activity(2, "B")]
+    data = write_tables(tmp_path / "data", panel=PANEL, activities=records, activity_updates=withdrawal)
+    gold = Workspace(spark, tmp_path / "out").table_name("gold")
+    load_gold(spark, data, tmp_path / "out")
+    assert values(spark.table(gold), "id_farmaco") == ["A", "B"]
+    jobs.merge_gold_changes(spark, data, tmp_path / "out")
+    assert values(spark.table(gold), "id_farmaco") == ["A"]
+
+
 def test_only_touched_profiles_are_rewritten_and_earlier_credit_is_taken_back(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",
@@ -49,11 +60,13 @@ def test_only_touched_profiles_are_rewritten_and_earlier_credit_is_taken_back(sp
     [changes] = (tmp_path / "out" / "molecule_profiles").glob("*-changes")
     assert values(spark.read.parquet(str(changes)), "id_farmaco") == ["A", "B"]
 
+    old_rows = set((tmp_path / "out" / "profiled_rows").iterdir())
     write_tables(tmp_path / "data", activity_updates=[update(2, 5, activity(2, "C", pchembl="9"))])
     assert values(jobs.refresh_multitarget(spark, data, tmp_path / "out")) == [
         ("B", 2, 1, 6.0, "left"),
         ("C", 2, 3, pytest.approx(7.0), "stayed"),
     ]
+    assert set((tmp_path / "out" / "profiled_rows").iterdir()) == old_rows
 
 
 def test_a_label_that_lost_all_its_records_is_reported_as_kept(spark, odd_dir, tmp_path):

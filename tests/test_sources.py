@@ -1,7 +1,6 @@
 """Readers and writers. The awkward texts and broken bodies are made up for the tests."""
 
 import csv
-import json
 import os
 from types import SimpleNamespace
 
@@ -12,13 +11,15 @@ from assaylake import runtime, schemas
 from assaylake.sources import csv_files, keyed_table, raw_archive, sql_tables, tables
 from assaylake.sources.bronze import write_by_target
 from assaylake.sources.raw_archive import RawArchive
-from assaylake.sources.responses import ASSOCIATIONS, parse_responses
+from assaylake.sources.responses import ASSOCIATIONS, DRUGS, parse_responses
 from assaylake.sources.workspace import Workspace
-from tests.builders import activity, frame, response, values
+from tests.builders import frame, response, values
 
 AWKWARD = ['a "b", c', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", '\\"', " padded ", "NA", "😀", "#x", '"', "\t"]
 
 FILES = {
+    "crlf.csv": 'a,b\r\n"x\r\ny",1\r\n2,"\r\n\r\n"",\n"\r\n"\n","\n"\r\n3" pipe,"\n4,5\n"\r\n',
+    "mixed.csv": 'a,b\n1,CCO\r\n2,\r\n3,"cr\r"\n',
     "plain.csv": 'a,b\n1,"x, ""y""\nz"\n\n2,back\\\n',
     "re ordered+.csv": "b,a\r\n NA ,3\r\n,4",
     "wider.csv": '\N{ZERO WIDTH NO-BREAK SPACE}"a",c,b\n5,😀,""\n6\n7,5" tube,q,surplus\n',
@@ -26,6 +27,13 @@ FILES = {
     "empty.csv": "",
 }
 RECORDS = [
+    ("crlf.csv", "x\r\ny", "1", None),
+    ("crlf.csv", "2", '\r\n\r\n",\n', None),
+    ("crlf.csv", "\n", "\n", None),
+    ("crlf.csv", '3" pipe', "\n4,5\n", None),
+    ("mixed.csv", "1", "CCO", None),
+    ("mixed.csv", "2", None, None),
+    ("mixed.csv", "3", "cr\r", None),
     ("plain.csv", "1", 'x, "y"\nz', None),
     ("plain.csv", "2", "back\\", None),
     ("re ordered+.csv", "3", " NA ", None),
@@ -56,18 +64,20 @@ def test_plain_csv_reader_refuses_to_swap_columns(spark, tmp_path):
         csv_files.read_csv_text(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("held_in", ["table", "table_of_long_files", "folder"])
-def test_archive_aligns_each_file_by_its_own_header(spark, tmp_path, monkeypatch, held_in):
-    if held_in == "table_of_long_files":
-        monkeypatch.setattr(raw_archive, "LONG_FILE_BYTES", 20)
-    if held_in == "folder":
-        for name, content in {**FILES, "left.csv.bak": "a\n9\n"}.items():
-            (tmp_path / name).write_bytes(content.encode())
-        archive = RawArchive.from_folder(spark, str(tmp_path))
-    else:
-        archive = RawArchive.from_contents(frame(spark, list(FILES.items()), schemas.TABLES["raw_exports"]))
+@pytest.mark.parametrize("long_file_bytes", [0, raw_archive.LONG_FILE_BYTES])
+@pytest.mark.parametrize("held_in", ["table", "folder"])
+def test_archive_aligns_each_file_by_its_own_header(spark, tmp_path, monkeypatch, configure, held_in, long_file_bytes):
+    monkeypatch.setattr(raw_archive, "LONG_FILE_BYTES", long_file_bytes)
+    monkeypatch.setattr(raw_archive, "RECORDS_PER_PIECE", 2)
+    configure("spark.sql.files.maxPartitionBytes", "40")
+    for name, content in {**FILES, "left.csv.bak": "a\n9\n"}.items():
+        (tmp_path / name).write_bytes(content.encode())
+    table = frame(spark, list(FILES.items()), schemas.TABLES["raw_exports"])
+    archive = RawArchive.from_contents(table if held_in == "table" else raw_archive.read_folder(spark, str(tmp_path)))
     assert archive.column_names() == ["a", "b", "c", "d"]
-    assert values(archive.table(["a", "b", "c"])) == RECORDS
+    assert archive.files.dropna().count() == len(FILES) - 1
+    in_order = archive.table(["a", "b", "c"], numbered=True).orderBy("file_name", "place").drop("place")
+    assert [tuple(row) for row in in_order.collect()] == RECORDS
 
 
 def test_archive_keeps_columns_whose_names_clash(spark):
@@ -92,18 +102,12 @@ def test_bronze_keeps_the_labels_that_a_write_lacks(spark, tmp_path):
     assert values(write_by_target(frame(spark, [(4, "A/B c")], schema), path)) == [(1, "007"), (4, "A/B c")]
 
 
-def test_activity_json_is_read_with_the_declared_schema(spark, tmp_path):
-    (tmp_path / "landed.json").write_text(json.dumps(activity(1, ligand_efficiency={"lle": "-3.76"}, unknown=1)))
-    read = tables.read_activity_json(spark, str(tmp_path))
-    assert read.schema == schemas.ACTIVITY
-    assert values(read, "activity_id", "ligand_efficiency.lle") == [(1, "-3.76")]
-
-
 def test_default_panel_keeps_its_order(spark):
     assert [row[1] for row in values(tables.make_panel(spark))] == ["ACHE", "BACE1", "MAPT", "GSK3B"]
 
 
-def test_response_status_follows_the_body_alone(spark):
+@pytest.mark.parametrize("kind", [ASSOCIATIONS, DRUGS], ids=lambda kind: kind.name)
+def test_response_status_follows_the_body_alone(spark, kind):
     statuses = {
         '{"data": {"disease": {}}}': "ok",
         ' {"errors": [1], "data": {"disease": {"name": "a", "name": "b"}}}\n': "ok",
@@ -123,15 +127,20 @@ def test_response_status_follows_the_body_alone(spark):
         '{"data": {"disease": {}}',
         '{"data": {"disease": {}}}}',
         '{"data": {"disease": {}}} trailing',
+        '{"data": {"disease": {}}},"errors":[]',
+        '{"data": {"disease": {}}},{"data": {"disease": {}}}',
+        '{"data": {"disease": {}}}],"more":[{}',
+        '{"data": {"disease": {}}},{"_seal":0}]}',
         '{"data": {"disease": {}}, "more": [1,',
         '[{"data": {"disease": {}}}]',
         "{'data': {'disease': {}}}",
         '{"data": {"disease": {"associatedTargets": {"rows": [{"score": NaN}]}}}}',
     ]
     statuses |= dict.fromkeys(failures, "failed")
+    statuses = {body and body.replace("disease", kind.root): status for body, status in statuses.items()}
     landed = frame(spark, [response(1, "D", 0, body) for body in statuses], schemas.RESPONSE)
-    for columns in ([], ["score"]):
-        assert dict(values(parse_responses(landed, ASSOCIATIONS, columns), "body", "status")) == statuses
+    for columns in ([], list(kind.columns)):
+        assert dict(values(parse_responses(landed, kind, columns), "body", "status")) == statuses
 
 
 class TestKeyedTable:
@@ -208,10 +217,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.shared_folder(cluster)
 
 
-def test_only_small_lookups_are_broadcast_or_collected(spark, configure):
+def test_only_small_lookups_are_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     small, large = spark.range(10), spark.range(10**8).where(F.col("id") >= 0)
     assert runtime.broadcast_if_small(large) is large
     assert runtime.broadcast_if_small(small) is not small
-    with pytest.raises(ValueError, match="at most"):
-        runtime.collect_bounded(large, "labels")

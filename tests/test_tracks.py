@@ -1,8 +1,5 @@
 """What the jobs of the two tracks store and report, and how they stop and resume."""
 
-import csv
-from pathlib import Path
-
 import pytest
 
 from assaylake import cli, schemas
@@ -13,24 +10,24 @@ from assaylake.plans.bioactivity import jobs as bioactivity
 from assaylake.plans.bioactivity import stages
 from assaylake.plans.ingest import jobs as ingest
 from assaylake.plans.targets import jobs as targets
+from assaylake.plans.targets.stages import target_track
 from assaylake.plans.track import MissingInputError, Stage, Track
 from assaylake.sources.responses import UnusableResponseError
-from assaylake.sources.tables import read_tables
+from assaylake.sources.tables import read_tables, table_signature
 from assaylake.sources.workspace import Workspace
-from tests.builders import PANEL, activity, association_body, drug, drug_body, entry, response, values, write_tables
-
-
-def exported(output: Path, name: str) -> list[dict]:
-    """An export's rows in file order, as a reader without Spark sees them."""
-    rows = []
-    for part in sorted((output / "exports" / name).glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
-    return rows
-
-
-def stored(spark, output: Path, name: str):
-    return spark.read.parquet(str(output / name))
+from tests.builders import (
+    PANEL,
+    activity,
+    association_body,
+    drug,
+    drug_body,
+    entry,
+    exported,
+    response,
+    stored,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -78,10 +75,11 @@ def test_bioactivity_track_stores_each_layer_and_does_not_redo_it(spark, data, t
     assert values(bioactivity.run_bioactivity_track(spark, data, tmp_path)) == expected
     assert stored(spark, tmp_path, "bronze/diana_objetivo=MAPT").columns == schemas.ACTIVITY.names
     assert values(stored(spark, tmp_path, "reports/silver_rows")) == [("GSK3B", 2), ("MAPT", 4), (None, 6)]
-    assert spark.table("gold").schema == schemas.SILVER
+    workspace, inputs = Workspace(spark, tmp_path), table_signature(spark, data, "activities", "panel")
+    assert spark.table(workspace.table_name("gold")).schema == schemas.SILVER
 
     activities, panel = read_tables(spark, data, "activities", "panel")
-    track = stages.bioactivity_track(Workspace(spark, tmp_path), bronze_rows(activities, panel), panel)
+    track = stages.bioactivity_track(workspace, bronze_rows(activities, panel), panel, inputs)
     assert track.run() == []
     track.run_stage("bronze")
     assert track.run() == ["silver", "gold", "multitarget"]
@@ -108,13 +106,65 @@ def test_a_stage_that_breaks_off_is_not_finished_even_if_it_once_was(spark, tmp_
     assert track.run() == ["b", "c"]
 
 
+@pytest.mark.parametrize("job", [bioactivity.run_bioactivity_track, archive.run_track_from_raw_files])
+def test_new_records_and_labels_reopen_a_finished_bioactivity_track(spark, tmp_path, job):
+    def land(number: int) -> str:
+        entry, record = PANEL[number], "molecule_chembl_id,standard_value,pchembl_value\nM1,100,6\n"
+        file = {"file_name": f"raw_{entry['diana_objetivo'].lower()}_1.csv", "content": record}
+        activities = [activity(number, target=entry["target_chembl_id"])]
+        return write_tables(tmp_path / "data", panel=[entry], activities=activities, raw_exports=[file])
+
+    assert values(job(spark, land(0), tmp_path / "out")) == [("MAPT", 1, 1, 1, 0)]
+    data = land(1)
+    assert values(job(spark, data, tmp_path / "out")) == [("GSK3B", 1, 1, 1, 1), ("MAPT", 1, 1, 1, 1)]
+    files = set((tmp_path / "out").rglob("part-*"))
+    job(spark, data, tmp_path / "out")
+    assert set((tmp_path / "out").rglob("part-*")) == files
+
+
+def test_new_responses_reopen_only_the_target_stages_that_read_them(spark, tmp_path):
+    lists = [response(1, "D1", 0, association_body([entry("G1", 0.9)]))]
+    data = write_tables(tmp_path / "data", association_responses=lists, drug_responses=[])
+
+    def stages_run() -> list[str]:
+        return target_track(Workspace(spark, tmp_path / "out"), data).run()
+
+    assert len(stages_run()) == 3
+    assert stages_run() == []
+    write_tables(tmp_path / "data", drug_responses=[response(1, "G1", 0, drug_body([drug("X", 4)]))])
+    assert stages_run() == ["drug_landscape"]
+    assert [row["drug_name"] for row in exported(tmp_path / "out", "drug_landscape")] == ["X"]
+
+
 def test_gold_is_left_alone_without_a_complete_export(spark, data, tmp_path):
-    assert values(bioactivity.load_gold(spark, data, tmp_path)) == [("GSK3B", 2), ("MAPT", 4)]
-    (tmp_path / "unfinished").mkdir()
-    for export in ("missing", "unfinished"):
-        with pytest.raises(MissingInputError):
-            stages.load_gold_table(Workspace(spark, tmp_path), str(tmp_path / export))
-    assert spark.table("gold").count() == 6
+    assert values(bioactivity.load_gold(spark, data, tmp_path, table="kept_gold")) == [("GSK3B", 2), ("MAPT", 4)]
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
+    (tmp_path / "unfinished" / "part-0.csv").write_text(",".join(schemas.SILVER.names))
+    for export in ("missing", "empty", "unfinished"):
+        for job in (bioactivity.load_gold, bioactivity.load_and_mine_export):
+            with pytest.raises(MissingInputError):
+                job(spark, data, tmp_path, export=str(tmp_path / export), table="kept_gold")
+    assert spark.table("kept_gold").count() == 6
+
+
+def test_an_existing_export_is_mined_in_its_own_order_and_no_other_table_changes(spark, data, tmp_path):
+    text = (
+        "id_farmaco,diana_objetivo,nombre,note,ic50_nm,pchembl,anio,smiles,nivel_potencia\n"
+        'M2,B," NA, ""x""\n",,1,5,0,,Media\nM1,B,Sin nombre,,1,6,0,,Media\nM1,A,Later,,1,8,0,,Muy Alta\n'
+        "M3,A,Once,,1,9,0,,Muy Alta\nM2,B,Other,,1,5,0,,Media\nM1,B,Last,,1,7,0,,Muy Alta\n"
+    )
+    export, first, second = tmp_path / "silver.csv", tmp_path / "first", tmp_path / "second"
+    export.write_text(text)
+    bioactivity.load_gold(spark, data, first)
+    assert values(bioactivity.load_and_mine_export(spark, data, second, export=str(export))) == [
+        ("M1", 3, "['B', 'A']", 7.0, "Sin nombre", 3),
+        ("M2", 2, "['B']", 5.0, ' NA, "x"\n', 2),
+    ]
+    assert export.read_text() == text
+    assert [row["id_farmaco"] for row in exported(second, "multitarget")] == ["M1", "M2"]
+    assert values(stored(spark, second, "reports/gold_rows")) == [("A", 2), ("B", 4)]
+    assert set(values(spark.table(Workspace(spark, first).table_name("gold")), "diana_objetivo")) == {"GSK3B", "MAPT"}
 
 
 def test_rejects_are_stored_whole(spark, data, tmp_path):
@@ -127,6 +177,8 @@ def test_probe_exports_whole_records_and_reports_misses(spark, data, tmp_path):
     assert values(bioactivity.probe_gene(spark, data, tmp_path), "rank", "activity_id") == [(1, 1), (2, 5), (3, 6)]
     assert list(exported(tmp_path, "gene_probes")[0]) == ["lookup_id", "rank", *schemas.ACTIVITY.names]
     assert values(stored(spark, tmp_path, "reports/unresolved_genes")) == [("nope", 1)]
+    assert values(bioactivity.probe_gene(spark, data, gene="Gsk3b", size=2), "activity_id") == [1, 5]
+    assert bioactivity.probe_gene(spark, data, gene="nope").isEmpty()
 
 
 def test_raw_folder_is_consolidated_and_an_empty_one_writes_nothing(spark, data, tmp_path):
@@ -145,9 +197,15 @@ def test_raw_folder_is_consolidated_and_an_empty_one_writes_nothing(spark, data,
     ]
     assert len(exported(output, "silver")) == 2
 
+    (raw / "raw_ache_b.csv").write_text(f"{reordered}\n5,,M1,9\n")
+    archive.consolidate_raw_files(spark, data, output, raw_dir=str(raw), ordered=True)
+    assert [row["id_farmaco"] for row in exported(output, "silver")] == ["M1", "M3", "M1"]
+    mined = bioactivity.load_and_mine_export(spark, str(output), output)
+    assert values(mined) == [("M1", 2, "['MAPT', 'ACHE']", 6.0, "Sin nombre", 2)]
+
 
 def test_target_track_publishes_every_output(spark, data, tmp_path):
-    summary = targets.run_target_track(spark, data, tmp_path)
+    summary = targets.run_target_track(spark, data, tmp_path, table="top_targets")
     assert sorted(values(summary, "drug_rows")) == [0, 0, 0, 2]
     assert {row["target_id"]: row["category"] for row in exported(tmp_path, "classified_targets")} == {
         "G1": target_operators.GENETIC,
