@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from assaylake.llm.arrays import bounded_slices, is_first, ranges
+from assaylake.arrays import bounded_slices, is_first, ranges
 
 K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 8

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from assaylake.llm.arrays import bounds_of, owners_of
+from assaylake.arrays import bounds_of, owners_of
 
 STEPS = 60
 LEARNING_RATE = 0.7

@@ -7,7 +7,7 @@ the extent of its subtree is a *compact window*. Only about ``2 n / width`` of a
 
 import numpy as np
 
-from assaylake.llm.arrays import owners_of
+from assaylake.arrays import owners_of
 
 # Equal hashes are ordered by their places times this odd number, which keeps the tree shallow over a run of them.
 _TIE_BREAK = 0x9E3779B1

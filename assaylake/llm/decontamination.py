@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.arrays import (
+from assaylake.arrays import (
     bounded_slices,
     bounds_of,
     count_true,

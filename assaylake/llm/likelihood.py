@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.arrays import list_array, struct_array
+from assaylake.arrays import list_array, struct_array
 from assaylake.llm.texts import PUNCTUATION, Characters, Tokens, fields_of, map_texts, pieces, whole_text
 from assaylake.llm.window_network import Learner, WindowNetwork
 from assaylake.runtime import materialize

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from assaylake.llm.arrays import (
+from assaylake.arrays import (
     SpanHasher,
     bounded_slices,
     bounds_of,

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.arrays import count_true, depth, distinct, is_first, scramble, struct_array
 from assaylake.distributed.skew import skew_join
-from assaylake.llm.arrays import count_true, depth, distinct, is_first, scramble, struct_array
 from assaylake.llm.covariance import chi_square_quantile, fit_mcd, squared_distance
 from assaylake.llm.texts import DIGIT, PUNCTUATION, SYMBOL, UPPER, Characters, Tokens, fields_of, map_texts
 from assaylake.runtime import evaluate_once, materialize

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from assaylake.arrays import bounded_slices, bounds_of, owners_of, ranges
 from assaylake.distributed.components import connected_components, merge_roots
 from assaylake.distributed.skew import skew_join
-from assaylake.llm.arrays import bounded_slices, bounds_of, owners_of, ranges
 from assaylake.llm.texts import map_texts
 from assaylake.runtime import materialize
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from assaylake.llm.arrays import SpanHasher, bounded_slices, bounds_of, ranges, scramble
+from assaylake.arrays import SpanHasher, bounded_slices, bounds_of, ranges, scramble
 from assaylake.llm.pii_patterns import LUHN_DOUBLED
 from assaylake.llm.pii_words import WORD_LISTS
 from assaylake.llm.texts import ALPHANUMERIC, DIGIT, LOWER, NEWLINE, PUNCTUATION, Characters

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaylake.llm.arrays import SpanHasher, bounded_slices, bounds_of, count_true, owners_of, ranges
+from assaylake.arrays import SpanHasher, bounded_slices, bounds_of, count_true, owners_of, ranges
 
 # Texts are worked on this many bytes at a time, which bounds a task's memory. A longer text is taken whole.
 PIECE_BYTES = 1 << 19

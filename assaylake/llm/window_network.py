@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from assaylake.llm.arrays import bounds_of, owners_of, ranges
+from assaylake.arrays import bounds_of, owners_of, ranges
 
 _SCORED_AT_ONCE = 1024
 _EXAMPLES_PER_STEP = 512
