@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.distributed.skew import skew_join
-from assaylake.runtime import materialize, ship_with_tasks
+from assaylake.runtime import materialize, rereadable, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -22,21 +23,22 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     A component is named by one of its nodes. Every task contracts its own edges, a bounded chunk at a time,
     to one root per local component. A node seen in several chunks ties its roots together, and those ties are
     the next, much smaller graph. Roots are chosen by a fresh hash each time, so even a long chain needs only
-    a logarithmic number of passes; and edges are never grouped by node, so a hub burdens no one task.
+    a logarithmic number of passes; and edges are never grouped by node, so a hub burdens no one task. As the graph
+    shrinks so does the number of tasks, since half-empty chunks would contract little.
     """
-    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    edges = rereadable(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
     kind = edges.schema["a"].dataType.simpleString()
-    levels = []
+    levels, left = [], edges.count()
     for seed in count():
         # Sorting makes a task that is run again cut the same chunks, and so find the same roots.
-        ordered = edges.distinct().sortWithinPartitions("b", "a")
+        ordered = edges.distinct().coalesce(math.ceil(left / chunk_size) or 1).sortWithinPartitions("b", "a")
         drawn = ordered.withColumns({f"lot_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
         roots = drawn.mapInArrow(lambda batches: _contract_chunks(batches, chunk_size), f"node {kind}, root {kind}")
         roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         settled = F.col("root") == F.col("component")
         levels.append(roots.where(settled).select("node", "component").distinct())
         edges = roots.where(~settled).select("root", "component").toDF("a", "b")
-        if edges.isEmpty():
+        if not (left := edges.count()):
             break
 
     components = levels.pop()
