@@ -6,6 +6,7 @@ evenly, so some mask hides every bit in which two near fingerprints differ. They
 link is ever missed.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import cycle
@@ -118,12 +119,11 @@ def _first_of_group(rows: DataFrame, order: str, radius: int, bucket_size: int)
 
 def _deal(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Put each member into every table that refines its ``mask``."""
-    pairs = [(mask, mask | finer) for mask in masks for finer in covering_masks(~mask, radius)]
-    signed = np.array([[mask % (1 << 64) for mask in pair] for pair in pairs], np.uint64).view(np.int64)
-    tables = members.sparkSession.createDataFrame(pa.table({"mask": signed[:, 0], "finer": signed[:, 1]}))
-    return members.join(F.broadcast(tables), "mask").select(
-        F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("masked"), "fingerprint"
-    )
+    unsigned = [[(mask | finer) % (1 << 64) for finer in covering_masks(~mask, radius)] for mask in masks]
+    tables = json.dumps(dict(zip(masks, np.array(unsigned, np.uint64).view(np.int64).tolist())))
+    finer = F.from_json(F.lit(tables), "map<string, array<long>>")[F.col("mask").cast("string")]
+    dealt = members.select(F.explode(finer).alias("mask"), "fingerprint")
+    return dealt.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _spanning_edges(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
