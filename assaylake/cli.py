@@ -3,17 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from assaylake.plans.catalog import Job, all_jobs
 from assaylake.session import create_session
 from assaylake.sources.workspace import Workspace, log
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and show the start of its result. With an output folder, the whole result is kept too."""
-    options = vars(_parser().parse_args(argv))
-    job, output_dir = all_jobs()[options.pop("job")], options.pop("output_dir")
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(argv))
+    job, output_dir = jobs[options.pop("job")], options.pop("output_dir")
     stores_output = "output_dir" in inspect.signature(job).parameters
     if stores_output:
         options["output_dir"] = output_dir
@@ -27,10 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylake", description="Drug-discovery analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="the folder that holds the landed tables")
         command.add_argument("--output-dir", help="where to write; by default a new scratch folder")

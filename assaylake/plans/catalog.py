@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,11 @@ _MODULES = (
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of the job modules, area by area."""
-    modules = [import_module(f"assaylake.plans.{name}") for name in _MODULES]
+    return jobs_of(*[import_module(f"assaylake.plans.{name}") for name in _MODULES])
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules
