@@ -17,7 +17,7 @@ from assaylake.llm.texts import map_texts, whole_text
 
 MAX_PAGES = 300
 MAX_PAGE_BYTES = 200_000
-LAYOUTS = 700
+LAYOUTS = 1200
 
 
 def train_extractor(
@@ -39,7 +39,8 @@ def bootstrap_extractor(
     """Like :func:`train_extractor`, on the pages that their authors have labelled by an ``article`` or ``main`` tag."""
     marked = pages.select(whole_text("html").alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
     sample = bounded_sample(marked.where(F.octet_length("html") <= max_page_bytes), max_pages, "html")
-    return _fit([(row.html, _marked_text(Page(row.html))) for row in sample.collect()], layouts)
+    labelled = [(row.html, _marked_text(Page(row.html))) for row in sample.collect()]
+    return _fit([(html, text) for html, text in labelled if text], layouts)
 
 
 def extract_main_text(pages: DataFrame, extractor: ChainModel) -> DataFrame:
@@ -62,13 +63,11 @@ def _text_of(page: Page, labels: Sequence[bool]) -> str:
 
 
 def _marked_text(page: Page) -> str:
-    """The text within the innermost kind of tag that marks an article, less the furniture named inside it."""
-    mark = "article" if any("article" in each.tags and not each.is_furniture for each in page.ancestries) else "main"
-    labels = [
-        mark in above.tags and (block is page.headline or not (above.is_furniture or "inner article" in above.tags))
-        for block, above in zip(page.blocks, page.ancestries)
-    ]
-    return _text_of(page, labels)
+    """The headline's section less the furniture named inside it, if the author has marked that as the article."""
+    outside = [not each.below_section or each.is_furniture or "inner article" in each.tags for each in page.ancestries]
+    labels = [block is page.headline or not is_outside for block, is_outside in zip(page.blocks, outside)]
+    is_marked = all(above.tags & {"article", "main"} for above in compress(page.ancestries, labels))
+    return _text_of(page, labels) if is_marked and page.landmarks_agree else ""
 
 
 def _fit(examples: Sequence[tuple[str, str]], layouts: int) -> ChainModel:

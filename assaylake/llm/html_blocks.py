@@ -37,6 +37,8 @@ ROLE_WORDS = {
 _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that tell an element's topic or what lies beside it, and not what it is.
+_MODIFIERS = re.compile(r"\b(?:tag|category|has|with|without|no)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the standard parser raises on: a reference with too many digits for a number, and unknown marked sections.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -131,5 +133,5 @@ def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str
     if tag in ("html", "body"):
         return None, False
     names = " ".join([tag, values.get("class", ""), values.get("id", ""), values.get("role", "")])
-    named = {_ROLE_OF_WORD.get(word.lower()) for word in _NAME_PARTS.findall(names)}
+    named = {_ROLE_OF_WORD.get(word.lower()) for word in _NAME_PARTS.findall(_MODIFIERS.sub("", names))}
     return next((role for role in ROLE_WORDS if role in named), None), hidden

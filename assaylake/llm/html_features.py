@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import takewhile
 from typing import NamedTuple
 
 from assaylake.llm.html_blocks import Block, Element, leaf_blocks
@@ -15,18 +16,19 @@ _CUES = re.compile(
     r"|sponsored|comments?|reply|says|wrote|posted|share|read more|related)\b"
 )
 _CUE_CHARS = 200
+_HEADING_TAGS = ("h1", "h2", "h3")
 _TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li pre dt dd figcaption".split())
 _GROUPING_TAGS = frozenset("ul ol dl blockquote figure".split())
 _TELLING_TAGS = frozenset("article main section nav aside header footer form table".split()) | _GROUPING_TAGS
 
 
 class Ancestry(NamedTuple):
-    """The telling tags and the roles of an element and its ancestors, and whether they include the landmarks."""
+    """The telling tags and the roles of an element and its ancestors, and how far below each landmark it lies."""
 
     tags: frozenset[str] = frozenset()
     roles: frozenset[str] = frozenset()
-    in_core: bool = False
-    under_headline: bool = False
+    below_core: int = 0
+    below_section: int = 0
 
     @property
     def is_furniture(self) -> bool:
@@ -35,50 +37,64 @@ class Ancestry(NamedTuple):
 
 
 class Page:
-    """The blocks of a page, with two landmarks: its headline, and the *core*, the element with most running text."""
+    """The blocks of a page, with three landmarks.
+
+    They are its ``headline``, the *section* that this heads, and the *core*, the element with most running text.
+    """
 
     def __init__(self, html: str) -> None:
         self._elements, self.blocks = leaf_blocks(html)
-        self._sizes = Counter()
+        self._sizes, self._lengths = Counter(), Counter()
         for block in self.blocks:
             self._sizes[block.element] += _unlinked(block)
+            self._lengths[block.element] += len(block.text)
         for element in reversed(self._elements[1:]):
             self._sizes[element.parent] += self._sizes[element]
+            self._lengths[element.parent] += self._lengths[element]
         self._roles = self._inherited_roles()
 
-        bare = [block for block in self.blocks if self._roles[block.element] <= {"article"}]
-        headlines = [block for block in self.blocks if block.element.tag == "h1"]
-        self.headline = min(headlines, key=self._distance_from_article, default=None)
-        self._direct = Counter()
-        for block in bare:
-            self._direct[_container(block)] += _unlinked(block)
+        self._containers, self._direct = [_container(block) for block in self.blocks], Counter()
+        for block, container in zip(self.blocks, self._containers):
+            if self._roles[block.element] <= {"article"}:
+                self._direct[container] += _unlinked(block)
         self._core = max(self._direct, key=self._direct.get, default=None)
-        self.ancestries = self._ancestries(self._headline_section())
+        self.headline = self._best_heading()
+        self._section = self._headline_section()
+        self._known = self._ancestries()
+        self.ancestries = [self._known[block.element] for block in self.blocks]
+        self.landmarks_agree = self._known[self._core].below_section > 0
 
     def features(self) -> list[list[str]]:
         """The names of each block's features."""
-        has_article = any("article" in ancestry.roles for ancestry in self.ancestries)
+        landmark = self.headline.element if self.headline else self._core
+        has_article, agreed = "article" in self._known[landmark].roles, self.landmarks_agree
         total, passed, features = sum(self._direct.values()) or 1, "before" if self.headline else "without", []
-        for block, ancestry in zip(self.blocks, self.ancestries):
-            text, tag, container = block.text, block.element.tag, _container(block)
+        for block, container, ancestry in zip(self.blocks, self._containers, self.ancestries):
+            text, tag = block.text, block.element.tag
             place, passed = ("headline", "after") if block is self.headline else (passed, passed)
             words, links = min(text.count(" ").bit_length(), 7), round(3 * block.link_share)
+            has_cue = len(text) <= _CUE_CHARS and bool(_CUES.search(text.lower()))
             marked = f"{has_article} {'article' in ancestry.roles} {ancestry.is_furniture}"
-            landmarks = f"{ancestry.in_core} {ancestry.under_headline} {container is self._core}"
+            within = f"{ancestry.below_section > 0} {ancestry.is_furniture} {place}"
+            landmarks = f"{agreed} {ancestry.below_core > 0} {ancestry.below_section > 0} {container is self._core}"
             features.append(
                 [
-                    f"tag {tag}",
+                    f"tag {tag} {within}",
                     f"tag {tag} in {container.tag}",
-                    f"words {words}",
-                    f"links {links}",
-                    f"sentence {text[-1] in '.!?'}",
-                    f"cue {len(text) <= _CUE_CHARS and bool(_CUES.search(text.lower()))} {tag == 'p'} {marked}",
-                    f"share {round(4 * self._direct[container] / total)}",
+                    f"words {words} {tag in _TEXT_TAGS}",
+                    f"links {links} {tag == 'p'} {block.link_share > 0.9}",
+                    f"links {links > 1} {place}",
+                    f"plain around {round(3 * self._sizes[container] / self._lengths[container])}",
+                    f"cue {has_cue} {tag == 'p'} {marked}",
+                    f"share {round(4 * self._direct[container] / total)} {ancestry.below_section > 0}",
                     f"marked {marked}",
-                    f"marked {marked} {place}",
+                    f"marked {marked} {within}",
+                    f"depth {min(ancestry.below_section, 5)} {tag in _TEXT_TAGS} {place}",
+                    f"section {self._section and self._section.tag == 'body'} {within} {ancestry.below_core > 0}",
                     f"landmarks {landmarks} {place}",
+                    f"headed {self.headline and self.headline.element.tag} {agreed} {within}",
                     f"landmarks {landmarks} {tag in _TEXT_TAGS} {links > 1}",
-                    *("within " + name for name in ancestry.tags),
+                    *(f"within {name} {ancestry.below_section > 0}" for name in ancestry.tags),
                     *("role " + name for name in ancestry.roles),
                 ]
             )
@@ -86,9 +102,9 @@ class Page:
 
     def edges(self) -> list[int]:
         """The kind of the step to each block from the one before it; 0 for the first."""
-        kinds, containers = [0] * len(self.blocks), [_container(block) for block in self.blocks]
+        kinds = [0] * len(self.blocks)
         for number in range(1, len(kinds)):
-            earlier, later = containers[number - 1 : number + 1]
+            earlier, later = self._containers[number - 1 : number + 1]
             apart = 0 if earlier is later else 1 if earlier.parent is later or later.parent is earlier else 2
             kinds[number] = 2 * apart + (self.ancestries[number - 1].roles != self.ancestries[number].roles)
         return kinds
@@ -106,26 +122,37 @@ class Page:
             roles[element] = inherited if wraps or not element.role else inherited | {element.role}
         return roles
 
-    def _distance_from_article(self, block: Block) -> tuple[bool, int, float]:
-        roles = self._roles[block.element]
-        return "article" not in roles, len(roles), block.link_share
+    def _best_heading(self) -> Block | None:
+        """The first of the highest headings that lie outside the furniture and lead into running text."""
+        bare = [block for block in self.blocks if self._roles[block.element] <= {"article", "header"}]
+
+        def doubt(number: int) -> tuple:
+            heading, roles = bare[number], self._roles[bare[number].element]
+            following = takewhile(lambda block: block.element.tag != heading.element.tag, bare[number + 2 : number + 4])
+            leads_in = any(block.link_share < 0.7 for block in [*bare[number + 1 : number + 2], *following])
+            is_brand = roles == {"header"} or heading.link_share > 0.9
+            return not leads_in, int(heading.element.tag[1]) + 1.5 * is_brand, "article" not in roles
+
+        headings = [number for number, block in enumerate(bare) if block.element.tag in _HEADING_TAGS]
+        return bare[min(headings, key=doubt)] if headings else None
 
     def _headline_section(self) -> Element | None:
         """The smallest element around the headline that is no mere heading group."""
         section = self.headline.element if self.headline else None
-        while section and (self._sizes[section] <= _unlinked(self.headline) or section.role == "header"):
+        while section and (self._sizes[section] <= _unlinked(self.headline) or "header" in self._roles[section]):
             section = section.parent
         return section
 
-    def _ancestries(self, section: Element | None) -> list[Ancestry]:
+    def _ancestries(self) -> dict[Element | None, Ancestry]:
         known = {None: Ancestry()}
         for element in self._elements:
-            tags, _, in_core, under_headline = known[element.parent]
+            tags, _, below_core, below_section = known[element.parent]
             if element.tag in _TELLING_TAGS:
                 tags |= {"inner article" if element.tag == "article" and "article" in tags else element.tag}
-            in_core, under_headline = in_core or element is self._core, under_headline or element is section
-            known[element] = Ancestry(tags, self._roles[element], in_core, under_headline)
-        return [known[block.element] for block in self.blocks]
+            below_core += below_core > 0 or element is self._core
+            below_section += below_section > 0 or element is self._section
+            known[element] = Ancestry(tags, self._roles[element], below_core, below_section)
+        return known
 
 
 def _unlinked(block: Block) -> int:

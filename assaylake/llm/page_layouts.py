@@ -14,6 +14,23 @@ from assaylake.llm.html_blocks import ROLE_WORDS
 MAX_PARAGRAPHS = 14
 
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside"} | {role: role for role in ("header", "footer", "form", "article")}
+_STYLES = [["tag"], ["name"], ["none"], ["none"], ["tag", "name"], ["tag", "name", "none"]]
+_FRAMES = [
+    "{top}{side}{article}{below}{bottom}",
+    "{top}{article}{below}{side}{bottom}",
+    "{top}<div>{article}{below}{side}</div>{bottom}",
+    "<div>{top}<div><div>{article}</div>{side}</div>{below}{bottom}</div>",
+    "{top}<main>{article}{below}</main>{side}{bottom}",
+    "<main>{top}{article}{below}{side}</main>{bottom}",
+    "{top}<div id='content'>{side}{article}{below}</div>{bottom}",
+    "<table><tr><td>{top}<tr><td>{side}<td>{article}<tr><td>{below}<tr><td>Contact the editors{bottom}</table>",
+]
+_TITLES = ["<h1>{}</h1>"] * 8 + ["<h2>{}</h2>"] * 2 + ["<p>{}</p>", "<div><h1>{}</h1></div>"]
+_TITLES += ["<header><h1>{}</h1></header>", "<div class='post-header'><h2>{}</h2></div>"]
+_PARAGRAPHS = ["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"]
+_RARE_BLOCKS = ["<h2>{}</h2>", "<h3>{}</h3>", "<ul><li>{}</li></ul>", "<ol><li>{}</li></ol>", "<pre>{}</pre>"]
+_RARE_BLOCKS += ["<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<section><p>{}</p></section>"]
+_RARE_BLOCKS += ["<table><tr><td>{}</td></tr></table>", "<table><tr><th>{}</th></tr></table>"]
 _FILLER = [
     "Lorem ipsum dolor sit amet",
     "Consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore et dolore magna aliqua.",
@@ -32,38 +49,47 @@ def lay_out(articles: Sequence[Sequence[str]], count: int, seed: int = 0) -> lis
 class _Layout:
     def __init__(self, random: Random, spare: Sequence[str]) -> None:
         self._random, self._spare = random, spare
-        self._styles = random.choice([["tag"], ["name"], ["none"], ["tag", "name"], ["tag", "name", "none"]])
+        self._styles, self._frame = random.choice(_STYLES), random.choice(_FRAMES)
+        self._in_cells = self._frame.startswith("<table>")
 
     def page(self, lines: Sequence[str]) -> tuple[str, str]:
         """The markup of a page around an article, and the text that should be extracted from it."""
-        lines = lines[: self._random.randint(2, MAX_PARAGRAPHS)]
-        above = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar)
-        below = self._some(self._comments, self._sidebar, self._form, self._advert)
-        middle = self._random.choice(["{}{}", "<div>{}{}</div>", "<div>{}</div>{}", "<main>{}{}</main>"])
-        body = middle.format(self._article(lines), below) + self._some(self._footer, self._footer, self._notice)
-        return f"<html><body>{above}{body}</body></html>", "\n".join(lines)
+        # Many articles are made brief, so that their comments are often longer than they are.
+        most_words = self._random.choice([None, None, 12, 30])
+        lines = [" ".join(line.split()[:most_words]) for line in lines[: self._random.randint(2, MAX_PARAGRAPHS)]]
+        body = self._frame.format(
+            top=self._some(self._header, self._menu, self._notice, self._advert),
+            side=self._some(self._sidebar),
+            article=self._article(lines),
+            below=self._some(self._comments, self._teasers, self._form, self._advert),
+            bottom=self._some(self._footer, self._footer, self._notice),
+        )
+        return f"<html><body>{body}</body></html>", "\n".join(lines)
 
     def _article(self, lines: Sequence[str]) -> str:
-        title = self._random.choice(["<h1>{}</h1>"] * 6 + ["<header><h1>{}</h1></header>", "<h2>{}</h2>", "<p>{}</p>"])
-        usual = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>"])
-        rare = ["<h2>{}</h2>", "<h3>{}</h3>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"]
-        rare += ["<table><tr><td>{}</td></tr></table>", "<section><p>{}</p></section>", "<ol><li>{}</li></ol>"]
-        parts = []
+        usual, wrapper = self._random.choice(_PARAGRAPHS), self._random.choice(["", "", "", "div", "div", "section"])
+        opening, closing = (f"<{wrapper}>", f"</{wrapper}>") if wrapper else ("", "")
+        parts = [self._random.choice(_TITLES).format(escape(lines[0])), opening]
         for line in lines[1:]:
-            first, space, rest = escape(line).partition(" ")
-            linked = f"<a href='/'>{first}</a>" if rest and self._random.random() < 0.2 else first
-            parts.append(self._random.choice([usual] * 24 + rare).format(linked + space + rest))
-            if self._random.random() < 0.08:
-                parts.append(self._random.choice([self._advert, self._advert, self._sidebar, self._form])(inline=True))
-        body = self._random.choice(["{}", "{}", "<div>{}</div>"]).format("".join(parts))
+            words = escape(line).split(" ")
+            if len(words) > 1 and self._random.random() < 0.25:
+                linked = self._random.randint(1, min(len(words) - 1, 6))
+                words[-linked:] = [f"<a href='/'>{' '.join(words[-linked:])}</a>"]
+            parts.append(self._random.choice([usual] * 20 + _RARE_BLOCKS).format(" ".join(words)))
+            if self._random.random() < 0.15:
+                insert = self._random.choice([self._advert, self._advert, self._sidebar, self._form])(inline=True)
+                parts += self._random.choice([[insert], [closing, insert, opening], [closing, opening]])
         ending = self._random.choice([self._menu, self._comments, self._footer, self._notice])(inline=True)
-        return self._part("article", title.format(escape(lines[0])) + body + ending * (self._random.random() < 0.25))
+        inner = "".join([*parts, closing, ending * (self._random.random() < 0.25)])
+        return self._part("article", inner) if self._random.random() < 0.93 else inner
 
     def _part(self, role: str, inner: str, inline: bool = False) -> str:
         """Within an article, furniture that nothing marks could not be told from the article by anyone."""
         style = self._random.choice(self._styles)
         if style == "tag" and role in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[role]}>{inner}</{_SEMANTIC_TAGS[role]}>"
+        if style == "none" and self._in_cells and not inline and role in ("menu", "sidebar", "footer"):
+            return inner + "<br>"
         tag = self._random.choice(["div", "div", "div", "section"])
         name = "" if style == "none" and not inline else self._random.choice(ROLE_WORDS[role].split())
         return f"<{tag} class='{name}'>{inner}</{tag}>"
@@ -79,7 +105,7 @@ class _Layout:
 
     def _links(self, words: int) -> str:
         links = [f"<a href='/'>{self._words(1, words)}</a>" for _ in range(self._random.randint(2, 5))]
-        return self._random.choice([" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
+        return self._random.choice([" | ".join(links), "<br>".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
 
     def _menu(self, inline: bool = False) -> str:
         return self._part("menu", self._links(2), inline)
@@ -104,13 +130,19 @@ class _Layout:
         return self._part("form", f"<p>Subscribe {self._words(2, 12)}</p><label>{self._words(1, 2)}</label>", inline)
 
     def _comments(self, inline: bool = False) -> str:
-        author = self._random.choice(["", "<div>{} says:</div>", "<b>{}</b> wrote:", "<a href='/'>{}</a>"])
-        frame = self._random.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}"])
+        author = self._random.choice(["", "", "<div>{} says:</div>", "<b>{}</b> wrote:", "<a href='/'>{}</a>"])
+        frame = self._random.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}", "{}"])
         count = self._random.randint(1, 5)
         remarks = [author.format(self._words(1, 2)) + f"<p>{self._words(4, 70)}</p>" for _ in range(count)]
         heading = self._random.choice(["", "<h2>Comments</h2>", "<h3>Comments</h3>", f"<h3>{self._words(1, 2)}</h3>"])
         return self._part("comments", heading + "".join(map(frame.format, remarks)), inline or "article" in frame)
 
+    def _teasers(self) -> str:
+        """Openings of other articles, which may be marked just like the article itself."""
+        card = self._random.choice(["<article>{}</article>", "<div>{}</div>", "<div class='post'>{}</div>"])
+        openings = (f"<h3><a href='/'>{self._words(3, 9)}</a></h3><p>{self._words(8, 30)}</p>" for _ in range(3))
+        return self._part("sidebar", "".join(map(card.format, openings)))
+
     def _footer(self, inline: bool = False) -> str:
         line = self._paragraph(self._random.choice(["", "© ", "Copyright "]) + self._words(3, 25))
         return self._part("footer", line + self._links(2) * (self._random.random() < 0.5), inline)

@@ -34,6 +34,22 @@ LAYOUTS = [
     <p hidden>{y}</p><p>{c}</p><footer><a href=t>Tag</a></footer></article>""",
 ]
 
+# Harder made-up pages: misleading class names, other articles, a body in parts, and comments that nothing marks.
+HARD_LAYOUTS = [
+    """<div class="layout with-sidebar"><article class="post tag-social category-reviews"><header class=entry-header>
+    <h2>{title}</h2></header><div class=entry-content><p>{a}<p>{b}<p>{c}</div></article><aside>{y}</aside></div>""",
+    """<nav><a href=1>One</a></nav><div class=story><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div><div class=more>
+    <article><h3><a href=1>First one</a></h3><p>{x}</article><article><h3><a href=2>Next</a></h3><p>{y}</article>""",
+    """<div class=k1><a href=1>One</a> <a href=2>Two</a></div><div class=k2><h1>{title}</h1><div><p>{a}</div>
+    <div class=ad>{x}</div><div><p>{b}<p>{c}</div></div><div class=k3><a href=3>Imprint</a></div>""",
+    """<main><div><a href=1>One</a> &gt; <a href=2>Two</a></div><div><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>
+    <div><div><a href=u>kim</a><p>{x}</div><div><a href=v>lee</a><p>{y}</div></div></main>""",
+    """<header><h1>Site name</h1><nav><a href=1>One</a></nav></header><main><h2>{title}</h2><section><p>{a}</section>
+    <section><p>{b}<p>{c}</section></main><footer>{x}</footer>""",
+    """<div><p>{x}</p><button>Agree</button></div><div><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>
+    <div><p>{y}<p>{x}<p>{y}<p>{x}<p>{y}<p>{x}<p>{y}</div>""",
+]
+
 
 @pytest.fixture(scope="module")
 def extractor(spark, sample_dir):
@@ -52,6 +68,13 @@ def test_articles_are_found_in_unseen_layouts(spark, extractor):
     assert [row.text for row in sorted(found.collect())] == [text for _, text in cases]
 
 
+def test_most_articles_are_found_exactly_in_hard_layouts(spark, extractor):
+    cases = [filled(layout, seed) for layout in HARD_LAYOUTS for seed in range(10)]
+    found = extract_main_text(pages(spark, [(n, None, markup) for n, (markup, _) in enumerate(cases)]), extractor)
+    wrong = [row.page_id for row in found.collect() if row.text != cases[row.page_id][1]]
+    assert len(wrong) <= 0.1 * len(cases), wrong
+
+
 def test_sample_pages_give_their_articles(spark, data_root):
     folder = str(data_root / "sf0.1")
     markup = dict(read_corpus_table(spark, folder, "pages").select("page_id", "html").collect())
