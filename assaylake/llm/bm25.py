@@ -4,16 +4,23 @@ An entry's score is its BM25 score for the query's distinct terms, as a share of
 one threshold suits long and short entries. Posting lists are cut into blocks at the same entry numbers, and each
 block records its greatest impact. A query skips the blocks whose maxima cannot reach the threshold together, and
 moves its cursors from pivot to pivot in the others.
+
+Common words have a block in nearly every range of entries, so merely to add up their maxima would cost as much as the
+index is large. An entry's commonest, *light* terms are therefore taken as matched at first, and their blocks are opened
+only in the ranges where the other, *telling* blocks leave hope.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
-from assaylake.arrays import bounded_slices, is_first, ranges
+from assaylake.arrays import bounded_slices, bounds_of, is_first, ranges
 
 K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 8
+# The share of the threshold that an entry's light terms can supply. It affects speed only.
+LIGHT_SHARE = 0.4
 
 _CURSORS_AT_ONCE = 300_000
 # Sums in another order round differently, so bounds are compared this much more leniently than scores.
@@ -28,14 +35,20 @@ def inverse_frequency(holders: np.ndarray, total: int) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """The postings of entries and terms that are numbered from 0."""
+    """The postings of entries and terms that are numbered from 0, for searches with one positive ``threshold``."""
 
     def __init__(
-        self, entries: np.ndarray, terms: np.ndarray, idf: np.ndarray, mean_length: float, block: int = BLOCK_ENTRIES
+        self,
+        entries: np.ndarray,
+        terms: np.ndarray,
+        idf: np.ndarray,
+        mean_length: float,
+        threshold: float,
+        block: int = BLOCK_ENTRIES,
     ) -> None:
         """``entries`` and ``terms`` have an element for each word of each entry; ``idf`` has one for each term."""
         lengths = np.bincount(entries)
-        self._entry_count, self._block_count = len(lengths), len(lengths) // block + 1
+        self._threshold, self._entry_count, self._range_count = threshold, len(lengths), len(lengths) // block + 1
         self._keys, frequency = np.unique(terms * len(lengths) + entries, return_counts=True)
         term, self._entry = np.divmod(self._keys, len(lengths))
         weight = idf[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[self._entry] / mean_length))
@@ -43,28 +56,50 @@ class BlockMaxIndex:
 
         starts = np.flatnonzero(is_first(term) | is_first(self._entry // block))
         self._block_bounds = np.append(starts, len(term))
-        self._block_number = self._entry[starts] // block
         self._block_max = np.maximum.reduceat(self._impact, starts)
-        self._term_bounds = np.searchsorted(term[starts], np.arange(len(idf) + 1))
+        self._blocks = pd.Index(term[starts] * self._range_count + self._entry[starts] // block)
+        telling = ~np.logical_and.reduceat(self._is_light(idf[term]), starts)
+        self._telling_range, self._telling_max = self._entry[starts[telling]] // block, self._block_max[telling]
+        self._telling_bounds = np.searchsorted(term[starts[telling]], np.arange(len(idf) + 1))
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Matches:
-        """Every query and entry whose score reaches the positive ``threshold``, with that score.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Matches:
+        """Every query and entry whose score reaches the threshold, with that score.
 
         ``queries`` is ascending and numbers the query of each of ``terms``, which do not repeat within a query.
         """
-        first_block = self._term_bounds[terms]
-        blocks = self._term_bounds[terms + 1] - first_block
-        cost = np.bincount(queries, blocks).astype(np.int64) + self._block_count
-        found = [(queries[:0], queries[:0], np.empty(0))]
+        found, sizes = [(queries[:0], queries[:0], np.empty(0))], np.bincount(queries)
+        first_term = bounds_of(sizes)
+        for hopeful in self._hopeful_lanes(queries, terms):
+            query = hopeful // self._range_count
+            for part in bounded_slices(sizes[query], _CURSORS_AT_ONCE):
+                lane = np.repeat(hopeful[part], sizes[query[part]])
+                asked = terms[ranges(first_term[query[part]], sizes[query[part]])]
+                block = self._blocks.get_indexer(asked * self._range_count + lane % self._range_count)
+                lane, block = lane[block >= 0], block[block >= 0]
+                member = np.cumsum(is_first(lane))
+                live = (np.bincount(member, self._block_max[block]) >= self._threshold - 2 * _ROUNDING)[member]
+                for lanes, entries, scores in self._walk(lane[live], block[live], self._threshold):
+                    found.append((lanes // self._range_count, entries, scores))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _is_light(self, rarity: np.ndarray) -> np.ndarray:
+        """Which postings are those of an entry's commonest terms, as far as they sum to ``LIGHT_SHARE``."""
+        order = np.lexsort((rarity, self._entry))
+        # The impacts of each entry add up to 1.
+        so_far = np.cumsum(self._impact[order]) - np.cumsum(is_first(self._entry[order])) + 1
+        return (so_far < LIGHT_SHARE * self._threshold - 1000 * _ROUNDING)[np.argsort(order)]
+
+    def _hopeful_lanes(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[np.ndarray]:
+        """The lanes, each one query in one range of entries, whose telling blocks could supply the rest."""
+        first_block = self._telling_bounds[terms]
+        blocks = self._telling_bounds[terms + 1] - first_block
+        cost = np.bincount(queries, blocks).astype(np.int64) + self._range_count
         for part in bounded_slices(cost, _CURSORS_AT_ONCE):
             own = slice(*np.searchsorted(queries, [part.start, part.stop]))
             block = ranges(first_block[own], blocks[own])
-            # A lane is one query in one range of entries.
-            lane = np.repeat((queries[own] - part.start) * self._block_count, blocks[own]) + self._block_number[block]
-            live = (np.bincount(lane, self._block_max[block]) >= threshold - 2 * _ROUNDING)[lane]
-            for lanes, entries, scores in self._walk(lane[live], block[live], threshold):
-                found.append((lanes // self._block_count + part.start, entries, scores))
-        return tuple(map(np.concatenate, zip(*found)))
+            lane = np.repeat((queries[own] - part.start) * self._range_count, blocks[own]) + self._telling_range[block]
+            bound = np.bincount(lane, self._telling_max[block])
+            yield np.flatnonzero(bound >= (1 - LIGHT_SHARE) * self._threshold) + part.start * self._range_count
 
     def _walk(self, lane: np.ndarray, block: np.ndarray, threshold: float) -> Iterator[Matches]:
         """Take WAND steps in all lanes together, with one cursor for each of a lane's blocks."""

@@ -126,7 +126,7 @@ class _ItemIndex:
         self._entry_item, starts, sizes = self._entries()
         idf = inverse_frequency(terms["count"].to_numpy(), count)
         entry_terms = self._terms.get_indexer(hashes)[ranges(starts, sizes)]
-        self._index = BlockMaxIndex(owners_of(sizes), entry_terms, idf, min(mean_length, rules.stride))
+        self._index = BlockMaxIndex(owners_of(sizes), entry_terms, idf, min(mean_length, rules.stride), rules.min_score)
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         """The verified items of each text."""
@@ -167,7 +167,7 @@ class _ItemIndex:
         step, first = (known - words.bounds[text]) // stride, bounds_of(passages)[text]
         holding = first + np.stack([np.maximum(step - 1, 0), np.minimum(step, passages[text] - 1)])
         asked = distinct((holding << 32 | term[known]).ravel())
-        passage, entry, score = self._index.search(asked >> 32, asked & 0xFFFFFFFF, self._rules.min_score)
+        passage, entry, score = self._index.search(asked >> 32, asked & 0xFFFFFFFF)
 
         pairs, pair = np.unique(owners_of(passages)[passage] << 32 | self._entry_item[entry], return_inverse=True)
         best = np.zeros(len(pairs))

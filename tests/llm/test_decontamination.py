@@ -34,7 +34,7 @@ def test_search_equals_scoring_every_entry(block, threshold, monkeypatch):
     def flat(lists):
         return np.repeat(np.arange(len(lists)), [len(each) for each in lists]), np.concatenate(lists)
 
-    query, entry, score = bm25.BlockMaxIndex(*flat(entries), idf, 15, block).search(*flat(queries), threshold)
+    query, entry, score = bm25.BlockMaxIndex(*flat(entries), idf, 15, threshold, block).search(*flat(queries))
     assert sorted(zip(query, entry)) == sorted(zip(*np.nonzero(scores >= threshold - 1e-9))) != []
     assert score == pytest.approx(scores[query, entry])
 
