@@ -43,10 +43,10 @@ def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanM
 
     The passages teach the model what is ordinary in this corpus. Without any, it learns from filler words.
     """
-    sample = bounded_sample(docs.select("doc_id", whole_text().alias("text")), max_examples, "doc_id")
     start = uniform("text") * F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0))
-    passages = sample.select(F.substring("text", start.cast("int") + 1, PASSAGE_CHARS))
-    return fit_span_model(plant_examples([row[0] for row in passages.collect()], max_examples), KINDS)
+    passages = docs.select("doc_id", F.substring(whole_text(), start.cast("int") + 1, PASSAGE_CHARS).alias("passage"))
+    sample = bounded_sample(passages, max_examples, "doc_id").collect()
+    return fit_span_model(plant_examples([row.passage for row in sample], max_examples), KINDS)
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanModel) -> DataFrame:
