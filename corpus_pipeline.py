@@ -1,11 +1,13 @@
 """From raw documents to a training mixture, in five stages that each work on what the one before has kept.
 
-    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir DIR]
 
 Every stage takes an empty table, and passes on any columns beyond those of ``documents``.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from assaylake.llm.mixing import mix_sources
 from assaylake.llm.pii import bootstrap_tagger, redact_personal_data
 from assaylake.llm.quality import keep_quality
 from assaylake.llm.simhash import drop_near_duplicates
-from assaylake.runtime import materialize
+from assaylake.plans.track import Stage, Track
 from assaylake.session import create_session
+from assaylake.sources.tables import table_signature
+from assaylake.sources.workspace import Workspace, log
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,18 +58,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` under ``sf_dir``. Each is written as Parquet, and the next one reads it."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` under ``sf_dir``. Each is written as Parquet, and the next one reads it.
+
+    They are kept under their names in ``work_dir``, where a rerun on the same files skips those that have finished.
+    """
+    workspace, docs = Workspace(spark, work_dir), read_corpus_table(spark, sf_dir, "documents")
+    inputs, steps, before = table_signature(spark, sf_dir, "documents", "benchmark"), {}, None
+
+    def output_of(name: str | None) -> DataFrame:
+        return workspace.load(name, docs.schema) if name else docs
+
+    def apply(name: str, needs: str | None) -> None:
+        kept = workspace.store(name, dict(STAGES)[name](spark, output_of(needs), sf_dir))
+        log.info("Stage %s kept %d documents.", name, kept.count())
+
+    for name, _ in STAGES[:-1]:
+        steps[name], before = Stage(partial(apply, name, before), before, inputs), name
+    Track(workspace, steps).run()
     # The mixture is left for the caller to write, since reading it back would not keep its order.
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return STAGES[-1][1](spark, output_of(before), sf_dir)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the mixture")
+    parser.add_argument("--work-dir", help="where to keep each stage's documents, so that a stopped run can resume")
     options = parser.parse_args()
-    run(create_session(), options.data_dir).write.parquet(options.output_dir)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(create_session(), options.data_dir, options.work_dir).write.parquet(options.output_dir)
