@@ -1,49 +1,63 @@
-"""Each operator applied, with its default settings, to a whole table under ``data_dir``."""
+"""Each operator applied to a whole table under ``data_dir``."""
+
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.corpus import read_corpus_table
-from assaylake.llm.decontamination import find_leaks, split_items
-from assaylake.llm.extraction import bootstrap_extractor, extract_main_text
-from assaylake.llm.licenses import scan_licenses
-from assaylake.llm.likelihood import score_documents, train_masked_model
-from assaylake.llm.mixing import mix_sources
+from assaylake.llm.decontamination import LeakRules, find_leaks, split_items
+from assaylake.llm.extraction import bootstrap_extractor, extract_main_text, train_extractor
+from assaylake.llm.licenses import MIN_SCORE, scan_licenses
+from assaylake.llm.likelihood import ModelSettings, score_documents, train_masked_model
+from assaylake.llm.mixing import TEMPERATURE, mix_sources
+from assaylake.llm.passage_matching import PassageRules
 from assaylake.llm.passages import repeated_passages
-from assaylake.llm.pii import bootstrap_tagger, find_personal_data
+from assaylake.llm.pii import bootstrap_tagger, find_personal_data, train_tagger
 from assaylake.llm.pii_patterns import PATTERN_KINDS
-from assaylake.llm.quality import judge_quality
-from assaylake.llm.simhash import near_duplicate_groups
+from assaylake.llm.quality import SIGNIFICANCE, judge_quality
+from assaylake.llm.simhash import RADIUS, SHINGLE_WORDS, near_duplicate_groups
 from assaylake.llm.warc import read_warc, resolve_revisits, write_warc
 from assaylake.runtime import scratch_path
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, *, significance: float = SIGNIFICANCE) -> DataFrame:
     """Every document's statistics, and whether it passes the base rules and lies near its language and source."""
-    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"), significance)
+
 
+def license_labels(
+    spark: SparkSession, data_dir: str, *, templates: str | None = None, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The license wordings that each document holds: the built-in ones, or those in the table at ``templates``."""
+    wordings = spark.read.parquet(templates) if templates else None
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"), wordings, min_score=min_score)
 
-def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The license phrases and notices that each document holds."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
+def page_texts(spark: SparkSession, data_dir: str, *, labelled: str | None = None) -> DataFrame:
+    """The main text of every page, with its length in code points.
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, with its length in code points."""
+    The extractor learns from the table of ``html`` and ``text`` at ``labelled``, or else from the pages' own markup.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    return extract_main_text(pages, bootstrap_extractor(pages)).withColumn("n_chars", F.length("text").cast("long"))
+    extractor = train_extractor(spark.read.parquet(labelled)) if labelled else bootstrap_extractor(pages)
+    return extract_main_text(pages, extractor).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's score under a masked language model that is trained on all the documents."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return score_documents(docs, train_masked_model(docs))
+def pseudo_likelihoods(
+    spark: SparkSession, data_dir: str, *, training_dir: str | None = None, epochs: int = ModelSettings.epochs
+) -> DataFrame:
+    """Every document's score under a masked language model of all the documents, or of those in ``training_dir``."""
+    training = read_corpus_table(spark, training_dir or data_dir, "documents")
+    model = train_masked_model(training, ModelSettings(epochs=epochs))
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), model)
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str, *, min_overlap: float = LeakRules.min_overlap) -> DataFrame:
     """Whether each document quotes benchmark items, which ones, and the greatest share of one that it holds."""
     items = split_items(read_corpus_table(spark, data_dir, "benchmark"))
-    return find_leaks(read_corpus_table(spark, data_dir, "documents"), items).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_leaks(docs, items, LeakRules(min_overlap=min_overlap)).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
@@ -52,17 +66,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About as much text as the documents hold, shuffled, with each source weighted by the root of its size."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"))
+def source_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: str | None = None,
+    temperature: float = TEMPERATURE,
+    epochs: float = 1.0,
+    seed: int = 0,
+) -> DataFrame:
+    """About ``epochs`` times the text of the documents, shuffled, with each source at its target weight.
+
+    ``weights`` is a JSON object by source. Without it, a source weighs as its size to the power ``1 / temperature``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, json.loads(weights) if weights else None, temperature, epochs, seed)
 
 
-def duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches whose 50-word passages nearly repeat an earlier document, each with the place it repeats."""
-    return repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+def duplicate_passages(spark: SparkSession, data_dir: str, *, min_words: int = PassageRules.min_words) -> DataFrame:
+    """The stretches whose passages of ``min_words`` nearly repeat an earlier document, and the places they repeat."""
+    return repeated_passages(read_corpus_table(spark, data_dir, "documents"), PassageRules(min_words))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
     """Archive the pages in the new folder ``archive_dir``, and describe each one's record as it is read back."""
     archive_dir = archive_dir or scratch_path(spark)
     write_warc(read_corpus_table(spark, data_dir, "pages"), archive_dir)
@@ -72,10 +98,14 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     return records.select("page_id", *digests, "record_type", refers_to, "segments", "problem")
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's pattern matches, counted by kind and digested, and all its spans as ``kind:start:end``."""
+def personal_data(spark: SparkSession, data_dir: str, *, labelled: str | None = None) -> DataFrame:
+    """Each document's pattern matches, counted by kind and digested, and all its spans as ``kind:start:end``.
+
+    The tagger learns from the table of ``text`` and ``spans`` at ``labelled``, or else from examples that it plants.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    found = find_personal_data(docs, bootstrap_tagger(docs))
+    tagger = train_tagger(spark.read.parquet(labelled)) if labelled else bootstrap_tagger(docs)
+    found = find_personal_data(docs, tagger)
     matches = F.filter("spans", lambda span: span["by_pattern"])
     others = {kind: F.array_remove(matches["kind"], kind) for kind in PATTERN_KINDS}
     counts = [(F.size(matches) - F.size(others[kind])).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
@@ -83,9 +113,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
 
 
-def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def simhash_groups(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words, radius)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 

@@ -1,8 +1,11 @@
 """The corpus pipeline from end to end. The address in it is made up."""
 
+import runpy
+import sys
+
 import corpus_pipeline
 from assaylake.runtime import materialize
-from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose
+from tests.llm.corpora import CLASHING, DOCUMENTS, documents, odd_rows, prose, with_clashing_columns
 
 ITEM = prose(30, "item")
 
@@ -22,20 +25,33 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         (203, prose(200, "private") + " Ask jo@mail.example.org."),
     ]
     folder = write_corpus(spark, tmp_path, clean + planted + odd_rows())
-    docs, gone = spark.read.parquet(f"{folder}/documents.parquet"), []
+    docs, gone = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet")), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = {row.doc_id for row in docs.collect()}, materialize(stage(spark, docs, folder))
         gone.append(before - {row.doc_id for row in docs.collect()})
-        assert docs.columns == DOCUMENTS.names
+        assert docs.columns == DOCUMENTS.names + CLASHING
     assert gone == [{1, 2, 3, 8, -9, 200}, {6, 201}, {202}, set()]
 
     kept = {row.doc_id: row for row in docs.collect()}
     assert docs.count() == len(kept) and all(kept[row[0]].text == row[1] for row in clean)
     assert kept[203].text.endswith(" Ask [EMAIL].") and kept[203].n_chars == len(kept[203].text)
-    mixture = corpus_pipeline.run(spark, folder).collect()
-    assert {row[:5] for row in mixture} <= set(map(tuple, kept.values()))
+    mixture = corpus_pipeline.run(spark, folder, f"{folder}/work").collect()
+    assert [row[:5] for row in mixture] == [row[:5] for row in corpus_pipeline.mix(spark, docs, folder).collect()]
+    assert {row[:5] for row in mixture} <= {row[:5] for row in kept.values()}
     assert sum(row.source == "books" for row in mixture) > 20
 
+    written = set(tmp_path.rglob("part-*"))
+    assert corpus_pipeline.run(spark, folder, f"{folder}/work").collect() == mixture
+    assert set(tmp_path.rglob("part-*")) == written
+
 
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_command_line_runs_one_job_with_its_options(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(n, "some text", "en", ["books", "web"][n % 2]) for n in range(40)])
+    arguments = ["source_mixture", folder, "--output-dir", f"{folder}/out", "--weights", '{"books": 1}']
+    monkeypatch.setattr(sys, "argv", ["assaylake.llm", *arguments])
+    runpy.run_module("assaylake.llm", run_name="__main__")
+    assert {row.source for row in spark.read.parquet(f"{folder}/out/source_mixture").collect()} == {"books"}
