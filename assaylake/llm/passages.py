@@ -21,7 +21,7 @@ from assaylake.distributed.skew import skew_join
 from assaylake.llm import passage_matching
 from assaylake.llm.corpus import one_text_per_id, uniform
 from assaylake.llm.passage_matching import BLOCK_WORDS, CODE_BYTES, PassageRules
-from assaylake.llm.texts import map_texts, whole_text
+from assaylake.llm.texts import map_texts, small_batches, whole_text
 from assaylake.runtime import materialize, shuffle_partitions
 
 # The probe for hot min-hashes reads about this many documents for each shuffle partition.
@@ -40,8 +40,9 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     text counts. Repeats within one document are left alone. Other columns are ignored, and the table may be empty.
     """
     texts = one_text_per_id(docs)
-    candidates = materialize(_candidates(_links(texts, rules), rules))
-    return _verified(candidates, texts, rules)
+    with small_batches(docs.sparkSession):
+        candidates = materialize(_candidates(_links(texts, rules), rules))
+        return materialize(_verified(candidates, texts, rules))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

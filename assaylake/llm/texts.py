@@ -2,15 +2,17 @@
 
 import unicodedata
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.arrays import SpanHasher, bounded_slices, bounds_of, count_true, owners_of, ranges
+from assaylake.runtime import default_settings
 
 # Texts are worked on this many bytes at a time, which bounds a task's memory. A longer text is taken whole.
 PIECE_BYTES = 1 << 19
@@ -113,12 +115,20 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, name:
     """The column that ``function`` computes from the :func:`whole_text` of column ``name``, piece by piece."""
 
     @F.arrow_udf(result_type)
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(piece) for piece in pieces(texts)])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, pieces(texts))
+        # Spark keeps idle workers alive, and they would keep what they have freed.
+        pa.default_memory_pool().release_unused()
 
     return in_pieces(whole_text(name))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark hands Python a few pieces at a time, which keeps memory outside the heap low."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)})
+
+
 def fields_of(struct: Column) -> Column:
     """Select the fields of a costly struct in a way that keeps later filters from computing it again."""
     return F.inline(F.array(struct))
