@@ -1,6 +1,6 @@
 """The stages of the bioactivity track: what each stores and reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
@@ -17,8 +17,11 @@ GOLD_SUMMARY_SQL = "SELECT diana_objetivo, count(*) AS total FROM IDENTIFIER(:ta
 
 def store_bronze(workspace: Workspace, selected: DataFrame, panel: DataFrame) -> DataFrame:
     """Replace the bronze folder of every label with ``selected`` records, and report what each got and now holds."""
-    stored = bronze.write_by_target(selected.select(*schemas.BRONZE.names), workspace.path(BRONZE))
-    workspace.report("bronze_rows", reports.count_per_panel_entry(panel, extracted=selected, stored=stored))
+    written = Observation()
+    stored = bronze.write_by_target(selected.select(*schemas.BRONZE.names), workspace.path(BRONZE), written=written)
+    extracted = F.when(F.col("diana_objetivo").isin(written.get["labels"]), F.col("stored")).otherwise(0)
+    counts = reports.count_per_panel_entry(panel, stored=stored)
+    workspace.report("bronze_rows", counts.select("diana_objetivo", extracted.alias("extracted"), "stored"))
     return stored
 
 

@@ -29,7 +29,8 @@ def discover_targets(
     """
     limits = targets.Thresholds(genetic, clinical, low_genetic, literature)
     responses = read_table(spark, data_dir, "association_responses")
-    return stages.publish_classified(Workspace(spark, output_dir), responses, size, strict, limits)
+    entries = targets.associations_or_status(responses, *targets.DATASOURCE_DETAILS)
+    return stages.publish_classified(Workspace(spark, output_dir), entries, size, strict, limits)
 
 
 def discover_drug_landscape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +56,8 @@ def export_top_targets(
     that database is replaced too.
     """
     workspace, responses = Workspace(spark, output_dir), read_table(spark, data_dir, "association_responses")
-    published = stages.publish_top_targets(workspace, responses, size, strict, table)
+    entries = targets.associations_or_status(responses, *targets.DATATYPE_DETAILS)
+    published = stages.publish_top_targets(workspace, entries, size, strict, table)
     if jdbc_url:
         sql_tables.replace_jdbc_table(published, jdbc_url, workspace.table_name(stages.TOP_TARGETS, table))
     return published

@@ -12,17 +12,17 @@ from assaylake.sources.tables import read_tables, table_signature
 from assaylake.sources.workspace import Workspace
 
 CLASSIFIED, LANDSCAPE, TOP_TARGETS = "classified_targets", "drug_landscape", "top_targets"
+_ENTRIES = "best_entries"
 
 
 def publish_classified(
     workspace: Workspace,
-    responses: DataFrame,
+    entries: DataFrame,
     size: int = targets.CLASSIFIED_PER_DISEASE,
     strict: bool = False,
     limits: targets.Thresholds = targets.THRESHOLDS,
 ) -> DataFrame:
     """Export each disease's classified top targets, and report how many each category has."""
-    entries = targets.associations_or_status(responses, *targets.DATASOURCE_DETAILS)
     classified = _answered(workspace, targets.classify_top(entries, size, ["status"], limits), strict)
     workspace.export(CLASSIFIED, classified)
     workspace.report("categories", reports.count_categories(classified))
@@ -38,13 +38,12 @@ def publish_landscape(workspace: Workspace, classified: DataFrame, drug_response
 
 def publish_top_targets(
     workspace: Workspace,
-    responses: DataFrame,
+    entries: DataFrame,
     size: int = targets.EXPORTED_PER_DISEASE,
     strict: bool = False,
     table_name: str | None = None,
 ) -> DataFrame:
     """Replace the top-targets table, export it sorted, and report its size and first rows."""
-    entries = targets.associations_or_status(responses, *targets.DATATYPE_DETAILS)
     scored = with_nested_as_text(targets.top_targets(entries, size, keep=["status"]))
     table = workspace.replace_table(TOP_TARGETS, _answered(workspace, scored, strict), table_name)
     order = ["disease_id", "rank"]
@@ -59,14 +58,23 @@ def target_track(workspace: Workspace, data_dir: str, strict: bool = False, tabl
     association_responses, drug_responses = read_tables(workspace.spark, data_dir, *names)
     association_files, drug_files = (table_signature(workspace.spark, data_dir, name) for name in names)
 
+    def parse() -> None:
+        entries = targets.associations_or_status(association_responses, *targets.DATASOURCE_DETAILS, "datatype")
+        workspace.store(_ENTRIES, targets.top_n(entries, targets.EXPORTED_PER_DISEASE).drop("rank"))
+
+    def best_entries() -> DataFrame:
+        """The bodies are parsed once, by whichever stage needs them first."""
+        Track(workspace, {_ENTRIES: Stage(parse, inputs=association_files)}).run()
+        return workspace.load(_ENTRIES)
+
     def classify() -> None:
-        workspace.store(CLASSIFIED, publish_classified(workspace, association_responses, strict=strict))
+        workspace.store(CLASSIFIED, publish_classified(workspace, best_entries(), strict=strict))
 
     def attach_drugs() -> None:
         publish_landscape(workspace, workspace.load(CLASSIFIED), drug_responses)
 
     def export() -> None:
-        publish_top_targets(workspace, association_responses, strict=strict, table_name=table)
+        publish_top_targets(workspace, best_entries(), strict=strict, table_name=table)
 
     stages = {
         CLASSIFIED: Stage(classify, inputs=f"{association_files} {strict=}"),

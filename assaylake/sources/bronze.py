@@ -1,18 +1,27 @@
 """The bronze layer: raw activity records, one folder per panel label."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake import schemas
+from assaylake.runtime import input_bytes
 from assaylake.sources import filesystem
 
+# From this input size on, rows are gathered by folder first. Otherwise every task would write a file to every folder.
+REBALANCE_BYTES = 1 << 28
 
-def write_by_target(rows: DataFrame, path: str, *subfolders: str) -> DataFrame:
+
+def write_by_target(rows: DataFrame, path: str, *subfolders: str, written: Observation | None = None) -> DataFrame:
     """Replace the folders of the labels in ``rows``, leave all others alone, and return the whole layer.
 
-    With columns for ``subfolders``, only those within a label's folder are replaced.
+    With ``subfolders`` columns, only those within a label's folder are replaced. ``written`` learns the ``labels``.
     """
     filesystem.make_folder(rows.sparkSession, path)
+    if input_bytes(rows) >= REBALANCE_BYTES:
+        rows = rows.hint("rebalance", "diana_objetivo", *subfolders)
+    if written is not None:
+        rows = rows.observe(written, F.collect_set("diana_objetivo").alias("labels"))
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=["diana_objetivo", *subfolders])
     return read_bronze(rows.sparkSession, path, rows.schema)

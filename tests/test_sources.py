@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake import runtime, schemas
-from assaylake.sources import csv_files, keyed_table, raw_archive, sql_tables, tables
+from assaylake.sources import bronze, csv_files, keyed_table, raw_archive, sql_tables, tables
 from assaylake.sources.bronze import write_by_target
 from assaylake.sources.raw_archive import RawArchive
 from assaylake.sources.responses import ASSOCIATIONS, DRUGS, parse_responses
@@ -94,7 +94,9 @@ def test_archive_reads_very_long_fields_whole(spark):
     assert values(archive.table(["a", "b"])) == [("long.csv", text, "end")]
 
 
-def test_bronze_keeps_the_labels_that_a_write_lacks(spark, tmp_path):
+@pytest.mark.parametrize("rebalance_bytes", [0, bronze.REBALANCE_BYTES])
+def test_bronze_keeps_the_labels_that_a_write_lacks(spark, tmp_path, monkeypatch, rebalance_bytes):
+    monkeypatch.setattr(bronze, "REBALANCE_BYTES", rebalance_bytes)
     schema = "id int, diana_objetivo string"
     path = str(tmp_path / "bronze")
     assert write_by_target(frame(spark, [], schema), path).count() == 0

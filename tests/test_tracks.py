@@ -12,6 +12,7 @@ from assaylake.plans.ingest import jobs as ingest
 from assaylake.plans.targets import jobs as targets
 from assaylake.plans.targets.stages import target_track
 from assaylake.plans.track import MissingInputError, Stage, Track
+from assaylake.sources import bronze
 from assaylake.sources.responses import UnusableResponseError
 from assaylake.sources.tables import read_tables, table_signature
 from assaylake.sources.workspace import Workspace
@@ -167,6 +168,15 @@ def test_an_existing_export_is_mined_in_its_own_order_and_no_other_table_changes
     assert set(values(spark.table(Workspace(spark, first).table_name("gold")), "diana_objetivo")) == {"GSK3B", "MAPT"}
 
 
+def test_a_large_extraction_reports_what_it_wrote_even_if_that_is_nothing(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze, "REBALANCE_BYTES", 0)
+    bioactivity.extract_bronze(spark, data, tmp_path)
+    assert values(stored(spark, tmp_path, "reports/bronze_rows")) == [("ACHE", 0, 0), ("GSK3B", 3, 3), ("MAPT", 4, 4)]
+    off_panel = write_tables(tmp_path / "later", panel=PANEL, activities=[activity(1, target="T7")])
+    bioactivity.extract_bronze(spark, off_panel, tmp_path)
+    assert values(stored(spark, tmp_path, "reports/bronze_rows")) == [("ACHE", 0, 0), ("GSK3B", 0, 3), ("MAPT", 0, 4)]
+
+
 def test_rejects_are_stored_whole(spark, data, tmp_path):
     bioactivity.quarantine_silver_rejects(spark, data, tmp_path)
     assert stored(spark, tmp_path, "quarantine").columns == [*schemas.BRONZE.names, "reason"]
