@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
@@ -40,9 +40,18 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that tell an element's topic or what lies beside it, and not what it is.
 _MODIFIERS = re.compile(r"\b(?:tag|category|has|with|without|no)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# What the standard parser raises on: a reference with too many digits for a number, and unknown marked sections.
+
+# A tag, a comment or a declaration. As in browsers, one that is never closed takes the rest of the page, so no text is
+# scanned twice. Python's own parser starts over in that case, which takes hours on a megabyte of unclosed tags.
+_MARKUP = re.compile(
+    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = ("/", " /", '"/', "'/")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]") for tag in ("script", "style", "textarea", "title")}
+# Beyond eight digits a reference is out of range anyway, and far beyond it Python refuses to read the number.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 
 
 @dataclass(eq=False, slots=True)
@@ -65,16 +74,24 @@ class Block:
 
 def leaf_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and the visible, non-empty blocks of a page, both in page order. Any markup is accepted."""
-    parser = _BlockParser()
-    parser.feed(_MARKED_SECTION.sub("<!", _LONG_REFERENCE.sub(r"&#\1", html)))
-    parser.close()
-    parser.end_block()
-    return parser.elements, parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    tree, place = _Tree(), 0
+    while markup := _MARKUP.search(html, place):
+        tree.add_text(html[place : markup.start()])
+        (closes, name, attributes), place = markup.groups(""), markup.end()
+        tag, self_closing = name.lower(), attributes[-2:] in _SELF_CLOSING
+        if tag and not closes:
+            tree.open(tag, attributes)
+        if closes or self_closing:
+            tree.close(tag)
+        elif tag in _RAW_TEXT_ENDS:
+            place = end.start() if (end := _RAW_TEXT_ENDS[tag].search(html, place)) else len(html)
+    tree.add_text(html[place:])
+    tree.end_block()
+    return tree.elements, tree.blocks
+
+
+class _Tree:
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("html", None, None)]
         self.blocks: list[Block] = []
         # For each open tag: its name, the element that holds its text, and whether that is unseen, and linked.
@@ -83,16 +100,16 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS:
             if tag in ("br", "hr"):
                 self.end_block()
             return
         if tag in BLOCK_TAGS:
             while (ended := self._open[-1][1].tag) in ("p", *_IMPLIED_ENDS.get(tag, ())):
-                self.handle_endtag(ended)
+                self.close(ended)
         _, element, unseen, linked = self._open[-1]
-        role, hidden = _read_attributes(tag, attrs) if attrs else (_ROLE_OF_WORD.get(tag), False)
+        role, hidden = _read_attributes(tag, attributes) if attributes else (_ROLE_OF_WORD.get(tag), False)
         if tag in BLOCK_TAGS or role == "advert":
             self.end_block()
             element = Element(tag, role, element)
@@ -100,7 +117,7 @@ class _BlockParser(HTMLParser):
         self._open.append((tag, element, unseen or hidden or tag in _UNSEEN_TAGS, linked or tag == "a"))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self._open_tags[tag]:
             if tag in ("p", "br"):
                 self.end_block()
@@ -112,11 +129,11 @@ class _BlockParser(HTMLParser):
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, written: str) -> None:
         _, _, unseen, linked = self._open[-1]
-        if not unseen:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if linked else 0
+        if written and not unseen:
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", written)) if "&" in written else written)
+            self._linked += len(self._parts[-1].strip()) if linked else 0
 
     def end_block(self) -> None:
         """Close the run of text that is being read."""
@@ -126,9 +143,9 @@ class _BlockParser(HTMLParser):
             self._parts, self._linked = [], 0
 
 
-def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str | None, bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str | None, bool]:
     """An element's role, and whether it is hidden. The classes of a whole page describe its layout, not its role."""
-    values = {name: value or "" for name, value in attrs}
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     if tag in ("html", "body"):
         return None, False

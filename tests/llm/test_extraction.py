@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -125,6 +126,18 @@ def test_blocks_close_implied_tags():
     assert found == [("a", "li"), ("b c", "li"), ("d", "p"), ("e", "div"), ("f", "html")]
 
 
+def test_markup_is_told_from_text_as_in_a_browser():
+    markup = """<P title='a>b' x = "c>">1 < 2 <!-- <p>no --> &lt;b&gt; <SCRIPT>"<p>no"</Script ><svg/>end<br/>&eacute"""
+    assert [block.text for block in leaf_blocks(markup)[1]] == ["1 < 2 <b> end", "é"]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", '<a b="c ', "<!--", "<![", "<?", "</", "<script>", "<a b= "])
+def test_unclosed_markup_is_read_in_one_pass(opening):
+    started = time.process_time()
+    assert [block.text for block in leaf_blocks("<p>kept" + opening * 200_000)[1]] == ["kept"]
+    assert time.process_time() - started < 10
+
+
 def test_viterbi_and_marginals_equal_enumeration():
     random = np.random.default_rng(3)
     for length in range(1, 8):
