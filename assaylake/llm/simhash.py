@@ -71,7 +71,8 @@ def drop_near_duplicates(
     rows = materialize(docs.select(key, fingerprint(shingle_words).alias("fingerprint")))
     staying = _first_of_group(rows, "key", radius, bucket_size).where("key = first").select("key")
     keyed = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return keyed.join(staying, "key", "left_semi").select("row.*")
+    # Spark would move a semi join ahead of dropping the repeats, and then shuffle the texts twice.
+    return keyed.join(staying, "key").select("row.*")
 
 
 def covering_masks(bits: int, radius: int) -> list[int]:
