@@ -93,20 +93,19 @@ def fit_span_model(examples: Sequence[Example], kinds: Sequence[str]) -> SpanMod
     A labelled span that is no candidate segment, or that overlaps an earlier one, counts as unlabelled.
     """
     lessons = [Lesson(part, kinds) for part in batched(examples, EXAMPLES_PER_STEP)]
-    names = np.concatenate([np.empty(0, np.uint64), *(lesson.features.ravel() for lesson in lessons)])
-    names, counts = np.unique(names, return_counts=True)
-    features = pd.Index(names[counts >= MIN_FEATURE_COUNT])
+    seen = [pd.Series(np.bincount(lesson.features.ravel()), lesson.names) for lesson in lessons]
+    counts = pd.concat([pd.Series([], np.empty(0, np.uint64), int), *seen]).groupby(level=0).sum()
+    features = counts.index[counts >= MIN_FEATURE_COUNT]
     weights, transitions = np.zeros((len(features) + 1, len(kinds)), np.float32), np.zeros((len(kinds), len(kinds)))
     model = SpanModel(tuple(kinds), features, weights, transitions)
 
-    rows = [model.rows_of(lesson.features) for lesson in lessons]
-    touched = [np.unique(lesson_rows, return_inverse=True) for lesson_rows in rows]
     weight_sums, transition_sums = np.ones_like(weights), np.ones_like(transitions)
     for _ in range(EPOCHS):
-        for lesson, lesson_rows, (used, inverse) in zip(lessons, rows, touched):
-            by_segment, by_transition = lesson.gradients(model.scores(lesson_rows), transitions)
+        for lesson in lessons:
+            used, own = model.rows_of(lesson.names), lesson.features
+            by_segment, by_transition = lesson.gradients(model.scores(used[own]), transitions)
             by_weight = np.column_stack(
-                [np.bincount(inverse.ravel(), np.tile(column, len(inverse)), len(used)) for column in by_segment.T]
+                [np.bincount(own.ravel(), np.tile(column, len(own)), len(used)) for column in by_segment.T]
             )
             weight_sums[used] += by_weight**2
             weights[used] += LEARNING_RATE * by_weight / np.sqrt(weight_sums[used])
@@ -124,7 +123,8 @@ class Lesson:
         nothing = np.empty(0, np.int64)
         first, end = map(np.concatenate, zip((nothing, nothing), *segments.candidates()))
         tokens = segments.tokens
-        self.features = segments.features(first, end)
+        self.names, numbers = np.unique(segments.features(first, end), return_inverse=True)
+        self.features = numbers.astype(np.int32)
         self.text = tokens.owners[first]
         self.first, self.end = first - tokens.bounds[self.text], end - tokens.bounds[self.text]
         self._shape = (tokens.counts.max() + 1, len(examples), len(kinds))
