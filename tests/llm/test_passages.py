@@ -61,6 +61,14 @@ def test_exact_and_edited_passages_are_found_and_short_ones_are_not(spark):
     assert all(0.8 <= row.similarity <= 1 for row in found)
 
 
+def test_passages_at_the_least_length_and_similarity_are_nearly_all_found(spark):
+    originals = [words(50, seed) for seed in range(400)]
+    edited = [[*text[: 4 + n % 40], "changed", *text[5 + n % 40 :]] for n, text in enumerate(originals)]
+    found = repeated_passages(documents(spark, [" ".join(text) for text in originals + edited])).collect()
+    assert all(row.source_doc_id == row.doc_id - 400 and row.similarity == 41 / 51 for row in found)
+    assert len(found) >= 0.94 * 400
+
+
 def test_a_passage_in_many_documents_gives_one_link_each(spark, tiny_tasks, configure):
     configure("spark.sql.shuffle.partitions", "40")
     shared = words(60, "everywhere")
