@@ -7,12 +7,13 @@ whatever the size of the vocabulary. Before any training the network gives the t
 
 import heapq
 from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from assaylake.arrays import bounds_of, owners_of, ranges
+from assaylake.arrays import bounds_of, is_first, owners_of, ranges
 
-_SCORED_AT_ONCE = 1024
+_SCORED_AT_ONCE = 2048
 _EXAMPLES_PER_STEP = 512
 _FIRST_ADAGRAD_SUM = 1.0
 
@@ -45,49 +46,60 @@ class WindowNetwork:
         return padded[places[:, None] + np.r_[-self.radius : 0, 1 : self.radius + 1]]
 
     def log_probabilities(self, tokens: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's probability, given its window."""
-        nodes, logs = self._layers()[-1], np.empty(len(tokens))
-        for start in range(0, len(tokens), _SCORED_AT_ONCE):
-            part = slice(start, start + _SCORED_AT_ONCE)
-            steps, depths = self._paths(tokens[part])
-            hidden = np.repeat(self._encode(windows[part])[1], depths, axis=0)
-            margins = self._margins(steps, nodes.take(self.path_nodes[steps], axis=0), hidden)
-            log_sigmoid = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
-            logs[part] = np.add.reduceat(log_sigmoid, bounds_of(depths)[:-1])
+        """The natural logarithm of each token's probability, given its window.
+
+        Tokens are taken in groups of one depth and in order, so that their paths are rectangular and stay in the cache.
+        """
+        nodes, logs, depths = self._layers()[-1], np.empty(len(tokens)), np.diff(self.path_bounds)[tokens]
+        order = np.argsort(depths << 32 | tokens)
+        cuts = np.union1d(np.flatnonzero(is_first(depths[order])), np.arange(0, len(order), _SCORED_AT_ONCE))
+        for part in np.split(order, cuts)[1:]:
+            steps = self.path_bounds[tokens[part]] + np.arange(depths[part[0]])[:, None]
+            hidden = self._encode(windows.take(part, axis=0))[1]
+            margins = self._margins(steps, nodes.take(self.path_nodes.take(steps), axis=0), hidden)
+            logs[part] = (np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))).sum(axis=0)
         return logs
 
-    def gradients(self, tokens: np.ndarray, windows: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
+    def gradients(self, tokens: np.ndarray, windows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each layer, the rows that the summed log-probability of these examples depends on, and its gradient."""
         embeddings, mixer, _, nodes = self._layers()
-        steps, depths = self._paths(tokens)
+        depths = self.path_bounds[tokens + 1] - self.path_bounds[tokens]
+        deepest_first = np.argsort(-depths)
+        tokens, windows = tokens[deepest_first], windows[deepest_first]
+        # The steps are laid out level by level, so those of a level belong to the first so many examples.
+        reaching = np.cumsum(np.bincount(depths)[:0:-1])[::-1]
+        example = ranges(np.zeros_like(reaching), reaching)
+        steps = self.path_bounds[tokens].take(example) + owners_of(reaching)
+
         inputs, hidden = self._encode(windows)
-        on_path, repeated = nodes.take(self.path_nodes[steps], axis=0), np.repeat(hidden, depths, axis=0)
-        margins = self._margins(steps, on_path, repeated)
-        errors = (self.path_turns[steps] * (1 - np.tanh(margins / 2)) / 2)[:, None]
-        at_hidden = _sum_rows(owners_of(depths), errors * on_path)[1] * (1 - hidden**2)
+        visited = self.path_nodes.take(steps)
+        on_path, repeated = nodes.take(visited, axis=0), hidden.take(example, axis=0)
+        errors = self.path_turns.take(steps) * (1 - np.tanh(self._margins(steps, on_path, repeated) / 2)) / 2
+        on_path *= errors[:, None]
+        repeated *= errors[:, None]
+        at_hidden = np.zeros_like(hidden)
+        for start, size in zip(bounds_of(reaching).tolist(), reaching.tolist()):
+            at_hidden[:size] += on_path[start : start + size]
+        at_hidden *= 1 - hidden**2
         return [
             _sum_rows(windows.ravel(), (at_hidden @ mixer.T).reshape(-1, embeddings.shape[1])),
-            (slice(None), inputs.T @ at_hidden),
-            (slice(None), at_hidden.sum(axis=0, keepdims=True)),
-            _sum_rows(self.path_nodes[steps], errors * repeated),
+            (np.arange(len(mixer)), inputs.T @ at_hidden),
+            (np.arange(1), at_hidden.sum(axis=0, keepdims=True)),
+            _sum_rows(visited, repeated),
         ]
 
     def _layers(self) -> list[np.ndarray]:
-        ends = np.cumsum([rows * columns for rows, columns in self.shapes])
-        return [flat.reshape(shape) for flat, shape in zip(np.split(self.weights, ends[:-1]), self.shapes)]
+        spans = pairwise(accumulate((rows * columns for rows, columns in self.shapes), initial=0))
+        return [self.weights[start:end].reshape(shape) for (start, end), shape in zip(spans, self.shapes)]
 
     def _encode(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, mixer, bias, _ = self._layers()
         inputs = embeddings.take(windows, axis=0).reshape(len(windows), -1)
         return inputs, np.tanh(inputs @ mixer + bias)
 
-    def _paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        depths = self.path_bounds[tokens + 1] - self.path_bounds[tokens]
-        return ranges(self.path_bounds[tokens], depths), depths
-
     def _margins(self, steps: np.ndarray, nodes: np.ndarray, hidden: np.ndarray) -> np.ndarray:
         """The log-odds of taking the right turn at each step."""
-        return self.path_turns[steps] * np.einsum("ij,ij->i", nodes, hidden) + self.path_priors[steps]
+        return self.path_turns.take(steps) * np.einsum("...ij,ij->...i", nodes, hidden) + self.path_priors.take(steps)
 
 
 class Learner:
@@ -107,17 +119,18 @@ class Learner:
             gradients = self.network.gradients(tokens[part], windows[part])
             for layer, sums, (rows, gradient) in zip(layers, self._sums, gradients):
                 sums[rows] += np.einsum("ij,ij->i", gradient, gradient)
-                layer[rows] += gradient * (self._rate / np.sqrt(sums[rows]))[:, None]
+                gradient *= (self._rate / np.sqrt(sums.take(rows)))[:, None]
+                layer[rows] = gradient + layer.take(rows, axis=0)
         self.examples += len(tokens)
 
 
 def _sum_rows(numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``numbers``, and the sum of the ``rows`` that bear each."""
-    different, inverse = np.unique(numbers, return_inverse=True)
-    width = rows.shape[1]
-    sums = np.zeros((len(different), width), rows.dtype)
-    np.add.at(sums.ravel(), (inverse[:, None] * width + np.arange(width)).ravel(), rows.ravel())
-    return different, sums
+    ordered, order = np.divmod(np.sort(numbers * len(numbers) + np.arange(len(numbers))), len(numbers))
+    new, width = is_first(ordered), rows.shape[1]
+    sums, again = rows.take(order[new], axis=0), (np.cumsum(new) - 1)[~new]
+    np.add.at(sums.ravel(), (again[:, None] * width + np.arange(width)).ravel(), rows.take(order[~new], axis=0).ravel())
+    return ordered[new], sums
 
 
 def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, ...]:
