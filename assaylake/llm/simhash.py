@@ -70,8 +70,9 @@ def drop_near_duplicates(
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest.alias("digest")).alias("key")
     rows = materialize(docs.select(key, fingerprint(shingle_words).alias("fingerprint")))
     staying = _first_of_group(rows, "key", radius, bucket_size).where("key = first").select("key")
-    keyed = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    # Spark would move a semi join ahead of dropping the repeats, and then shuffle the texts twice.
+    # In the very type that it was stored with, the key needs no cast, so one shuffle of the texts serves both steps.
+    same_key = key.cast(staying.schema["key"].dataType).alias("key")
+    keyed = docs.select(same_key, F.struct("*").alias("row")).dropDuplicates(["key"])
     return keyed.join(staying, "key").select("row.*")
 
 
