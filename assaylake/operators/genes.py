@@ -38,7 +38,7 @@ def sample_activities(activities: DataFrame, targets: DataFrame, size: int = SAM
     targets, and then that of the chosen ids, reaches the scans, which can skip the files outside it.
     """
     wanted = targets.select(TARGET).distinct()
-    records = filter_activities(activities, units=None).where(_within_range(wanted, TARGET))
+    records = filter_activities(activities, units=None).where(_within_range(targets, TARGET))
     ids = records.select(TARGET, "activity_id").join(broadcast_if_small(wanted), TARGET, "semi")
     first_ids = materialize(top_per_group(ids, [TARGET], ["activity_id"], size).select("activity_id"))
     chosen = skew_join(records.where(_within_range(first_ids, "activity_id")), first_ids, ["activity_id"], "semi")
