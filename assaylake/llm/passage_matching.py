@@ -28,7 +28,9 @@ BLOCK_WORDS = 256
 CODE_BYTES = 4
 
 WINDOWS = "array<struct<min_hash long, contexts long, at long, frames array<int>>>"
-MATCHES = "array<struct<start long, end long, source_start long, source_end long, similarity double>>"
+MATCHES = (
+    "array<struct<start long, end long, source_start long, source_end long, similarity double, first long, last long>>"
+)
 
 _VERIFIED_WORDS_AT_ONCE = 200_000
 
@@ -108,8 +110,9 @@ def matches(own: pa.ListArray, source: pa.ListArray, lead: pa.Array, rules: Pass
     """Compare every passage of each stretch with the one opposite in its source, and merge those that match.
 
     Both sides come as pieces of word codes. The source may begin ``lead`` words late, and may end early.
+    ``first`` and ``last`` are the starts of the outermost passages of a match.
     """
-    parts = bounded_slices(_word_counts(own), _VERIFIED_WORDS_AT_ONCE)
+    parts = bounded_slices(word_counts(own), _VERIFIED_WORDS_AT_ONCE)
     return pa.concat_arrays([_matches(own[part], source[part], lead[part].to_numpy(), rules) for part in parts])
 
 
@@ -149,10 +152,10 @@ def _frames(
 
 
 def _matches(own: pa.ListArray, source: pa.ListArray, lead: np.ndarray, rules: PassageRules) -> pa.ListArray:
-    bounds = bounds_of(_word_counts(own))
+    bounds = bounds_of(word_counts(own))
     opposite = np.zeros(bounds[-1], "<u4")
-    opposite[ranges(bounds[:-1] + lead, _word_counts(source))] = _codes(source)
-    own, source = (shingles_of(codes, bounds, rules.shingle_words) for codes in (_codes(own), opposite))
+    opposite[ranges(bounds[:-1] + lead, word_counts(source))] = word_codes(source)
+    own, source = (shingles_of(codes, bounds, rules.shingle_words) for codes in (word_codes(own), opposite))
 
     here, there = _pair_up(own, source)
     # A pair counts for every passage that holds both its shingles.
@@ -173,16 +176,20 @@ def _matches(own: pa.ListArray, source: pa.ListArray, lead: np.ndarray, rules: P
         source_start=there[head] - own.bounds[text],
         source_end=there[tail] - own.bounds[text] + rules.shingle_words,
         similarity=np.bincount(stretch, similarity[starts]) / np.bincount(stretch),
+        first=starts[opens] - own.bounds[text],
+        last=starts[np.roll(opens, -1)] - own.bounds[text],
     )
     return list_array(text, len(lead), stretches)
 
 
-def _word_counts(stretches: pa.ListArray) -> np.ndarray:
+def word_counts(stretches: pa.ListArray) -> np.ndarray:
+    """The number of words in each list of pieces of word codes."""
     before = bounds_of(pc.binary_length(stretches.flatten()).to_numpy() // CODE_BYTES)
     return np.diff(before[bounds_of(stretches.value_lengths().to_numpy())])
 
 
-def _codes(stretches: pa.ListArray) -> np.ndarray:
+def word_codes(stretches: pa.ListArray) -> np.ndarray:
+    """The word codes of all pieces, end to end."""
     return np.frombuffer(b"".join(stretches.flatten().to_pylist()), "<u4")
 
 

@@ -9,23 +9,28 @@
 4. A link claims an interval of passages. The intervals of two documents are joined across the hash functions, and
    where enough of them overlap there is a candidate.
 5. Candidates are verified on the words of both documents.
+6. First holders may all fail a near copy. A passage that shares enough min-hashes and lies in no match yet is compared
+   with more and more of the earlier holders of its rarest shingles, until one matches or none is left.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.distributed.skew import skew_join
-from assaylake.llm import passage_matching
+from assaylake.llm import passage_matching, passage_probes
 from assaylake.llm.corpus import one_text_per_id, uniform
 from assaylake.llm.passage_matching import BLOCK_WORDS, CODE_BYTES, PassageRules
-from assaylake.llm.texts import map_texts, small_batches, whole_text
+from assaylake.llm.texts import fields_of, map_texts, small_batches, whole_text
 from assaylake.runtime import materialize, shuffle_partitions
 
 # The probe for hot min-hashes reads about this many documents for each shuffle partition.
 _PROBED_DOCUMENTS = 20
+# An open passage first meets about this many holders of a shingle, and then this many times more in each turn.
+_HOLDERS_GROWTH = 12
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -41,8 +46,15 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = one_text_per_id(docs)
     with small_batches(docs.sparkSession):
-        candidates = materialize(_candidates(_links(texts, rules), rules))
-        return materialize(_verified(candidates, texts, rules))
+        links, preceded = _links(texts, rules), F.col("source.doc_id") < F.col("doc_id")
+        _, first, last = _unpacked("at")
+        window = F.struct(first.alias("first"), last.alias("last"), preceded.alias("preceded"))
+        shared = links.where("by_min_hash").groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
+        blocks = map_texts(passage_matching.code_blocks, "array<binary>").alias("blocks")
+        coded = materialize(texts.join(shared.hint("shuffle_hash"), "doc_id").select("doc_id", "windows", blocks))
+        found = materialize(_verified(materialize(_candidates(links.where(preceded), rules)), coded, rules))
+        further = list(_further_matches(found, coded, rules))
+        return (materialize(_extended(found, further)) if further else found).drop("first", "last")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -59,7 +71,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window, as ``doc_id`` and ``at``, with the earlier ``source`` of each of its keys, and if that is a frame.
+    """Each window, as ``doc_id`` and ``at``, with the first ``source`` of each of its keys, and if that is a frame.
+
+    A window whose min-hash another document shares has one row ``by_min_hash``, even if it is the first holder itself.
 
     This is the one shuffle of all windows. Those with a hot min-hash are scattered in it, and find their sources
     afterwards, by an aggregate that is combined before it is shuffled.
@@ -70,29 +84,30 @@ def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
     # A scattered window keeps its min-hash in a column that is null for all others, so that their rows stay short.
     bucket = F.when(is_hot, F.xxhash64("doc_id", "at")).otherwise(F.col("min_hash"))
     dealt = tagged.withColumn("bucket", bucket).drop("min_hash")
-    shared = dealt.withColumn("holders", F.count("*").over(Window.partitionBy("bucket")))
+    holders = Window.partitionBy("bucket")
+    shared = dealt.withColumn("shared", F.min("doc_id").over(holders) < F.max("doc_id").over(holders))
 
     contexts = F.array(F.lit(None), F.shiftright("contexts", 32), F.col("contexts").bitwiseAND(0xFFFFFFFF))
     keys = F.posexplode(F.concat(contexts, F.coalesce("frames", F.array()))).alias("kind", "context")
     kind = F.least("kind", F.size(contexts))
     keyed = (
-        shared.where(is_hot | (F.col("holders") > 1))
+        shared.where(is_hot | F.col("shared"))
         .select("*", keys)
         .withColumns({"key": F.xxhash64("hot", kind, "context"), "framed": kind == F.size(contexts)})
         .withColumn("source", F.when(~is_hot, earliest.over(Window.partitionBy("bucket", "key"))))
     )
-    is_link, link = F.col("source.doc_id") < F.col("doc_id"), ["doc_id", "at", "source", "framed"]
+    by_min_hash, link = F.col("kind") == 0, ["doc_id", "at", "source", "framed", "by_min_hash"]
     sourced = materialize(
-        keyed.where(is_hot | is_link)
+        keyed.where(is_hot | by_min_hash | (F.col("source.doc_id") < F.col("doc_id")))
         .groupBy("bucket", "doc_id", "at", "source", F.when(is_hot, F.col("key")).alias("hot_key"))
-        .agg(F.bool_or("framed").alias("framed"))
+        .agg(F.bool_or("framed").alias("framed"), F.bool_or(by_min_hash).alias("by_min_hash"))
         .select(*link, "hot_key")
     )
 
     hot = sourced.where(F.isnotnull("hot_key")).drop("source")
-    firsts = hot.groupBy("hot_key").agg(earliest.alias("source"), F.count("*").alias("holders"))
-    hot = skew_join(hot, materialize(firsts.where(F.col("holders") > 1)), ["hot_key"])
-    return sourced.select(*link).unionByName(hot.select(*link)).where(is_link)
+    firsts = hot.groupBy("hot_key").agg(earliest.alias("source"), F.max("doc_id").alias("latest"))
+    hot = skew_join(hot, materialize(firsts.where(F.col("source.doc_id") < F.col("latest"))), ["hot_key"])
+    return sourced.where(F.isnull("hot_key")).select(*link).unionByName(hot.select(*link))
 
 
 def _hot_min_hashes(texts: DataFrame, windows: Column) -> DataFrame:
@@ -123,7 +138,11 @@ def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
         F.least(last, F.when(~framed, source_last + shift)).alias("last"),
         F.when(framed, rules.min_hashes).otherwise(1).alias("votes"),
     ).where(F.col("first") <= F.col("last"))
+    return _stretches(claims, rules)
+
 
+def _stretches(claims: DataFrame, rules: PassageRules) -> DataFrame:
+    """Merge the intervals of each alignment, and keep the stretches in which ``min_hashes`` votes meet."""
     alignment = ["doc_id", "source_doc_id", "shift"]
     sweep = Window.partitionBy(*alignment).orderBy("place", "step")
     opens_stretch = F.col("place") - F.lag("place").over(sweep) > rules.min_words
@@ -145,12 +164,87 @@ def _unpacked(at: str) -> tuple[Column, Column, Column]:
     return center, center - F.shiftright(at, 16).bitwiseAND(0xFFFF), center - F.col(at).bitwiseAND(0xFFFF)
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _further_matches(found: DataFrame, coded: DataFrame, rules: PassageRules) -> Iterator[DataFrame]:
+    """The matches of the passages that ``found`` leaves open, turn by turn.
+
+    Each holder of a probe has its turn, by a hash of its id. A passage leaves once it lies in a match, so a crowd of
+    near copies is not paired up in full.
+    """
+    probes, shingles = _probes(found, coded, rules)
+    holders = shingles.join(materialize(probes.select("shingle", "holders").distinct()), "shingle")
+    rank = (uniform("doc_id") * F.col("holders")).alias("rank")
+    holders = holders.select("shingle", F.col("doc_id").alias("source_doc_id"), F.col("place").alias("there"), rank)
+    holders, tried, reach = materialize(holders), 0, _HOLDERS_GROWTH
+    while not probes.isEmpty():
+        due = holders.where((F.col("rank") >= tried) & (F.col("rank") < reach))
+        edges = F.array_min("starts").alias("first"), F.array_max("starts").alias("last")
+        met = skew_join(probes.select("doc_id", "shingle", "place", *edges), due, ["shingle"])
+        claims = met.where(F.col("source_doc_id") < F.col("doc_id")).withColumns(
+            {"shift": F.col("place") - F.col("there"), "votes": F.lit(rules.min_hashes)}
+        )
+        matched = _verified(materialize(_stretches(claims, rules)), coded, rules)
+        earliest = matched.groupBy("doc_id", "first", "last").agg(F.min(F.struct(*matched.columns)).alias("match"))
+        matched = materialize(earliest.select("match.*"))
+        yield matched
+
+        still_open = F.expr("filter(starts, at -> exists(settled, s -> at BETWEEN s.first AND s.last) IS NOT TRUE)")
+        left = probes.where(F.col("holders") >= reach).join(_settled(matched), "doc_id", "left")
+        probes = materialize(left.withColumn("starts", still_open).drop("settled").where(F.size("starts") > 0))
+        tried, reach = reach, reach * _HOLDERS_GROWTH
+
+
+def _extended(found: DataFrame, further: list[DataFrame]) -> DataFrame:
+    """``found`` with the ``further`` stretches, but for those whose words all lie in another stretch."""
+    added = [matched.withColumn("added", F.lit(True)) for matched in further]
+    stretches = reduce(DataFrame.unionByName, added, found.withColumn("added", F.lit(False)))
+    in_order = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), "added", *found.columns[1:])
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("extends", F.col("end_word") > F.zeroifnull(reached))
+    return marked.where(~F.col("added") | F.col("extends")).select(*found.columns)
+
+
+def _settled(matched: DataFrame) -> DataFrame:
+    return matched.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("settled"))
+
+
+def _probes(found: DataFrame, coded: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
+    """The probes of the open passages, and the shingles of all passages that could be their sources."""
+
+    @F.arrow_udf(passage_probes.SHINGLES)
+    def shared_shingles(blocks: pa.Array, windows: pa.Array, settled: pa.Array) -> pa.Array:
+        return passage_probes.shared_shingles(blocks, windows, settled, rules)
+
+    @F.arrow_udf(passage_probes.PROBES)
+    def probes(seen: pa.Array, starts: pa.Array) -> pa.Array:
+        return passage_probes.probes(seen, starts, rules)
+
+    described = fields_of(shared_shingles("blocks", "windows", F.coalesce("settled", F.array())))
+    shared = materialize(coded.join(_settled(found), "doc_id", "left").select("doc_id", described))
+    shingles = shared.select("doc_id", F.inline("shingles"))
+    counts = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("earliest"),
+        F.max(F.when(F.col("asked"), F.col("doc_id"))).alias("latest"),
+    )
+    counts = materialize(counts.where(F.col("earliest") < F.col("latest")).drop("latest"))
+    seen = (
+        skew_join(shingles.where("asked"), counts, ["shingle"])
+        .where(F.col("earliest") < F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "shingle", "holders"))).alias("seen"))
+        .where(F.size("seen") >= rules.width - rules.slack)
+        .join(shared.select("doc_id", "starts").hint("merge"), "doc_id")
+    )
+    return materialize(seen.select("doc_id", F.inline(probes("seen", "starts")))), shingles
+
+
+def _verified(candidates: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
     both_sides = "stack(2, true, doc_id, start, false, source_doc_id, start - shift) AS (own, id, begin)"
     sides = candidates.selectExpr("struct(*) AS candidate", both_sides)
     begin, end = F.greatest("begin", F.lit(0)), F.col("begin") + F.col("candidate.length")
     needed = F.sequence((begin / BLOCK_WORDS).cast("int"), ((end - 1) / BLOCK_WORDS).cast("int"))
-    blocks = texts.select("doc_id", F.posexplode(map_texts(passage_matching.code_blocks, "array<binary>")))
+    compared = materialize(sides.select(F.col("id").alias("doc_id")).distinct())
+    blocks = coded.join(compared, "doc_id", "semi").select("doc_id", F.posexplode("blocks"))
     wanted_blocks = sides.withColumn("block", F.explode(needed))
     fetched = skew_join(wanted_blocks, blocks.toDF("id", "block", "codes"), ["id", "block"])
 
@@ -175,4 +269,6 @@ def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
         (source_start + F.col("source_start")).alias("source_start"),
         (source_start + F.col("source_end")).alias("source_end"),
         "similarity",
+        (start + F.col("first")).alias("first"),
+        (start + F.col("last")).alias("last"),
     )

@@ -97,6 +97,34 @@ def test_no_earlier_partial_copy_hides_a_verbatim_repeat(spark):
         assert len(own) >= 45 and own == texts[row.source_doc_id][row.source_start : row.source_end]
 
 
+def test_partial_quotes_and_template_variants_hide_no_near_copy(spark):
+    def changed(text, places, seed):
+        return [f"other{seed}x{place}" if place in places else word for place, word in enumerate(text)]
+
+    def passages(text):
+        shingles = list(zip(*(text[step:] for step in range(5))))
+        return [set(shingles[start : start + 46]) for start in range(len(text) - 49)]
+
+    def repeating(texts):
+        found = repeated_passages(documents(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()]))
+        return {(row.doc_id, row.source_doc_id) for row in found.collect() if row.doc_id % 100 == 99}
+
+    texts, expected = {}, set()
+    for base in range(0, 4000, 100):
+        whole = words(60, base)
+        family = [words(20, (base, n)) + whole[n : n + 40] + words(20, (n, base, 0)) for n in range(21)]
+        family += [changed(whole, {12 + n, 44 - n}, n) for n in range(8)] + [whole]
+        texts |= {**dict(enumerate(family, base)), base + 99: changed(whole, {30}, "copy")}
+        own = passages(texts[base + 99])
+        for doc_id, text in enumerate(family, base):
+            if any(len(a & b) / len(a | b) >= 0.8 for b in passages(text) for a in own):
+                expected.add((base + 99, doc_id))
+    undisturbed = repeating({doc_id: text for doc_id, text in texts.items() if doc_id % 100 >= 29})
+    found = repeating(texts)
+    assert len(found) >= 0.94 * len(expected) > 0
+    assert undisturbed <= found <= expected
+
+
 def test_removal_keeps_the_first_holder_and_all_odd_rows(spark):
     shared = " ".join(words(60, "shared"))
     rows = [*odd_rows(), (20, f"Keep é: {shared}."), (21, f"😀 Start. {shared}; the end."), (21, "other text")]
