@@ -2,7 +2,8 @@
 
 The items are put in a BM25 index, and every passage of every document is a query to it. Each item retrieved is then
 verified: how much of its question and of its answer stands in the document, in runs of at least ``SHINGLE_WORDS``
-words? Case, punctuation and spacing are ignored. The index travels to the documents, so these are never shuffled.
+words, and is a long stretch of it there? Case, punctuation and spacing are ignored. The index travels to the documents,
+so these are never shuffled.
 """
 
 import math
@@ -46,6 +47,9 @@ class LeakRules:
     ``min_part_words`` words. Passages start every ``stride`` words and are twice as long, and items are indexed in
     parts of at most ``stride`` words, so every quoted part lies wholly in some passage.
 
+    However long an item is, it has also leaked if ``min_overlap`` of any ``stride`` consecutive words are found, or
+    ``min_run_words`` in a row. It is indexed in parts of half that length too, so every such run holds a whole one.
+
     One index holds about ``index_words`` words, which bounds what is broadcast. A larger benchmark is dealt into
     several indexes with common term weights, which take a pass over the documents each and give the same result.
     """
@@ -55,6 +59,7 @@ class LeakRules:
     min_part_words: int = 13
     stride: int = 64
     index_words: int = 1_000_000
+    min_run_words: int = 26
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -121,6 +126,7 @@ class _ItemIndex:
         self._rules, self._ids = rules, items["item_id"].combine_chunks()
         self._length, self._asked = words.value_lengths().to_numpy(), items["asked"].to_numpy()
         self._shingles = shingles_of(hashes, bounds_of(self._length), SHINGLE_WORDS)
+        self._runs = shingles_of(hashes, bounds_of(self._length), rules.min_run_words)
         self._terms = pd.Index(terms["term"].to_numpy().view(np.uint64))
 
         self._entry_item, starts, sizes = self._entries()
@@ -132,12 +138,12 @@ class _ItemIndex:
         """The verified items of each text."""
         words = Characters(texts).words()
         text, item, score = self._retrieve(words)
-        in_question, in_answer = self._words_found(words, text, item)
+        in_question, in_answer, in_stretch, runs = self._words_found(words, text, item)
         asked, answered, rules = self._asked[item], self._length[item] - self._asked[item], self._rules
         overlap = (in_question + in_answer) / self._length[item]
         question, answer = in_question / np.maximum(asked, 1), in_answer / np.maximum(answered, 1)
         best = np.maximum(question * (asked >= rules.min_part_words), answer * (answered >= rules.min_part_words))
-        leaked = np.maximum(overlap, best) >= rules.min_overlap
+        leaked = (np.maximum.reduce([overlap, best, in_stretch / rules.stride]) >= rules.min_overlap) | (runs > 0)
         verified = struct_array(
             item_id=self._ids.take(item), score=score, overlap=overlap, question_overlap=question, answer_overlap=answer
         )
@@ -152,7 +158,10 @@ class _ItemIndex:
         item, kind = np.nonzero(wanted.T)
         starts, sizes = starts[kind, item], sizes[kind, item]
 
-        parts = -(-sizes // self._rules.stride)
+        long = np.flatnonzero(length >= self._rules.min_run_words)
+        half_run = min((self._rules.min_run_words + 1) // 2, self._rules.stride)
+        parts = np.append(-(-sizes // self._rules.stride), -(-length[long] // half_run))
+        item, starts, sizes = np.append(item, long), np.append(starts, first[long]), np.append(sizes, length[long])
         whole, part = owners_of(parts), ranges(np.zeros_like(parts), parts)
         begin, end = (sizes[whole] * edge // parts[whole] for edge in (part, part + 1))
         return item[whole], starts[whole] + begin, end - begin
@@ -175,20 +184,33 @@ class _ItemIndex:
         return pairs >> 32, pairs & 0xFFFFFFFF, best.round(9)
 
     def _words_found(self, words: Tokens, text: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """For each pair, how many words of the question, and of the answer, lie in shingles that the text has too."""
-        suspects = distinct(text)
+        """For each pair, how many words lie in shingles that the text has too, and how many long runs it has.
+
+        The words are counted in the question, in the answer, and in the ``stride`` consecutive words that have most.
+        """
+        suspects, rules = distinct(text), self._rules
         counts = words.counts[suspects]
-        held = shingles_of(words.hashes[ranges(words.bounds[suspects], counts)], bounds_of(counts), SHINGLE_WORDS)
-        held_keys = pd.Index(distinct(held.hashes ^ scramble(suspects.astype(np.uint64))[held.owners]))
+        hashes, salts = words.hashes[ranges(words.bounds[suspects], counts)], scramble(suspects.astype(np.uint64))
+        held = (shingles_of(hashes, bounds_of(counts), width) for width in (SHINGLE_WORDS, rules.min_run_words))
+        held_shingles, held_runs = (pd.Index(distinct(each.hashes ^ salts[each.owners])) for each in held)
 
-        found = np.zeros((len(item), 2), np.int64)
+        def shared(own: Tokens, keys: pd.Index, part: slice) -> tuple[np.ndarray, np.ndarray]:
+            sizes = own.counts[item[part]]
+            wanted = own.hashes[ranges(own.bounds[item[part]], sizes)]
+            return keys.get_indexer(wanted ^ np.repeat(scramble(text[part].astype(np.uint64)), sizes)) >= 0, sizes
+
+        found = np.zeros((len(item), 4), np.int64)
         for part in bounded_slices(self._length[item], _VERIFIED_WORDS_AT_ONCE):
             lengths = self._length[item[part]]
-            sizes, bounds = lengths - SHINGLE_WORDS + 1, bounds_of(lengths)
-            wanted = self._shingles.hashes[ranges(self._shingles.bounds[item[part]], sizes)]
-            shared = held_keys.get_indexer(wanted ^ np.repeat(scramble(text[part].astype(np.uint64)), sizes)) >= 0
-            starts = ranges(bounds[:-1], sizes)[shared]
+            bounds, (is_shared, sizes) = bounds_of(lengths), shared(self._shingles, held_shingles, part)
+            starts = ranges(bounds[:-1], sizes)[is_shared]
             covered = depth(starts, starts + SHINGLE_WORDS, bounds[-1]) > 0
             halves = np.column_stack([self._asked[item[part]], lengths - self._asked[item[part]]])
-            found[part] = count_true(covered, bounds_of(halves.ravel())).reshape(-1, 2)
+            found[part, :2] = count_true(covered, bounds_of(halves.ravel())).reshape(-1, 2)
+
+            before = bounds_of(covered)
+            ends = np.minimum(np.arange(bounds[-1]) + rules.stride, np.repeat(bounds[1:], lengths))
+            found[part, 2] = np.maximum.reduceat(before[ends] - before[:-1], bounds[:-1])
+            is_shared, sizes = shared(self._runs, held_runs, part)
+            found[part, 3] = count_true(is_shared, bounds_of(sizes))
         return found.T

@@ -68,6 +68,18 @@ def test_leaks_are_found_wherever_they_stand_and_however_they_are_spelled(spark,
     assert sorted(find_leaks(docs, items, LeakRules(index_words=400)).collect()) == found
 
 
+def test_long_partial_quotes_leak(spark):
+    essay, short = words(400, "essay"), words(59, "short")
+    items = spark.createDataFrame([(1, " ".join(essay), None), (2, " ".join(short), None)], ITEM)
+    edited = ["changed" if place % 20 == 0 else word for place, word in enumerate(essay)]
+    cases = [(essay[90:320], [1]), (short[10:45], [2]), (edited[100:200], [1]), (essay[:20] + essay[300:320], [])]
+    cases += [(essay[start : start + 26], [1]) for start in range(375)]
+    cases += [(essay[start : start + 25], []) for start in range(0, 375, 10)]
+    docs = documents(spark, [" ".join(words(n, n) + quote + words(40, "end")) for n, (quote, _) in enumerate(cases)])
+    found = sorted(find_leaks(docs, items).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [leaks for _, leaks in cases]
+
+
 def test_only_contaminated_rows_are_dropped(spark, items):
     leak = (99, prose(50_000, "before") + " " + " ".join(words(20, ("q", 9))), "en", "web")
     docs = with_clashing_columns(documents(spark, [*odd_rows(), leak]))
