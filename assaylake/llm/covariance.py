@@ -23,7 +23,10 @@ SHELLS_PER_LOG_UNIT = 50
 REWEIGHTING_LEVEL = 0.975
 
 _NORMAL_QUARTILE = 0.6745
-_ESTIMATE = "stratum string, size long, center array<double>, whitening array<double>, log_det double, gain double"
+_ESTIMATE = (
+    "stratum string, size long, center array<double>, scatter array<double>, whitening array<double>,"
+    " log_det double, gain double"
+)
 
 # From the shells' sizes and inner squared distances: the share of each shell to keep, and the scatter's correction.
 _Selection = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, float]]
@@ -32,7 +35,7 @@ _Selection = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, float]]
 def fit_mcd(vectors: DataFrame, floors: Sequence[float], max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
     """The reweighted MCD estimate of each ``stratum`` of ``vectors``, which are read once per step.
 
-    The result has the stratum's ``size``, its ``center``, and the ``whitening`` matrix that :func:`squared_distance`
+    The result has the stratum's ``size``, ``center``, ``scatter``, and the ``whitening`` that :func:`squared_distance`
     uses. ``floors`` are positive scales, one per coordinate of ``vector``, whose squares are added to the variances.
     Without them a coordinate that is constant in half a group would put all other vectors infinitely far away.
     The steps start from the medians, and end when no log determinant falls by more than ``tolerance``.
@@ -55,6 +58,23 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
 
 
+def noisy_squared_distance(noise: Column, dimensions: int) -> Column:
+    """As :func:`squared_distance`, with the row's own variances ``noise`` added to the estimate's ``scatter``."""
+
+    @F.arrow_udf("double")
+    def solved(vector: pa.Array, center: pa.Array, scatter: pa.Array, variances: pa.Array) -> pa.Array:
+        known = np.logical_and(vector.is_valid(), center.is_valid())
+        vector, center, scatter, variances = (
+            lists.filter(known).flatten().to_numpy().reshape(-1, dimensions, width)
+            for lists, width in ((vector, 1), (center, 1), (scatter, dimensions), (variances, 1))
+        )
+        offsets, squares = vector - center, np.zeros(len(known))
+        squares[known] = (offsets * np.linalg.solve(scatter + variances * np.eye(dimensions), offsets)).sum(axis=(1, 2))
+        return pa.array(squares, mask=~known)
+
+    return solved("vector", "center", "scatter", noise)
+
+
 def chi_square_cdf(value: float, dimensions: int) -> float:
     """The chance that a normal vector's squared distance is at most the positive ``value``."""
     half = value / 2
@@ -122,6 +142,7 @@ def _estimate(shells: pa.Table, floors: Sequence[float], select: _Selection) ->
             "stratum": shells["stratum"][:1],
             "size": [sizes.sum()],
             "center": [center],
+            "scatter": [scatter.ravel()],
             "whitening": [np.tril(np.linalg.inv(root)).ravel()],
             "log_det": [log_det],
             "gain": [shells["log_det"][0].as_py() - log_det],

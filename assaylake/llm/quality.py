@@ -3,6 +3,7 @@
 Two base rules come first: a document needs ``MIN_WORDS`` words, and at most ``MAX_REPEAT_PERCENT`` of them may lie in
 repeated passages. The others are described by a vector of transformed statistics. A robust estimate of how those
 vectors are spread is made for every language and source, and a document is rejected by its Mahalanobis distance.
+That distance allows for the text's own sampling noise, so a short text may stray further than a long one.
 """
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake.arrays import count_true, depth, distinct, is_first, scramble, struct_array
 from assaylake.distributed.skew import skew_join
-from assaylake.llm.covariance import chi_square_quantile, fit_mcd, squared_distance
+from assaylake.llm.covariance import chi_square_quantile, fit_mcd, noisy_squared_distance
 from assaylake.llm.texts import DIGIT, PUNCTUATION, SYMBOL, UPPER, Characters, Tokens, fields_of, map_texts
 from assaylake.runtime import evaluate_once, materialize
 
@@ -37,16 +38,21 @@ STATISTICS = (
     "n_echo_words",
 )
 
-# Each coordinate, with the least spread that it is granted. The arcsine root evens out the variance of a share.
+# The least spread of a coordinate, which keeps a covariance invertible where a statistic is constant.
+FLOOR = 0.01
+
+# Each coordinate, with the variance that a text's own length gives it and the most spread that this may add. The arcsine
+# root of a share of n has the variance k / 4n if what is counted comes k at a time: as a word, a long number, or a
+# window and its repeat.
 COORDINATES = {
-    "ln(word_chars / n_words)": 0.12,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_punctuation / word_chars))": 0.06,
-    "asin(sqrt(n_upper / word_chars))": 0.08,
-    "asin(sqrt(n_digits / word_chars))": 0.12,
-    "asin(sqrt(n_echo_words / n_words))": 0.08,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
+    "ln(word_chars / n_words)": ("1 / (4 * n_words)", 0.12),
+    "asin(sqrt(n_symbols / word_chars))": ("1 / (4 * n_words)", 0.03),
+    "asin(sqrt(n_punctuation / word_chars))": ("1 / (4 * n_words)", 0.06),
+    "asin(sqrt(n_upper / word_chars))": ("1 / (4 * n_words)", 0.08),
+    "asin(sqrt(n_digits / word_chars))": ("16 / (4 * word_chars)", 0.12),
+    "asin(sqrt(n_echo_words / n_words))": ("1 / (4 * n_words)", 0.08),
+    "asin(sqrt(n_repeat_words / n_words))": (f"{2 * REPEAT_WINDOW} / (4 * n_words)", 0.2),
+    "asin(sqrt(n_dup_lines / n_lines))": ("1 / (4 * n_lines)", 0.2),
 }
 
 
@@ -107,11 +113,11 @@ def _fit(measured: DataFrame, min_stratum: int) -> DataFrame:
     different = measured.where(~_base_failed()).select("lang", "source", "digest", *STATISTICS).distinct()
     vectors = materialize(different.select(*_strata(), _vector()).toDF("own", "language", "vector"))
     strata = F.array("own", "language", F.lit("corpus"))
-    estimates = fit_mcd(vectors.select(F.explode(strata).alias("stratum"), "vector"), list(COORDINATES.values()))
+    estimates = fit_mcd(vectors.select(F.explode(strata).alias("stratum"), "vector"), [FLOOR] * len(COORDINATES))
 
     usable = estimates.where((F.col("size") >= min_stratum) | (F.col("stratum") == "corpus"))
     choices = vectors.select("own", "language").distinct().select("own", F.posexplode(strata).alias("width", "stratum"))
-    narrowest = F.min_by(F.struct("center", "whitening"), "width").alias("estimate")
+    narrowest = F.min_by(F.struct("center", "scatter"), "width").alias("estimate")
     chosen = skew_join(choices, usable, ["stratum"]).groupBy("own").agg(narrowest)
     return materialize(chosen.select("own", "estimate.*"))
 
@@ -120,7 +126,8 @@ def _judge(measured: DataFrame, estimates: DataFrame, significance: float) -> Da
     limit = chi_square_quantile(1 - significance, len(COORDINATES)) ** 0.5
     described = measured.withColumns({"own": _strata()[0], "base_failed": _base_failed(), "vector": _vector()})
     joined = skew_join(described, estimates, ["own"], "left")
-    placed = evaluate_once(joined, distance=F.sqrt(squared_distance(len(COORDINATES))))
+    noise = F.array(*[F.least(F.expr(variance), F.lit(most**2)) for variance, most in COORDINATES.values()])
+    placed = evaluate_once(joined, distance=F.sqrt(noisy_squared_distance(noise, len(COORDINATES))))
     return placed.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
 
 
