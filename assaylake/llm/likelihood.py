@@ -30,8 +30,9 @@ class ModelSettings:
     """The shape of the model and of its training.
 
     A token is frequent if it occurs ``min_count`` times and makes up ``min_share`` of the corpus, so the network has
-    at most ``1 / min_share + rare_classes`` outputs. An epoch hides ``mask_rate`` of the tokens of every document.
-    It takes ``merges`` turns: each task learns from its share of that turn's documents, and the weights are averaged.
+    at most ``1 / min_share + rare_classes`` outputs. An epoch hides every token of every document in turn, unless a
+    lower ``mask_rate`` is asked for. It takes ``merges`` turns: each task learns from its share of that turn's
+    documents, and the weights are averaged.
     """
 
     radius: int = 2
@@ -40,7 +41,7 @@ class ModelSettings:
     min_count: int = 3
     min_share: float = 2e-6
     rare_classes: int = 64
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     epochs: int = 1
     merges: int = 2
     learning_rate: float = 0.3

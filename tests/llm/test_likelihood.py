@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from assaylake.llm import likelihood
 from assaylake.llm.likelihood import ModelSettings, score_documents, train_masked_model
 from assaylake.llm.window_network import WindowNetwork
 from tests.llm.corpora import documents, odd_rows, ordered, with_clashing_columns, words
@@ -87,6 +88,18 @@ def test_score_is_the_sum_over_every_token(spark, corpus, model):
     assert score_documents(documents(spark, [text]), model).first()[1:3] == (303, pytest.approx(total, rel=1e-5))
 
 
+def test_every_token_is_a_training_target(spark, corpus, monkeypatch):
+    examples, mean_change = [], likelihood._mean_change
+
+    def counted(changes, size):
+        examples.extend(row.examples for row in changes.where("slot = 0").collect())
+        return mean_change(changes, size)
+
+    monkeypatch.setattr(likelihood, "_mean_change", counted)
+    train_masked_model(documents(spark, corpus[:20]))
+    assert sum(examples) == 20 * 300
+
+
 def test_odd_rows_are_trained_on_and_scored(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = score_documents(docs, train_masked_model(docs)).collect()
