@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assaylake.distributed.skew import skew_join
 from assaylake.functions.text import blank_to_null
 from assaylake.runtime import evaluate_once, materialize, spread
 from assaylake.schemas import distinct_names
@@ -91,7 +92,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(~is_long)
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_long)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    pieces = materialize(_pieces(lines.select(source_file_name(), "value", place)))
+    pieces = _pieces(lines.select(source_file_name(), "value", place))
     return pieces.union(whole.select(source_file_name(), "value", F.lit(0)))
 
 
@@ -101,22 +102,58 @@ def source_file_name() -> Column:
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """Join lines to pieces that end outside quotes. A line sets that state, flips it, or leaves it as it was."""
-    line, so_far = F.col("value"), Window.partitionBy("file_name").orderBy("place")
-    from_outside, from_inside = line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    last_set = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips")), True)
-    ends_record = ((F.zeroifnull(last_set.over(so_far)) + F.col("flips")) % 2 == 0) & ~line.isin("", "\r")
-    records_before = F.count_if("ends_record").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.greatest(F.floor((records_before - 1) / RECORDS_PER_PIECE) * RECORDS_PER_PIECE + 1, F.lit(0))
+    """Join lines to pieces that end outside quotes, and put the file's header before each."""
+    start = F.greatest(F.floor((F.col("records_before") - 1) / RECORDS_PER_PIECE) * RECORDS_PER_PIECE + 1, F.lit(0))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("text")
-    header = F.when(F.col("start") > 0, F.first("text").over(Window.partitionBy("file_name").orderBy("start")))
+    pieces = materialize(_with_records_before(lines).groupBy("file_name", start.alias("start")).agg(text))
+    headers = materialize(pieces.where(F.col("start") == 0).select("file_name", F.col("text").alias("header")))
+    content = F.concat_ws("\n", F.when(F.col("start") > 0, F.col("header")), "text", F.lit(""))
+    return skew_join(pieces, headers, ["file_name"]).select("file_name", content.alias("content"), "start")
+
+
+def _with_records_before(lines: DataFrame) -> DataFrame:
+    """Add the number of records that end before each line in its file.
+
+    Each block of a file is counted on its own, both as if it began outside quotes and as if inside. A row per block
+    then tells which is true, and how many records the earlier blocks have.
+    """
+    line, block = F.col("value"), ["file_name", "block"]
+    in_block, in_file = Window.partitionBy(*block).orderBy("place"), Window.partitionBy("file_name").orderBy("block")
+    effects = {
+        "block": F.col("place.file_block_start"),
+        "from_outside": line.rlike(_ENDS_IN_QUOTES),
+        "from_inside": F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES),
+    }
+    counts = [F.count_if(~F.col("quoted")[began] & ~line.isin("", "\r")) for began in (0, 1)]
+    before = F.array(*[count.over(in_block.rowsBetween(Window.unboundedPreceding, -1)) for count in counts])
+    marked = _with_quoted(lines.withColumns(effects), in_block)
+    marked = materialize(marked.select(*block, "place", "value", "quoted", before.alias("before")))
+
+    last = F.max_by("quoted", "place")
+    blocks = marked.groupBy(*block).agg(
+        last[0].alias("from_outside"), last[1].alias("from_inside"), F.array(*counts).alias("records")
+    )
+    offset = F.sum(F.get("records", F.col("began"))).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    carried = (
+        _with_quoted(blocks, in_file)
+        .withColumn("began", F.lag(F.col("quoted")[0].cast("int"), 1, 0).over(in_file))
+        .select(*block, "began", F.zeroifnull(offset).alias("offset"))
+    )
+    records_before = F.col("offset") + F.get("before", F.col("began"))
+    return marked.join(materialize(carried), block).withColumn("records_before", records_before)
+
+
+def _with_quoted(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Add whether the text is in quotes after each row: if it began outside them, and if inside.
+
+    By ``from_outside`` and ``from_inside``, a row sets that state, flips it, or leaves it as it was.
+    """
+    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    last_set = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + flips), True)
     return (
-        lines.withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
-        .withColumn("ends_record", ends_record)
-        .withColumn("start", start)
-        .groupBy("file_name", "start")
-        .agg(text)
-        .select("file_name", F.concat_ws("\n", header, "text", F.lit("")).alias("content"), "start")
+        rows.withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
+        .withColumn("last_set", last_set.over(so_far))
+        .withColumn("quoted", F.array(*[(F.coalesce("last_set", F.lit(began)) + flips) % 2 == 1 for began in (0, 1)]))
     )
 
 

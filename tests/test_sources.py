@@ -80,6 +80,32 @@ def test_archive_aligns_each_file_by_its_own_header(spark, tmp_path, monkeypatch
     assert [tuple(row) for row in in_order.collect()] == RECORDS
 
 
+def test_a_long_file_is_cut_into_records_block_by_block(spark, tmp_path, monkeypatch, configure):
+    plans, materialize = [], raw_archive.materialize
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+        return materialize(rows)
+
+    def windows_over_text(step):
+        if step.nodeName() == "Window" and {"value", "text"} & set(step.child().schema().fieldNames()):
+            yield step.partitionSpec().mkString(",")
+        for number in range(step.children().size()):
+            yield from windows_over_text(step.children().apply(number))
+
+    monkeypatch.setattr(raw_archive, "materialize", recorded)
+    monkeypatch.setattr(raw_archive, "LONG_FILE_BYTES", 0)
+    monkeypatch.setattr(raw_archive, "RECORDS_PER_PIECE", 3)
+    configure("spark.sql.files.maxPartitionBytes", "150")
+    notes = ['one "line",\n\n' * (n * n % 29) + "end" for n in range(16)]
+    records = ['{},"{}"\n'.format(n, note.replace('"', '""')) for n, note in enumerate(notes)]
+    (tmp_path / "long.csv").write_text("a,b\n" + "".join(records))
+    table = RawArchive.from_contents(raw_archive.read_folder(spark, str(tmp_path))).table(["a", "b"], numbered=True)
+    assert [(row.a, row.b) for row in table.orderBy("place").collect()] == list(zip(map(str, range(16)), notes))
+    keys = [key for plan in plans for key in windows_over_text(plan)]
+    assert keys and all("block" in key for key in keys)
+
+
 def test_archive_keeps_columns_whose_names_clash(spark):
     files = frame(spark, [("f.csv", "a,A,file_name,,x.y\n1,2,3,4,5\n")], schemas.TABLES["raw_exports"])
     archive = RawArchive.from_contents(files)
