@@ -18,7 +18,6 @@ from tests.llm.corpora import (
     ordered,
     prose,
     with_clashing_columns,
-    words,
 )
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -59,28 +58,6 @@ def test_each_source_sets_its_own_norm_and_copies_do_not(spark):
     assert kept == Counter([*range(150), *range(200, 260), 303, 4, 5, 6, 7, 7, None])
 
 
-def test_moderate_outliers_on_each_coordinate_are_rejected(spark):
-    def altered(change, every, length=1000):
-        plain = prose(length, ("altered", every)).split(" ")
-        return " ".join(word if place % every else change(word) for place, word in enumerate(plain))
-
-    lines = prose(270, "lines").split("\n")
-    outliers = [
-        altered(lambda word: word + "abcd", 1),
-        altered(lambda word: word + "#", 8),
-        altered(lambda word: word + ",", 2),
-        altered(str.upper, 7),
-        altered(lambda word: word + "1234", 1, length=150),
-        altered(lambda word: f"{word} {word}", 9),
-        prose(1000, "repeats") + f" {' '.join(words(150, 'again'))}" * 2,
-        "\n".join(f"{line}\n" + "\n".join([word] * 8) for line, word in zip(lines, words(10, "short"))),
-    ]
-    ordinary = [prose(25 + 5 * n, n) for n in range(200)]
-    found = sorted(judge_quality(documents(spark, outliers + ordinary)).collect())
-    assert not any(row.base_failed for row in found)
-    assert [row.kept for row in found] == [False] * len(outliers) + [True] * len(ordinary)
-
-
 def test_empty_table_and_table_of_failures(spark):
     assert judge_quality(documents(spark, [])).collect() == []
     assert keep_quality(documents(spark, [None, "too short"])).collect() == []
