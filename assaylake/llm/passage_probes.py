@@ -2,25 +2,38 @@
 
 A match lacks at most ``slack`` of a passage's shingles, so it holds one of any ``slack + 1``. The rarest are the
 passage's *probes*. If no earlier document holds any of them, the passage has no source and needs no comparison.
+
+A repetitive passage has few different shingles, and their holders hold them many times over. But a shingle that it
+repeats often enough, its *anchor*, is repeated in every match too. So its shingles are looked up together with the
+anchor, and are held only where they stand near repeats of that. Passages that one shingle fills but for the slack all
+match each other. They are listed once more, under the anchor ``FILLED``, where the first holder is enough.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
-from assaylake.arrays import bounds_of, depth, list_array, struct_array
+from assaylake.arrays import bounds_of, depth, distinct, is_first, list_array, ranges, scramble, struct_array
 from assaylake.llm.passage_matching import PassageRules, word_codes, word_counts
-from assaylake.llm.texts import shingles_of
+from assaylake.llm.texts import Tokens, shingles_of
 
-SHINGLES = "shingles array<struct<shingle long, place int, asked boolean>>, starts array<int>"
+SHINGLES = (
+    "array<struct<anchor long, shingles array<struct<shingle long, place int, asked boolean>>, starts array<int>>>"
+)
 PROBES = "array<struct<shingle long, place int, holders long, starts array<int>>>"
+FILLED = 1
 
 _PASSAGES_AT_ONCE = 10_000
+# A passage is listed as a source under at most this many anchors, since each has to fill that share of it.
+_MAX_ANCHORS = 8
 
 
 def shared_shingles(blocks: pa.ListArray, windows: pa.ListArray, settled: pa.Array, rules: PassageRules) -> pa.Array:
     """The shingles of each text's passages that lie in ``min_hashes`` of its shared ``windows``.
 
-    ``starts`` are those of the open passages, and a shingle is ``asked`` if it lies in one.
+    They are listed under the ``anchor`` 0, and again under each one that is repeated near them. ``starts`` are those of
+    the open passages with that anchor, and a shingle is ``asked`` if it may lie in one.
     """
     shingles = shingles_of(word_codes(blocks), bounds_of(word_counts(blocks)), rules.shingle_words)
     size, owners = len(shingles.hashes), shingles.owners
@@ -36,9 +49,36 @@ def shared_shingles(blocks: pa.ListArray, windows: pa.ListArray, settled: pa.Arr
     opens = (claims(windows, _field(windows, "preceded")) >= rules.min_hashes) & (claims(settled) == 0)
     kept = inside(claims(windows) >= rules.min_hashes)
     place = (np.arange(size) - shingles.bounds[owners]).astype(np.int32)
-    found = struct_array(shingle=shingles.hashes[kept].view(np.int64), place=place[kept], asked=inside(opens)[kept])
-    starts = list_array(owners[opens], len(blocks), place[opens])
-    return struct_array(shingles=list_array(owners[kept], len(blocks), found), starts=starts)
+    repeating, least = _repeats(shingles, rules.width), max(2, -(-rules.width // _MAX_ANCHORS))
+    anchor_of, is_filled = np.zeros(size, np.uint64), np.zeros(size, bool)
+    np.maximum.at(anchor_of, *repeating(least + rules.slack, 1))
+    is_filled[repeating(rules.width - rules.slack, 1)[0]] = True
+    starts, filled_starts = np.flatnonzero(opens), np.flatnonzero(opens & is_filled)
+    start_anchor = np.r_[anchor_of[starts], np.full(len(filled_starts), FILLED, np.uint64)]
+    starts = np.r_[starts, filled_starts]
+
+    (near, repeated), (filled, filler) = (repeating(times, rules.width) for times in (least, rules.width - rules.slack))
+    near, repeated = near[kept[near]], repeated[kept[near]]
+    filled = filled[kept[filled] & (shingles.hashes[filled] == filler)]
+    held = np.r_[np.flatnonzero(kept), near, filled]
+    anchor = np.r_[np.zeros(kept.sum(), np.uint64), repeated, np.full(len(filled), FILLED, np.uint64)]
+    asked = np.r_[inside(opens & (anchor_of == 0))[kept], inside(opens)[np.r_[near, filled]]]
+    keys = (shingles.hashes[held] ^ scramble(anchor)).view(np.int64)
+
+    anchors = distinct(anchor)
+    group = owners[held] << 32 | np.searchsorted(anchors, anchor)
+    groups = distinct(group)
+
+    def grouped(group: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+        order = np.argsort(group, kind="stable")
+        return list_array(np.searchsorted(groups, group[order]), len(groups), values.take(order))
+
+    found = struct_array(
+        anchor=anchors[groups & 0xFFFFFFFF].view(np.int64),
+        shingles=grouped(group, struct_array(shingle=keys, place=place[held], asked=asked)),
+        starts=grouped(owners[starts] << 32 | np.searchsorted(anchors, start_anchor), place[starts]),
+    )
+    return list_array(groups >> 32, len(blocks), found)
 
 
 def probes(seen: pa.ListArray, starts: pa.ListArray, rules: PassageRules) -> pa.ListArray:
@@ -63,5 +103,23 @@ def probes(seen: pa.ListArray, starts: pa.ListArray, rules: PassageRules) -> pa.
     return list_array(text[chosen], len(seen), found)
 
 
+def _repeats(shingles: Tokens, width: int) -> Callable[[int, int], tuple[np.ndarray, np.ndarray]]:
+    """A search for the first ``length`` places of the passages that hold a shingle so many ``times``, with that one."""
+    order, owners = np.argsort(shingles.hashes, kind="stable"), shingles.owners
+    ordered = shingles.hashes[order]
+
+    def repeating(times: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+        equal = np.flatnonzero(ordered[times - 1 :] == ordered[: max(len(order) - times + 1, 0)])
+        first, last = order[equal], order[equal + times - 1]
+        close = (last - first < width) & (owners[first] == owners[last])
+        first, last, shingle = first[close], last[close], ordered[equal[close]]
+        begin = np.maximum(last - width + 1, shingles.bounds[owners[first]])
+        end = np.minimum(first + length, shingles.bounds[owners[first] + 1])
+        begin = np.where(is_first(shingle), begin, np.maximum(begin, np.roll(end, 1)))
+        return ranges(begin, end - begin), np.repeat(shingle, end - begin)
+
+    return repeating
+
+
 def _field(lists: pa.ListArray, name: str) -> np.ndarray:
     return lists.flatten().field(name).to_numpy(zero_copy_only=False)

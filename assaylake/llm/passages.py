@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import skew_join
 from assaylake.llm import passage_matching, passage_probes
 from assaylake.llm.corpus import one_text_per_id, uniform
 from assaylake.llm.passage_matching import BLOCK_WORDS, CODE_BYTES, PassageRules
-from assaylake.llm.texts import fields_of, map_texts, small_batches, whole_text
+from assaylake.llm.texts import map_texts, small_batches, whole_text
 from assaylake.runtime import materialize, shuffle_partitions
 
 # The probe for hot min-hashes reads about this many documents for each shuffle partition.
@@ -168,13 +169,16 @@ def _further_matches(found: DataFrame, coded: DataFrame, rules: PassageRules) ->
     """The matches of the passages that ``found`` leaves open, turn by turn.
 
     Each holder of a probe has its turn, by a hash of its id. A passage leaves once it lies in a match, so a crowd of
-    near copies is not paired up in full.
+    near copies is not paired up in full. Where every holder matches, only the first places have a turn.
     """
     probes, shingles = _probes(found, coded, rules)
-    holders = shingles.join(materialize(probes.select("shingle", "holders").distinct()), "shingle")
-    rank = (uniform("doc_id") * F.col("holders")).alias("rank")
+    held = materialize(shingles.join(materialize(probes.select("shingle", "holders").distinct()), "shingle"))
+    is_filled = F.col("anchor") == passage_probes.FILLED
+    first = top_per_group(held.where(is_filled), ["shingle"], ["doc_id", "place"], 2 * rules.width).drop("rank")
+    rank = F.when(is_filled, 0).otherwise(uniform("doc_id") * F.col("holders")).alias("rank")
+    holders = held.where(~is_filled).unionByName(materialize(first))
     holders = holders.select("shingle", F.col("doc_id").alias("source_doc_id"), F.col("place").alias("there"), rank)
-    holders, tried, reach = materialize(holders), 0, _HOLDERS_GROWTH
+    tried, reach = 0, _HOLDERS_GROWTH
     while not probes.isEmpty():
         due = holders.where((F.col("rank") >= tried) & (F.col("rank") < reach))
         edges = F.array_min("starts").alias("first"), F.array_max("starts").alias("last")
@@ -218,9 +222,10 @@ def _probes(found: DataFrame, coded: DataFrame, rules: PassageRules) -> tuple[Da
     def probes(seen: pa.Array, starts: pa.Array) -> pa.Array:
         return passage_probes.probes(seen, starts, rules)
 
-    described = fields_of(shared_shingles("blocks", "windows", F.coalesce("settled", F.array())))
+    described = F.inline(shared_shingles("blocks", "windows", F.coalesce("settled", F.array())))
     shared = materialize(coded.join(_settled(found), "doc_id", "left").select("doc_id", described))
-    shingles = shared.select("doc_id", F.inline("shingles"))
+    shingles = shared.select("doc_id", "anchor", F.inline("shingles"))
+    opened = shared.where(F.size("starts") > 0)
     counts = shingles.groupBy("shingle").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("earliest"),
@@ -228,12 +233,12 @@ def _probes(found: DataFrame, coded: DataFrame, rules: PassageRules) -> tuple[Da
     )
     counts = materialize(counts.where(F.col("earliest") < F.col("latest")).drop("latest"))
     seen = (
-        skew_join(shingles.where("asked"), counts, ["shingle"])
+        skew_join(opened.select("doc_id", "anchor", F.inline("shingles")).where("asked"), counts, ["shingle"])
         .where(F.col("earliest") < F.col("doc_id"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "anchor")
         .agg(F.sort_array(F.collect_list(F.struct("place", "shingle", "holders"))).alias("seen"))
         .where(F.size("seen") >= rules.width - rules.slack)
-        .join(shared.select("doc_id", "starts").hint("merge"), "doc_id")
+        .join(opened.select("doc_id", "anchor", "starts").hint("merge"), ["doc_id", "anchor"])
     )
     return materialize(seen.select("doc_id", F.inline(probes("seen", "starts")))), shingles
 

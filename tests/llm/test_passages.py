@@ -1,14 +1,18 @@
 """Compact windows against every passage's min-hash, and repeats against an exhaustive search."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assaylake.llm import jobs
+from assaylake.llm import passages as search
 from assaylake.llm.compact_windows import compact_windows
+from assaylake.llm.passage_matching import PassageRules, code_blocks
+from assaylake.llm.passage_probes import FILLED, shared_shingles
 from assaylake.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpora import assert_columns_passed_on, documents, odd_rows, ordered, with_clashing_columns, words
 
@@ -125,6 +129,56 @@ def test_partial_quotes_and_template_variants_hide_no_near_copy(spark):
     assert undisturbed <= found <= expected
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs of documents that each turn of the search verifies."""
+    turns, verified = [], search._verified
+
+    def noted(candidates, coded, rules):
+        turns.append({row[:2] for row in candidates.collect()})
+        return verified(candidates, coded, rules)
+
+    monkeypatch.setattr(search, "_verified", noted)
+    return turns
+
+
+def test_runs_of_one_word_meet_only_texts_that_can_match(spark, compared):
+    # Junk that is made up for the test: each run stands in many texts, but each pair of runs in only two.
+    pairs = [(f"left{a}", f"right{b}") for a in range(6) for b in range(6)]
+    texts = [[left] * 30 + [right] * 30 for left, right in pairs]
+    texts += [[left] * 25 + [left + right] + [right] * 25 for left, right in pairs]
+    texts += [words(20, n) + ["long"] * (60 + n) + words(20, -n - 1) for n in range(30)]
+    found = repeated_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    copies, covered = {(36 + n, n) for n in range(36)}, covered_words(found)
+    assert set() < {row[:2] for row in found if row.doc_id < 72} <= copies
+    assert {pair for turn in compared[1:] for pair in turn if pair[0] < 72} <= copies
+    assert all(len(covered[72 + n]) >= 55 + n for n in range(1, 30))
+    assert not [pair for turn in compared[2:] for pair in turn if pair[0] >= 72]
+
+
+def test_anchors_hide_no_shingle_of_a_matching_passage():
+    # Junk that is made up for the test: runs of a few words and phrases.
+    random, rules, phrases = Random(3), PassageRules(), ["a ", "b ", "c ", "a b ", "c d e "]
+    texts = ["".join(random.choice(phrases) * random.randint(10, 30) for _ in range(5)) for _ in range(12)]
+    windows = pa.array([[{"first": 0, "last": len(text.split()) - 50, "preceded": True}] * 2 for text in texts])
+    blocks, settled = code_blocks(pa.array(texts)), pa.array([[]] * len(texts), windows.type)
+    listed = shared_shingles(blocks, windows, settled, rules).to_pylist()
+    groups = {(text, group["anchor"]): group for text, of_text in enumerate(listed) for group in of_text}
+    groups = {key: group for key, group in groups.items() if key[1] != FILLED}
+
+    def keys(text, anchor, start):
+        return Counter(held["shingle"] for held in groups[text, anchor]["shingles"] if 0 <= held["place"] - start < 46)
+
+    anchors = {(text, start): anchor for (text, anchor), group in groups.items() for start in group["starts"]}
+    plain = {(text, start): keys(text, 0, start) for text, start in anchors}
+    assert len(anchors) == sum(len(text.split()) - 49 for text in texts)
+    pairs = [(a, b) for a in plain if anchors[a] for b in plain if b[0] < a[0]]
+    matching = [(a, b) for a, b in pairs if (plain[a] & plain[b]).total() > 40]
+    assert len(matching) > 100
+    for a, b in matching:
+        assert (keys(a[0], anchors[a], a[1]) & keys(b[0], anchors[a], b[1])).total() == (plain[a] & plain[b]).total()
+
+
 def test_removal_keeps_the_first_holder_and_all_odd_rows(spark):
     shared = " ".join(words(60, "shared"))
     rows = [*odd_rows(), (20, f"Keep é: {shared}."), (21, f"😀 Start. {shared}; the end."), (21, "other text")]
