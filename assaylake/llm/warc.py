@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaylake.distributed.skew import skew_join
 from assaylake.llm.warc_format import (
+    CRLF,
     Damaged,
     chunked_response,
     format_record,
@@ -38,6 +41,9 @@ ARCHIVE_BYTES = 1 << 30
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "X-Page-ID"
 
+_PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+_GZIP_NAMES, _OTHER_NAMES = "*.gz", "{*[!z],*[!g]z,*[!.]gz,z,gz}"
+
 _BATCH_BYTES = 1 << 22
 _DESCRIPTION = ["record_id", "record_type", "url", "date", "page_id", "refers_to", "stated_digest", "archive"]
 _PART = pa.schema(
@@ -85,7 +91,9 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the plain or gzipped archives at ``path``, each of which must fit in a task.
+    """One row for each record of the plain or gzipped archives at ``path``.
+
+    Archives named ``*.gz`` are streamed, whatever their size. Any other must fit in a task.
 
     A row has ``record_id``, ``record_type``, ``url``, ``date``, ``page_id``, ``refers_to``, its ``archive`` and its
     number of ``segments``. ``payload``, ``payload_bytes`` and ``payload_digest`` are those of the HTTP body without
@@ -96,7 +104,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     digest has no payload, and ``problem`` says why. An archive gives its records up to any damage, and then a row with
     only ``archive`` and ``problem``. A segment that was archived twice counts once.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = _archive_pieces(spark, path)
     whole = files.mapInArrow(_whole_records, from_arrow_schema(_RECORD))
     reassembled = _reassemble(files.mapInArrow(_segments_only, from_arrow_schema(_PART)))
     records = whole.unionByName(reassembled.mapInArrow(_joined_records, from_arrow_schema(_RECORD)))
@@ -129,6 +137,17 @@ def _record_id() -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _archive_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of each archive as consecutive rows of one task. The last may run on beyond the file's ``length``."""
+    # This codec hands over a gzipped file's bytes as they are, so that damage is reported and fails no task.
+    as_stored = {"io.compression.codecs": _PASSTHROUGH, getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION: ".gz"}
+    lines = spark.read.options(**as_stored).text(path, lineSep=CRLF.decode(), pathGlobFilter=_GZIP_NAMES)
+    ended = F.concat(F.col("value").cast("binary"), F.lit(CRLF))
+    whole = spark.read.format("binaryFile").load(path, pathGlobFilter=_OTHER_NAMES).select("path", "length", "content")
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return whole.union(lines.select(name, "_metadata.file_size", ended))
+
+
 def _reassemble(parts: DataFrame) -> DataFrame:
     """Each segmented record with its first segment's fields, its ``blocks`` in order, and any ``problem`` with them."""
     described = F.struct(*_DESCRIPTION[1:], "content_type")
@@ -183,12 +202,18 @@ def _joined_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _parts(files: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Every record as it is stored. Only segments have an ``origin``."""
-    for file in _rows(files, at_once=1):
+    for (path, length), pieces in groupby(_rows(files, at_once=1), itemgetter("path", "length")):
         try:
-            for fields, block in parse_records(file["content"]):
-                yield _part(fields) | {"archive": file["path"], "block": block}
+            for fields, block in parse_records(_contents(pieces, length)):
+                yield _part(fields) | {"archive": path, "block": block}
         except Damaged as damage:
-            yield {"archive": file["path"], "problem": str(damage)}
+            yield {"archive": path, "problem": str(damage)}
+
+
+def _contents(pieces: Iterable[dict], length: int) -> Iterator[bytes]:
+    for piece in pieces:
+        yield piece["content"][:length]
+        length -= len(piece["content"])
 
 
 def _part(fields: dict[str, str]) -> dict:

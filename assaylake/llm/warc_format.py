@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
@@ -24,6 +24,23 @@ class Damaged(ValueError):
     """The bytes do not follow the format. The message says how."""
 
 
+class _Joined(io.RawIOBase):
+    """Consecutive pieces of bytes as one stream, which holds a single piece at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._piece = iter(pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        filled = self._piece.readinto(buffer)
+        while filled < len(buffer) and (piece := next(self._pieces, None)) is not None:
+            self._piece = io.BytesIO(piece)
+            filled += self._piece.readinto(buffer[filled:])
+        return filled
+
+
 def payload_digest(payload: bytes) -> str:
     """The SHA-1 of ``payload`` in upper-case base 32."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -82,10 +99,10 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n".encode() + block + CRLF + CRLF
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, by lower-case name, and the block of each record in the ``pieces`` of a plain or gzipped archive."""
+    stream = io.BufferedReader(_Joined(pieces))
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():

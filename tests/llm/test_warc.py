@@ -4,10 +4,11 @@ import base64
 import gzip
 import hashlib
 import math
+from random import Random
 
 import pytest
 
-from assaylake.llm import jobs
+from assaylake.llm import jobs, warc
 from assaylake.llm.warc import read_warc, resolve_revisits, write_warc
 from assaylake.llm.warc_format import Damaged, chunked_response, response_payload
 from tests.llm.corpora import ordered, pages, prose, with_clashing_columns
@@ -108,3 +109,14 @@ def test_sample_pages_keep_their_digests(spark, sample_dir):
     found = jobs.archived_pages(spark, sample_dir).collect()
     assert sorted(row[:5] for row in found) == expected
     assert any(row.segments > 1 for row in found)
+
+
+def test_a_long_archive_is_streamed_in_short_pieces(spark, tmp_path):
+    blocks = [Random(n).randbytes(20_000) + b"\r\r\n\r\n\r" * 500 for n in range(200)]
+    members = [gzip.compress(record(block, Type="resource", Record_ID=n), mtime=0) for n, block in enumerate(blocks)]
+    archive = tmp_path / "long + 100%.warc.gz"
+    archive.write_bytes(b"".join(members))
+    assert max(len(row.content) for row in warc._archive_pieces(spark, str(tmp_path)).collect()) < 1_000_000
+    found = read_warc(spark, str(tmp_path)).collect()
+    assert {(row.archive, row.problem) for row in found} == {(f"file:{archive}", None)}
+    assert sorted((int(row.record_id), bytes(row.payload)) for row in found) == list(enumerate(blocks))
