@@ -18,8 +18,8 @@ from pyspark.sql.types import ArrayType
 from assaylake.arrays import bounds_of, ranges
 from assaylake.distributed.crowds import meeting_keys
 from assaylake.distributed.skew import pair_join, skew_join
-from assaylake.runtime import evaluate_once, materialize, ship_with_tasks
-from assaylake.schemas import LONG, record
+from assaylake.runtime import evaluate_once, materialize, ship_with_tasks, shuffle_partitions
+from assaylake.schemas import INT, LONG, record
 
 ship_with_tasks(__name__)
 
@@ -34,6 +34,10 @@ BANDS, HASHES_PER_BAND = 32, 8
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
 _SLACK = 1e-9
 
+# The two words that stand for a set in each of its bands: 96 bits, of which each token flips one, and the set's size.
+_SKETCH, _SKETCH_BITS = ("low", "high"), 96
+_QUERY_KEYS_PER_TASK = 500_000
+
 # About this many pairs of bitmaps are compared in the time that one more row takes to shuffle.
 PAIRS_PER_ROW = 30
 
@@ -92,22 +96,45 @@ def similar_sets(
     to_come = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     can_overlap = to_come * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - _SLACK
     is_candidate = can_overlap & _bitmaps_allow(threshold) & wanted(F.col("id_a"), F.col("id_b"))
-    pairs = _verify(pair_join(a, b, on).where(is_candidate), sets, sets, threshold, scope)
+    pairs = _verify(pair_join(a, b, on).where(is_candidate), sets, threshold, scope)
     return pairs.where(F.col("shared") >= min_shared)
 
 
-def probably_similar_sets(sets: DataFrame, is_query: Column, threshold: float) -> DataFrame:
+def probably_similar_sets(
+    sets: DataFrame, is_query: Column, threshold: float, tokens_of: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Nearly all pairs of a set marked ``is_query`` and any set, itself included, that are similar enough.
 
-    The keys are the bands of a MinHash signature (Broder 1997).
+    The keys are the bands of a MinHash signature (Broder 1997). A set is shuffled once for each, so only its sketch
+    goes along, and the pairs that pass find their sets again by it. Where ``tokens_of`` gives the tokens of an id, the
+    sets need no such column, and tokens are never stored or shuffled.
     """
-    sets = _with_keys(sets, _minhash_bands)
+    content = ["id"] if tokens_of else ["id", "tokens"]
+
+    def tokens(suffix: str = "") -> Column:
+        return tokens_of(F.col(f"id{suffix}")) if tokens_of else F.col(f"tokens{suffix}")
+
+    def sketch(suffix: str = "") -> Column:
+        return F.xxhash64(*[word + suffix for word in _SKETCH]).alias(f"sketch{suffix}")
+
+    summarize = F.arrow_udf(_bands_and_sketch, record(keys=ArrayType(INT), **dict.fromkeys(_SKETCH, LONG)))
+    summary = summarize(F.transform(tokens(), lambda token: F.xxhash64(token))).alias("summary")
+    summarized = sets.select(*content, is_query.alias("is_query"), summary)
+    sets = materialize(summarized.select(*content, "is_query", "summary.*"))
+    sides = {"a": sets.where("is_query"), "b": sets}
+
     queries, others = (
-        _side(some.select("id", "size", *_BITMAP, F.explode("keys").alias("key")), ["key"], side)
-        for some, side in ((sets.where(is_query), "a"), (sets, "b"))
+        _side(some.select(F.explode("keys").alias("key"), *_SKETCH), ["key"], side) for side, some in sides.items()
     )
-    candidates = pair_join(others, queries, ["key"]).where(_bitmaps_allow(threshold))
-    return _verify(candidates, sets.where(is_query), sets, threshold)
+    partitions = max(shuffle_partitions(sets.sparkSession), sides["a"].count() * BANDS // _QUERY_KEYS_PER_TASK + 1)
+    met = pair_join(others, queries, ["key"], partitions).where(_sketches_allow(threshold))
+    unlike = met.select(sketch("_a"), sketch("_b")).where(F.col("sketch_a") != F.col("sketch_b"))
+    pairs = unlike.union(sides["a"].select(sketch(), sketch())).distinct()
+    for side, some in sides.items():
+        pairs = skew_join(pairs, _side(some.select(sketch(), *content), [], side), [f"sketch_{side}"])
+    # Short rows with much work each would be coalesced into too few tasks.
+    pairs = pairs.drop("sketch_a", "sketch_b").repartition(partitions, "id_a", "id_b")
+    return _scored(evaluate_once(pairs, a=tokens("_a"), b=tokens("_b")), F.col("a"), F.col("b"), threshold)
 
 
 def _side(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
@@ -120,14 +147,24 @@ def _bitmaps_allow(threshold: float) -> Column:
     return differing * (1 + threshold) <= (F.col("size_a") + F.col("size_b")) * (1 - threshold) + _SLACK
 
 
-def _verify(
-    candidates: DataFrame, sets_a: DataFrame, sets_b: DataFrame, threshold: float, scope: Sequence[str] = ()
-) -> DataFrame:
+def _sketches_allow(threshold: float) -> Column:
+    """The same test on sketches, in which the flips of shared tokens cancel."""
+    low, high = (F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b")) for word in _SKETCH)
+    differing = F.bit_count(low) + F.bit_count(F.shiftleft(high, 32))
+    sizes = F.shiftright("high_a", 32) + F.shiftright("high_b", 32)
+    return differing * (1 + threshold) <= sizes * (1 - threshold) + _SLACK
+
+
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: float, scope: Sequence[str]) -> DataFrame:
     pairs = candidates.select(*scope, "id_a", "id_b").distinct()
-    for side, sets in (("a", sets_a), ("b", sets_b)):
+    for side in "ab":
         pairs = skew_join(pairs, _side(sets.select(*scope, "id", "tokens"), scope, side), [*scope, f"id_{side}"])
-    counted = evaluate_once(pairs, shared=F.size(F.array_intersect("tokens_a", "tokens_b")))
-    similarity = F.col("shared") / (F.size("tokens_a") + F.size("tokens_b") - F.col("shared"))
+    return _scored(pairs, F.col("tokens_a"), F.col("tokens_b"), threshold, scope)
+
+
+def _scored(pairs: DataFrame, a: Column, b: Column, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
+    counted = evaluate_once(pairs, shared=F.size(F.array_intersect(a, b)))
+    similarity = F.col("shared") / (F.size(a) + F.size(b) - F.col("shared"))
     scored = counted.select(*scope, "id_a", "id_b", "shared", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
@@ -169,10 +206,18 @@ def _rarest_tokens(commonest: pa.Array, threshold: float, min_shared: int) -> _K
     return make_keys
 
 
-def _minhash_bands(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bands_and_sketch(token_hashes: pa.Array) -> pa.Array:
+    hashes, sizes = token_hashes.flatten().to_numpy(), token_hashes.value_lengths().to_numpy().astype(np.int64)
+    word, bit = np.divmod(hashes % _SKETCH_BITS, 64)
+    low, high = (np.bitwise_xor.reduceat((np.int64(1) << bit) * (word == n), bounds_of(sizes)[:-1]) for n in range(2))
+    keys = pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * BANDS, _minhash_bands(hashes, sizes))
+    return pa.StructArray.from_arrays([keys, low, high | sizes << 32], ["keys", *_SKETCH])
+
+
+def _minhash_bands(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     unsigned, starts = hashes.view(np.uint64), np.cumsum(sizes) - sizes
     multipliers = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
     keys = np.zeros((len(sizes), BANDS), np.uint64)
     for (band, _), multiplier in np.ndenumerate(multipliers):
         keys[:, band] = keys[:, band] * multiplier + np.minimum.reduceat(unsigned * multiplier, starts)
-    return keys.view(np.int64).ravel(), np.full(len(sizes), BANDS)
+    return (keys >> 32).astype(np.int32).ravel()

@@ -79,15 +79,14 @@ class HotKeys:
         The salt is a hash of the row and its partition. So even identical rows are shared out, and a task that is
         run again sends each row to the same place.
         """
-        if self.table is None:
-            return rows.join(other, self.keys, how)
-        splits = F.coalesce("_splits", F.lit(1))
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
-        salted = self._tag(rows).select(*rows.columns, salt.alias("_salt"))
-        copied = self._tag(other).select(
-            *other.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
-        )
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        rows, other, keys = self._salted(rows, other)
+        return rows.join(other, keys, how).drop("_salt")
+
+    def hash_join(self, rows: DataFrame, other: DataFrame, partitions: int) -> DataFrame:
+        """An inner :meth:`join` that sorts neither side. Each of the ``partitions`` of ``other`` must fit in memory."""
+        rows, other, keys = self._salted(rows, other)
+        held = other.repartition(partitions, *keys).hint("shuffle_hash")
+        return rows.repartition(partitions, *keys).join(held, keys).drop("_salt")
 
     def with_stats(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's group. Hot groups are aggregated where they lie, with no shuffle."""
@@ -167,6 +166,18 @@ class HotKeys:
             F.when(ends_slice, F.col("_after")).otherwise(F.col("following")).alias("following"),
         )
 
+    def _salted(self, rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join, and the columns on which they meet."""
+        if self.table is None:
+            return rows, other, self.keys
+        splits = F.coalesce("_splits", F.lit(1))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
+        salted = self._tag(rows).select(*rows.columns, salt.alias("_salt"))
+        copied = self._tag(other).select(
+            *other.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
+        )
+        return salted, copied, [*self.keys, "_salt"]
+
     def _tag(self, rows: DataFrame) -> DataFrame:
         """Add ``_hot`` and ``_splits``, both null for an ordinary key. Null can be a hot key too."""
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
@@ -235,7 +246,10 @@ def with_median_input(rows: DataFrame, keys: Sequence[str], value: Column) -> Da
     return hot.with_median_input(rows, value)
 
 
-def pair_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many join of stored ``rows``. Its work is quadratic per key, so keys count as hot far sooner."""
-    limit = min(rows_per_task(rows), PAIRED_ROWS_PER_TASK)
-    return HotKeys.find(rows, keys, limit).join(rows, other)
+def pair_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], hash_partitions: int = 0) -> DataFrame:
+    """A many-to-many join of stored ``rows``. Its work is quadratic per key, so keys count as hot far sooner.
+
+    With ``hash_partitions``, it is a :meth:`HotKeys.hash_join` in that many.
+    """
+    hot = HotKeys.find(rows, keys, min(rows_per_task(rows), PAIRED_ROWS_PER_TASK))
+    return hot.hash_join(rows, other, hash_partitions) if hash_partitions else hot.join(rows, other)

@@ -98,8 +98,7 @@ def analogs(silver: DataFrame, activities: DataFrame, min_similarity: float = AN
         .dropna(subset="id")
     )
     structures = molecules.groupBy("id").agg(F.bool_or("is_lead").alias("is_lead"))
-    sets = spread(structures, "id").withColumn("tokens", fragments(F.col("id")))
-    similar = probably_similar_sets(sets, F.col("is_lead"), min_similarity)
+    similar = probably_similar_sets(spread(structures, "id"), F.col("is_lead"), min_similarity, tokens_of=fragments)
 
     lead_ids = molecules.where("is_lead").select("id_farmaco", "id").toDF("lead_id", "id_a")
     analog_ids = molecules.select("id_farmaco", "id").toDF("analog_id", "id_b")

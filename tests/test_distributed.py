@@ -209,3 +209,19 @@ def test_hashed_similarity_join_is_sound_and_nearly_complete(spark, tiny_tasks):
     expected = {pair for pair in scored if pair[2] >= 0.8}
     assert set(found) <= expected
     assert len(found) == len(set(found)) >= 0.98 * len(expected)
+
+
+def test_hashed_similarity_join_sends_no_ids_along_with_its_bands(spark, monkeypatch):
+    shuffled, pair_join = [], similarity.pair_join
+
+    def noted(rows, other, *options):
+        shuffled.extend([kind for _, kind in side.dtypes] for side in (rows, other))
+        return pair_join(rows, other, *options)
+
+    monkeypatch.setattr(similarity, "pair_join", noted)
+    query, reordered, longer, apart = "a b c d e", "e d c b a", "a b c d e f", "a b x y z"
+    rows = frame(spark, [(query,), (reordered,), (longer,), (apart,)], "id string")
+    found = probably_similar_sets(rows, F.col("id") == query, 0.8, tokens_of=lambda text: F.split(text, " "))
+    expected = [(query, query, 1.0), (query, longer, 5 / 6), (query, reordered, 1.0)]
+    assert sorted(values(found, "id_a", "id_b", "similarity")) == expected
+    assert shuffled == [["int", "bigint", "bigint"]] * 2
