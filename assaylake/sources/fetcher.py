@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched
@@ -17,11 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, TimestampType
 
 from assaylake.distributed.ranking import first_per_group
-from assaylake.runtime import materialize
+from assaylake.runtime import default_settings, materialize, ship_with_tasks
 from assaylake.schemas import INT, LONG, TEXT, record
 from assaylake.sources import filesystem
 from assaylake.sources.transports import TOLERANT, RetryPolicy, Transport, http_transport, send
 
+ship_with_tasks(__name__)
+
 FETCHED = record(
     request_id=LONG,
     request_key=TEXT,
@@ -35,8 +37,9 @@ FETCHED = record(
 POLITE_CONCURRENCY = 8
 REQUESTS_PER_SENDER = 5_000
 
-# Bodies can be megabytes long, so a task hands them on in small batches.
+# Bodies can be megabytes long, so a task takes them and hands them on in small batches.
 _RESPONSES_PER_BATCH = 200
+_BATCH_BYTES = 1 << 21
 
 
 class FetchError(RuntimeError):
@@ -82,7 +85,8 @@ class Fetcher:
             tasks = self.concurrency // threads
             for parts in batched(materialize(pending.repartition(commits * tasks, "request_id")).inputFiles(), tasks):
                 portion = spark.read.schema(pending.schema).parquet(*parts)
-                self._send_all(portion.repartition(tasks), threads).write.parquet(path, mode="append")
+                with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
+                    self._send_all(portion.repartition(tasks), threads).write.parquet(path, mode="append")
                 if self.policy.stop_on_failure:
                     _require_success(responses_to(portion))
         return responses_to(requests)
@@ -100,16 +104,41 @@ class Fetcher:
                 # Raising here would make Spark run the task, and so send its requests, again.
                 if policy.stop_on_failure and not response["succeeded"]:
                     stopped.set()
-                return response
+                return {name: response.get(name) for name in schema.names}
 
-            waiting = (request for batch in batches for request in batch.to_pylist())
-            with ThreadPoolExecutor(threads) as senders:
-                for some in batched(waiting, max(_RESPONSES_PER_BATCH, threads)):
-                    yield pa.RecordBatch.from_pylist(list(filter(None, senders.map(answer, some))), schema)
+            waiting = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+            for some in _small_batches(filter(None, _in_threads(answer, waiting, threads))):
+                yield pa.RecordBatch.from_pylist(some, schema)
+            # Spark keeps idle workers alive, and they would keep what they have freed.
+            pa.default_memory_pool().release_unused()
 
         return requests.mapInArrow(send_batches, FETCHED)
 
 
+def _in_threads(answer: Callable[[dict], dict | None], requests: Iterable[dict], threads: int) -> Iterator[dict | None]:
+    """The answers as they come. A request is taken only when a thread is free for it."""
+    with ThreadPoolExecutor(threads) as senders:
+        flying = set()
+        for request in requests:
+            flying.add(senders.submit(answer, request))
+            if len(flying) == threads:
+                done, flying = wait(flying, return_when=FIRST_COMPLETED)
+                yield from (sent.result() for sent in done)
+        yield from (sent.result() for sent in flying)
+
+
+def _small_batches(responses: Iterable[dict]) -> Iterator[list[dict]]:
+    held, size = [], 0
+    for response in responses:
+        held.append(response)
+        size += len(response["body"] or "")
+        if size >= _BATCH_BYTES or len(held) == _RESPONSES_PER_BATCH:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _require_success(fetched: DataFrame) -> None:
     failure = fetched.where(~F.col("succeeded")).select("request_key", "error").first()
     if failure is not None:

@@ -3,13 +3,16 @@
 import io
 import json
 import time
+import tracemalloc
 import urllib.error
 import urllib.request
 from collections import Counter
 from pathlib import Path
 from threading import get_ident
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -171,6 +174,21 @@ def test_a_job_takes_its_own_transport_and_more_senders_than_cores(spark, tmp_pa
     assert len(set(values(jobs.fetch_responses(spark, data, transport=slow, concurrency=senders), "body"))) == senders
 
 
+def test_a_sender_holds_only_a_few_long_bodies_at_a_time():
+    replies = [{"http_status": 200, "elapsed_ms": 1, "body": json.dumps("x" * 500_000)}]
+    batch = pa.RecordBatch.from_pylist([{"request_id": n, "request_key": "k", "replies": replies} for n in range(100)])
+    one_task = SimpleNamespace(mapInArrow=lambda function, schema: function(iter([batch])))
+    tracemalloc.start()
+    try:
+        answers = Fetcher(replay_transport, NO_PAUSE)._send_all(one_task, threads=2)
+        answered = [key for some in answers for key in some.filter(some["succeeded"])["request_id"].to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(answered) == list(range(100))
+    assert peak < 10_000_000
+
+
 def test_recorded_listings_land_whole_or_not_at_all(spark, sample_dir):
     recorded = sorted(table_rows(sample_dir, "activity_pages"), key=lambda page: page["request_id"])
     replies = {(row["release_id"], row["target_chembl_id"], row["page_offset"]): row["replies"] for row in recorded}
