@@ -19,6 +19,7 @@ from assaylake.sources.tables import read_table, table_path
 from assaylake.sources.workspace import Workspace
 
 _ENDED = " ended"
+_LABELLED_LISTING = ["diana_objetivo", "release_id"]
 
 
 def land_activities(
@@ -31,9 +32,9 @@ def land_activities(
 ) -> DataFrame:
     """Fetch those ``listings`` that are of panel targets, and return the records of the ones that land.
 
-    A listing lands only if all its pages are usable. It then replaces its folder in ``landed_activities``, under each
-    label of its target; other listings keep what they had. The latest version of every record landed so far makes up
-    the ``activities`` table.
+    A listing lands only if all its pages are usable. It then replaces its rows in ``landed_activities``, in the folder
+    of each label of its target; other listings keep what they had. The latest version of every record landed so far
+    makes up the ``activities`` table.
     """
     labels = broadcast_if_small(panel.select("diana_objetivo", schemas.TARGET))
     with _run(workspace, "activities", refresh) as run:
@@ -44,14 +45,15 @@ def land_activities(
         whole = skew_join(pages, workspace.report("failed_listings", unusable), LISTING, "anti")
         labelled = whole.where(F.size("listed") > 0).join(labels, schemas.TARGET)
 
-        folder = ["diana_objetivo", "release_id"]
-        records = activity_json.unnest_records(labelled.select(*folder, "offset", "attempts", "listed"))
+        landed = materialize(labelled.select(*_LABELLED_LISTING).distinct())
+        records = activity_json.unnest_records(labelled.select(*_LABELLED_LISTING, "offset", "attempts", "listed"))
         placed = records.withColumn("pos", F.col("offset") + F.col("pos")).drop("offset")
-        stored = bronze.write_by_target(placed, workspace.path("landed_activities"), "release_id")
+        stored = _replace_listings(workspace, placed, landed)
         workspace.report("landed_rows", reports.count_per_panel_entry(panel, total=stored))
-        named, newest_first = stored.dropna(subset="activity_id"), [F.desc("release_id"), F.desc("pos"), folder[0]]
+        named = stored.dropna(subset="activity_id")
+        newest_first = [F.desc("release_id"), F.desc("pos"), "diana_objetivo"]
         _store_activities(workspace, first_per_group(named, ["activity_id"], newest_first))
-    return skew_join(stored, labelled.select(*folder).distinct(), folder, "semi")
+    return skew_join(stored, landed, _LABELLED_LISTING, "semi")
 
 
 def land_evidence(
@@ -105,6 +107,18 @@ def import_answers(workspace: Workspace, answers: DataFrame) -> DataFrame:
     return counted
 
 
+def _replace_listings(workspace: Workspace, records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Put ``records`` in place of the earlier rows of the ``landed`` listings, and return the whole layer.
+
+    A label's releases share its files. Most are small, and a folder for each would cost far more than its rows.
+    """
+    path = workspace.path("landed_activities")
+    if filesystem.exists(workspace.spark, path):
+        earlier = bronze.read_bronze(workspace.spark, path, records.schema)
+        records = records.unionByName(materialize(skew_join(earlier, landed, _LABELLED_LISTING, "anti")))
+    return bronze.write_by_target(records, path)
+
+
 def _store_activities(workspace: Workspace, records: DataFrame) -> None:
     workspace.store("activities.parquet", records.select(*schemas.ACTIVITY.names))
 

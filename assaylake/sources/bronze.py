@@ -12,18 +12,18 @@ from assaylake.sources import filesystem
 REBALANCE_BYTES = 1 << 28
 
 
-def write_by_target(rows: DataFrame, path: str, *subfolders: str, written: Observation | None = None) -> DataFrame:
+def write_by_target(rows: DataFrame, path: str, *, written: Observation | None = None) -> DataFrame:
     """Replace the folders of the labels in ``rows``, leave all others alone, and return the whole layer.
 
-    With ``subfolders`` columns, only those within a label's folder are replaced. ``written`` learns the ``labels``.
+    ``written`` learns the ``labels``.
     """
     filesystem.make_folder(rows.sparkSession, path)
     if input_bytes(rows) >= REBALANCE_BYTES:
-        rows = rows.hint("rebalance", "diana_objetivo", *subfolders)
+        rows = rows.hint("rebalance", "diana_objetivo")
     if written is not None:
         rows = rows.observe(written, F.collect_set("diana_objetivo").alias("labels"))
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=["diana_objetivo", *subfolders])
+    writer.parquet(path, mode="overwrite", partitionBy="diana_objetivo")
     return read_bronze(rows.sparkSession, path, rows.schema)
 
 

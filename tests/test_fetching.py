@@ -244,6 +244,25 @@ def test_paging_resumes_at_a_failed_page_and_a_failed_refresh_keeps_the_old_rows
     assert sorted(values(stored(spark, output, "activities.parquet"), "activity_id")) == [*range(7), 10, 11]
 
 
+def test_releases_share_the_folder_of_their_label_and_keep_their_rows(spark, tmp_path):
+    def land(releases: list[int], size: int):
+        def service(request, attempt, timeout):
+            return 200, json.dumps({"activities": [activity(10 * request["release_id"] + n) for n in range(size)]})
+
+        listings = frame(spark, [(release, "T1") for release in releases], "release_id long, target_chembl_id string")
+        fetcher = Fetcher(service, NO_PAUSE, concurrency=1)
+        return landing.land_activities(Workspace(spark, tmp_path), panel, listings, fetcher, refresh=True)
+
+    panel, layer = frame(spark, PANEL, schemas.TABLES["panel"]), tmp_path / "landed_activities"
+    # A layer that still has a folder for each release is taken over.
+    earlier = frame(spark, [(0, "MAPT", 0), (1, "ACHE", 0)], "activity_id long, diana_objetivo string, release_id long")
+    earlier.write.parquet(str(layer), partitionBy=["diana_objetivo", "release_id"])
+    land([1, 2], size=2)
+    assert values(land([2], size=1), "activity_id") == [20]
+    assert sorted(values(stored(spark, tmp_path, "landed_activities"), "activity_id")) == [0, 1, 10, 11, 20]
+    assert not [path for path in layer.glob("*/*") if path.is_dir()]
+
+
 def test_the_default_study_is_downloaded_into_a_usable_data_folder(spark, tmp_path):
     def service(request, attempt, timeout):
         key = request["request_key"]
