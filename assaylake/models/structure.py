@@ -5,18 +5,29 @@ borrows strength from the others. A fitted model is a Spark ML pipeline that sco
 ``diana_objetivo`` and ``smiles``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from assaylake.arrays import bounds_of, distinct, owners_of
 from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import with_median_input
 from assaylake.functions.potency import ACTIVE, POTENT, robust_weight, typical_potency
 from assaylake.functions.structures import OVERLAPPING_FRAGMENTS
-from assaylake.runtime import broadcast_if_small, materialize, spread
+from assaylake.runtime import broadcast_if_small, evaluate_once, materialize, ship_with_tasks, spread
+
+ship_with_tasks(__name__)
 
 EXAMPLE = ["diana_objetivo", "id_farmaco"]
 FEATURES = 1 << 16
@@ -27,6 +38,7 @@ REWEIGHTINGS = 2
 POTENCY_PENALTY, HIT_PENALTY = 30.0, 10.0
 
 _MIN_EXAMPLES_PER_TASK = 50_000
+_PACKED_FEATURE = np.min_scalar_type(FEATURES - 1)
 _FRAGMENTS_SQL = f"""
     SELECT *, array_distinct(transform(regexp_extract_all(nvl(smiles, ''), '{OVERLAPPING_FRAGMENTS}', 1),
                                        fragment -> hash(fragment))) AS fragments
@@ -63,12 +75,12 @@ def fit_potency(examples: DataFrame) -> PipelineModel:
     It starts from the median, and each pass weighs the examples by their residuals in the pass before.
     """
     training = _training_set(examples, prior=(ACTIVE, POTENT))
-    scored = training.withColumn("predicted", F.lit(training.agg(typical_potency(F.col("actual"))).first()[0]))
+    predicted = F.lit(training.agg(typical_potency(F.col("actual"))).first()[0])
     for _ in range(REWEIGHTINGS):
-        weighed = scored.withColumn("weight", robust_weight(F.col("actual") - F.col("predicted"))).drop("predicted")
+        weighed = evaluate_once(training, weight=robust_weight(F.col("actual") - predicted))
         learner = LinearRegression(predictionCol="predicted", weightCol="weight", solver="l-bfgs")
-        model = _fit(learner, weighed.where(F.col("weight") > 0), POTENCY_PENALTY)
-        scored = model.transform(training)
+        model = _fit(learner, materialize(weighed.where(F.col("weight") > 0)), POTENCY_PENALTY)
+        predicted = _estimate(model, F.col("packed"))
     return PipelineModel([*_featurizers(), model])
 
 
@@ -90,14 +102,15 @@ def _training_set(examples: DataFrame, prior: tuple[float, float]) -> DataFrame:
     # Two featureless prior examples keep the fit defined when the real ones are missing or all alike.
     priors = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""), F.explode(F.lit(list(prior))))
     labelled = spread(examples, *EXAMPLE).select("diana_objetivo", "smiles", F.col("actual").cast("double"))
-    return materialize(PipelineModel(_featurizers()).transform(labelled.union(priors)).select("features", "actual"))
+    fragmented = SQLTransformer(statement=_FRAGMENTS_SQL).transform(labelled.union(priors))
+    return materialize(fragmented.select(_packed_features().alias("packed"), "actual"))
 
 
 def _fit(learner: Estimator, training: DataFrame, penalty: float) -> Transformer:
     size = training.count()
     learner.setParams(labelCol="actual", regParam=penalty / size, standardization=False, maxIter=MAX_ITERATIONS)
     # In every iteration each partition sends a whole gradient, so small partitions cost more than they save.
-    return learner.fit(training.coalesce(1 + size // _MIN_EXAMPLES_PER_TASK))
+    return learner.fit(_with_vectors(training).coalesce(1 + size // _MIN_EXAMPLES_PER_TASK))
 
 
 def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> DataFrame:
@@ -108,16 +121,80 @@ def recommendations(examples: DataFrame, model: PipelineModel, size: int) -> Dat
     """
     labels = broadcast_if_small(materialize(examples.select("diana_objetivo").distinct()))
     of_potent = examples.join(examples.where(F.col("best") >= POTENT).select("id_farmaco"), "id_farmaco", "semi")
-    molecules = model.transform(spread(of_potent, "id_farmaco")).groupBy("id_farmaco").agg(
+    fragmenter, predicted = model.stages[0], _estimate(model.stages[-1], _packed_features())
+    tested = fragmenter.transform(spread(of_potent, "id_farmaco")).withColumn("predicted", predicted)
+    molecules = tested.groupBy("id_farmaco").agg(
         F.min("smiles").alias("smiles"),
         F.max("best").alias("best_pchembl"),
         (F.sum(F.col("actual") - F.col("predicted")) / (F.count("*") + 1)).alias("surplus"),
         F.collect_set("diana_objetivo").alias("tested"),
     )
     # A structure is cut into fragments once, not once for each label.
-    fragmenter, *scorers = model.stages
     untested = fragmenter.transform(molecules).join(labels, ~F.array_contains("tested", F.col("diana_objetivo")))
-    scored = PipelineModel(scorers).transform(untested)
-    scored = scored.withColumn("predicted_pchembl", F.col("predicted") + F.col("surplus"))
+    scored = untested.withColumn("predicted_pchembl", predicted + F.col("surplus"))
     ranked = top_per_group(scored, ["id_farmaco"], [F.desc("predicted_pchembl"), "diana_objetivo"], size)
     return ranked.select("id_farmaco", "rank", "diana_objetivo", "predicted_pchembl", "best_pchembl")
+
+
+def _packed_features() -> Column:
+    """The features that the pipeline makes of ``fragments`` and the label, as the bytes of their ordered numbers.
+
+    These are made a batch at a time, and cost far less than vectors to build, store and read.
+    """
+
+    @F.arrow_udf("binary")
+    def packed(fragments: pa.Array, label_terms: pa.Array) -> pa.Array:
+        shared, labels = fragments.flatten().to_numpy(), label_terms.to_numpy()
+        owners = owners_of(fragments.value_lengths().to_numpy())
+        terms = np.concatenate([labels, shared, shared ^ labels[owners]])
+        present = distinct(np.concatenate([np.arange(len(labels)), owners, owners]) << 32 | _feature_of(terms))
+        offsets = np.searchsorted(present, np.arange(len(labels) + 1) << 32) * _PACKED_FEATURE.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(present.astype(_PACKED_FEATURE))]
+        return pa.Array.from_buffers(pa.binary(), len(labels), buffers)
+
+    return packed("fragments", F.hash("diana_objetivo"))
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all rows, end to end, and how many each row has."""
+    sizes = pc.binary_length(packed).to_numpy() // _PACKED_FEATURE.itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), _PACKED_FEATURE), sizes
+
+
+def _estimate(regression: LinearRegressionModel, packed: Column) -> Column:
+    """What ``regression`` predicts from the ``packed`` features."""
+    weights, intercept = regression.coefficients.toArray(), regression.intercept
+
+    @F.arrow_udf("double")
+    def estimate(rows: pa.Array) -> pa.Array:
+        features, sizes = _unpacked(rows)
+        return pa.array(np.bincount(owners_of(sizes), weights.take(features)) + intercept)
+
+    return estimate(packed)
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    """``rows`` with sparse vectors as ``features``, in place of the ``packed`` ones."""
+    layout = to_arrow_type(VectorUDT())
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, sizes = _unpacked(batch["packed"])
+            filled = features.astype(np.int32), np.ones(len(features))
+            parts = [np.zeros(len(sizes), np.int8), np.full(len(sizes), FEATURES, np.int32)]
+            parts += [pa.ListArray.from_arrays(bounds_of(sizes), part) for part in filled]
+            vectors = pa.StructArray.from_arrays(parts, [field.name for field in layout]).cast(layout)
+            others = {name: batch[name] for name in batch.schema.names if name != "packed"}
+            yield pa.record_batch(others | {"features": vectors})
+
+    return rows.mapInArrow(convert, StructType([*rows.drop("packed").schema, StructField("features", VectorUDT())]))
+
+
+def _feature_of(terms: np.ndarray) -> np.ndarray:
+    """The feature that ``HashingTF`` gives each 32-bit term: its MurmurHash3 with the seed 42."""
+    mixed = terms.view(np.uint32) * 0xCC9E2D51
+    mixed = (mixed << 15 | mixed >> 17) * 0x1B873593 ^ 42
+    mixed = ((mixed << 13 | mixed >> 19) * 5 + 0xE6546B64) ^ terms.itemsize
+    mixed = (mixed ^ mixed >> 16) * 0x85EBCA6B
+    mixed = (mixed ^ mixed >> 13) * 0xC2B2AE35
+    return (mixed ^ mixed >> 16) & (FEATURES - 1)

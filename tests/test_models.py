@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from assaylake.models import structure
 from assaylake.models.additive import AdditiveModel
 from assaylake.operators.targets import DATATYPES
 from assaylake.plans.learning import jobs
@@ -126,6 +127,25 @@ def test_recommendations_follow_what_each_target_likes(spark, tmp_path):
     assert found == {"for T2": ["GSK3B", "ACHE"], "for T9": ["ACHE", "GSK3B"]}
 
 
+def test_recommendations_equal_the_pipeline_without_a_vector_for_each_untested_pair(spark):
+    # Structures that are made up for the test. The long one has so many fragments that some share a feature.
+    long = "".join(np.random.default_rng(0).choice(list("CNOSPFcno()=12é😀"), 2000))
+    written = {"short": "CCOc1ccccc1", "long": long, "tiny": "CO", "unwritten": None}
+    rows = [("A", name, 7.5, 7.5, smiles) for name, smiles in written.items()]
+    rows += [("B", "weak", 4.0, 4.0, long[:900]), ("C", "weak", 6.0, 6.0, "CCOc1ccncc1")]
+    examples = frame(spark, rows, "diana_objetivo string, id_farmaco string, actual double, best double, smiles string")
+    model = structure.fit_potency(examples)
+    pairs = [(label, name, smiles) for label in "ABC" for name, smiles in written.items()]
+    scored = model.transform(frame(spark, pairs, "diana_objetivo string, id_farmaco string, smiles string"))
+    predicted = {(row.id_farmaco, row.diana_objetivo): row.predicted for row in scored.collect()}
+    expected = {key: value + (7.5 - predicted[key[0], "A"]) / 2 for key, value in predicted.items() if key[1] != "A"}
+
+    found = structure.recommendations(examples, model, 3)
+    assert {(row.id_farmaco, row.diana_objetivo): row.predicted_pchembl for row in found.collect()} == expected
+    above_join = found._jdf.queryExecution().optimizedPlan().toString().partition("Join")[0]
+    assert "UDF(" not in above_join
+
+
 def test_clusters_are_tight_and_distances_exact(spark, any_dir):
     links = stated("links", any_dir)
     found = links.merge(jobs.cluster_evidence_profiles(spark, any_dir).toPandas(), validate="1:1")
