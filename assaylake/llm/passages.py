@@ -20,18 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.distributed.bloom import possible_matches
 from assaylake.distributed.ranking import top_per_group
 from assaylake.distributed.skew import skew_join
 from assaylake.llm import passage_matching, passage_probes
 from assaylake.llm.corpus import one_text_per_id, uniform
 from assaylake.llm.passage_matching import BLOCK_WORDS, CODE_BYTES, PassageRules
 from assaylake.llm.texts import map_texts, small_batches, whole_text
-from assaylake.runtime import materialize, shuffle_partitions
+from assaylake.runtime import input_bytes, materialize, shuffle_partitions
 
 # The probe for hot min-hashes reads about this many documents for each shuffle partition.
 _PROBED_DOCUMENTS = 20
 # An open passage first meets about this many holders of a shingle, and then this many times more in each turn.
 _HOLDERS_GROWTH = 12
+# Probes meet their holders in batches of one meeting for so many bytes of coded text, but of no fewer than so many.
+_BYTES_PER_MEETING, _MIN_MEETINGS_AT_ONCE = 200, 1_000_000
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -169,16 +172,19 @@ def _further_matches(found: DataFrame, coded: DataFrame, rules: PassageRules) ->
     """The matches of the passages that ``found`` leaves open, turn by turn.
 
     Each holder of a probe has its turn, by a hash of its id. A passage leaves once it lies in a match, so a crowd of
-    near copies is not paired up in full. Where every holder matches, only the first places have a turn.
+    near copies is not paired up in full. Where every holder matches, only the first places have a turn. The meetings
+    of a turn can still outgrow the texts, so it takes its documents in batches whose shuffles do not.
     """
     probes, shingles = _probes(found, coded, rules)
-    held = materialize(shingles.join(materialize(probes.select("shingle", "holders").distinct()), "shingle"))
+    sought = materialize(probes.select("shingle", "holders").distinct())
+    held = materialize(possible_matches(shingles, sought, ["shingle"]).join(sought, "shingle"))
     is_filled = F.col("anchor") == passage_probes.FILLED
     first = top_per_group(held.where(is_filled), ["shingle"], ["doc_id", "place"], 2 * rules.width).drop("rank")
     rank = F.when(is_filled, 0).otherwise(uniform("doc_id") * F.col("holders")).alias("rank")
     holders = held.where(~is_filled).unionByName(materialize(first))
     holders = holders.select("shingle", F.col("doc_id").alias("source_doc_id"), F.col("place").alias("there"), rank)
     tried, reach = 0, _HOLDERS_GROWTH
+    at_once = max(input_bytes(coded) // _BYTES_PER_MEETING, _MIN_MEETINGS_AT_ONCE)
     while not probes.isEmpty():
         due = holders.where((F.col("rank") >= tried) & (F.col("rank") < reach))
         edges = F.array_min("starts").alias("first"), F.array_max("starts").alias("last")
@@ -186,9 +192,9 @@ def _further_matches(found: DataFrame, coded: DataFrame, rules: PassageRules) ->
         claims = met.where(F.col("source_doc_id") < F.col("doc_id")).withColumns(
             {"shift": F.col("place") - F.col("there"), "votes": F.lit(rules.min_hashes)}
         )
-        matched = _verified(materialize(_stretches(claims, rules)), coded, rules)
-        earliest = matched.groupBy("doc_id", "first", "last").agg(F.min(F.struct(*matched.columns)).alias("match"))
-        matched = materialize(earliest.select("match.*"))
+        count = materialize(claims.groupBy().count()).first()[0] // at_once + 1
+        batches = [claims.where(F.pmod(F.xxhash64("doc_id"), F.lit(count)) == number) for number in range(count)]
+        matched = reduce(DataFrame.unionByName, [_earliest_matches(batch, coded, rules) for batch in batches])
         yield matched
 
         still_open = F.expr("filter(starts, at -> exists(settled, s -> at BETWEEN s.first AND s.last) IS NOT TRUE)")
@@ -197,6 +203,13 @@ def _further_matches(found: DataFrame, coded: DataFrame, rules: PassageRules) ->
         tried, reach = reach, reach * _HOLDERS_GROWTH
 
 
+def _earliest_matches(claims: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
+    """Verify the passages that are claimed, and store each match with its earliest source."""
+    matched = _verified(materialize(_stretches(claims, rules)), coded, rules)
+    earliest = matched.groupBy("doc_id", "first", "last").agg(F.min(F.struct(*matched.columns)).alias("match"))
+    return materialize(earliest.select("match.*"))
+
+
 def _extended(found: DataFrame, further: list[DataFrame]) -> DataFrame:
     """``found`` with the ``further`` stretches, but for those whose words all lie in another stretch."""
     added = [matched.withColumn("added", F.lit(True)) for matched in further]
@@ -248,10 +261,9 @@ def _verified(candidates: DataFrame, coded: DataFrame, rules: PassageRules) -> D
     sides = candidates.selectExpr("struct(*) AS candidate", both_sides)
     begin, end = F.greatest("begin", F.lit(0)), F.col("begin") + F.col("candidate.length")
     needed = F.sequence((begin / BLOCK_WORDS).cast("int"), ((end - 1) / BLOCK_WORDS).cast("int"))
-    compared = materialize(sides.select(F.col("id").alias("doc_id")).distinct())
-    blocks = coded.join(compared, "doc_id", "semi").select("doc_id", F.posexplode("blocks"))
+    blocks = coded.select("doc_id", F.posexplode("blocks")).toDF("id", "block", "codes")
     wanted_blocks = sides.withColumn("block", F.explode(needed))
-    fetched = skew_join(wanted_blocks, blocks.toDF("id", "block", "codes"), ["id", "block"])
+    fetched = skew_join(wanted_blocks, possible_matches(blocks, wanted_blocks, ["id", "block"]), ["id", "block"])
 
     offset = F.col("block") * BLOCK_WORDS
     skipped = F.greatest(begin - offset, F.lit(0))

@@ -11,7 +11,7 @@ import pytest
 from assaylake.llm import jobs
 from assaylake.llm import passages as search
 from assaylake.llm.compact_windows import compact_windows
-from assaylake.llm.passage_matching import PassageRules, code_blocks
+from assaylake.llm.passage_matching import BLOCK_WORDS, PassageRules, code_blocks
 from assaylake.llm.passage_probes import FILLED, shared_shingles
 from assaylake.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpora import assert_columns_passed_on, documents, odd_rows, ordered, with_clashing_columns, words
@@ -156,6 +156,46 @@ def test_runs_of_one_word_meet_only_texts_that_can_match(spark, compared):
     assert not [pair for turn in compared[2:] for pair in turn if pair[0] >= 72]
 
 
+def variants(families):
+    """Groups of texts in which the last is a near copy of the one before it, and the others are too far off."""
+    texts = []
+    for seed in range(families):
+        whole = words(60, ("family", seed))
+        for n, places in enumerate([*({12 + n, 44 - n} for n in range(8)), set(), {30}]):
+            texts.append([f"other{n}x{place}" if place in places else word for place, word in enumerate(whole)])
+    return texts
+
+
+def test_shingles_and_blocks_that_nothing_asks_for_reach_no_shuffled_join(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = [words(2000, "copied")] * 2
+    quoting = [words(60, "quoted") + words(30 * BLOCK_WORDS, ("own", n)) for n in range(2)]
+    docs = documents(spark, [" ".join(text) for text in copies + quoting + variants(3)])
+    join, sides = type(docs).join, []
+
+    def noted(rows, other, on, how="inner"):
+        if how == "inner":
+            sides.extend([rows, other])
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(docs), "join", noted)
+    covered = covered_words(repeated_passages(docs).collect())
+    assert covered[1] == set(range(2000)) and covered[3] == set(range(60))
+    holders = {row.doc_id for side in sides if "asked" in side.columns for row in side.collect()}
+    blocks = {row.block for side in sides if "codes" in side.columns for row in side.collect() if row.id in (2, 3)}
+    assert holders and holders.isdisjoint({0, 1}) and blocks == {0}
+
+
+def test_a_large_turn_is_verified_in_batches_with_the_same_result(spark, compared, monkeypatch):
+    docs = documents(spark, [" ".join(text) for text in variants(10)])
+    whole, turns = sorted(repeated_passages(docs).collect()), compared[1:]
+    compared.clear()
+    monkeypatch.setattr(search, "_MIN_MEETINGS_AT_ONCE", 1)
+    assert sorted(repeated_passages(docs).collect()) == whole != []
+    assert set().union(*compared[1:]) == set().union(*turns)
+    assert max(map(len, compared[1:])) < 0.75 * max(map(len, turns))
+
+
 def test_anchors_hide_no_shingle_of_a_matching_passage():
     # Junk that is made up for the test: runs of a few words and phrases.
     random, rules, phrases = Random(3), PassageRules(), ["a ", "b ", "c ", "a b ", "c d e "]

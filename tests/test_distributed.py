@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.distributed import similarity
+from assaylake.distributed.bloom import FILTER_WORDS, possible_matches
 from assaylake.distributed.components import connected_components
 from assaylake.distributed.overlaps import shared_members
 from assaylake.distributed.ranking import with_global_rank
@@ -225,3 +226,12 @@ def test_hashed_similarity_join_sends_no_ids_along_with_its_bands(spark, monkeyp
     expected = [(query, query, 1.0), (query, longer, 5 / 6), (query, reordered, 1.0)]
     assert sorted(values(found, "id_a", "id_b", "similarity")) == expected
     assert shuffled == [["int", "bigint", "bigint"]] * 2
+
+
+@pytest.mark.parametrize(("words", "most"), [(FILTER_WORDS, 510), (1, 5001)])
+def test_possible_matches_lose_no_partner_even_if_the_filter_is_full(spark, words, most):
+    rows = frame(spark, [(None, 0), *((number, number % 10) for number in range(5000))], "key long, part long")
+    kept = possible_matches(rows, rows.where("part = 0"), ["key", "part"], words).collect()
+    assert Counter(row.key for row in kept if row.part == 0) == Counter([None, *range(0, 5000, 10)])
+    assert len(kept) <= most
+    assert possible_matches(rows, rows.where("part < 0"), ["key"], words).isEmpty()
