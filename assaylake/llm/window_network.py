@@ -7,15 +7,32 @@ whatever the size of the vocabulary. Before any training the network gives the t
 
 import heapq
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 
-from assaylake.arrays import bounds_of, is_first, owners_of, ranges
+from assaylake.arrays import bounds_of, count_true, is_first, owners_of, ranges
 
 _SCORED_AT_ONCE = 2048
 _EXAMPLES_PER_STEP = 512
 _FIRST_ADAGRAD_SUM = 1.0
+_CROWN_NODES = 64
+
+
+@dataclass(frozen=True)
+class _Crown:
+    """The top of the tree. It holds about half of all steps, which is why training takes it by matrix products.
+
+    Each token leaves it by one of a few ``exits``. The way to an exit has so many steps, and ``turns`` that are 0 at
+    the ``nodes`` off it. ``priors`` are the nodes' log-odds of the turn 1.
+    """
+
+    nodes: np.ndarray
+    priors: np.ndarray
+    exits: np.ndarray
+    depths: np.ndarray
+    turns: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -50,7 +67,7 @@ class WindowNetwork:
 
         Tokens are taken in groups of one depth and in order, so that their paths are rectangular and stay in the cache.
         """
-        nodes, logs, depths = self._layers()[-1], np.empty(len(tokens)), np.diff(self.path_bounds)[tokens]
+        nodes, logs, depths = self._layers[-1], np.empty(len(tokens)), np.diff(self.path_bounds)[tokens]
         order = np.argsort(depths << 32 | tokens)
         cuts = np.union1d(np.flatnonzero(is_first(depths[order])), np.arange(0, len(order), _SCORED_AT_ONCE))
         for part in np.split(order, cuts)[1:]:
@@ -61,39 +78,76 @@ class WindowNetwork:
         return logs
 
     def gradients(self, tokens: np.ndarray, windows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each layer, the rows that the summed log-probability of these examples depends on, and its gradient."""
-        embeddings, mixer, _, nodes = self._layers()
-        depths = self.path_bounds[tokens + 1] - self.path_bounds[tokens]
+        """For each layer, distinct rows and the gradient of the summed log-probability, which is 0 in all others."""
+        embeddings, mixer, _, _ = self._layers
+        exits, starts = self._crown.exits.take(tokens), self.path_bounds.take(tokens)
+        depths = self.path_bounds.take(tokens + 1) - starts - self._crown.depths.take(exits)
         deepest_first = np.argsort(-depths)
-        tokens, windows = tokens[deepest_first], windows[deepest_first]
-        # The steps are laid out level by level, so those of a level belong to the first so many examples.
-        reaching = np.cumsum(np.bincount(depths)[:0:-1])[::-1]
-        example = ranges(np.zeros_like(reaching), reaching)
-        steps = self.path_bounds[tokens].take(example) + owners_of(reaching)
+        exits, starts, depths, windows = (of.take(deepest_first, axis=0) for of in (exits, starts, depths, windows))
 
         inputs, hidden = self._encode(windows)
-        visited = self.path_nodes.take(steps)
-        on_path, repeated = nodes.take(visited, axis=0), hidden.take(example, axis=0)
-        errors = self.path_turns.take(steps) * (1 - np.tanh(self._margins(steps, on_path, repeated) / 2)) / 2
-        on_path *= errors[:, None]
-        repeated *= errors[:, None]
         at_hidden = np.zeros_like(hidden)
-        for start, size in zip(bounds_of(reaching).tolist(), reaching.tolist()):
-            at_hidden[:size] += on_path[start : start + size]
+        parts = self._in_crown(exits, hidden, at_hidden), self._below_crown(starts, depths, hidden, at_hidden)
         at_hidden *= 1 - hidden**2
         return [
             _sum_rows(windows.ravel(), (at_hidden @ mixer.T).reshape(-1, embeddings.shape[1])),
             (np.arange(len(mixer)), inputs.T @ at_hidden),
-            (np.arange(1), at_hidden.sum(axis=0, keepdims=True)),
-            _sum_rows(visited, repeated),
+            (np.arange(1), np.einsum("ij->j", at_hidden)[None]),
+            tuple(map(np.concatenate, zip(*parts))),
         ]
 
+    def _in_crown(self, exits: np.ndarray, hidden: np.ndarray, at_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of the crown and their gradient. Their share of the hidden layer's is added to ``at_hidden``."""
+        crown = self._crown
+        nodes, turns = self._layers[-1].take(crown.nodes, axis=0), crown.turns.take(exits, axis=0)
+        errors = hidden @ np.ascontiguousarray(nodes.T / 2)
+        errors += crown.priors / 2
+        np.tanh(errors, out=errors)
+        np.subtract(turns, errors, out=errors)
+        errors *= np.abs(turns, out=turns)
+        at_hidden += errors @ (nodes / 2)
+        return crown.nodes, errors.T @ hidden / 2
+
+    def _below_crown(
+        self, starts: np.ndarray, depths: np.ndarray, hidden: np.ndarray, at_hidden: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the rest of the paths: ``depths`` steps from ``starts``, longest first."""
+        # The steps are laid out level by level, so those of a level belong to the first so many examples.
+        reaching = np.cumsum(np.bincount(depths)[:0:-1])[::-1]
+        example = ranges(np.zeros_like(reaching), reaching)
+        steps = starts.take(example) + owners_of(reaching)
+        visited = self.path_nodes.take(steps)
+        on_path, repeated = self._layers[-1].take(visited, axis=0), hidden.take(example, axis=0)
+        errors = self.path_turns.take(steps) * (1 - np.tanh(self._margins(steps, on_path, repeated) / 2)) / 2
+        errors = errors.repeat(hidden.shape[1]).reshape(on_path.shape)
+        on_path *= errors
+        repeated *= errors
+        for start, size in zip(bounds_of(reaching).tolist(), reaching.tolist()):
+            at_hidden[:size] += on_path[start : start + size]
+        return _sum_rows(visited, repeated)
+
+    @cached_property
+    def _crown(self) -> _Crown:
+        # Nodes are numbered from the rarest to the root, so the last ones stand together at the end of every path.
+        nodes = np.arange(self.shapes[-1][0])[-_CROWN_NODES:]
+        inside = self.path_nodes >= nodes[0]
+        depths = count_true(inside, self.path_bounds)
+        lowest = self.path_bounds[1:] - depths
+        ways_out = 2 * self.path_nodes[lowest] + (self.path_turns[lowest] > 0)
+        _, leaving, exits = np.unique(ways_out, return_index=True, return_inverse=True)
+        steps = ranges(lowest[leaving], depths[leaving])
+        turns, priors = np.zeros((len(leaving), len(nodes)), np.float32), np.zeros(len(nodes), np.float32)
+        turns[owners_of(depths[leaving]), self.path_nodes[steps] - nodes[0]] = self.path_turns[steps]
+        priors[self.path_nodes[steps] - nodes[0]] = self.path_turns[steps] * self.path_priors[steps]
+        return _Crown(nodes, priors, exits, depths[leaving], turns)
+
+    @cached_property
     def _layers(self) -> list[np.ndarray]:
         spans = pairwise(accumulate((rows * columns for rows, columns in self.shapes), initial=0))
         return [self.weights[start:end].reshape(shape) for (start, end), shape in zip(spans, self.shapes)]
 
     def _encode(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        embeddings, mixer, bias, _ = self._layers()
+        embeddings, mixer, bias, _ = self._layers
         inputs = embeddings.take(windows, axis=0).reshape(len(windows), -1)
         return inputs, np.tanh(inputs @ mixer + bias)
 
@@ -113,24 +167,36 @@ class Learner:
 
     def learn(self, tokens: np.ndarray, windows: np.ndarray) -> None:
         """Go over these examples once, in their order."""
-        layers = self.network._layers()
+        layers = self.network._layers
         for start in range(0, len(tokens), _EXAMPLES_PER_STEP):
             part = slice(start, start + _EXAMPLES_PER_STEP)
             gradients = self.network.gradients(tokens[part], windows[part])
             for layer, sums, (rows, gradient) in zip(layers, self._sums, gradients):
-                sums[rows] += np.einsum("ij,ij->i", gradient, gradient)
-                gradient *= (self._rate / np.sqrt(sums.take(rows)))[:, None]
-                layer[rows] = gradient + layer.take(rows, axis=0)
+                sums[rows] = squares = sums.take(rows) + np.einsum("ij,ij->i", gradient, gradient)
+                moved = np.einsum("ij,i->ij", gradient, self._rate / np.sqrt(squares))
+                moved += layer.take(rows, axis=0)
+                _whole_rows(layer).put(rows, _whole_rows(moved))
         self.examples += len(tokens)
 
 
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one element, which NumPy copies several times faster."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
+
+
 def _sum_rows(numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``numbers``, and the sum of the ``rows`` that bear each."""
-    ordered, order = np.divmod(np.sort(numbers * len(numbers) + np.arange(len(numbers))), len(numbers))
+    packed = np.sort(numbers << 32 | np.arange(len(numbers)))
+    ordered, order, kind = packed >> 32, packed & 0xFFFFFFFF, rows.dtype
+    if rows.shape[1] % 2 == 0:
+        # As complex numbers, the cells are added two at a time.
+        rows = rows.view(np.result_type(kind, np.complex64))
     new, width = is_first(ordered), rows.shape[1]
-    sums, again = rows.take(order[new], axis=0), (np.cumsum(new) - 1)[~new]
-    np.add.at(sums.ravel(), (again[:, None] * width + np.arange(width)).ravel(), rows.take(order[~new], axis=0).ravel())
-    return ordered[new], sums
+    firsts, again = np.flatnonzero(new), np.flatnonzero(~new)
+    sums = rows.take(order.take(firsts), axis=0)
+    cells = np.arange(width)[:, None] + (again - np.arange(1, len(again) + 1)) * width
+    np.add.at(sums.ravel(), cells.ravel(), rows.take(order.take(again), axis=0).T.ravel())
+    return ordered.take(firsts), sums.view(kind)
 
 
 def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, ...]:

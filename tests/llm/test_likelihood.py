@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from assaylake.llm import likelihood
+from assaylake.llm import likelihood, window_network
 from assaylake.llm.likelihood import ModelSettings, score_documents, train_masked_model
 from assaylake.llm.window_network import WindowNetwork
 from tests.llm.corpora import documents, odd_rows, ordered, with_clashing_columns, words
@@ -65,6 +65,30 @@ def test_gradients_equal_finite_differences(network):
     assert np.concatenate([layer.ravel() for layer in layers]) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_deep_tree_has_true_gradients_without_a_row_for_each_step_near_its_root(monkeypatch):
+    random, counts = np.random.default_rng(1), 10_000 // np.arange(1, 301)
+    untrained = WindowNetwork.untrained(counts, radius=2, embedding=3, hidden=4, seed=0)
+    network = replace(untrained, weights=random.normal(size=len(untrained.weights)))
+    tokens = random.choice(len(counts), 200, p=counts / counts.sum())
+    windows = network.windows(tokens, np.array([0, 200]))
+    summed, sum_rows = {}, window_network._sum_rows
+
+    def counted(numbers, rows):
+        summed[rows.shape[1]] = len(rows)
+        return sum_rows(numbers, rows)
+
+    def total(step):
+        return replace(network, weights=network.weights + step).log_probabilities(tokens, windows).sum()
+
+    monkeypatch.setattr(window_network, "_sum_rows", counted)
+    layers = [np.zeros(shape) for shape in network.shapes]
+    for layer, (rows, gradient) in zip(layers, network.gradients(tokens, windows)):
+        layer[rows] = gradient
+    slopes = [(total(step) - total(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
+    assert np.concatenate([layer.ravel() for layer in layers]) == pytest.approx(slopes, abs=1e-5)
+    assert 0 < summed[4] < np.diff(network.path_bounds)[tokens].sum() / 2
+
+
 def test_held_out_text_beats_its_own_words_shuffled(spark, model):
     fresh = [walk(1000 + seed) for seed in range(10)]
     shuffled = [Random(0).sample(chosen, len(chosen)) for chosen in fresh]
