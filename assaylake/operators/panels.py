@@ -1,20 +1,24 @@
 """Screening panels derived from disease evidence, and the molecules that are potent on several of their targets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.distributed.ranking import top_per_group
+from assaylake.distributed.bloom import possible_matches
+from assaylake.distributed.ranking import first_per_group, top_per_group, with_global_rank
 from assaylake.distributed.skew import pair_join, skew_join
 from assaylake.functions.potency import POTENT
 from assaylake.functions.rendering import render_labels
 from assaylake.operators import targets
 from assaylake.operators.genes import gene_index
 from assaylake.operators.silver import best_potency
-from assaylake.runtime import evaluate_once, materialize
+from assaylake.runtime import evaluate_once, materialize, shuffle_partitions
 from assaylake.schemas import TARGET
 
 SHORTLIST = 10
 
+# A molecule with up to this many targets is listed under every combination of them, which makes 247 rows at most.
+MAX_COMBINED_TARGETS = 8
+
 
 def resolved_symbols(responses: DataFrame, dictionary: DataFrame, depth: int) -> DataFrame:
     """The ``symbol`` of each of a disease's ``depth`` best entries, with its target id or null."""
@@ -26,40 +30,112 @@ def resolved_symbols(responses: DataFrame, dictionary: DataFrame, depth: int) ->
 def shortlists(panels: DataFrame, measured: DataFrame, size: int = SHORTLIST) -> DataFrame:
     """Each disease's best molecules among those that hit two or more targets of its stored panel.
 
-    Diseases never meet molecules one by one. They meet *patterns*, the different sets of targets that molecules hit,
-    and the best molecules of a pattern on some of its targets are found once for all diseases.
+    Molecules are counted and ranked once per combination of targets, and a disease looks up the combinations within
+    its panel. Only a *broad* molecule, with too many targets to combine, is compared with the diseases themselves.
     """
+    # Targets go by number, the rarest first, since lists of numbers are cheaper to compare than lists of ids.
     popularity = panels.groupBy(TARGET).agg(F.count("*").alias("panels"))
-    hits = skew_join(best_potency(measured.where(F.col("pchembl") >= POTENT), TARGET), popularity, [TARGET])
-    rarest_first = F.sort_array(F.collect_list(F.struct("panels", TARGET, "pchembl"))).alias("hits")
-    molecules = hits.groupBy("id_farmaco").agg(rarest_first).where(F.size("hits") >= 2)
-    molecules = materialize(molecules.withColumn("pattern", F.unhex(F.md5(F.to_json(F.col("hits")[TARGET])))))
-
-    matches = materialize(_matches(panels, molecules))
-    on_shared = F.filter("hits", lambda hit: F.array_contains("shared", hit[TARGET]))
-    weighed = pair_join(molecules, matches.select("pattern", "shared").distinct(), ["pattern"]).select(
-        "pattern", "shared", "id_farmaco", F.array_min(on_shared["pchembl"]).alias("weakest_pchembl")
-    )
-    strongest = [F.desc("weakest_pchembl"), "id_farmaco"]
-    best = top_per_group(weighed, ["pattern", "shared"], strongest, size).drop("rank")
-    offered = skew_join(matches, best, ["pattern", "shared"]).withColumn("num_dianas", F.size("shared").cast("long"))
-    ranked = top_per_group(offered, ["disease_id"], [F.desc("num_dianas"), *strongest], size)
-    totals = matches.groupBy("disease_id").agg(F.sum("molecules").alias("candidates"))
-    listed = render_labels(F.sort_array("shared")).alias("lista_dianas")
-    return ranked.join(totals, "disease_id").select(
-        "disease_id", "rank", "id_farmaco", "num_dianas", listed, "weakest_pchembl", "candidates"
+    numbers = materialize(with_global_rank(popularity, ["panels", TARGET], "number").drop("panels"))
+    hits = skew_join(best_potency(measured.where(F.col("pchembl") >= POTENT), TARGET), numbers, [TARGET])
+    molecules = _target_lists(hits, "id_farmaco", "pchembl")
+    diseases = _target_lists(skew_join(panels, numbers, [TARGET]), "disease_id", TARGET)
+
+    # Short rows with much work each would be read by too few tasks.
+    screens = diseases.select("disease_id", F.col("targets.number").alias("panel"))
+    screens = screens.repartition(shuffle_partitions(panels.sparkSession), "disease_id")
+    is_broad = F.size("targets") > MAX_COMBINED_TARGETS
+    broad_best, broad_counts = _by_molecule(screens, molecules.where(is_broad), size)
+    offers, counts = _by_combination(screens, molecules.where(~is_broad), broad_best, size)
+
+    offers = offers.unionByName(broad_best.drop("rank")).repartition("disease_id")
+    widest = first_per_group(offers, ["disease_id", "id_farmaco"], [F.size("shared").desc()])
+    totals = counts.unionByName(broad_counts).groupBy("disease_id").agg(F.sum("count").alias("candidates"))
+    ids = diseases.select("disease_id", F.map_from_entries("targets").alias("ids"))
+    ranked = _best(widest, "disease_id", size).join(totals, "disease_id").join(ids, "disease_id")
+    num_dianas = F.size("shared").cast("long").alias("num_dianas")
+    shared_ids = F.transform("shared", lambda number: F.col("ids")[number])
+    listed = render_labels(F.sort_array(shared_ids)).alias("lista_dianas")
+    return ranked.select("disease_id", "rank", "id_farmaco", num_dianas, listed, "weakest_pchembl", "candidates")
+
+
+def _target_lists(rows: DataFrame, owner: str, detail: str) -> DataFrame:
+    """Each ``owner`` of two or more ``targets``, stored. They are in order of ``number``, each with its ``detail``."""
+    listed = F.sort_array(F.collect_set(F.struct("number", detail))).alias("targets")
+    return materialize(rows.groupBy(owner).agg(listed).where(F.size("targets") >= 2))
+
+
+def _best(offers: DataFrame, key: str, size: int) -> DataFrame:
+    return top_per_group(offers, [key], [F.size("shared").desc(), F.desc("weakest_pchembl"), "id_farmaco"], size)
+
+
+def _merit(pchembl: str) -> Column:
+    """What decides a molecule's rank, short of its id: the greater, the better."""
+    return F.struct(F.size("shared").alias("targets"), F.col(pchembl).alias("pchembl"))
+
+
+def _by_molecule(screens: DataFrame, molecules: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each disease's best ``molecules`` and the ``count`` of its candidates, met on their weakest shared target."""
+    weakest_first = F.sort_array(F.transform("targets", lambda hit: F.struct(hit["pchembl"], hit["number"])))
+    placed = molecules.withColumn("targets", weakest_first).select("*", F.posexplode("targets").alias("place", "hit"))
+    hits = placed.where(F.col("place") < F.size("targets") - 1).select(
+        "id_farmaco",
+        "hit.number",
+        F.col("hit.pchembl").alias("weakest_pchembl"),
+        F.slice("targets.number", 1, F.col("place")).alias("weaker"),
+        F.slice("targets.number", F.col("place") + 1, F.size("targets")).alias("rest"),
     )
+    met = pair_join(materialize(hits), screens.withColumn("number", F.explode("panel")), ["number"])
+    compared = evaluate_once(met.where(~F.arrays_overlap("weaker", "panel")), shared=F.array_intersect("rest", "panel"))
+    matches = compared.where(F.size("shared") >= 2).select("disease_id", "id_farmaco", "shared", "weakest_pchembl")
+    matches = materialize(matches)
+    return materialize(_best(matches, "disease_id", size)), matches.groupBy("disease_id").count()
 
 
-def _matches(panels: DataFrame, molecules: DataFrame) -> DataFrame:
-    """Each disease and pattern with two or more ``shared`` targets, met on the rarest of these alone.
+def _by_combination(
+    screens: DataFrame, molecules: DataFrame, rivals: DataFrame, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``molecules`` that may make a disease's shortlist against its ranked ``rivals``, and its ``count`` of all.
 
-    That cannot be a pattern's most popular target, which therefore pairs nothing up.
+    One of a disease's best is also among the best on exactly the targets that the two have ``shared``. It may be
+    offered again for a part of these.
     """
-    patterns = molecules.groupBy("pattern", F.col("hits")[TARGET].alias("hit")).agg(F.count("*").alias("molecules"))
-    patterns = materialize(patterns.withColumn(TARGET, F.explode(F.slice("hit", 1, F.size("hit") - 1))))
-    diseases = panels.groupBy("disease_id").agg(F.collect_set(TARGET).alias("panel")).where(F.size("panel") >= 2)
-    met = pair_join(patterns, diseases.withColumn(TARGET, F.explode("panel")), [TARGET])
-    compared = evaluate_once(met, shared=F.array_intersect("hit", "panel"))
-    is_match = (F.size("shared") >= 2) & (F.get("shared", 0) == F.col(TARGET))
-    return compared.where(is_match).select("disease_id", "pattern", "shared", "molecules")
+    listings = materialize(_listings(molecules))
+    best = materialize(_best(listings, "shared", size))
+    last = best.where(F.col("rank") == size).select("shared", F.col("weakest_pchembl").alias("last"))
+    summaries = listings.groupBy("shared").agg(F.count("*").alias("molecules"), F.max("weakest_pchembl").alias("first"))
+    found = _within_panels(screens, summaries.join(last, "shared", "left"))
+
+    disease, width = Window.partitionBy("disease_id"), F.size("shared")
+    # Inclusion and exclusion: over all combinations of two or more shared targets, a molecule's weights add up to one.
+    count = F.sum(F.when(width % 2 == 0, width - 1).otherwise(1 - width) * F.col("molecules")).over(disease)
+    # The last molecule of any full list sets a bar, which the first molecule of a combination has to reach.
+    own_bar = F.max(F.when(F.isnotnull("last"), _merit("last"))).over(disease)
+    bars = rivals.where(F.col("rank") == size).select("disease_id", _merit("weakest_pchembl").alias("bar"))
+    weighed = found.join(bars, "disease_id", "left").withColumns({"count": count, "bar": F.greatest("bar", own_bar)})
+    # The others are blanked rather than dropped, since a disease without any contender still has a count.
+    contender = F.when(F.isnull("bar") | (_merit("first") >= F.col("bar")), F.col("shared")).alias("shared")
+    contenders = materialize(weighed.select("disease_id", contender, "count").distinct())
+    return skew_join(contenders.drop("count"), best.drop("rank"), ["shared"]), contenders.drop("shared").distinct()
+
+
+def _listings(molecules: DataFrame) -> DataFrame:
+    """Each molecule under every combination of two or more of its targets, with its weakest potency on them."""
+    choices = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("targets")).cast("int") - 1))
+    chosen = F.filter("targets", lambda _, place: F.bit_get("choice", place) == 1).alias("chosen")
+    combined = molecules.withColumn("choice", choices).where(F.bit_count("choice") >= 2).select("id_farmaco", chosen)
+    return combined.select(
+        "id_farmaco", F.col("chosen.number").alias("shared"), F.array_min("chosen.pchembl").alias("weakest_pchembl")
+    )
+
+
+def _within_panels(screens: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Each disease with the ``combinations`` that lie wholly in its panel, met on their two rarest targets."""
+    pair = {"rarest": F.get("shared", 0), "second": F.get("shared", 1)}
+    keyed = materialize(combinations.withColumns({**pair, "rest": F.slice("shared", 3, F.size("shared"))}))
+    pairs = screens
+    for key in pair:
+        # Only the targets after the chosen one are still needed.
+        later = F.slice("panel", F.col("place") + 2, F.size("panel"))
+        pairs = pairs.select("*", F.posexplode("panel").alias("place", key)).withColumn("panel", later).drop("place")
+    met = pair_join(keyed, possible_matches(pairs, keyed, list(pair)), list(pair))
+    return met.where(F.size(F.array_except("rest", "panel")) == 0).select("disease_id", *combinations.columns)
