upsert_activities: keep untouched records out of the shuffle

Symptom: The job shuffled over six times its input, because whole records were shuffled to find the few that were delivered twice or revised.
Evidence: On 0.049 GB it wrote and read 315 MB, of which 273 went into one distinct over all 46 columns that dropped 16,666 of a million rows.
Fix: A Bloom filter of bounded size, built from ids alone, lets records that cannot be repeated go straight to the stored table. Keyed tables are read the same way once their changed keys are too many to broadcast. The rest take the exact steps as before, so results are unchanged.
Effect: at 1 GB of input CPU 607 -> 571 s, shuffle 3.67 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.17 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 839 -> 206 MB; at 6 GB of input CPU 2407 -> 1744 s, shuffle 21.82 -> 3.68 GB, spill 11.51 -> 0.00 GB, read 4.77 -> 6.96 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 1225 -> 503 MB; with hot keys, at 1 GB of input CPU 572 -> 548 s, shuffle 3.67 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.18 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 839 -> 206 MB.

@@ -1,10 +1,12 @@
-"""Thin out the large side of a join before it is shuffled."""
+"""Keep rows out of a shuffle in which they would meet no partner."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.runtime import materialize
+
 # Bounds the broadcast. With two million keys, about one in thirty of the rows without a partner gets through.
 FILTER_WORDS = 1 << 18
 
@@ -15,10 +17,26 @@ def possible_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], wor
     A semi-join shuffles all of ``rows`` once ``other`` is too large to broadcast. This broadcasts a Bloom filter of at
     most ``words`` 64-bit words instead. The more keys it holds, the more rows pass, so an exact join must follow.
     """
+    return _filtered(rows, other, keys, words, "semi")
+
+
+def certain_misses(rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the ``rows`` that :func:`possible_matches` leaves out."""
+    return _filtered(rows, other, keys, words, "anti")
+
+
+def distinct_rows(stored: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """``stored.distinct()`` for wide rows with mostly unique ``keys``. A row is shuffled only if its key may repeat."""
+    repeated = materialize(stored.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys))
+    maybe_copies = possible_matches(stored, repeated, keys, words)
+    return certain_misses(stored, repeated, keys, words).unionByName(maybe_copies.distinct())
+
+
+def _filtered(rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int, how: str) -> DataFrame:
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(words))
     places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
     low, middle, high = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = low.bitwiseOR(middle).bitwiseOR(high)
     marked = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(marked), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "semi")
+    return rows.join(F.broadcast(marked), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], how)

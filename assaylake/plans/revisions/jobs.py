@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
+from assaylake.distributed.bloom import distinct_rows
 from assaylake.operators import drugs, reports, revisions, silver, targets
 from assaylake.plans.bioactivity.stages import GOLD
 from assaylake.plans.inputs import both_responses
@@ -48,8 +49,11 @@ def upsert_activities(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, output_dir)
     activities, updates = read_tables(spark, data_dir, "activities", "activity_updates")
     table = workspace.keyed_table("current_activities", updates.schema, ["activity_id"])
-    first = revisions.as_versions(activities.distinct())
-    _load_once(workspace, "current_activities", lambda: table.replace(first), data_dir, "activities")
+
+    def load() -> None:
+        table.replace(revisions.as_versions(distinct_rows(activities, table.keys)))
+
+    _load_once(workspace, "current_activities", load, data_dir, "activities")
     table.commit(table.newer_rows(revisions.latest_updates(updates), revisions.RECENCY))
     shown = ["target_chembl_id", "molecule_chembl_id", "molecule_pref_name", *_MEASURES, "data_validity_comment"]
     return table.read().where(~F.col("withdrawn")).select("activity_id", *shown, "update_id")

@@ -85,6 +85,12 @@ def is_broadcastable(stored: DataFrame) -> bool:
     return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of ``rows``, which leaves out unread columns, is small enough to broadcast."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, limit: int = LOOKUP_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if its files fit ``limit`` bytes; for a larger one Spark chooses the join."""
     return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from assaylake.distributed.bloom import certain_misses, possible_matches
 from assaylake.distributed.ranking import first_per_group
-from assaylake.runtime import input_bytes
+from assaylake.runtime import input_bytes, is_broadcast_by_spark
 from assaylake.schemas import LONG, record
 from assaylake.sources import filesystem
 
@@ -42,7 +43,12 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after commit ``as_of``."""
-        return self._overlay(*self._parts(as_of))
+        snapshot, *changes = self._parts(as_of)
+        if not changes or is_broadcast_by_spark(changed := changes[0].select(*self.keys)):
+            return self._overlay(snapshot, *changes)
+        # The overlay has to shuffle, so it only gets the rows that may have changed.
+        overlaid = self._overlay(possible_matches(snapshot, changed, self.keys), *changes)
+        return certain_misses(snapshot, changed, self.keys).unionByName(overlaid)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``wanted`` in the key columns that it has."""

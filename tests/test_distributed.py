@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.distributed import similarity
-from assaylake.distributed.bloom import FILTER_WORDS, possible_matches
+from assaylake.distributed.bloom import FILTER_WORDS, distinct_rows, possible_matches
 from assaylake.distributed.components import connected_components
 from assaylake.distributed.overlaps import shared_members
 from assaylake.distributed.ranking import with_global_rank
@@ -235,3 +235,13 @@ def test_possible_matches_lose_no_partner_even_if_the_filter_is_full(spark, word
     assert Counter(row.key for row in kept if row.part == 0) == Counter([None, *range(0, 5000, 10)])
     assert len(kept) <= most
     assert possible_matches(rows, rows.where("part < 0"), ["key"], words).isEmpty()
+
+
+@pytest.mark.parametrize("words", [FILTER_WORDS, 1])
+def test_distinct_rows_drop_only_exact_copies_even_if_the_filter_is_full(spark, words):
+    singles = [(number, f"v{number}") for number in range(500)]
+    rows = [*singles, *singles[::10], *[singles[7]] * 100, (3, "other"), (4, None), (4, None), *[(None, "a")] * 2]
+    stored = materialize(frame(spark, [*rows, (None, None)], "key long, value string").repartition(3))
+    assert values(distinct_rows(stored, ["key"], words)) == sorted({*rows, (None, None)}, key=repr)
+    assert values(distinct_rows(stored.where("key = 1"), ["key"], words)) == [(1, "v1")]
+    assert distinct_rows(stored.where("key < 0"), ["key"], words).isEmpty()

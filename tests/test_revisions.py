@@ -1,5 +1,7 @@
 """Stored tables under deliveries that arrive in several lots, late and repeated."""
 
+import random
+
 import pytest
 
 from assaylake.operators import revisions, silver
@@ -25,6 +27,27 @@ def test_a_late_older_version_neither_replaces_nor_revives_a_record(spark, tmp_p
     assert merged() == merged() == [(1, None), (3, "6.0"), (4, "9")]
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_records_that_are_neither_repeated_nor_revised_are_never_shuffled(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made-up names of random digits, which no shuffle can compress.
+    names = [random.Random(number).randbytes(500).hex() for number in range(2000)]
+    records = [activity(number, molecule_pref_name=name) for number, name in enumerate(names)]
+    updates = [update(1, 0, activity(0), withdrawn=True), update(2, 0, activity(1, molecule_pref_name="revised"))]
+    data = write_tables(tmp_path / "data", activities=records, activity_updates=updates)
+    write_tables(tmp_path / "data", activities=records[:20])
+    before = shuffled_bytes(spark)
+    merged = values(jobs.upsert_activities(spark, data, tmp_path / "out"), "molecule_pref_name")
+    assert merged == sorted(["revised", *names[2:]])
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, names)) / 10
+
+
 def test_stored_gold_equals_a_recomputation_and_a_second_merge_changes_nothing(spark, odd_dir, tmp_path):
     assert jobs.merge_gold_changes(spark, odd_dir, tmp_path).count() > 0
     assert jobs.merge_gold_changes(spark, odd_dir, tmp_path).count() == 0

@@ -187,6 +187,14 @@ class TestKeyedTable:
         assert values(table.read(as_of=1)) == [("a", None), ("c", 3)]
         assert values(table.lookup(frame(spark, [("b",), ("b",), ("c",)], "key string"))) == [("b", 4)]
 
+    def test_changes_too_large_to_broadcast_are_overlaid_alike(self, spark, table, configure):
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        table.commit(frame(spark, [(key, 1, False) for key in ("a", "b", "kept", "", None)], self.CHANGES))
+        table.commit(frame(spark, [("a", None, False), ("b", 0, True), ("c", 3, False)], self.CHANGES))
+        table.commit(frame(spark, [("b", 4, False), ("c", 0, True), ("unknown", 0, True)], self.CHANGES))
+        assert values(table.read()) == [("", 1), ("a", None), ("b", 4), ("kept", 1), (None, 1)]
+        assert values(table.read(as_of=1)) == [("", 1), ("a", None), ("c", 3), ("kept", 1), (None, 1)]
+
     def test_a_half_written_commit_is_invisible_and_then_replaced(self, spark, table, tmp_path):
         table.commit(frame(spark, [("a", 1, False)], self.CHANGES))
         unfinished = tmp_path / "t" / "000000000001-changes"
